@@ -1,0 +1,40 @@
+"""The end of every chain of successors, found by pointer doubling."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gavelworks.operators.joins import lookup_join, union_all
+from gavelworks.operators.reuse import materialise_with
+
+
+def follow_chains(links: DataFrame) -> DataFrame:
+    """Per ``node``, the ``target`` at which its chain ends and the ``steps`` it takes to get there.
+
+    ``links`` has one row per ``node`` with its ``target``, a struct whose ``id`` names the next
+    node, the ``steps`` to it, and ``arrived`` if the chain ends there. Every pass doubles the
+    distance covered and rewrites only the nodes still on their way, so a chain of n links takes
+    log2(n) passes. Links that lead in a circle or to no node are refused.
+    """
+    finished: list[DataFrame] = []
+    waiting = None
+    while True:
+        links, totals = materialise_with(links, waiting=F.count_if(~F.col("arrived")))
+        if not totals["waiting"]:
+            return union_all([*finished, links]).drop("arrived")
+        if totals["waiting"] == waiting:
+            raise ValueError(f"{waiting} chains never end")
+        waiting = totals["waiting"]
+        onward = union_all([*finished, links]).select(
+            F.col("node").alias("_via"), F.struct("target", "steps", "arrived").alias("_onward")
+        )
+        finished.append(links.where("arrived"))
+        travelling = links.where(~F.col("arrived")).withColumn("_via", F.col("target.id"))
+        jump = {
+            "target": F.col("_onward.target"),
+            "steps": F.col("steps") + F.col("_onward.steps"),
+            "arrived": F.coalesce("_onward.arrived", F.lit(False)),
+        }
+        jumped = lookup_join(travelling, onward, ["_via"], "left").withColumns(jump)
+        links = jumped.drop("_via", "_onward")
