@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from gavelworks.functions import ColumnOrName, as_column
 
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+# Optional white space touches punctuation or an end of the text; most texts have none.
+_MAYBE_SPACED = r"\s(?:[,:}\]]|\z|(?<![^,:{\[]\s))"
 
 # JSON's types by the first letters of the SQL type that Spark gives a variant value.
 _JSON_TYPES = {
@@ -25,37 +27,35 @@ _JSON_TYPES = {
 }
 
 
-def _sealed(text: Column) -> tuple[Column, Column]:
-    """Whether the text is exactly one JSON value, and that value.
+def parse_value(text: ColumnOrName) -> Column:
+    """The text as a variant if it is exactly one valid JSON value, else null.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
     parsed as ``[text, hash of text]``: the hash comes second only if nothing trails the value.
     """
     seal = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return (
-        F.try_variant_get(pair, "$[1]", "bigint") == seal,
-        F.try_variant_get(pair, "$[0]", "variant"),
-    )
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
 
+    def unseal(pair: Column) -> Column:
+        intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
+        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
 
-def is_object(text: ColumnOrName) -> Column:
-    """A filter for text that is exactly one valid JSON object."""
-    text = as_column(text)
-    valid, _ = _sealed(text)
-    return text.rlike(r"\A\s*\{") & valid
+    # As the argument of a lambda the pair is parsed once, though it is read twice.
+    return F.transform(F.array(F.try_parse_json(sealed)), unseal)[0]
 
 
 def parse_object(text: ColumnOrName) -> Column:
     """The text as a variant if it is exactly one valid JSON object, else null."""
-    _, value = _sealed(as_column(text))
-    return F.when(is_object(text), value)
+    return F.when(as_column(text).rlike(r"\A\s*\{"), parse_value(text))
 
 
 def compact(text: ColumnOrName) -> Column:
     """Valid JSON without its optional white space, else null. Values keep their spelling."""
-    valid, _ = _sealed(as_column(text))
-    return F.when(valid, F.regexp_replace(text, rf"({_STRING_LITERAL})|\s+", "$1"))
+    text = as_column(text)
+    stripped = F.regexp_replace(text, rf"({_STRING_LITERAL})|\s+", "$1")
+    return F.when(
+        parse_value(text).isNotNull(), F.when(text.rlike(_MAYBE_SPACED), stripped).otherwise(text)
+    )
 
 
 def members(document: ColumnOrName) -> Column:

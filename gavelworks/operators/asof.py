@@ -7,7 +7,7 @@ rows. The work is linear even if one key is crowded on both sides.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,38 +21,24 @@ def join_latest_until(
 ) -> DataFrame:
     """Add the ``match`` of the latest candidate at or before ``time``, null if there is none.
 
-    ``candidates`` has the keys and the columns ``time`` (a whole number), ``match`` and ``tie``.
-    Among candidates of one time, the greatest ``tie`` wins.
+    ``candidates`` has one row per key and ``time``, a whole number, with its ``match``.
     """
-    return _carry_forward(rows, time, candidates, keys, block_width, F.max_by)
+    moment = [*keys, "_time"]
+    timed = rows.withColumn("_time", time)
+    timeline = (
+        candidates.select(*keys, F.col("time").alias("_time"), "match")
+        .unionByName(timed.select(*moment).distinct(), allowMissingColumns=True)
+        .dropna(subset=moment)
+    )
+    carried = with_last_known(timeline, keys, "_time", block_width, F.col("match"), "_latest")
+    answers = carried.where(F.isnull("match") & F.isnotnull("_latest"))
+    matches = answers.select(*moment, F.col("_latest").alias("match"))
+    return lookup_join(timed, matches, moment, "left").drop("_time")
 
 
 def join_first_after(
     rows: DataFrame, time: Column, candidates: DataFrame, keys: Sequence[str], block_width: int
 ) -> DataFrame:
-    """Add the ``match`` of the earliest candidate strictly after ``time``; least ``tie`` wins."""
+    """Like :func:`join_latest_until`, for the earliest candidate strictly after ``time``."""
     mirrored = candidates.withColumn("time", -F.col("time"))
-    return _carry_forward(rows, -(time + 1), mirrored, keys, block_width, F.min_by)
-
-
-def _carry_forward(
-    rows: DataFrame,
-    time: Column,
-    candidates: DataFrame,
-    keys: Sequence[str],
-    block_width: int,
-    pick: Callable[[str, str], Column],
-) -> DataFrame:
-    moment = [*keys, "_time"]
-    timed = rows.withColumn("_time", time)
-    offered = candidates.select(
-        *keys, F.col("time").alias("_time"), "match", F.struct("tie").alias("tie")
-    )
-    timeline = (
-        offered.unionByName(timed.select(*moment), allowMissingColumns=True)
-        .dropna(subset=moment)
-        .groupBy(*moment)
-        .agg(pick("match", "tie").alias("match"))
-    )
-    matches = with_last_known(timeline, keys, "_time", block_width, F.col("match"), "match")
-    return lookup_join(timed, matches.where(F.isnotnull("match")), moment, "left").drop("_time")
+    return join_latest_until(rows, -(time + 1), mirrored, keys, block_width)

@@ -8,15 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 500_000
 CROWDED_ROWS = 100_000
-_SEPARATED_KEYS = 1_000
-_ONE_TASK_BYTES = 8 * 1024 * 1024
+_SALTED_KEYS = 1_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(lambda left, right: left.unionByName(right), frames)
 
 
 def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
@@ -41,29 +40,45 @@ def lookup_join(
 
 
 def join_children(
-    parents: DataFrame, children: DataFrame, key: str, crowded: Sequence[object] | None = None
+    parents: DataFrame, key: str, *relations: DataFrame, crowded_rows: int = CROWDED_ROWS
 ) -> DataFrame:
-    """Left-join any number of children to each parent, one row per combination.
+    """Left-join relations that may have any number of rows per parent; matches multiply.
 
-    Spark cannot split the right side of a left join. But a key with very many children is sure
-    to match, so those keys take an inner join, which it can split. ``crowded`` names them; by
-    default they are measured.
+    Adaptive execution cannot split the right side of a left join, so the relations' key columns
+    are counted first. Keys with ``crowded_rows`` or more are salted. If there are none, these
+    are plain joins that share one partitioning.
     """
-    if crowded is None:
-        crowded = [] if _fits_one_task(children) else crowded_keys(children, key)
-    if not crowded:
-        return parents.join(children, key, "left")
-    apart = F.col(key).isin(*crowded)
-    ordinary = parents.where(~apart | F.isnull(key)).join(children.where(~apart), key, "left")
-    return ordinary.unionByName(lookup_join(children.where(apart), parents.where(apart), [key]))
-
-
-def crowded_keys(frame: DataFrame, key: str, min_rows: int = CROWDED_ROWS) -> list[object]:
-    """The most frequent keys with at least ``min_rows`` rows; no other has over 0.1% of all."""
-    sizes = frame.dropna(subset=[key]).groupBy(key).count().where(F.col("count") >= min_rows)
-    return [row[key] for row in sizes.orderBy(F.desc("count"), key).take(_SEPARATED_KEYS)]
-
-
-def _fits_one_task(frame: DataFrame) -> bool:
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= _ONE_TASK_BYTES
+    for children, crowded in zip(relations, _crowded_keys(relations, key, crowded_rows)):
+        if crowded:
+            parents = _salted_left_join(parents, children, key, crowded)
+        else:
+            parents = parents.join(children, key, "left")
+    return parents
+
+
+def _crowded_keys(relations: Sequence[DataFrame], key: str, min_rows: int) -> list[list[object]]:
+    """Per relation its most frequent keys. A key left out has under 0.1% of all rows."""
+    keys = union_all(
+        relation.select(F.lit(number).alias("relation"), key).where(F.isnotnull(key))
+        for number, relation in enumerate(relations)
+    )
+    sizes = keys.groupBy("relation", key).count().where(F.col("count") >= min_rows)
+    crowded: list[list[object]] = [[] for _ in relations]
+    for number, value, _ in sizes.orderBy(F.desc("count")).take(_SALTED_KEYS):
+        crowded[number].append(value)
+    return crowded
+
+
+def _salted_left_join(
+    parents: DataFrame, children: DataFrame, key: str, crowded: Sequence[object]
+) -> DataFrame:
+    """Keep a crowded key's children as spread out as they were read, and copy their parent."""
+    lanes = int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes_of_key = F.when(F.col(key).isin(*crowded), lanes).otherwise(1)
+    copies = parents.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes_of_key - 1)))
+    spread = children.withColumns(
+        {"_lane": F.spark_partition_id() % lanes_of_key, "_matched": F.lit(True)}
+    )
+    # A crowded parent is sure to match in some lane, so its unmatched copies are left out.
+    joined = copies.join(spread, [key, "_lane"], "left")
+    return joined.where(F.col("_matched") | (lanes_of_key == 1)).drop("_lane", "_matched")

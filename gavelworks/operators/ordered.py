@@ -52,7 +52,7 @@ def with_neighbours(
 def with_running_total(
     frame: DataFrame, keys: Sequence[str], order: str, block_width: int, value: Column, name: str
 ) -> DataFrame:
-    """Add the sum of a non-null ``value`` up to and including each row. Keys must not be null."""
+    """Add the sum of a non-null ``value`` through each row and its ties. No key may be null."""
 
     def add(before: Column, inside: Column) -> Column:
         return F.coalesce(before, F.lit(0)) + inside
@@ -63,7 +63,7 @@ def with_running_total(
 def with_last_known(
     frame: DataFrame, keys: Sequence[str], order: str, block_width: int, value: Column, name: str
 ) -> DataFrame:
-    """Add the latest non-null ``value`` up to and including each row. Keys must not be null."""
+    """Add the latest non-null ``value`` through each row and its ties. No key may be null."""
     dated = F.when(value.isNotNull(), F.struct(F.col(order), value.alias("value")))
 
     def later(before: Column, inside: Column) -> Column:
@@ -83,9 +83,10 @@ def _with_running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     block = [*keys, "_block"]
-    start = Window.unboundedPreceding
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(start, -1)
-    block_so_far = Window.partitionBy(*block).orderBy(order).rowsBetween(start, Window.currentRow)
+    earlier_blocks = (
+        Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    block_so_far = Window.partitionBy(*block).orderBy(order)
     blocked = frame.withColumn("_block", floor_div(order, block_width))
     handed_on = (
         blocked.groupBy(*block)

@@ -7,12 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavelworks.functions.clock import DAY_MS
+from gavelworks.operators.extremes import last_per_key
 from gavelworks.operators.joins import lookup_join
 from gavelworks.operators.reuse import cached
 from gavelworks.sources.stored import Notes, StoredTable
 
 _PART = "part"
 _PART_RULE = "part_rule"
+_IDS_PER_RANGE = 1_000_000
 
 
 class KeyedTable:
@@ -27,12 +30,19 @@ class KeyedTable:
         self._part_rule = self.stored.notes().get(_PART_RULE, part_rule)
 
     @classmethod
-    def hashed(
-        cls, spark: SparkSession, path: str, keys: Sequence[str], parts: int | None = None
-    ) -> KeyedTable:
-        """A table divided by a hash of ``keys``; a new one gets a part per core by default."""
-        parts = parts or spark.sparkContext.defaultParallelism
-        return cls(spark, path, f"pmod(xxhash64({', '.join(keys)}), {parts})")
+    def by_hash(cls, spark: SparkSession, path: str, key: str) -> KeyedTable:
+        """A table divided by a hash of its key. A new one gets a part per core of the cluster."""
+        return cls(spark, path, f"pmod(xxhash64({key}), {spark.sparkContext.defaultParallelism})")
+
+    @classmethod
+    def by_id_range(cls, spark: SparkSession, path: str, key: str) -> KeyedTable:
+        """A table that keeps neighbouring ids together, so that recent changes touch few parts."""
+        return cls.by_hash(spark, path, f"{key} div {_IDS_PER_RANGE}")
+
+    @classmethod
+    def by_week(cls, spark: SparkSession, path: str, epoch_ms: str) -> KeyedTable:
+        """A table of time buckets, of which a live feed touches only the latest."""
+        return cls(spark, path, f"{epoch_ms} div {7 * DAY_MS}")
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -58,6 +68,19 @@ class KeyedTable:
                 merged = fold(self.stored.read(touched).drop(_PART).unionByName(changes))
             self.stored.replace(touched, self._placed(merged), self._with_rule(notes))
 
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Store rows of distinct keys in the place of earlier ones. Null is a key like any other."""
+
+        def newest(versions: DataFrame) -> DataFrame:
+            return last_per_key(versions, keys, ["_is_new"]).select(*rows.columns)
+
+        with cached(rows) as changes:
+            touched = self.stored.folders_for(self._placed(changes))
+            if touched:
+                stored = self.stored.read(touched).drop(_PART).withColumn("_is_new", F.lit(False))
+                changes = newest(stored.unionByName(changes.withColumn("_is_new", F.lit(True))))
+            self.stored.replace(touched, self._placed(changes), self._with_rule(None))
+
     def replace_keys(self, keys: DataFrame, rows: DataFrame, notes: Notes | None = None) -> None:
         """Put ``rows`` in the place of all stored rows of the given distinct, non-null keys."""
         touched = self.stored.folders_for(self._placed(keys))

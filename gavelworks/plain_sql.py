@@ -1,7 +1,7 @@
 """Plain SQL statements of what the jobs return.
 
-A job's statement is the ``.sql`` file of its name beside its code, written for DuckDB over the
-input tables. The tests compare each job with it. ``{{name}}`` stands for another such file.
+A job's statement is the ``.duckdb.sql`` file of its name beside its code, written over the input
+tables. The tests compare each job with it. ``{{name}}`` stands for another such file.
 """
 
 from __future__ import annotations
@@ -12,6 +12,6 @@ from pathlib import Path
 
 def plain_sql(name: str) -> str:
     """The named statement, with those it builds on filled in."""
-    (path,) = Path(__file__).parent.rglob(f"{name}.sql")
+    (path,) = Path(__file__).parent.rglob(f"{name}.duckdb.sql")
     text = path.read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda used: plain_sql(used[1]), text)

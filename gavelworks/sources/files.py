@@ -19,7 +19,7 @@ _own_folders: set[str] = set()
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -76,6 +76,12 @@ def remove_own(spark: SparkSession, folder: str) -> bool:
     return True
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of this name."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)

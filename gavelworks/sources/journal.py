@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
 
@@ -24,14 +25,21 @@ class Journal:
 
     def latest(self) -> dict[str, Any]:
         """The last entry; empty if none was recorded."""
-        names = files.list_names(self.spark, self.folder)
-        entries = [name for name in names if name.endswith(".json")]
-        if not entries:
-            return {}
-        return json.loads(files.read_text(self.spark, f"{self.folder}/{entries[-1]}"))
+        # Entries are numbered without gaps, so bisection saves listing a year's worth of them.
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._lacks) - 1
+        return json.loads(files.read_text(self.spark, self._path(last))) if last else {}
 
     def record(self, after: dict[str, Any], **changes: Any) -> None:
         """Record the entry ``after`` with changes. Fails if another writer followed it first."""
         number = after.get("entry", 0) + 1
         text = json.dumps({**after, **changes, "entry": number})
-        files.create_text(self.spark, f"{self.folder}/{number:010d}.json", text)
+        files.create_text(self.spark, self._path(number), text)
+
+    def _lacks(self, number: int) -> bool:
+        return not files.exists(self.spark, self._path(number))
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:010d}.json"

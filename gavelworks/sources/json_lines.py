@@ -20,14 +20,16 @@ _STRICT = {
 }
 
 
-def stage_lines(rows: DataFrame, prefix: str, partition_by: Sequence[str] = ()) -> tuple[str, int]:
+def stage_lines(
+    rows: DataFrame, prefix: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+) -> tuple[str, int]:
     """Write rows as JSON lines into a new folder; return it and the number of lines.
 
     Every attempt has its own folder, so a retry never mixes its lines with a failed attempt's.
     """
     folder = files.new_folder(rows.sparkSession, prefix)
     try:
-        return folder, write_counted(rows, folder, "json", partition_by)
+        return folder, write_counted(rows, folder, "json", partition_by, sort_by=sort_by)
     except Exception:
         files.remove_own(rows.sparkSession, folder)
         raise

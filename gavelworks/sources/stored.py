@@ -11,7 +11,7 @@ not disturbed and no earlier run's files are deleted. A table has one writer at
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -73,24 +73,27 @@ class StoredTable:
         wanted = _folder_names(rows, self.partition_by) if current else set()
         return [folder for folder in current if folder.partition("/")[2] in wanted]
 
-    def folders_holding(self, select: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The current folders in which ``select`` finds rows."""
-        if not self.folders():
+    def folders_holding(
+        self, select: Callable[[DataFrame], DataFrame], among: Collection[str]
+    ) -> list[str]:
+        """Those of the given folders in which ``select`` finds rows."""
+        if not among:
             return []
-        return sorted(_folder_names(select(self._scan()), (_WRITE_ID, *self.partition_by)))
+        return sorted(_folder_names(select(self._scan(among)), (_WRITE_ID, *self.partition_by)))
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never published, for the storage's owner to expire."""
-        found = self._subfolders([""], (_WRITE_ID, *self.partition_by))
-        return sorted(set(found) - set(self.folders()))
+        state = self._journal.latest()
+        found = self._subfolders([""], (_WRITE_ID, *state.get("partition_by", ())))
+        return sorted(set(found) - set(state.get("folders", [])))
 
     def append(self, rows: DataFrame, notes: Notes | None = None, *, widen: bool = False) -> int:
         """Add rows and return their number. With ``widen`` they may bring new columns."""
-        return self.publish(self.draft(rows, widen=widen), notes=notes)
+        return self.publish([self.draft(rows, widen=widen)], notes=notes)
 
     def replace(self, folders: Collection[str], rows: DataFrame, notes: Notes | None = None) -> int:
         """Put ``rows`` in the place of some folders and return their number."""
-        return self.publish(self.draft(rows), folders, notes)
+        return self.publish([self.draft(rows)], folders, notes)
 
     def draft(self, rows: DataFrame, *, arranged: bool = False, widen: bool = False) -> Draft:
         """Write rows without showing them to readers.
@@ -108,23 +111,24 @@ class StoredTable:
         return Draft(rows.schema.toNullable(), folders, records)
 
     def publish(
-        self, draft: Draft, replacing: Collection[str] = (), notes: Notes | None = None
+        self, drafts: Sequence[Draft], replacing: Collection[str] = (), notes: Notes | None = None
     ) -> int:
-        """In one step add a draft, retire folders and store notes. Returns the rows added."""
+        """In one step add drafts, retire folders and store notes. Returns the rows added."""
         state = self._journal.latest()
         current = set(state.get("folders", []))
         if not current.issuperset(replacing):
             raise RuntimeError(f"another writer changed {self.path}")
+        added = [folder for draft in drafts for folder in draft.folders]
         self._journal.record(
             state,
-            schema=draft.schema.jsonValue(),
+            schema=drafts[0].schema.jsonValue(),
             partition_by=self.partition_by,
-            folders=sorted(current.difference(replacing).union(draft.folders)),
+            folders=sorted(current.difference(replacing).union(added)),
             notes={**state.get("notes", {}), **(notes or {})},
         )
-        return draft.records
+        return sum(draft.records for draft in drafts)
 
-    def _scan(self, folders: Collection[str] | None = None) -> DataFrame:
+    def _scan(self, folders: Collection[str] | None) -> DataFrame:
         state = self._journal.latest()
         if not state:
             raise FileNotFoundError(f"no table at {self.path}")
@@ -133,7 +137,7 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in chosen)).select(*schema.names)
 
-    def _subfolders(self, folders: list[str], levels: tuple[str, ...]) -> list[str]:
+    def _subfolders(self, folders: list[str], levels: Sequence[str]) -> list[str]:
         for level in levels:
             folders = [
                 f"{folder}/{name}".lstrip("/")
@@ -144,7 +148,7 @@ class StoredTable:
         return folders
 
 
-def _folder_names(rows: DataFrame, levels: tuple[str, ...]) -> set[str]:
+def _folder_names(rows: DataFrame, levels: Sequence[str]) -> set[str]:
     """The partition folders of the rows: one short name per folder, however many rows it has."""
 
     def level_name(level: str) -> Column:

@@ -15,6 +15,7 @@ def write_counted(
     partition_by: Sequence[str] = (),
     *,
     arranged: bool = False,
+    sort_by: Sequence[str] = (),
 ) -> int:
     """Write rows into a fresh folder and return their number, without a second pass.
 
@@ -25,5 +26,7 @@ def write_counted(
         rows = rows.hint("rebalance", *partition_by)
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("records"))
+    if sort_by:
+        counted = counted.sortWithinPartitions(*partition_by, *sort_by)
     counted.write.format(file_format).mode("append").partitionBy(*partition_by).save(folder)
     return written.get["records"]
