@@ -11,3 +11,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: Column) -> Column:
+    """A costly column that later filters read instead of computing it again.
+
+    Spark moves a filter below a projection by copying the projected expression into it, but it
+    does not move one below a generator.
+    """
+    return F.explode(F.array(value))

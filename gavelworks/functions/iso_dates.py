@@ -24,8 +24,8 @@ _SHAPE = rf"\A(?:{_DATE}(?:[T ]{_TIME}{_OFFSET}?)?|{_YEAR}(?:-\d\d)?)\z"
 def iso_date(text: ColumnOrName) -> Column:
     """The date as written, whatever time and offset follow; a bare year or month is its day 1."""
     text = as_column(text)
-    digits = F.rpad(F.replace(F.regexp_extract(text, r"^[\d-]+", 0), F.lit("-")), 8, "01")
-    extended = F.regexp_replace(digits, r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3")
+    from_basic = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    extended = F.when(text.substr(5, 1).isin("-", ""), text.substr(1, 10)).otherwise(from_basic)
     return F.when(text.rlike(_SHAPE), extended.try_cast("date"))
 
 

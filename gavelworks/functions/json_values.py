@@ -78,7 +78,8 @@ def json_type(value: ColumnOrName) -> Column:
 
 def as_string(value: Column) -> Column:
     """A JSON string's text; null for a value of any other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    # Every variant can be cast to text, but only a string to bytes.
+    return value.try_cast("binary").cast("string")
 
 
 def as_number(value: Column) -> Column:
@@ -98,4 +99,11 @@ def as_boolean(value: Column) -> Column:
 
 def canonical_text(value: Column) -> Column:
     """Text that is equal for equal JSON values, whatever their spacing, escapes or member order."""
-    return F.regexp_replace(F.to_json(value), rf"({_STRING_LITERAL})|\.0(?![\dE])", "$1")
+    text = value.try_cast("string")
+    # A number that was written with an exponent is printed with a fraction, 1e2 as 100.0.
+    whole = F.regexp_replace(text, rf"({_STRING_LITERAL})|\.0(?![\dE])", "$1")
+    return F.coalesce(
+        F.concat(F.lit('"'), as_string(value)),
+        F.when(text.contains(".0"), whole).otherwise(text),
+        F.lit("null"),
+    )

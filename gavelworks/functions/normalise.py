@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 from gavelworks.functions.text import clean_text
 
 _NESTED_RECORD = (T.StructType, T.MapType)
+# Printable ASCII without quotes and backslashes needs neither cleaning nor escapes.
+_PLAIN_TEXT = r"\A[ !#-\[\]-~]*+\z"
 
 
 def normalise_value(value: Column, data_type: T.DataType) -> Column:
@@ -50,9 +52,9 @@ def _map_text(value: Column, data_type: T.MapType) -> Column:
 def _as_json(value: Column, data_type: T.DataType) -> Column:
     """The JSON spelling of a value's normalised form, as it stands inside a record."""
     if isinstance(data_type, T.StringType):
-        cleaned = clean_text(value)
-        has_rare_control = value.rlike(r"[\x00-\x08\x0B\x0C\x0E-\x1F]")
-        text = F.when(has_rare_control, _quoted_freely(cleaned)).otherwise(_quoted(cleaned))
+        text = F.when(value.rlike(_PLAIN_TEXT), _enclosed('"', value, '"')).when(
+            value.isNotNull(), _quoted_freely(clean_text(value))
+        )
     elif isinstance(data_type, _NESTED_RECORD):
         text = _quoted(normalise_value(value, data_type))
     elif isinstance(data_type, T.ArrayType):
@@ -66,9 +68,9 @@ def _as_json(value: Column, data_type: T.DataType) -> Column:
 
 
 def _quoted(text: Column) -> Column:
-    """A JSON string for text whose only control character is the tab."""
-    for character, escape in (("\\", "\\\\"), ('"', '\\"'), ("\t", "\\t")):
-        text = F.replace(text, F.lit(character), F.lit(escape))
+    """A JSON string for text without control characters."""
+    for character in ("\\", '"'):
+        text = F.replace(text, F.lit(character), F.lit(f"\\{character}"))
     return _enclosed('"', text, '"')
 
 

@@ -15,7 +15,10 @@ UNSAFE_TEXT = f"{NON_ASCII_RUN}|{LINE_BREAK}"
 
 def clean_text(text: ColumnOrName) -> Column:
     """Replace each non-ASCII run and each line break with one space, in a single pass."""
-    return F.regexp_replace(text, UNSAFE_TEXT, " ")
+    text = as_column(text)
+    # These tests work on the bytes, and spare most texts the regular expression.
+    unsafe = (F.octet_length(text) != F.length(text)) | text.contains("\n") | text.contains("\r")
+    return F.when(unsafe, F.regexp_replace(text, UNSAFE_TEXT, " ")).otherwise(text)
 
 
 def non_empty(text: ColumnOrName) -> Column:

@@ -1,39 +1,64 @@
 """As-of joins: attach to each row the nearest candidate of the same key in time.
 
-Rows and candidates are never paired. Their distinct times form one timeline per key, along which
-the latest candidate is carried block by block; an equi-join on key and time takes it back to the
-rows. The work is linear even if one key is crowded on both sides.
+Rows and candidates are never paired. They are sorted together within cells, one per key and block
+of time, and the latest candidate is carried along. A small table of the cells hands it on from
+block to block and tells which cells are crowded and must be split. The rows are shuffled once,
+and the work is linear even if one key is crowded on both sides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gavelworks.operators.joins import lookup_join
-from gavelworks.operators.ordered import with_last_known
+from gavelworks.functions.numbers import floor_div
+from gavelworks.operators.joins import CROWDED_ROWS, broadcast_if_few
+from gavelworks.operators.reuse import materialise_with
 
 
 def join_latest_until(
-    rows: DataFrame, time: Column, candidates: DataFrame, keys: Sequence[str], block_width: int
+    rows: DataFrame,
+    time: Column,
+    candidates: DataFrame,
+    keys: Sequence[str],
+    block_width: int,
+    crowded_rows: int = CROWDED_ROWS,
 ) -> DataFrame:
     """Add the ``match`` of the latest candidate at or before ``time``, null if there is none.
 
-    ``candidates`` has one row per key and ``time``, a whole number, with its ``match``.
+    ``candidates`` has one row per key and ``time``, a whole number, with a non-null ``match``.
     """
-    moment = [*keys, "_time"]
-    timed = rows.withColumn("_time", time)
-    timeline = (
-        candidates.select(*keys, F.col("time").alias("_time"), "match")
-        .unionByName(timed.select(*moment).distinct(), allowMissingColumns=True)
-        .dropna(subset=moment)
+    cell = [*keys, "_block"]
+    block = floor_div("_time", block_width)
+    asking = rows.withColumns({"_time": time, "_asks": F.lit(True)}).withColumn("_block", block)
+    offered = candidates.select(*keys, F.col("time").alias("_time"), "match").dropna()
+    offered = offered.withColumn("_block", block)
+    timeline = asking.unionByName(offered, allowMissingColumns=True)
+
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    cells, totals = materialise_with(
+        timeline.groupBy(*cell)
+        .agg(
+            F.ceil(F.count("_asks") / crowded_rows).alias("_lanes"),
+            F.max(F.when(F.isnull("_asks"), F.col("_time"))).alias("_time"),
+        )
+        .withColumn("_time", F.max("_time").over(earlier))
+        .where("_lanes > 0"),
+        crowded=F.count_if(F.col("_lanes") > 1),
+    )
+    handed_on = cells.join(offered.drop("_block"), [*keys, "_time"]).drop("_lanes")
+    timeline = timeline.unionByName(handed_on, allowMissingColumns=True)
+    if totals["crowded"]:
+        crowded = broadcast_if_few(cells.where("_lanes > 1"), totals["crowded"])
+        timeline, cell = _in_lanes(timeline, crowded, cell), [*cell, "_lane"]
+
+    so_far = Window.partitionBy(*cell).orderBy("_time", "_asks")
+    latest = F.last("match", ignorenulls=True).over(
+        so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    carried = with_last_known(timeline, keys, "_time", block_width, F.col("match"), "_latest")
-    answers = carried.where(F.isnull("match") & F.isnotnull("_latest"))
-    matches = answers.select(*moment, F.col("_latest").alias("match"))
-    return lookup_join(timed, matches, moment, "left").drop("_time")
+    return timeline.withColumn("match", latest).where("_asks").select(*rows.columns, "match")
 
 
 def join_first_after(
@@ -42,3 +67,13 @@ def join_first_after(
     """Like :func:`join_latest_until`, for the earliest candidate strictly after ``time``."""
     mirrored = candidates.withColumn("time", -F.col("time"))
     return join_latest_until(rows, -(time + 1), mirrored, keys, block_width)
+
+
+def _in_lanes(timeline: DataFrame, crowded: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Spread the rows of crowded cells over lanes, and give each lane the cell's candidates."""
+    widths = crowded.select(F.struct(*cell).alias("_cell"), "_lanes")
+    lanes = F.coalesce("_lanes", F.lit(1))
+    own_lane = F.array(F.spark_partition_id() % lanes)
+    return timeline.join(widths, F.struct(*cell) == F.col("_cell"), "left").withColumn(
+        "_lane", F.explode(F.when(F.col("_asks"), own_lane).otherwise(F.sequence(F.lit(0), lanes - 1)))
+    )

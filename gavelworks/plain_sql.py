@@ -9,9 +9,16 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+_SUFFIX = ".duckdb.sql"
+
+
+def statement_names() -> set[str]:
+    """The names of all statements: those of jobs and those that others build on."""
+    return {path.name.removesuffix(_SUFFIX) for path in Path(__file__).parent.rglob(f"*{_SUFFIX}")}
+
 
 def plain_sql(name: str) -> str:
     """The named statement, with those it builds on filled in."""
-    (path,) = Path(__file__).parent.rglob(f"{name}.duckdb.sql")
+    (path,) = Path(__file__).parent.rglob(f"{name}{_SUFFIX}")
     text = path.read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda used: plain_sql(used[1]), text)

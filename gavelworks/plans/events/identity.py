@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavelworks.functions import computed_once
 from gavelworks.functions.json_values import as_string, member, parse_object
 from gavelworks.functions.text import non_empty
 from gavelworks.operators.components import connected_components
@@ -15,10 +16,10 @@ from gavelworks.sources.tables import read_table
 
 def identity_links(events: DataFrame) -> DataFrame:
     """The pairs of ids, ``a`` and ``b``, that identify events declare to be one person."""
+    previous_id = as_string(member(parse_object("properties"), "previous_id"))
     return (
         events.where((F.col("event_name") == "identify") & non_empty("distinct_id"))
-        .withColumn("previous_id", member(parse_object("properties"), "previous_id"))
-        .select(F.col("distinct_id").alias("a"), as_string(F.col("previous_id")).alias("b"))
+        .select(F.col("distinct_id").alias("a"), computed_once(previous_id).alias("b"))
         .where(non_empty("b"))
     )
 

@@ -6,7 +6,7 @@ the service processed a record. Every record then falls in exactly one slice, ho
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
@@ -24,7 +24,9 @@ from gavelworks.functions.clock import (
     zoned_text_instant,
 )
 from gavelworks.functions.json_values import compact
+from gavelworks.operators.joins import union_all
 from gavelworks.sources.stored import StoredTable
+from gavelworks.sources.tables import read_table
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -112,6 +114,16 @@ def feed_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, ("export_date",))
 
 
+def feed_records(spark: SparkSession, data_dir: str, feeds: Iterable[Feed]) -> DataFrame:
+    """The records of some feeds: ``feed``, the ``time_ms`` they are sliced on, ``properties``."""
+    return union_all(
+        read_table(spark, data_dir, feed.source_table).select(
+            F.lit(feed.name).alias("feed"), F.col(feed.clock).alias("time_ms"), "properties"
+        )
+        for feed in feeds
+    )
+
+
 def _unchanged(events: DataFrame) -> DataFrame:
     return events
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelworks.functions.numbers import flag
+from gavelworks.operators.clusters import k_means
 from gavelworks.operators.reuse import materialise_with
 from gavelworks.sources.tables import read_table
 
@@ -58,7 +59,7 @@ def segment_sellers(auctions: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 def _best_clustering(points: DataFrame, segments: int, total_spread: float) -> KMeansModel:
     models = []
     for seed in range(_STARTS):
-        models.append(KMeans(k=segments, seed=seed, tol=0.02, predictionCol="segment").fit(points))
+        models.append(k_means(segments, "segment", seed).fit(points))
         if models[-1].summary.trainingCost <= _GOOD_ENOUGH * total_spread:
             break
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelworks.functions.text import clean_text
+from gavelworks.operators.clusters import k_means
 from gavelworks.operators.reuse import materialise
 from gavelworks.plans.warehouse.resolutions import first_unwinds
 from gavelworks.sources.tables import read_table
@@ -46,7 +46,7 @@ def assign_topics(statuses: DataFrame, max_topics: int = MAX_TOPICS) -> DataFram
             stages=[
                 IDF(inputCol="counts", outputCol="weights"),
                 Normalizer(inputCol="weights", outputCol="features"),
-                KMeans(k=max_topics, seed=0, tol=0.02, predictionCol="cluster"),
+                k_means(max_topics, "cluster"),
             ]
         ).fit(unwinds.where(has_words))
         clusters = model.stages[-1]

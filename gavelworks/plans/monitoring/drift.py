@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gavelworks.functions.clock import epoch_date
 from gavelworks.functions.json_values import json_type, members, parse_object
 from gavelworks.operators.reuse import materialise
-from gavelworks.plans.monitoring.volume import feed_records
+from gavelworks.plans.exports.feeds import FEEDS, feed_records
 
 
 def member_inventory(records: DataFrame) -> DataFrame:
@@ -39,4 +39,4 @@ def member_inventory(records: DataFrame) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the members and types in both feeds' JSON payloads."""
-    return member_inventory(feed_records(spark, data_dir))
+    return member_inventory(feed_records(spark, data_dir, FEEDS))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gavelworks.functions import computed_once
 from gavelworks.functions.clock import MINUTE_MS
 from gavelworks.functions.json_values import as_number, member, parse_object
 from gavelworks.functions.numbers import floor_div
@@ -18,9 +19,12 @@ ALERT_WINDOW_MS = 5 * MINUTE_MS
 
 def server_failures(events: DataFrame) -> DataFrame:
     """The ``processed_ms`` of every error event whose status is the number 500."""
-    errors = events.where(F.col("event_name") == "http_error")
-    status = as_number(member(parse_object("properties"), "status"))
-    return errors.where(status == 500).select("processed_ms")
+    return (
+        events.where(F.col("event_name") == "http_error")
+        .withColumn("status", computed_once(member(parse_object("properties"), "status")))
+        .where(as_number(F.col("status")) == 500)
+        .select("processed_ms")
+    )
 
 
 def failure_loads(failures: DataFrame, window_ms: int = ALERT_WINDOW_MS) -> DataFrame:

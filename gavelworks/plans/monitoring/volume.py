@@ -7,25 +7,14 @@ from pyspark.sql import functions as F
 
 from gavelworks.functions.clock import HOUR_MS, SLICE_MS
 from gavelworks.functions.numbers import floor_div
-from gavelworks.operators.joins import union_all
 from gavelworks.operators.ordered import fill_gaps
-from gavelworks.plans.exports.feeds import FEEDS
+from gavelworks.plans.exports.feeds import FEEDS, feed_records
 from gavelworks.sources.tables import read_table
 
 HISTORY_DAYS = 7
 SPREADS_ALLOWED = 5
 
 
-def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of both feeds: ``feed``, the ``time_ms`` they are sliced on, ``properties``."""
-    return union_all(
-        read_table(spark, data_dir, feed.source_table).select(
-            F.lit(feed.name).alias("feed"), F.col(feed.clock).alias("time_ms"), "properties"
-        )
-        for feed in FEEDS
-    )
-
-
 def slice_counts(records: DataFrame) -> DataFrame:
     """The records in every slice from a feed's first to its last; 0 where there are none."""
     occupied = (
@@ -78,7 +67,7 @@ def hourly_anomalies(events: DataFrame, spreads_allowed: int = SPREADS_ALLOWED)
 
 def slice_counts_with_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the records of every two-minute slice of each feed, empty slices as 0."""
-    return slice_counts(feed_records(spark, data_dir))
+    return slice_counts(feed_records(spark, data_dir, FEEDS))
 
 
 def feed_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gavelworks.functions.clock import HOUR_MS
 from gavelworks.functions.json_values import parse_object
 from gavelworks.operators.asof import join_latest_until
+from gavelworks.operators.reuse import materialise
 from gavelworks.plans.people.snapshots import snapshots, tracked_properties
 from gavelworks.sources.tables import read_tables
 
@@ -15,7 +16,7 @@ from gavelworks.sources.tables import read_tables
 def with_profile(events: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the time, plan and region of the sender's last profile up to ``processed_ms``."""
     profile = F.struct(F.col("time_ms").alias("profile_time_ms"), *tracked_properties("document"))
-    candidates = (
+    candidates = materialise(
         snapshots(profiles)
         .withColumn("document", parse_object("properties"))
         .select("distinct_id", F.col("time_ms").alias("time"), profile.alias("match"))

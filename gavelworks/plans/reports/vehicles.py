@@ -12,27 +12,34 @@ from gavelworks.sources.tables import read_table
 def listing_history(auctions: DataFrame) -> DataFrame:
     """One row per VIN, whatever its case and padding. Empty and all-zero VINs name no vehicle.
 
-    ``auction_ids`` is the only column that gathers a vehicle's rows, 16 bytes of each. It is built
-    on a branch of its own, which Spark leaves out for a reader who does not select it.
+    Listings are sorted and counted per vehicle and day. Only their ids, which the result lists,
+    and each day's different sellers are then brought together.
     """
     vehicle = F.upper(F.trim("vin"))
-    listings = (
+    listing = F.struct("end_time", "id")
+    sold = F.col("sold")
+    days = (
         auctions.where(F.isnotnull("end_time") & vehicle.rlike("[^0]"))
-        .withColumn("vehicle", vehicle)
-        .withColumn("listing", F.struct("end_time", "id"))
+        .groupBy(vehicle.alias("vehicle"), local_date("end_time").alias("date"))
+        .agg(
+            F.sort_array(F.collect_list(listing))["id"].alias("ids"),
+            F.collect_set("dealer_id").alias("sellers"),
+            F.count_if(sold).alias("sales"),
+            F.count_if(sold & F.col("unwound")).alias("unwinds"),
+            F.min(F.when(sold, listing)).alias("first_sale"),
+        )
     )
-    sold = F.col("sold")
-    first_sale = F.min(F.when(sold, F.col("listing")))
-    ids = F.sort_array(F.collect_list("listing"))["id"]
-    days_to_sell = F.datediff(local_date(first_sale["end_time"]), local_date(F.min("end_time")))
-    return listings.groupBy("vehicle").agg(
+    ids = F.flatten(F.sort_array(F.collect_list(F.struct("date", "ids")))["ids"])
+    sellers = F.array_distinct(F.flatten(F.collect_list("sellers")))
+    first_sale = F.min("first_sale")
+    return days.groupBy("vehicle").agg(
         ids.alias("auction_ids"),
-        F.count("*").alias("listings"),
-        F.size(F.collect_set("dealer_id")).cast("bigint").alias("sellers"),
-        F.count_if(sold).alias("sales"),
-        F.count_if(sold & F.col("unwound")).alias("unwinds"),
+        F.sum(F.size("ids")).alias("listings"),
+        F.size(sellers).cast("bigint").alias("sellers"),
+        F.sum("sales").alias("sales"),
+        F.sum("unwinds").alias("unwinds"),
         F.array_position(ids, first_sale["id"]).cast("int").alias("attempts_to_sell"),
-        days_to_sell.alias("days_to_sell"),
+        F.datediff(local_date(first_sale["end_time"]), F.min("date")).alias("days_to_sell"),
     )
 
 

@@ -35,9 +35,8 @@ def first_relists(
     place = F.row_number().over(Window.partitionBy("vin", "time").orderBy("id"))
     listings = _house_listings(auctions, house_dealer).withColumn("place", place)
     linked = with_neighbours(listings.where("place <= 2"), ["vin"], ["time", "id"], HOUR_US, _LISTING)
-    candidates = linked.where("place = 1").select(
-        "vin", "time", F.struct(F.struct(*_LISTING).alias("first"), "next").alias("match")
-    )
+    match = F.struct(F.struct(*_LISTING).alias("first"), "next")
+    candidates = materialise(linked.where("place = 1").select("vin", "time", match.alias("match")))
 
     vehicles = auctions.select(F.col("id").alias("auction_id"), "vin")
     unwinds = first_unwinds(statuses).select("auction_id", "unwound_at")
@@ -58,7 +57,7 @@ def first_relists(
 def chain_outcomes(auctions: DataFrame, house_dealer: int = HOUSE_DEALER) -> DataFrame:
     """Per unwound auction, the auction at which its chain of relists ends, and how that went."""
     starts = auctions.where("unwound").select("vin", *_LISTING)
-    ends = _chain_ends(_house_listings(auctions, house_dealer))
+    ends = materialise(_chain_ends(_house_listings(auctions, house_dealer)))
     matched = join_first_after(starts, F.unix_micros("end_time"), ends, ["vin"], HOUR_US)
     final = F.coalesce("match.final", F.struct(*_LISTING))
     outcome = (

@@ -13,6 +13,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -57,6 +58,37 @@ def write_tables(folder: Path, **tables: Iterable[Record]) -> str:
     return str(folder)
 
 
+def input_records(data_dir: str, name: str) -> list[dict[str, Any]]:
+    """The rows of an input table, read without Spark."""
+    return _records(pq.read_table(f"{data_dir}/{name}.parquet"))
+
+
+def same_records(found: Iterable[Record], wanted: Iterable[Record]) -> None:
+    """Both hold the same records equally often, in any order."""
+    assert sorted(map(_spelled, found)) == sorted(map(_spelled, wanted))
+
+
+def strict_json(text: str | None) -> Any:
+    """The value of a JSON text, or ``ValueError`` as a value if it is not strictly valid."""
+    try:
+        return json.loads(text, parse_constant=int)
+    except (TypeError, ValueError):
+        return ValueError
+
+
+def fail_once(monkeypatch: pytest.MonkeyPatch, owner: type, method: str, *, after: bool) -> None:
+    """Make the next call of a method fail, before or ``after`` it has done its work."""
+    original = getattr(owner, method)
+
+    def interrupted(*args: Any, **kwargs: Any) -> None:
+        monkeypatch.setattr(owner, method, original)
+        if after:
+            original(*args, **kwargs)
+        raise InterruptedError("stopped by the test")
+
+    monkeypatch.setattr(owner, method, interrupted)
+
+
 def records(frame: DataFrame) -> list[dict[str, Any]]:
     """The rows as dictionaries, with instants in UTC."""
     return _records(frame.toArrow())
@@ -105,6 +137,10 @@ def _records(result: pa.Table) -> list[dict[str, Any]]:
     return result.cast(pa.schema(in_utc)).to_pylist()
 
 
+def _spelled(record: Record) -> str:
+    return json.dumps(record, sort_keys=True, default=str)
+
+
 def _types(result: pa.Table) -> dict[str, str]:
     return {field.name: _type_name(field.type) for field in result.schema}
 
