@@ -13,11 +13,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gavelworks.functions.text import clean_text
+from gavelworks.functions.text import NON_ASCII_RUN, clean_text, is_ascii
 
 _NESTED_RECORD = (T.StructType, T.MapType)
 # Printable ASCII without quotes and backslashes needs neither cleaning nor escapes.
 _PLAIN_TEXT = r"\A[ !#-\[\]-~]*+\z"
+# An escape, a run of other ASCII characters, or a run of non-ASCII ones.
+_JSON_PIECE = rf"\\u.{{4}}|\\.|[\x00-\x5B\x5D-\x7F]+|{NON_ASCII_RUN}"
 
 
 def normalise_value(value: Column, data_type: T.DataType) -> Column:
@@ -75,12 +77,18 @@ def _quoted(text: Column) -> Column:
 
 
 def _quoted_freely(text: Column) -> Column:
-    """A JSON string for any text, with lower-case digits in its ``\\u`` escapes."""
-    pieces = F.regexp_extract_all(_json_of(text), F.lit(r"\\u.{4}|\\.|[^\\]+"), 0)
-    lowered = F.transform(
-        pieces, lambda piece: F.when(piece.startswith("\\u"), F.lower(piece)).otherwise(piece)
-    )
-    return F.array_join(lowered, "")
+    """An ASCII JSON string for any text, with lower-case digits in its ``\\u`` escapes."""
+
+    def escaped(piece: Column) -> Column:
+        code_units = F.lower(F.hex(F.encode(piece, "UTF-16BE")))
+        return (
+            F.when(piece.startswith("\\u"), F.lower(piece))
+            .when(is_ascii(piece), piece)
+            .otherwise(F.regexp_replace(code_units, ".{4}", r"\\u$0"))
+        )
+
+    pieces = F.regexp_extract_all(_json_of(text), F.lit(_JSON_PIECE), 0)
+    return F.array_join(F.transform(pieces, escaped), "")
 
 
 def _json_of(scalar: Column) -> Column:

@@ -18,7 +18,8 @@ def floor_to(value: ColumnOrName, width: int) -> Column:
 
 def floor_div(value: ColumnOrName, width: int) -> Column:
     """Floor division that stays exact for every 64-bit value."""
-    return F.call_function("div", floor_to(value, width), F.lit(width))
+    value = as_column(value)
+    return F.call_function("div", value, F.lit(width)) - (value % width < 0).cast("int")
 
 
 def money_sum(amount: ColumnOrName) -> Column:

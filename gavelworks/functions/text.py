@@ -13,11 +13,16 @@ LINE_BREAK = r"\r\n|\r|\n"
 UNSAFE_TEXT = f"{NON_ASCII_RUN}|{LINE_BREAK}"
 
 
+def is_ascii(text: ColumnOrName) -> Column:
+    """Whether every character of a text takes one byte."""
+    return F.octet_length(text) == F.length(text)
+
+
 def clean_text(text: ColumnOrName) -> Column:
     """Replace each non-ASCII run and each line break with one space, in a single pass."""
     text = as_column(text)
     # These tests work on the bytes, and spare most texts the regular expression.
-    unsafe = (F.octet_length(text) != F.length(text)) | text.contains("\n") | text.contains("\r")
+    unsafe = ~is_ascii(text) | text.contains("\n") | text.contains("\r")
     return F.when(unsafe, F.regexp_replace(text, UNSAFE_TEXT, " ")).otherwise(text)
 
 

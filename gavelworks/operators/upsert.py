@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelworks.functions.clock import DAY_MS
-from gavelworks.operators.extremes import last_per_key
 from gavelworks.operators.joins import lookup_join
 from gavelworks.operators.reuse import cached
 from gavelworks.sources.stored import Notes, StoredTable
@@ -62,39 +61,41 @@ class KeyedTable:
         batch, and then to that together with the stored rows.
         """
         with cached(fold(batch)) as changes:
-            touched = self.stored.folders_for(self._placed(changes))
-            merged = changes
-            if touched:
-                merged = fold(self.stored.read(touched).drop(_PART).unionByName(changes))
-            self.stored.replace(touched, self._placed(merged), self._with_rule(notes))
+            self._rewrite(changes, changes, lambda stored: fold(stored.unionByName(changes)), notes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store rows of distinct keys in the place of earlier ones. Null is a key like any other."""
+        """Store rows of distinct keys in the place of earlier ones."""
+        with cached(rows) as changes:
+            self.replace_keys(changes.select(*keys), changes)
 
-        def newest(versions: DataFrame) -> DataFrame:
-            return last_per_key(versions, keys, ["_is_new"]).select(*rows.columns)
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of all stored rows of some distinct keys; null is a key too."""
+        key = F.struct(*keys.columns)
+        replaced = keys.select(key.alias("_replaced"))
 
-        with cached(rows) as changes:
-            touched = self.stored.folders_for(self._placed(changes))
-            if touched:
-                stored = self.stored.read(touched).drop(_PART).withColumn("_is_new", F.lit(False))
-                changes = newest(stored.unionByName(changes.withColumn("_is_new", F.lit(True))))
-            self.stored.replace(touched, self._placed(changes), self._with_rule(None))
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Put ``rows`` in the place of all stored rows of the given distinct, non-null keys."""
-        touched = self.stored.folders_for(self._placed(keys))
-        if touched:
-            nearby = self.stored.read(touched).drop(_PART)
-            rows = lookup_join(nearby, keys, keys.columns, "left_anti").unionByName(rows)
-        self.stored.replace(touched, self._placed(rows), self._with_rule(notes))
+        def with_others(stored: DataFrame) -> DataFrame:
+            return stored.join(replaced, key == F.col("_replaced"), "left_anti").unionByName(rows)
+
+        self._rewrite(keys, rows, with_others)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self.stored.replace(self.stored.folders(), self._placed(rows), self._with_rule(None))
+        self._store(self.stored.folders(), rows)
+
+    def _rewrite(
+        self,
+        keys: DataFrame,
+        rows: DataFrame,
+        combined_with: Callable[[DataFrame], DataFrame],
+        notes: Notes | None = None,
+    ) -> None:
+        if touched := self.stored.folders_for(self._placed(keys)):
+            rows = combined_with(self.stored.read(touched).drop(_PART))
+        self._store(touched, rows, notes)
+
+    def _store(self, replacing: list[str], rows: DataFrame, notes: Notes | None = None) -> None:
+        notes = {**(notes or {}), _PART_RULE: self._part_rule}
+        self.stored.replace(replacing, self._placed(rows), notes)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_PART, F.expr(self._part_rule))
-
-    def _with_rule(self, notes: Notes | None) -> Notes:
-        return {**(notes or {}), _PART_RULE: self._part_rule}

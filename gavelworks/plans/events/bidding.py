@@ -31,13 +31,13 @@ def daily_funnel(events: DataFrame, window_ms: int = DAY_MS) -> DataFrame:
 
     viewed = step(VIEW).groupBy(*JOURNEY).agg(F.min(time).alias("viewed_ms"))
     bid = materialise(
-        lookup_join(step(BID), viewed, JOURNEY)
+        lookup_join(step(BID).distinct(), viewed, JOURNEY)
         .where(time.between(F.col("viewed_ms"), deadline))
         .groupBy(*JOURNEY, "viewed_ms")
         .agg(F.min(time).alias("bid_ms"))
     )
     checked_out = (
-        lookup_join(step(CHECKOUT), bid, JOURNEY)
+        lookup_join(step(CHECKOUT).distinct(), bid, JOURNEY)
         .where(time.between(F.col("bid_ms"), deadline))
         .select(*JOURNEY, "viewed_ms")
         .distinct()

@@ -15,7 +15,8 @@ from gavelworks.sources.tables import read_table
 SEGMENTS = 4
 MIN_LISTINGS = 5
 
-# A clustering that leaves more than this share of the spread is tried again from another start.
+# A clustering that leaves a segment empty, or more than this share of the spread unexplained, is
+# tried again from another start.
 _GOOD_ENOUGH = 0.65
 _STARTS = 4
 
@@ -57,12 +58,15 @@ def segment_sellers(auctions: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
 
 def _best_clustering(points: DataFrame, segments: int, total_spread: float) -> KMeansModel:
+    def shortfall(model: KMeansModel) -> tuple[int, float]:
+        return model.summary.clusterSizes.count(0), model.summary.trainingCost / total_spread
+
     models = []
     for seed in range(_STARTS):
         models.append(k_means(segments, "segment", seed).fit(points))
-        if models[-1].summary.trainingCost <= _GOOD_ENOUGH * total_spread:
+        if shortfall(models[-1]) <= (0, _GOOD_ENOUGH):
             break
-    return min(models, key=lambda model: model.summary.trainingCost)
+    return min(models, key=shortfall)
 
 
 def seller_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def scorecard(
     )
     sales = listings.where(sold).select(F.col("id").alias("auction_id"), "dealer_id")
     buyers = (
-        lookup_join(payments, sales, ["auction_id"])
+        lookup_join(payments.select("auction_id", "b_dealer_id").distinct(), sales, ["auction_id"])
         .groupBy("dealer_id")
         .agg(F.count_distinct("b_dealer_id").alias("buyers"))
     )

@@ -7,6 +7,7 @@ table as the scheduled export, so compaction and repair apply to it.
 from __future__ import annotations
 
 import logging
+import math
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from gavelworks.sources.load_schema import read_schema
 from gavelworks.sources.stored import Notes
 from gavelworks.sources.tables import read_table
 from gavelworks.streaming.job import StreamJob, once_per_batch
-from gavelworks.streaming.replay import deliveries, replay, replay_table
+from gavelworks.streaming.replay import deliveries, replay_table
 
 log = logging.getLogger(__name__)
 
@@ -75,12 +76,25 @@ class PeopleExport(FeedAppend):
 
 
 def event_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream staged event files into the warehouse table, newest first, losing no late event."""
+    """Stream staged event files into the warehouse table, exactly once and however late.
+
+    The newest events are staged first. The live job is stopped after its first batch, with most
+    files outstanding, and then restarted to load the rest.
+    """
     events = read_table(spark, data_dir, EVENTS.source_table)
     job = EventIngest(spark, files.job_folder(spark, "event_ingest_stream"))
-    staged = deliveries(EVENTS.lines(events), EVENTS.clock)[::-1]
-    table = replay(job, {job.source_table: staged}, "json")
-    return table.select("export_date", "slice_start_ms", *events.columns)
+    inbox = files.new_folder(spark, f"{job.home}/inbox")
+    staged = f"{inbox}/{job.source_table}"
+    parts = deliveries(EVENTS.lines(events), EVENTS.clock)
+    for lines in reversed(parts):
+        lines.write.mode("append").json(staged)
+
+    staged_files = sum(name.endswith(".json") for name in files.list_names(spark, staged))
+    job.files_per_batch = math.ceil(staged_files / len(parts))
+    job.run(inbox, live=True, batches=1)
+    job.run(inbox)
+    files.remove_own(spark, inbox)
+    return job.result().select("export_date", "slice_start_ms", *events.columns)
 
 
 def people_export_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,9 @@ from gavelworks.functions.clock import SLICE_MS
 from gavelworks.sources.stored import Notes, StoredTable
 from gavelworks.sources.tables import SCHEMAS
 
-# A backlog is worked off in batches of this much input per core.
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+_POLL_SECONDS = 0.1
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _LAST_BATCH = "last_batch"
 
 
@@ -26,6 +28,11 @@ class StreamJob(ABC):
 
     source_table: ClassVar[str]
 
+    # A backlog is worked off in batches of this many files; by default, of 256 MB per core.
+    files_per_batch: int | None = None
+    # State is divided once, at the first start; by default into one partition per core.
+    state_partitions: int | None = None
+
     def __init__(self, spark: SparkSession, home: str) -> None:
         self.spark = spark
         self.home = home
@@ -48,26 +55,42 @@ class StreamJob(ABC):
 
     def reader(self) -> DataStreamReader:
         """A file reader whose batches are of bounded size."""
+        if self.files_per_batch:
+            return self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
         batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         return self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
 
-    def start(self, rows: DataFrame, *, live: bool = True) -> list[StreamingQuery]:
-        """Start all outputs. They run every two minutes, or if not ``live`` until input runs out."""
+    def run(self, inbox: str, *, live: bool = False, batches: int | None = None) -> None:
+        """Process the files in an inbox, or if ``live`` look for new ones every two minutes.
+
+        ``batches`` ends the run early. If one output fails, all are stopped.
+        """
+
+        def done(query: StreamingQuery) -> bool:
+            ended = query.awaitTermination(_POLL_SECONDS)
+            return ended or (batches is not None and len(query.recentProgress) >= batches)
+
         trigger = {"processingTime": f"{SLICE_MS} milliseconds"} if live else {"availableNow": True}
-        return [
-            sink.trigger(**trigger).start(checkpointLocation=f"{self.home}/progress/{name}")
-            for name, sink in self.sinks(rows).items()
-        ]
-
-    def run(self, inbox: str, *, live: bool = False) -> None:
-        """Process an inbox and wait for the end. If one output fails, all are stopped."""
-        queries = self.start(self.read(inbox), live=live)
+        queries = []
+        with ExitStack() as running:
+            for name, sink in self.sinks(self.read(inbox)).items():
+                with self._sized_state():
+                    progress = f"{self.home}/progress/{name}"
+                    queries.append(sink.trigger(**trigger).start(checkpointLocation=progress))
+                running.callback(queries[-1].stop)
+            while queries:
+                queries = [query for query in queries if not done(query)]
+
+    @contextmanager
+    def _sized_state(self) -> Iterator[None]:
+        """A query copies the settings as it starts, and never merges small state partitions."""
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        cores = self.spark.sparkContext.defaultParallelism
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or cores)
         try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                continue
+            yield
         finally:
-            for query in queries:
-                query.stop()
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def parquet_sink(rows: DataFrame, path: str) -> DataStreamWriter:

@@ -19,6 +19,7 @@ from gavelworks.functions.clock import (
 )
 from gavelworks.functions.numbers import floor_div, is_true
 from gavelworks.functions.text import non_empty
+from gavelworks.operators.thinning import thin_copies
 from gavelworks.operators.upsert import KeyedTable
 from gavelworks.plans.events.bidding import BID, JOURNEY, VIEW
 from gavelworks.plans.events.dedup import EVENT_KEY
@@ -37,8 +38,8 @@ def is_timely() -> Column:
     return is_true(F.abs(event_delay_ms()) <= MAX_DELAY_MS)
 
 
-def timely_events(events: DataFrame) -> DataFrame:
-    """The timely events with their ``event_at``, watermarked five days behind the feed's clock.
+def in_event_time(timely: DataFrame) -> DataFrame:
+    """Give timely events their ``event_at``, watermarked five days behind the feed's clock.
 
     A watermark follows the newest time it sees, so one fast clock would push it past events that
     are still due. Each event therefore passes it together with a tick that lies just beyond every
@@ -48,8 +49,7 @@ def timely_events(events: DataFrame) -> DataFrame:
     lead_ms = MAX_DELAY_MS + 1
     tick = F.timestamp_millis(F.col("processed_ms") + lead_ms)
     return (
-        events.where(is_timely())
-        .withColumn("event_at", F.explode(F.array(event_instant(), tick)))
+        timely.withColumn("event_at", F.explode(F.array(event_instant(), tick)))
         .withWatermark("event_at", f"{lead_ms + MAX_DELAY_MS + DISORDER_MS} milliseconds")
         .where(F.col("event_at") < tick)
     )
@@ -61,11 +61,12 @@ class EventDedup(StreamJob):
     source_table = "app_events"
 
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        has_id = F.isnotnull("insert_id")
-        once = timely_events(rows.where(has_id)).dropDuplicates([*EVENT_KEY, "event_at"])
+        checkable = F.isnotnull("insert_id") & is_timely()
+        thinned = thin_copies(rows.where(checkable), EVENT_KEY)
+        once = in_event_time(thinned).dropDuplicates([*EVENT_KEY, "event_at"])
         return {
             "events": parquet_sink(once.drop("event_at"), f"{self.home}/events"),
-            "unchecked": parquet_sink(rows.where(~(has_id & is_timely())), f"{self.home}/unchecked"),
+            "unchecked": parquet_sink(rows.where(~checkable), f"{self.home}/unchecked"),
         }
 
     def result(self) -> DataFrame:
@@ -84,7 +85,7 @@ class HourlyCounts(StreamJob):
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         happened_hour = floor_div(F.unix_millis("event_at"), HOUR_MS)
         counts = (
-            timely_events(rows)
+            in_event_time(rows.where(is_timely()))
             .groupBy(F.window("event_at", "1 hour"), "event_name")
             .agg(
                 F.count("*").alias("events"),
@@ -111,10 +112,13 @@ class ViewToBid(StreamJob):
     source_table = "app_events"
 
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
+        usable = rows.where(non_empty("distinct_id") & F.isnotnull("auction_id") & is_timely())
+        moment = [*JOURNEY, "event_time_ms"]
+
         def moments(event_name: str, time_name: str) -> DataFrame:
-            named = rows.where((F.col("event_name") == event_name) & non_empty("distinct_id"))
-            timely = timely_events(named.where(F.isnotnull("auction_id")))
-            return timely.select(*JOURNEY, F.col("event_at").alias(time_name)).dropDuplicates()
+            named = usable.where(F.col("event_name") == event_name).select(*moment, "processed_ms")
+            timed = in_event_time(thin_copies(named, moment))
+            return timed.select(*JOURNEY, F.col("event_at").alias(time_name)).dropDuplicates()
 
         # With the half hour in the join key, a row meets only its neighbours in time rather than
         # five days of a busy kiosk's state.

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
-from itertools import pairwise
+from itertools import pairwise, zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,29 +14,41 @@ from gavelworks.sources import files
 from gavelworks.sources.tables import read_table
 from gavelworks.streaming.job import StreamJob
 
-DELIVERIES = 3
+MIN_DELIVERIES = 3
 
+_ROWS_PER_CORE = 5_000_000
+_QUANTILES = 300
+_ALL_FILES = 2**31 - 1
 
-def deliveries(rows: DataFrame, order: str, count: int = DELIVERIES) -> list[DataFrame]:
-    """All rows in ``count`` ranges of about equal size, rising in ``order``; nulls come first."""
-    shares = [number / count for number in range(count)]
-    (quantiles,) = rows.agg(F.percentile_approx(order, shares, 100)).first()
-    bounds = [None, *(quantiles or [0] * count)[1:], None]
-    first, *others = (Span(start, end).holds(order) for start, end in pairwise(bounds))
+
+def deliveries(rows: DataFrame, order: str, at_least: int = MIN_DELIVERIES) -> list[DataFrame]:
+    """All rows in ranges of about equal size, rising in ``order``; nulls come first.
+
+    A table that is large for the cluster is cut into more ranges, since each becomes one batch.
+    """
+    shares = ", ".join(str(step / _QUANTILES) for step in range(_QUANTILES))
+    size, quantiles = rows.agg(
+        F.count("*"), F.percentile_approx(order, F.expr(f"array({shares})"), _QUANTILES)
+    ).first()
+    batch_rows = _ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    count = max(at_least, min(math.ceil(size / batch_rows), _QUANTILES))
+    cuts = [quantiles[part * _QUANTILES // count] if quantiles else 0 for part in range(1, count)]
+    first, *others = (Span(*bounds).holds(order) for bounds in pairwise([None, *cuts, None]))
     return [rows.where(inside) for inside in (first | F.isnull(order), *others)]
 
 
-def replay(
-    job: StreamJob, arrivals: Mapping[str, list[DataFrame]], file_format: str = "parquet"
-) -> DataFrame:
+def replay(job: StreamJob, arrivals: Mapping[str, list[DataFrame]]) -> DataFrame:
     """Hand a job the deliveries of each named table in turn, and return its final table.
 
     After each turn the job stops, and for the next it restarts from its stored progress.
     """
+    # The files of one delivery are in no order, so they must not be split over batches.
+    job.files_per_batch = _ALL_FILES
     inbox = files.new_folder(job.spark, f"{job.home}/inbox")
-    for turn in zip(*arrivals.values(), strict=True):
+    for turn in zip_longest(*arrivals.values()):
         for name, rows in zip(arrivals, turn):
-            rows.write.format(file_format).mode("append").save(f"{inbox}/{name}")
+            if rows is not None:
+                rows.write.mode("append").parquet(f"{inbox}/{name}")
         job.run(inbox)
     files.remove_own(job.spark, inbox)
     return job.result()

@@ -108,6 +108,7 @@ def test_only_one_whole_json_object_parses(check):
 
 def test_compacting_removes_optional_white_space_only(check):
     unchanged = ['{"a":"x , y","b":null}', '"a b"', "1.50", "null", '["\\\\"," "]']
+    unchanged.append(json.dumps("é, \n" * 50_000))
     cases = {' {"a" : [1 ,\n 2.0]} ': '{"a":[1,2.0]}', " 7": "7", "7 ": "7", "[ ]": "[]", "[1": None}
     check(json_values.compact, {**cases, **{text: text for text in unchanged}})
 
@@ -132,7 +133,7 @@ def test_a_map_is_normalised_like_a_struct(check):
     check(
         lambda value: normalise_value(value, DataType.fromDDL(value_type)),
         [
-            ({'k"': (["éx", None], date(2018, 12, 10))}, json.dumps({'k"': inner})),
+            ({'É"🚗': (["éx", None], date(2018, 12, 10))}, json.dumps({'É"🚗': inner})),
             ({}, "{}"),
             (None, None),
         ],

@@ -84,7 +84,7 @@ class TestEventIngest:
         inbox = f"{tmp_path}/inbox"
         self.stage(spark, inbox, 30 * DAY_MS, 0, 0)
         job = EventIngest(spark, home)
-        monkeypatch.setattr(job, "reader", lambda: spark.readStream.option("maxFilesPerTrigger", 1))
+        job.files_per_batch = 1
         fail_once(monkeypatch, StoredTable, "publish", after=True)
         with pytest.raises(StreamingQueryException):
             job.run(inbox)
