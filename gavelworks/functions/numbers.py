@@ -27,6 +27,11 @@ def money_sum(amount: ColumnOrName) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)
 
 
+def sum_if(condition: Column, value: ColumnOrName) -> Column:
+    """Aggregate: the sum of the values where the condition holds, 0 if it never does."""
+    return F.sum(F.when(condition, as_column(value)).otherwise(0))
+
+
 def is_true(condition: ColumnOrName) -> Column:
     """A condition with null read as false."""
     return F.coalesce(as_column(condition), F.lit(False))

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gavelworks.functions.numbers import sum_if
 from gavelworks.operators.joins import broadcast_if_few, lookup_join
 from gavelworks.operators.reuse import materialise, materialise_with
 
@@ -36,7 +37,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         scores, totals = materialise_with(
             stepped,
             change=F.sum(F.abs(F.col("score") - F.col("before"))),
-            sunk=F.sum(F.when(is_sink, F.col("score")).otherwise(0.0)),
+            sunk=sum_if(is_sink, "score"),
         )
         sunk = totals["sunk"]
         if totals["change"] * damping / (1 - damping) < tolerance:

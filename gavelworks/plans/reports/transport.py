@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelworks.functions.clock import HOUR_US, MINUTE_US, wall_clock_micros_between
-from gavelworks.functions.numbers import MONEY_TOTAL, money_sum
+from gavelworks.functions.numbers import MONEY_TOTAL, money_sum, sum_if
 from gavelworks.operators.medians import exact_median
 from gavelworks.operators.reuse import materialise
 from gavelworks.sources.tables import read_table
@@ -14,6 +16,9 @@ from gavelworks.sources.tables import read_table
 SHORT_MILES = 100
 MEDIUM_MILES = 500
 
+# The stages of a haul, in the order in which they should happen.
+STAGES = ("created", "requested", "posted", "assigned", "picked_up", "delivered")
+
 
 def haul_margins(transports: DataFrame) -> DataFrame:
     """Margin and median delivery time per month and distance band; equal rows count once."""
@@ -55,6 +60,52 @@ def haul_margins(transports: DataFrame) -> DataFrame:
     return totals.join(medians, group, "left").select(*totals.columns, hours)
 
 
+def stage_waits(transports: DataFrame) -> DataFrame:
+    """Per month of creation and stage, how the hauls that passed the stage before it went on.
+
+    Such a haul is ``waiting`` if it has no later stage, ``skipped`` this one if it has, and is
+    ``backdated`` if its time precedes the one before. The median is that of the others.
+    """
+    times = [F.col(f"{stage}_dt_est") for stage in STAGES]
+    steps = [
+        F.struct(
+            F.lit(STAGES[at]).alias("stage"),
+            before.isNotNull().alias("due"),
+            F.coalesce(*times[at:]).isNull().alias("waiting"),
+            wall_clock_micros_between(before, reached).alias("micros"),
+        )
+        for at, (before, reached) in enumerate(pairwise(times), start=1)
+    ]
+    month = F.trunc(times[0].cast("date"), "month").alias("created_month")
+    group = ["created_month", "stage"]
+    by_wait = materialise(
+        transports.where(times[0].isNotNull())
+        .distinct()
+        .select(month, F.inline(F.array(*steps)))
+        .where("due")
+        .groupBy(*group, "waiting", "micros")
+        .count()
+    )
+    hauls = F.col("count")
+    classes = {
+        "waiting": F.col("waiting"),
+        "skipped": F.isnull("micros") & ~F.col("waiting"),
+        "backdated": F.col("micros") < 0,
+    }
+    totals = by_wait.groupBy(*group).agg(
+        F.sum(hauls).alias("hauls"),
+        *(sum_if(applies, hauls).alias(name) for name, applies in classes.items()),
+    )
+    medians = exact_median(by_wait.where("micros >= 0"), group, "micros", "count", MINUTE_US)
+    hours = (F.col("median") / HOUR_US).alias("median_hours")
+    return totals.join(medians, group, "left").select(*totals.columns, hours)
+
+
+def transport_stage_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show at which stage hauls wait, and where their stages are skipped or backdated."""
+    return stage_waits(read_table(spark, data_dir, "auction_transports"))
+
+
 def transport_margin_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report transport margin and delivery time by month and distance band."""
     return haul_margins(read_table(spark, data_dir, "auction_transports"))

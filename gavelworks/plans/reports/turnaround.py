@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gavelworks.functions.clock import local_date
+from gavelworks.functions.numbers import sum_if
 from gavelworks.operators.reuse import materialise
 from gavelworks.plans.reports.sales import dated_sales
 from gavelworks.plans.warehouse.finance_calendar import working_days
@@ -47,7 +48,7 @@ def title_turnaround(auctions: DataFrame, titles: DataFrame, calendar: DataFrame
         .groupBy(F.trunc("sale_date", "month").alias("sale_month"))
         .agg(
             F.sum(sales).alias("sales"),
-            *(F.sum(F.when(test, sales).otherwise(0)).alias(name) for name, test in classes.items()),
+            *(sum_if(applies, sales).alias(name) for name, applies in classes.items()),
             (F.sum(days * sales) / F.sum(F.when(measured, sales))).alias("mean_days"),
             percentiles[0].alias("median_days"),
             percentiles[1].alias("p90_days"),

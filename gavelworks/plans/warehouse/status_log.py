@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gavelworks.functions.clock import HOUR_US, SECOND_US, local_time
-from gavelworks.functions.numbers import is_true
+from gavelworks.functions.numbers import is_true, sum_if
 from gavelworks.operators.medians import exact_median
 from gavelworks.operators.ordered import with_neighbours
 from gavelworks.operators.reuse import materialise
@@ -54,8 +54,8 @@ def transition_summary(statuses: DataFrame) -> DataFrame:
     medians = exact_median(durations.where(micros >= 0), pair, "micros", "count", HOUR_US)
     totals = durations.groupBy(*pair).agg(
         F.sum(moves).alias("moves"),
-        F.sum(F.when(micros.isNull(), moves).otherwise(0)).alias("untimed"),
-        F.sum(F.when(micros < 0, moves).otherwise(0)).alias("backdated"),
+        sum_if(micros.isNull(), moves).alias("untimed"),
+        sum_if(micros < 0, moves).alias("backdated"),
         F.max(F.when(micros >= 0, micros)).alias("longest"),
     )
     leaving = F.sum("moves").over(Window.partitionBy("from_status"))

@@ -96,6 +96,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     _, destination = _locate(spark, target)
     if file_system.exists(destination):
         raise FileExistsError(target)
+    file_system.mkdirs(destination.getParent())
     if not file_system.rename(origin, destination):
         raise OSError(f"cannot rename {source} to {target}")
 

@@ -21,7 +21,7 @@ from gavelworks.sources.load_schema import read_schema
 from gavelworks.sources.stored import Notes
 from gavelworks.sources.tables import read_table
 from gavelworks.streaming.job import StreamJob, once_per_batch
-from gavelworks.streaming.replay import deliveries, replay_table
+from gavelworks.streaming.replay import batch_count, replay
 
 log = logging.getLogger(__name__)
 
@@ -78,19 +78,19 @@ class PeopleExport(FeedAppend):
 def event_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream staged event files into the warehouse table, exactly once and however late.
 
-    The newest events are staged first. The live job is stopped after its first batch, with most
-    files outstanding, and then restarted to load the rest.
+    The live job is stopped after its first batch, with most files outstanding, and then restarted
+    to load the rest.
     """
     events = read_table(spark, data_dir, EVENTS.source_table)
+    size = events.count()
+    batches = batch_count(spark, size)
     job = EventIngest(spark, files.job_folder(spark, "event_ingest_stream"))
     inbox = files.new_folder(spark, f"{job.home}/inbox")
     staged = f"{inbox}/{job.source_table}"
-    parts = deliveries(EVENTS.lines(events), EVENTS.clock)
-    for lines in reversed(parts):
-        lines.write.mode("append").json(staged)
+    EVENTS.lines(events).write.option("maxRecordsPerFile", math.ceil(size / batches)).json(staged)
 
     staged_files = sum(name.endswith(".json") for name in files.list_names(spark, staged))
-    job.files_per_batch = math.ceil(staged_files / len(parts))
+    job.files_per_batch = max(staged_files // batches, 1)
     job.run(inbox, live=True, batches=1)
     job.run(inbox)
     files.remove_own(spark, inbox)
@@ -100,7 +100,7 @@ def event_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def people_export_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream profile changes into the warehouse table, their times as zoned text."""
     job = PeopleExport(spark, files.job_folder(spark, "people_export_stream"))
-    return replay_table(job, data_dir, PEOPLE.clock).select(
+    return replay(job, data_dir, people_profiles="time_ms").select(
         "slice_start_ms",
         "distinct_id",
         F.col("last_seen_text").alias("last_seen"),

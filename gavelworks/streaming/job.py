@@ -46,7 +46,7 @@ class StreamJob(ABC):
         """The job's main table as it stands."""
 
     def read(self, inbox: str) -> DataFrame:
-        """The Parquet files that arrive in ``<inbox>/<source table>``, as a stream."""
+        """The Parquet files that arrive below ``<inbox>/<source table>``, as a stream."""
         return self.table_stream(inbox, self.source_table)
 
     def table_stream(self, inbox: str, name: str) -> DataFrame:
@@ -55,10 +55,11 @@ class StreamJob(ABC):
 
     def reader(self) -> DataStreamReader:
         """A file reader whose batches are of bounded size."""
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
         if self.files_per_batch:
-            return self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+            return reader.option("maxFilesPerTrigger", self.files_per_batch)
         batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        return reader.option("maxBytesPerTrigger", batch_bytes)
 
     def run(self, inbox: str, *, live: bool = False, batches: int | None = None) -> None:
         """Process the files in an inbox, or if ``live`` look for new ones every two minutes.

@@ -25,7 +25,7 @@ from gavelworks.plans.events.bidding import BID, JOURNEY, VIEW
 from gavelworks.plans.events.dedup import EVENT_KEY
 from gavelworks.sources.files import job_folder
 from gavelworks.streaming.job import StreamJob, parquet_sink
-from gavelworks.streaming.replay import replay_table
+from gavelworks.streaming.replay import replay
 
 ATTRIBUTION_MS = 30 * MINUTE_MS
 
@@ -143,16 +143,16 @@ class ViewToBid(StreamJob):
 def event_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop resent events from the live feed, remembering each only while a copy can come."""
     job = EventDedup(spark, job_folder(spark, "event_dedup_stream"))
-    return replay_table(job, data_dir, "processed_ms")
+    return replay(job, data_dir, app_events="processed_ms")
 
 
 def late_event_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counts by event time correct while events arrive up to five days late."""
     job = HourlyCounts(spark, job_folder(spark, "late_event_hourly_stream"))
-    return replay_table(job, data_dir, "processed_ms")
+    return replay(job, data_dir, app_events="processed_ms")
 
 
 def view_to_bid_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute each live bid to the views that preceded it, though either may arrive late."""
     job = ViewToBid(spark, job_folder(spark, "view_to_bid_stream"))
-    return replay_table(job, data_dir, "processed_ms")
+    return replay(job, data_dir, app_events="processed_ms")

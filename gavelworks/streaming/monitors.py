@@ -16,10 +16,9 @@ from gavelworks.plans.exports.feeds import FEEDS
 from gavelworks.plans.monitoring.failures import ALERT_FAILURES, ALERT_WINDOW_MS, server_failures
 from gavelworks.sources.files import job_folder
 from gavelworks.sources.stored import Notes, StoredTable
-from gavelworks.sources.tables import read_table
 from gavelworks.streaming.job import StreamJob, once_per_batch
 from gavelworks.streaming.late_events import DISORDER_MS
-from gavelworks.streaming.replay import deliveries, replay, replay_table
+from gavelworks.streaming.replay import replay
 
 SILENCE_MS = 5 * MINUTE_MS
 
@@ -167,21 +166,16 @@ class FeedSilences(StreamJob):
 def slice_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report live how many events each two-minute slice brought and how far back they reach."""
     job = SliceCounts(spark, job_folder(spark, "slice_counts_stream"))
-    return replay_table(job, data_dir, "processed_ms")
+    return replay(job, data_dir, app_events="processed_ms")
 
 
 def http_500_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise a live alert for each five-minute window with three or more HTTP 500 failures."""
     job = FailureAlerts(spark, job_folder(spark, "http_500_alert_stream"))
-    return replay_table(job, data_dir, "processed_ms")
+    return replay(job, data_dir, app_events="processed_ms")
 
 
 def feed_silence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record live each time that a feed delivers nothing for more than five minutes."""
-    arrivals = {
-        feed.source_table: deliveries(
-            read_table(spark, data_dir, feed.source_table).select(feed.clock), feed.clock
-        )
-        for feed in FEEDS
-    }
-    return replay(FeedSilences(spark, job_folder(spark, "feed_silence_stream")), arrivals)
+    job = FeedSilences(spark, job_folder(spark, "feed_silence_stream"))
+    return replay(job, data_dir, app_events="processed_ms", people_profiles="time_ms")

@@ -3,58 +3,62 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from itertools import pairwise, zip_longest
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelworks.plans.exports.feeds import Span
 from gavelworks.sources import files
 from gavelworks.sources.tables import read_table
 from gavelworks.streaming.job import StreamJob
 
-MIN_DELIVERIES = 3
+MIN_BATCHES = 3
 
-_ROWS_PER_CORE = 5_000_000
-_QUANTILES = 300
+_BATCH_ROWS_PER_CORE = 5_000_000
+_RANKS_PER_BATCH = 30
 _ALL_FILES = 2**31 - 1
 
 
-def deliveries(rows: DataFrame, order: str, at_least: int = MIN_DELIVERIES) -> list[DataFrame]:
-    """All rows in ranges of about equal size, rising in ``order``; nulls come first.
+def batch_count(spark: SparkSession, rows: int) -> int:
+    """The number of batches in which to replay so many rows on the present cluster."""
+    batch_rows = _BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    return max(MIN_BATCHES, math.ceil(rows / batch_rows))
 
-    A table that is large for the cluster is cut into more ranges, since each becomes one batch.
+
+def write_deliveries(rows: DataFrame, order: str, folder: str) -> list[str]:
+    """Write all rows, in one pass, as folders of about equal size that rise in ``order``.
+
+    Nulls come first, and no rows make one empty delivery.
     """
-    shares = ", ".join(str(step / _QUANTILES) for step in range(_QUANTILES))
-    size, quantiles = rows.agg(
-        F.count("*"), F.percentile_approx(order, F.expr(f"array({shares})"), _QUANTILES)
-    ).first()
-    batch_rows = _ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    count = max(at_least, min(math.ceil(size / batch_rows), _QUANTILES))
-    cuts = [quantiles[part * _QUANTILES // count] if quantiles else 0 for part in range(1, count)]
-    first, *others = (Span(*bounds).holds(order) for bounds in pairwise([None, *cuts, None]))
-    return [rows.where(inside) for inside in (first | F.isnull(order), *others)]
+    size = rows.count()
+    if not size:
+        rows.write.parquet(folder)
+        return [folder]
+    count = batch_count(rows.sparkSession, size)
+    shares = [part / count for part in range(1, count)]
+    (cuts,) = rows.agg(F.percentile_approx(order, shares, _RANKS_PER_BATCH * count)).first()
+    passed = F.filter(F.lit(cuts or [0]), lambda cut: cut <= F.col(order))
+    rows.withColumn("delivery", F.size(passed)).write.partitionBy("delivery").parquet(folder)
+    written = files.list_names(rows.sparkSession, folder)
+    return [f"{folder}/{name}" for part in range(count) if (name := f"delivery={part}") in written]
 
 
-def replay(job: StreamJob, arrivals: Mapping[str, list[DataFrame]]) -> DataFrame:
-    """Hand a job the deliveries of each named table in turn, and return its final table.
+def replay(job: StreamJob, data_dir: str, **orders: str) -> DataFrame:
+    """Deliver whole tables, each in the order of the given column, and return the job's result.
 
-    After each turn the job stops, and for the next it restarts from its stored progress.
+    After each delivery the job stops, and for the next it restarts from its stored progress.
     """
     # The files of one delivery are in no order, so they must not be split over batches.
     job.files_per_batch = _ALL_FILES
-    inbox = files.new_folder(job.spark, f"{job.home}/inbox")
-    for turn in zip_longest(*arrivals.values()):
-        for name, rows in zip(arrivals, turn):
-            if rows is not None:
-                rows.write.mode("append").parquet(f"{inbox}/{name}")
-        job.run(inbox)
-    files.remove_own(job.spark, inbox)
+    scratch = files.new_folder(job.spark, f"{job.home}/replay")
+    waiting = [
+        write_deliveries(read_table(job.spark, data_dir, name), order, f"{scratch}/waiting/{name}")
+        for name, order in orders.items()
+    ]
+    for turn, deliveries in enumerate(zip_longest(*waiting)):
+        for name, delivery in zip(orders, deliveries):
+            if delivery:
+                files.rename(job.spark, delivery, f"{scratch}/inbox/{name}/{turn}")
+        job.run(f"{scratch}/inbox")
+    files.remove_own(job.spark, scratch)
     return job.result()
-
-
-def replay_table(job: StreamJob, data_dir: str, order: str) -> DataFrame:
-    """Replay the whole of a job's source table in the order of one column."""
-    rows = read_table(job.spark, data_dir, job.source_table)
-    return replay(job, {job.source_table: deliveries(rows, order)})

@@ -19,7 +19,7 @@ from gavelworks.plans.warehouse.titles import problem_notes
 from gavelworks.sources.files import job_folder
 from gavelworks.sources.tables import read_table, read_tables
 from gavelworks.streaming.job import StreamJob, once_per_batch
-from gavelworks.streaming.replay import replay_table
+from gavelworks.streaming.replay import replay
 
 
 class CurrentProfiles(StreamJob):
@@ -135,16 +135,16 @@ def _add_tallies(tallies: DataFrame, *keys: str) -> DataFrame:
 def people_current_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each person's current profile up to date from the stream of profile changes."""
     job = CurrentProfiles(spark, job_folder(spark, "people_current_upsert_stream"))
-    return replay_table(job, data_dir, "time_ms")
+    return replay(job, data_dir, people_profiles="time_ms")
 
 
 def resolutions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the resolutions table current from the stream of auction status changes."""
     job = LiveResolutions(spark, job_folder(spark, "resolutions_stream"), data_dir)
-    return replay_table(job, data_dir, "id")
+    return replay(job, data_dir, auction_status="id")
 
 
 def title_problem_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a watch list of auctions as notes that report title problems stream in."""
     job = TitleWatchList(spark, job_folder(spark, "title_problem_stream"), data_dir)
-    return replay_table(job, data_dir, "id")
+    return replay(job, data_dir, title_notes="id")

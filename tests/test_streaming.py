@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gavelworks.functions.clock import DAY_MS, HOUR_MS, MAX_DELAY_MS, MINUTE_MS
 from gavelworks.plain_sql import plain_sql
 from gavelworks.plans.events.dedup import EVENT_KEY
-from gavelworks.plans.exports.feeds import EVENTS
+from gavelworks.plans.exports.feeds import EVENTS, FEEDS
 from gavelworks.sources import files
 from gavelworks.sources.stored import StoredTable
 from gavelworks.sources.tables import read_table
@@ -22,7 +22,7 @@ from gavelworks.streaming.exports import EventIngest
 from gavelworks.streaming.job import once_per_batch
 from gavelworks.streaming.late_events import EventDedup, HourlyCounts, ViewToBid, event_dedup_stream
 from gavelworks.streaming.monitors import FailureAlerts, FeedSilences, SliceCounts
-from gavelworks.streaming.replay import deliveries, replay
+from gavelworks.streaming.replay import write_deliveries
 from gavelworks.streaming.upserts import (
     CurrentProfiles,
     LiveResolutions,
@@ -51,6 +51,11 @@ def event(happened, processed, **columns):
     return {"insert_id": "i", "distinct_id": "ann", "auction_id": 1, **clocks, **columns}
 
 
+def shuffled_halves(frame):
+    """Two batches, each of which has rows both older and newer than the other's."""
+    return frame.randomSplit([1.0, 1.0], seed=2)
+
+
 @pytest.fixture
 def home(tmp_path):
     return f"{tmp_path}/home"
@@ -197,16 +202,14 @@ def test_a_restart_raises_no_alert_twice(spark, home, deliver):
     assert rows(job.result()) == [(NOON, 4, NOON + 7, NOON + 9)]
 
 
-def test_a_silence_spans_batches_in_which_only_the_other_feed_speaks(spark, home):
-    def times(name, *batches):
-        return [spark.createDataFrame([(at,) for at in batch], f"{name} bigint") for batch in batches]
-
+def test_a_silence_spans_batches_in_which_only_the_other_feed_speaks(spark, home, tmp_path):
     job = FeedSilences(spark, home)
-    arrivals = {
-        "app_events": times("processed_ms", [0, 300_000], [], [600_001]),
-        "people_profiles": times("time_ms", [], [450_000, None], [450_000]),
-    }
-    assert rows(replay(job, arrivals)) == [("events", 300_000, 600_001, 2)]
+    for turn in [([0, 300_000], []), ([], [450_000, None]), ([600_001], [450_000])]:
+        for feed, times in zip(FEEDS, turn):
+            arrived = table(spark, feed.source_table, *({feed.clock: at} for at in times))
+            arrived.write.mode("append").parquet(f"{tmp_path}/inbox/{feed.source_table}")
+        job.run(f"{tmp_path}/inbox")
+    assert rows(job.result()) == [("events", 300_000, 600_001, 2)]
     assert job.last_heard() == {"events": 600_001, "people": 450_000}
 
 
@@ -233,7 +236,7 @@ class TestCurrentProfiles:
 
     def test_older_changes_and_replayed_batches_change_nothing(self, spark, awkward, home, deliver):
         job = CurrentProfiles(spark, home)
-        for batch in deliveries(read_table(spark, awkward, job.source_table), "time_ms", 2)[::-1]:
+        for batch in shuffled_halves(read_table(spark, awkward, job.source_table)):
             deliver(job, batch, crash=True)
         self.check(job.result(), awkward)
 
@@ -242,17 +245,17 @@ class TestCurrentProfiles:
     ("job_type", "statement"),
     [(LiveResolutions, "resolutions_stream"), (TitleWatchList, "title_problem_stream")],
 )
-def test_reversed_and_replayed_batches_give_the_same_table(
+def test_shuffled_and_replayed_batches_give_the_same_table(
     spark, awkward, home, deliver, job_type, statement
 ):
     job = job_type(spark, home, awkward)
-    for batch in deliveries(read_table(spark, awkward, job.source_table), "id", 2)[::-1]:
+    for batch in shuffled_halves(read_table(spark, awkward, job.source_table)):
         deliver(job, batch, crash=True)
     assert_matches_sql(job.result(), plain_sql(statement), awkward)
 
 
-def test_deliveries_hold_every_row_once_in_rising_order(spark):
+def test_deliveries_hold_every_row_once_in_rising_order(spark, home):
     numbers = spark.range(90).select(F.nullif("id", F.lit(50)).alias("id"))
-    parts = [rows(part) for part in deliveries(numbers, "id")]
+    parts = [rows(spark.read.parquet(part)) for part in write_deliveries(numbers, "id", home)]
     assert all(20 < len(part) < 40 for part in parts)
     assert sum(parts, []) == rows(numbers)
