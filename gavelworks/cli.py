@@ -1,4 +1,4 @@
-"""Run the warehouse jobs: reports, the feed export, table upkeep and streams."""
+"""Run the warehouse jobs: reports, exports, ledger loads, table upkeep and streams."""
 
 from __future__ import annotations
 
@@ -16,6 +16,8 @@ from gavelworks.plans.exports.feeds import FEEDS, Span, epoch_ms, feed_table
 from gavelworks.plans.exports.repair import repair_slices
 from gavelworks.plans.exports.run import export_feeds
 from gavelworks.plans.exports.settings import ExportSettings
+from gavelworks.plans.ledger.current import current_table, merge_fetch
+from gavelworks.plans.ledger.normalise import load_fetch
 from gavelworks.session import build_session
 from gavelworks.sources.files import read_text
 from gavelworks.sources.stored import StoredTable
@@ -29,6 +31,13 @@ _FOLDER_OPTIONS = {
     "--inbox": "folder in which files arrive, in a subfolder named after their table",
     "--table": "folder of a stored table",
 }
+_TIME_RANGE = {
+    "type": datetime.fromisoformat,
+    "nargs": 2,
+    "default": (),
+    "metavar": ("START", "END"),
+    "help": "range of the feed's clock, in UTC unless an offset is given; by default all",
+}
 
 
 def list_jobs(args: Namespace) -> None:
@@ -50,11 +59,21 @@ def export(args: Namespace) -> None:
     _deliver(export_feeds(spark, args.data, ExportSettings.from_json(text, args.home), span), args)
 
 
+def load_ledger(args: Namespace) -> None:
+    """Append one fetch of the ledger, normalised, and merge it into the current versions."""
+    spark = build_session()
+    fetch = read_table(spark, args.data, "ledger_records")
+    # The merge can be repeated and the append cannot, so the append comes last.
+    merge_fetch(current_table(spark, f"{args.home}/current"), fetch)
+    load_fetch(fetch, args.home, add_offset=args.legacy_times)
+
+
 def repair(args: Namespace) -> None:
     """Reload the slices of a feed's table that were missed or loaded twice."""
     spark, feed = build_session(), _FEEDS[args.feed]
     source = read_table(spark, args.data, feed.source_table)
-    _deliver(repair_slices(feed, source, feed_table(spark, args.table)), args)
+    slices = Span(*map(epoch_ms, args.between))
+    _deliver(repair_slices(feed, source, feed_table(spark, args.table), slices), args)
 
 
 def compact(args: Namespace) -> None:
@@ -106,12 +125,14 @@ def _parser() -> ArgumentParser:
     exporting.add_argument("--settings", help="JSON file with the export's settings")
     span = exporting.add_mutually_exclusive_group()
     span.add_argument("--at", type=datetime.fromisoformat, help="execution time of a scheduled run")
-    span.add_argument(
-        "--between", type=datetime.fromisoformat, nargs=2, default=(), metavar=("START", "END")
-    )
+    span.add_argument("--between", **_TIME_RANGE)
+
+    loading = command("load-ledger", load_ledger, "--data", "--home")
+    loading.add_argument("--legacy-times", action="store_true", help="add offsets to datetimes")
 
     repairing = command("repair", repair, "--data", "--table")
     repairing.add_argument("feed", choices=_FEEDS)
+    repairing.add_argument("--between", **_TIME_RANGE)
 
     compacting = command("compact", compact, "--table")
     compacting.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
@@ -124,7 +145,7 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("--until-done", action="store_true", help="stop when no file is left")
 
     for reporting in (running, exporting, repairing, compacting):
-        reporting.add_argument("--out", help="new folder for the result; without it, print a sample")
+        reporting.add_argument("--out", help="new folder for the result; else a sample is printed")
     return parser
 
 

@@ -62,11 +62,6 @@ def local_date(instant: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
     return utc_date(F.from_utc_timestamp(instant, zone))
 
 
-def local_month(instant: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
-    """The first day of the month in ``zone`` at an instant."""
-    return F.trunc(local_date(instant, zone), "month")
-
-
 def utc_date(instant: ColumnOrName) -> Column:
     """The UTC date at an instant."""
     return epoch_date(F.unix_millis(instant))

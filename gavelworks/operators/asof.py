@@ -74,6 +74,6 @@ def _in_lanes(timeline: DataFrame, crowded: DataFrame, cell: Sequence[str]) -> D
     widths = crowded.select(F.struct(*cell).alias("_cell"), "_lanes")
     lanes = F.coalesce("_lanes", F.lit(1))
     own_lane = F.array(F.spark_partition_id() % lanes)
-    return timeline.join(widths, F.struct(*cell) == F.col("_cell"), "left").withColumn(
-        "_lane", F.explode(F.when(F.col("_asks"), own_lane).otherwise(F.sequence(F.lit(0), lanes - 1)))
-    )
+    taken = F.when(F.col("_asks"), own_lane).otherwise(F.sequence(F.lit(0), lanes - 1))
+    joined = timeline.join(widths, F.struct(*cell) == F.col("_cell"), "left")
+    return joined.withColumn("_lane", F.explode(taken))

@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 
 from gavelworks.functions.numbers import floor_div
 
+# For durations in microseconds: at most ten million values in a block, three million blocks a year.
+_BLOCK_WIDTH = 10_000_000
+
 
 def exact_median(
-    histogram: DataFrame, keys: Sequence[str], value: str, weight: str, block_width: int
+    histogram: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    weight: str,
+    block_width: int = _BLOCK_WIDTH,
 ) -> DataFrame:
     """Per key, the ``median`` of whole-number values that each occur ``weight`` times.
 

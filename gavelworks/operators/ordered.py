@@ -95,7 +95,8 @@ def _with_running(
         .where(F.isnotnull("_before"))
     )
     running = combine(F.col("_before"), aggregate(value).over(block_so_far))
-    return blocked.join(handed_on, block, "left").withColumn(name, running).drop("_block", "_before")
+    joined = blocked.join(handed_on, block, "left")
+    return joined.withColumn(name, running).drop("_block", "_before")
 
 
 def fill_gaps(counts: DataFrame, keys: Sequence[str], position: str) -> DataFrame:

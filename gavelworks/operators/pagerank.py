@@ -33,7 +33,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     # Each step shrinks the error by the factor ``damping`` at least, and usually by far more.
     for _ in range(math.ceil(math.log(tolerance / 2, damping))):
         evenly = (1 - damping + damping * sunk) / size
-        stepped = _inflow(edges, scores, size).withColumn("score", evenly + damping * F.col("inflow"))
+        score = evenly + damping * F.col("inflow")
+        stepped = _inflow(edges, scores, size).withColumn("score", score)
         scores, totals = materialise_with(
             stepped,
             change=F.sum(F.abs(F.col("score") - F.col("before"))),

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavelworks.functions.clock import SLICE_MS
 from gavelworks.plans.exports.feeds import ALL_TIME, EVENTS, PEOPLE, Feed, Span
 from gavelworks.plans.exports.steps import FeedExport
 from gavelworks.sources.files import job_folder
@@ -18,8 +17,7 @@ def backfill(
     feed: Feed, source: DataFrame, staging_dir: str, table_path: str, slices: Span = ALL_TIME
 ) -> DataFrame:
     """Export a range of whole slices, each replacing itself, and return the whole table."""
-    if any(bound and bound % SLICE_MS for bound in (slices.start_ms, slices.end_ms)):
-        raise ValueError(f"{slices} does not start and end between slices")
+    slices.require_whole_slices()
     export = FeedExport(feed, source, staging_dir, table_path)
     export.run(slices)
     return export.table.read()

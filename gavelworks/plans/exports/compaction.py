@@ -16,12 +16,13 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 def compact_days(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the days with more files than they need; return each day's ``files_before``.
 
-    Files that are neighbours in time are packed into one, each by its own task, so a large day is
-    spread over the cluster. The table switches to the new files in one step, after their rows
-    have been counted: a run that stops earlier has changed nothing.
+    Other days are not read. Files that were written one after another are packed into one, each
+    pack by its own task, so a large day is spread over the cluster. The table switches to the new
+    files in one step, after their rows have been counted: a run that stops earlier has changed
+    nothing.
     """
     inventory, totals = materialise_with(
-        _packed_files(table.read(), target_bytes), surplus=F.count_if("rewrite")
+        _packed_files(table.data_files(), target_bytes), surplus=F.count_if("rewrite")
     )
     if totals["surplus"]:
         _rewrite(table, inventory.where("rewrite"), totals["surplus"])
@@ -52,21 +53,13 @@ def _with_file(rows: DataFrame) -> DataFrame:
     return rows.withColumn("file", F.col("_metadata.file_path"))
 
 
-def _packed_files(rows: DataFrame, target_bytes: int) -> DataFrame:
-    """One row per data file: the ``pack`` of its day that it joins, and whether to ``rewrite``."""
+def _packed_files(data_files: DataFrame, target_bytes: int) -> DataFrame:
+    """Add the ``pack`` of its day that each file joins, and whether to ``rewrite`` that day."""
     day = Window.partitionBy("export_date")
-    bytes_before = F.sum("bytes").over(day.orderBy("first_slice", "file")) - F.col("bytes")
+    bytes_before = F.sum("bytes").over(day.orderBy("written_at", "file")) - F.col("bytes")
     needed = F.ceil(F.sum("bytes").over(day) / target_bytes)
-    return (
-        _with_file(rows)
-        .groupBy("export_date", "file", F.col("_metadata.file_size").alias("bytes"))
-        .agg(F.count("*").alias("records"), F.min("slice_start_ms").alias("first_slice"))
-        .withColumns(
-            {
-                "pack": floor_div(bytes_before, target_bytes),
-                "rewrite": F.count("*").over(day) > needed,
-            }
-        )
+    return data_files.withColumns(
+        {"pack": floor_div(bytes_before, target_bytes), "rewrite": F.count("*").over(day) > needed}
     )
 
 
@@ -79,15 +72,15 @@ def _rewrite(table: StoredTable, old_files: DataFrame, file_count: int) -> None:
     )
     task_of_file = old_files.join(packs, ["export_date", "pack"]).select("file", "task")
     old_folders = table.folders_for(packs)
+    old_rows = table.read(old_folders)
     packed = (
-        _with_file(table.read(old_folders))
+        _with_file(old_rows)
         .join(broadcast_if_few(task_of_file, file_count), "file")
         .repartitionById(totals["tasks"], "task")
     )
     draft = table.draft(packed.drop("file", "task"), arranged=True)
 
-    written = table.read(draft.folders).select("export_date", F.lit(-1).alias("records"))
-    balance = old_files.select("export_date", "records").union(written).groupBy("export_date").sum()
-    if wrong := balance.where(F.col("sum(records)") != 0).first():
+    counts = [rows.groupBy("export_date").count() for rows in (old_rows, table.read(draft.folders))]
+    if wrong := counts[0].exceptAll(counts[1]).first():
         raise RuntimeError(f"the compacted rows of {wrong.export_date} do not add up")
     table.publish([draft], old_folders)

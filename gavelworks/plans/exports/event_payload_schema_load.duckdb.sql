@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT insert_id, processed_ms, CASE
         WHEN coalesce(properties, '') = '' THEN 'empty'
         WHEN payload IS NULL THEN 'malformed'
@@ -17,4 +17,4 @@ SELECT insert_id, processed_ms, verdict,
        record ->> 'device' AS device, record ->> 'app_version' AS app_version,
        (record ->> 'amount')::DOUBLE AS amount, (record ->> 'proxy')::BOOLEAN AS proxy,
        (record ->> 'status')::BIGINT AS status
-FROM judged
+FROM checked

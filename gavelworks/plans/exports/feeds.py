@@ -58,6 +58,11 @@ class Span:
             inside &= F.col(clock) < self.end_ms
         return inside
 
+    def require_whole_slices(self) -> None:
+        """Fail if a bound lies inside a slice."""
+        if any(bound and bound % SLICE_MS for bound in (self.start_ms, self.end_ms)):
+            raise ValueError(f"{self} does not start and end between slices")
+
     def touches(self, day: date) -> bool:
         """Whether any of a UTC day lies in the span."""
         midnight = (day - _EPOCH.date()).days * DAY_MS
@@ -114,6 +119,12 @@ def feed_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, ("export_date",))
 
 
+def day_folders(table: StoredTable, span: Span) -> list[str]:
+    """The folders of a feed's table whose day lies at least partly in a span."""
+    days = {folder: date.fromisoformat(folder.rpartition("=")[2]) for folder in table.folders()}
+    return [folder for folder, day in days.items() if span.touches(day)]
+
+
 def feed_records(spark: SparkSession, data_dir: str, feeds: Iterable[Feed]) -> DataFrame:
     """The records of some feeds: ``feed``, the ``time_ms`` they are sliced on, ``properties``."""
     return union_all(

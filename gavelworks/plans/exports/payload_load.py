@@ -1,7 +1,7 @@
 """The load of raw JSON records against a schema file, with a quarantine for those that misfit.
 
 Spark's JSON reader turns numbers into strings and does not say why it gave up on a line. Here
-each record is parsed into a variant, which keeps every value's own type, and judged from that.
+each record is parsed into a variant, which keeps every value's own type, and checked from that.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ class BadRecord(ValueError):
     """A strict load met a record that does not fit the schema."""
 
 
-def judge_records(records: DataFrame, schema: T.StructType) -> DataFrame:
+def check_records(records: DataFrame, schema: T.StructType) -> DataFrame:
     """Add the ``verdict`` on each ``raw_text`` and, where it is 'loaded', the typed fields."""
     if unreadable := [field.name for field in schema if field.dataType not in _READERS]:
         raise InvalidSchema(f"not a JSON string, number or boolean: {', '.join(unreadable)}")
@@ -88,12 +88,12 @@ def load_records(
     schema = read_schema(spark, schema_file)
     folder, _ = stage_lines(records, f"{staging_dir}/records")
     fits = F.col("verdict") == "loaded"
-    judged = judge_records(read_lines(spark.read, folder, records.schema), schema)
-    with cached(judged.withColumn("raw_text", F.when(~fits, F.col("raw_text")))) as judged:
-        if strict and (bad := judged.where(~fits).drop("raw_text", *schema.names).first()):
+    checked = check_records(read_lines(spark.read, folder, records.schema), schema)
+    with cached(checked.withColumn("raw_text", F.when(~fits, F.col("raw_text")))) as checked:
+        if strict and (bad := checked.where(~fits).drop("raw_text", *schema.names).first()):
             raise BadRecord(f"nothing was loaded, because of {bad.asDict()}")
-        refused = quarantine.draft(judged.where(~fits).drop(*schema.names))
-        loaded = table.append(judged.where(fits).drop("raw_text", "verdict"))
+        refused = quarantine.draft(checked.where(~fits).drop(*schema.names))
+        loaded = table.append(checked.where(fits).drop("raw_text", "verdict"))
         quarantine.publish([refused])
     log.info("%s: loaded %d records and quarantined %d", table.path, loaded, refused.records)
     files.remove_own(spark, folder)
@@ -104,7 +104,8 @@ def event_payload_schema_load(
 ) -> DataFrame:
     """Load every event payload against a schema file and return each record's verdict."""
     home = files.job_folder(spark, "event_payload_schema_load")
-    table, quarantine = (StoredTable(spark, f"{home}/{name}") for name in ("payloads", "quarantine"))
+    table = StoredTable(spark, f"{home}/payloads")
+    quarantine = StoredTable(spark, f"{home}/quarantine")
     records = read_table(spark, data_dir, "app_events").select(
         "insert_id", "processed_ms", F.col("properties").alias("raw_text")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gavelworks.functions.clock import slice_start
 from gavelworks.operators.joins import broadcast_if_few
 from gavelworks.operators.reuse import materialise_with
-from gavelworks.plans.exports.feeds import Feed, with_export_date
+from gavelworks.plans.exports.feeds import ALL_TIME, Feed, Span, day_folders, with_export_date
 from gavelworks.sources.stored import StoredTable
 
 _DIFFERS = "source_rows != table_rows"
@@ -16,27 +16,33 @@ _DIFFERS = "source_rows != table_rows"
 
 def compare_slices(feed: Feed, source: DataFrame, table: DataFrame) -> DataFrame:
     """Per slice that either side has, its ``source_rows`` and ``table_rows``."""
-    return _beside(_slice_sizes(feed, source, "source_rows"), _slice_sizes(feed, table, "table_rows"))
+    source_sizes = _slice_sizes(feed, source, "source_rows")
+    return _beside(source_sizes, _slice_sizes(feed, table, "table_rows"))
 
 
-def repair_slices(feed: Feed, source: DataFrame, table: StoredTable) -> DataFrame:
+def repair_slices(
+    feed: Feed, source: DataFrame, table: StoredTable, slices: Span = ALL_TIME
+) -> DataFrame:
     """Reload the slices that were missed or appended twice, check the table, and list them.
 
     Only the folders that hold a faulty slice are rewritten.
     """
-    before, faults = materialise_with(
-        compare_slices(feed, source, table.read()),
-        count=F.count_if(F.expr(_DIFFERS)),
-        first=F.min(F.when(F.expr(_DIFFERS), F.col("slice_start_ms"))),
-    )
+    slices.require_whole_slices()
+    source = source.where(slices.holds(feed.clock))
+
+    def stored() -> DataFrame:
+        return table.read(day_folders(table, slices)).where(slices.holds(feed.clock))
+
+    differing = F.count_if(F.expr(_DIFFERS))
+    before, faults = materialise_with(compare_slices(feed, source, stored()), slices=differing)
     after = before
-    if faults["count"]:
-        faulty = broadcast_if_few(before.where(_DIFFERS).select("slice_start_ms"), faults["count"])
-        _reload(feed, source.where(F.col(feed.clock) >= faults["first"]), table, faulty)
-        sizes = _beside(before.drop("table_rows"), _slice_sizes(feed, table.read(), "table_rows"))
-        after, left = materialise_with(sizes, count=F.count_if(F.expr(_DIFFERS)))
-        if left["count"]:
-            raise RuntimeError(f"{left['count']} slices of {table.path} differ after the repair")
+    if faults["slices"]:
+        faulty = before.where(_DIFFERS).select("slice_start_ms")
+        _reload(feed, source, table, broadcast_if_few(faulty, faults["slices"]))
+        sizes = _beside(before.drop("table_rows"), _slice_sizes(feed, stored(), "table_rows"))
+        after, left = materialise_with(sizes, slices=differing)
+        if left["slices"]:
+            raise RuntimeError(f"{left['slices']} slices of {table.path} differ after the repair")
 
     missed = F.col("table_rows") < F.col("source_rows")
     repaired = after.select("slice_start_ms", F.col("table_rows").alias("rows_after"))

@@ -68,7 +68,8 @@ class ResumableExport:
     def _last_slice(self, span: Span) -> int | None:
         """Where the next run starts: the newest slice may still grow, so it is exported again."""
         clock = self.export.feed.clock
-        (newest,) = self.export.source.where(span.holds(clock)).agg(slice_start(F.max(clock))).first()
+        records = self.export.source.where(span.holds(clock))
+        (newest,) = records.agg(slice_start(F.max(clock))).first()
         return span.start_ms if newest is None else newest
 
 

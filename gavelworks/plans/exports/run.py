@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ class ExportFailed(RuntimeError):
     def __init__(self, errors: Mapping[str, BaseException], manifest: DataFrame | None) -> None:
         self.errors = errors
         self.manifest = manifest
-        super().__init__("; ".join(f"feed {name} failed: {error}" for name, error in errors.items()))
+        super().__init__("; ".join(f"{feed} failed: {error}" for feed, error in errors.items()))
 
 
 def export_feeds(
@@ -46,6 +47,7 @@ def export_feeds(
     for feed in targets:
         read_schema(spark, feed.schema_file)
 
+    @inheritable_thread_target(spark)
     def export_feed(feed: Feed) -> DataFrame:
         source = _retried(settings, lambda: read_table(spark, data_dir, feed.source_table))
         export = FeedExport(feed, source, settings.staging_dir, targets[feed])

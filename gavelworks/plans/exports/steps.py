@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 
-from gavelworks.plans.exports.feeds import ALL_TIME, Feed, Span, feed_table, with_export_date
+from gavelworks.plans.exports.feeds import (
+    ALL_TIME,
+    Feed,
+    Span,
+    day_folders,
+    feed_table,
+    with_export_date,
+)
 from gavelworks.sources import files
 from gavelworks.sources.json_lines import read_lines, stage_lines
 from gavelworks.sources.load_schema import read_schema
@@ -67,7 +73,7 @@ class FeedExport:
 
         in_span = staged.span.holds(self.feed.clock)
         stale = self.table.folders_holding(
-            lambda rows: rows.where(in_span), self._day_folders(staged.span)
+            lambda rows: rows.where(in_span), day_folders(self.table, staged.span)
         )
         drafts = [loaded]
         if stale:
@@ -82,11 +88,4 @@ class FeedExport:
 
     def loaded(self, span: Span = ALL_TIME) -> DataFrame:
         """What the table holds for a span, read from the span's days only."""
-        return self.table.read(self._day_folders(span)).where(span.holds(self.feed.clock))
-
-    def _day_folders(self, span: Span) -> list[str]:
-        return [
-            folder
-            for folder in self.table.folders()
-            if span.touches(date.fromisoformat(folder.rpartition("=")[2]))
-        ]
+        return self.table.read(day_folders(self.table, span)).where(span.holds(self.feed.clock))

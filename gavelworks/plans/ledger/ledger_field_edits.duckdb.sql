@@ -1,5 +1,6 @@
 WITH versions AS (
-    SELECT DISTINCT ON (entity, record_id, sync_token) * FROM ledger_records ORDER BY fetched_at DESC
+    SELECT DISTINCT ON (entity, record_id, sync_token) *
+    FROM ledger_records ORDER BY fetched_at DESC
 ), fields AS (
     SELECT entity, record_id, sync_token,
            unnest(['dealer_id', 'auction_id', 'due_date', 'total_amt', 'balance']) AS field,

@@ -1,6 +1,7 @@
 WITH lines AS (
     SELECT *, unnest(if(len(line_items) > 0, generate_series(1, len(line_items)), [0])) AS place,
-           coalesce(list_sum([line.amount FOR line IN line_items]), 0)::DECIMAL(22, 2) AS lines_total
+           coalesce(list_sum([line.amount FOR line IN line_items]), 0)::DECIMAL(22, 2)
+               AS lines_total
     FROM ({{current_versions}})
 )
 SELECT entity, record_id, place::INTEGER AS position,

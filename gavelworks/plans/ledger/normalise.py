@@ -78,6 +78,20 @@ def load_normalised(
     return tables
 
 
+def load_fetch(
+    fetch: DataFrame,
+    dataset: str,
+    declared: Mapping[str, str] = DECLARED_TYPES,
+    *,
+    add_offset: bool = False,
+) -> EntityTables:
+    """Load fetched records under the day of their fetch, without their free-form ``extra``."""
+    fields = fetch.drop("entity", "fetched_at", "extra").columns
+    records = with_ingest_date(fetch).select("entity", "ingest_date", *fields)
+    quarantine = StoredTable(fetch.sparkSession, f"{dataset}/quarantine")
+    return load_normalised(records, declared, dataset, quarantine, add_offset=add_offset)
+
+
 def read_date_texts(records: DataFrame, fields: Mapping[str, str] = DECLARED_TYPES) -> DataFrame:
     """Each different text of the date fields, parsed once in every mode."""
     texts = records.select(F.explode(F.array(*fields)).alias("raw_text")).dropna()
@@ -105,11 +119,8 @@ def ledger_normalise_load(
     spark: SparkSession, data_dir: str, declared: Mapping[str, str] = DECLARED_TYPES
 ) -> DataFrame:
     """Normalise all invoices and bills field by field and load them into daily partitions."""
-    fetched = read_table(spark, data_dir, "ledger_records")
-    fields = fetched.drop("entity", "fetched_at", "extra").columns
-    records = with_ingest_date(fetched).select("entity", "ingest_date", *fields)
-    home = job_folder(spark, "ledger_normalise_load")
-    return load_normalised(records, declared, home, StoredTable(spark, f"{home}/quarantine")).read()
+    records = read_table(spark, data_dir, "ledger_records")
+    return load_fetch(records, job_folder(spark, "ledger_normalise_load"), declared).read()
 
 
 def ledger_iso_times(spark: SparkSession, data_dir: str) -> DataFrame:

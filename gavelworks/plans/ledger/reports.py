@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gavelworks.functions.clock import utc_date
 from gavelworks.functions.iso_dates import iso_date
-from gavelworks.functions.numbers import MONEY_TOTAL, is_true, money_sum
+from gavelworks.functions.numbers import MONEY_TOTAL, is_true, money_sum, sum_if
 from gavelworks.functions.text import clean_text
 from gavelworks.plans.ledger.current import RECORD_KEY, current_versions
 from gavelworks.sources.tables import read_table, read_tables
@@ -63,7 +63,7 @@ def age_balances(records: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("open_records"),
             money_sum("balance").alias("open_balance"),
-            *(money_sum(F.when(band, F.col("balance"))).alias(name) for name, band in bands.items()),
+            *(sum_if(band, "balance").alias(name) for name, band in bands.items()),
         )
     )
 
@@ -115,4 +115,5 @@ def ledger_balance_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_transport_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the ledger's transport lines with the prices in the operating records."""
-    return reconcile_transport(*read_tables(spark, data_dir, "ledger_records", "auction_transports"))
+    records, transports = read_tables(spark, data_dir, "ledger_records", "auction_transports")
+    return reconcile_transport(records, transports)

@@ -21,7 +21,8 @@ _QUESTIONS = 40
 _FOLDS = 5
 # A seller's own record outweighs the overall rate from this many sales on.
 _TRUSTED_SALES = 30
-_RIDGE_STRENGTH = 5.0
+# A standardised feature is expected to move the log odds by about 0.2; this is 1 / 0.2^2.
+_RIDGE_STRENGTH = 25.0
 
 
 def score_sales(

@@ -27,42 +27,15 @@ def forecast_month(
     auctions: DataFrame, calendar: DataFrame, month: date = FORECAST_MONTH
 ) -> DataFrame:
     """For each date of a month its sales, their forecast, and the mean of the 28 days before."""
-    # There is one row per date of seven months, so these windows stay small.
-    everything, weekday = Window.partitionBy(), Window.partitionBy("weekday")
-    week, day = F.col("week"), F.col("day")
-    known_units = F.when(day < 0, F.col("units"))
-    first_trading_day = F.min(F.when(known_units > 0, day)).over(everything)
-
-    def typical_level(weeks: Column) -> Column:
-        return F.median(F.when(weeks, F.col("week_level"))).over(everything)
-
-    last_quarter = week >= -_QUARTER_WEEKS
-    growth = (typical_level(last_quarter) - typical_level(~last_quarter)) / (7 * _QUARTER_WEEKS)
-    days_ahead = day + 7 * _RECENT_WEEKS / 2
-    trend = F.coalesce(_TREND_DAMPING * growth * days_ahead, F.lit(0.0))
-    level = F.greatest(typical_level(week >= -_RECENT_WEEKS) + trend, F.lit(0.0))
-
-    share = F.try_divide(known_units, "week_level")
-    weekday_factor = F.coalesce(F.median(F.when(~F.col("holiday"), share)).over(weekday), F.lit(1.0))
-    # Holidays are few, so one ordinary day is counted among them.
-    effect = F.when(F.col("holiday"), F.try_divide(share, "weekday_factor"))
-    holiday_factor = (F.sum(effect).over(everything) + 1) / (F.count(effect).over(everything) + 1)
-    day_factor = F.coalesce(F.when(F.col("holiday"), holiday_factor), F.lit(1.0))
-
-    return (
-        _dates(auctions, calendar, month)
-        .withColumn("traded", F.when(day >= first_trading_day, known_units))
-        .withColumn("week_level", F.avg("traded").over(Window.partitionBy(week)))
-        .withColumn("holiday", is_true(F.col("worked") < F.median("worked").over(weekday)))
-        .withColumn("weekday_factor", weekday_factor)
-        .select(
-            F.col("cal_date").alias("sale_date"),
-            F.col("units").alias("actual_units"),
-            (level * F.col("weekday_factor") * day_factor).alias("forecast_units"),
-            F.avg(F.when(week >= -_RECENT_WEEKS, known_units)).over(everything).alias("baseline_units"),
-        )
-        .where(F.col("sale_date") >= month)
-    )
+    # There is one row per date of seven months, so the windows of these steps stay small.
+    dates = _dates(auctions, calendar, month).transform(_with_level).transform(_with_factors)
+    recent_units = F.when(F.col("week") >= -_RECENT_WEEKS, F.col("known_units"))
+    return dates.select(
+        F.col("cal_date").alias("sale_date"),
+        F.col("units").alias("actual_units"),
+        F.expr("level * weekday_factor * holiday_factor").alias("forecast_units"),
+        _overall(F.avg(recent_units)).alias("baseline_units"),
+    ).where(F.col("sale_date") >= month)
 
 
 def _dates(auctions: DataFrame, calendar: DataFrame, month: date) -> DataFrame:
@@ -81,9 +54,51 @@ def _dates(auctions: DataFrame, calendar: DataFrame, month: date) -> DataFrame:
             F.col("work_day_value").alias("worked"),
             F.coalesce("sold_units", F.lit(0)).alias("units"),
         )
+        .withColumn("known_units", F.when(F.col("day") < 0, F.col("units")))
     )
 
 
+def _with_level(dates: DataFrame) -> DataFrame:
+    """Add each past week's mean since trading began, and the ``level`` expected on each date."""
+    day, week = F.col("day"), F.col("week")
+    first_trading_day = _overall(F.min(F.when(F.col("known_units") > 0, day)))
+
+    def typical(weeks: Column) -> Column:
+        return _overall(F.median(F.when(weeks, F.col("week_level"))))
+
+    last_quarter = week >= -_QUARTER_WEEKS
+    daily_growth = (typical(last_quarter) - typical(~last_quarter)) / (7 * _QUARTER_WEEKS)
+    days_ahead = day + 7 * _RECENT_WEEKS / 2
+    trend = F.coalesce(_TREND_DAMPING * daily_growth * days_ahead, F.lit(0.0))
+    return (
+        dates.withColumn("traded", F.when(day >= first_trading_day, F.col("known_units")))
+        .withColumn("week_level", F.avg("traded").over(Window.partitionBy(week)))
+        .withColumn("level", F.greatest(typical(week >= -_RECENT_WEEKS) + trend, F.lit(0.0)))
+    )
+
+
+def _with_factors(dates: DataFrame) -> DataFrame:
+    """Add how a date's weekday, and its being a holiday, has moved sales from their week's mean.
+
+    A holiday is a date on which less is worked than is usual for its weekday.
+    """
+    weekday, holiday = Window.partitionBy("weekday"), F.col("holiday")
+    share = F.try_divide("known_units", "week_level")
+    usual_share = F.median(F.when(~holiday, share)).over(weekday)
+    # Holidays are few, so one ordinary day is counted among them.
+    effect = F.when(holiday, F.try_divide(share, "weekday_factor"))
+    mean_effect = (_overall(F.sum(effect)) + 1) / (_overall(F.count(effect)) + 1)
+    return (
+        dates.withColumn("holiday", is_true(F.col("worked") < F.median("worked").over(weekday)))
+        .withColumn("weekday_factor", F.coalesce(usual_share, F.lit(1.0)))
+        .withColumn("holiday_factor", F.coalesce(F.when(holiday, mean_effect), F.lit(1.0)))
+    )
+
+
+def _overall(aggregate: Column) -> Column:
+    return aggregate.over(Window.partitionBy())
+
+
 def daily_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast a month's daily unit sales from earlier sales and the working-day calendar."""
     return forecast_month(*read_tables(spark, data_dir, "auctions", "finance_calendar"))

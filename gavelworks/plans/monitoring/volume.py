@@ -28,7 +28,7 @@ def slice_counts(records: DataFrame) -> DataFrame:
 
 
 def hourly_anomalies(events: DataFrame, spreads_allowed: int = SPREADS_ALLOWED) -> DataFrame:
-    """Judge each hour's records against the same hour of the seven days before.
+    """Compare each hour's records with the same hour of the seven days before.
 
     Median and median deviation stand in for mean and variance, so that one outage in the history
     does not hide the next.

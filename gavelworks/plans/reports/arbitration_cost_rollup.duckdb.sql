@@ -1,6 +1,7 @@
 WITH disputed AS (
     SELECT *, coalesce(strftime(timezone('America/New_York', end_time), '%Y-%m'), 'unknown') AS ym,
-           CASE green_light WHEN true THEN 'green' WHEN false THEN 'other' ELSE 'unknown' END AS lamp
+           CASE green_light WHEN true THEN 'green' WHEN false THEN 'other' ELSE 'unknown' END
+               AS lamp
     FROM auctions LEFT JOIN (SELECT DISTINCT * FROM auction_arbitrations) ON id = auction_id
     WHERE sold
 )

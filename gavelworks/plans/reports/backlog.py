@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gavelworks.functions.clock import local_date
 from gavelworks.operators.joins import union_all
+from gavelworks.operators.reuse import materialise
 from gavelworks.sources.tables import read_tables
 
 
@@ -31,51 +34,56 @@ def work_items(titles: DataFrame, arbitrations: DataFrame, transports: DataFrame
 def daily_backlog(items: DataFrame) -> DataFrame:
     """Per queue and date, what opened, closed and stayed open, and the age of the oldest item.
 
-    Items are never spread over the days they are open. Those with equal dates leave one mark where
-    they open, one where they close and one where they become the oldest; running values over the
-    dates do the rest.
+    Items are never spread over the days they are open. They are counted where they open and where
+    they close, and running values over those dates do the rest.
     """
-    in_line = Window.partitionBy("queue").orderBy("opens", "closes")
-    never = F.lit("9999-12-31").cast("date")
-    older_closed = F.max(F.coalesce("closes", never)).over(
-        in_line.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    marks = F.expr(
-        """stack(3, opens,  count, 0L,    NULL,
-                    closes, 0L,    count, NULL,
-                    turn,   0L,    0L,    opens) AS (date, opened, closed, oldest)"""
-    )
     so_far = Window.partitionBy("queue").orderBy("date")
-    marked_dates = (
-        items.groupBy("queue", "opens", "closes")
-        .count()
-        .withColumn("turn", F.greatest("opens", older_closed))
-        .select("queue", marks)
-        .where(F.col("date") < never)
-        .groupBy("queue", "date")
-        .agg(
-            F.sum("opened").alias("opened"),
-            F.sum("closed").alias("closed"),
-            F.max("oldest").alias("oldest"),
-        )
-        .withColumns(
-            {
-                "backlog": F.sum(F.col("opened") - F.col("closed")).over(so_far),
-                "oldest": F.max("oldest").over(so_far),
-                "quiet_until": F.coalesce(F.date_sub(F.lead("date").over(so_far), 1), "date"),
-            }
-        )
+    quiet_until = F.coalesce(F.date_sub(F.lead("date").over(so_far), 1), "date")
+    running = _with_turns(materialise(_active_dates(items))).withColumns(
+        {
+            "backlog": F.sum(F.col("opened") - F.col("closed")).over(so_far),
+            "oldest": F.max("oldest").over(so_far),
+            "quiet_until": quiet_until,
+        }
     )
-    marked = F.col("local_date") == F.col("date")
-    return marked_dates.withColumn("local_date", F.explode(F.sequence("date", "quiet_until"))).select(
+    active = F.col("local_date") == F.col("date")
+    return running.withColumn("local_date", F.explode(F.sequence("date", "quiet_until"))).select(
         "queue",
         "local_date",
-        *(F.when(marked, F.col(name)).otherwise(0).alias(name) for name in ("opened", "closed")),
+        *(F.when(active, F.col(name)).otherwise(0).alias(name) for name in ("opened", "closed")),
         "backlog",
         F.when(F.col("backlog") > 0, F.datediff("local_date", "oldest")).alias("oldest_open_days"),
     )
 
 
+def _active_dates(items: DataFrame) -> DataFrame:
+    """The dates on which items open or close, and the date by which those opened are ``done``."""
+    opening = F.col("side") == 0
+    return (
+        items.select("*", F.posexplode(F.array("opens", "closes")).alias("side", "date"))
+        .dropna(subset=["date"])
+        .groupBy("queue", "date")
+        .agg(
+            F.count_if(opening).alias("opened"),
+            F.count_if(~opening).alias("closed"),
+            F.max(F.when(opening, F.coalesce("closes", F.lit(date.max)))).alias("done"),
+        )
+    )
+
+
+def _with_turns(dates: DataFrame) -> DataFrame:
+    """Enter each opening date as ``oldest`` on the date by which all earlier items are done."""
+    earlier = Window.partitionBy("queue").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    turns = (
+        dates.where(F.isnotnull("done"))
+        .withColumn("turn", F.greatest("date", F.max("done").over(earlier)))
+        .groupBy("queue", "turn")
+        .agg(F.max("date").alias("oldest"))
+        .withColumnRenamed("turn", "date")
+    )
+    return dates.join(turns, ["queue", "date"], "left")
+
+
 def open_work_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the daily backlog of titles on hand, open arbitrations and undelivered hauls."""
     names = ("vehicle_titles", "auction_arbitrations", "auction_transports")

@@ -38,7 +38,7 @@ def buyer_conduct(
             F.count("*").alias("purchases"),
             F.count_if(F.col("payments") == 0).alias("unpaid"),
             F.avg(F.datediff("paid_date", "sale_date")).alias("mean_days_to_pay"),
-            *(F.count_if(outcome).alias(outcome) for outcome in ("arbitrated", "upheld", "unwound")),
+            *(F.count_if(name).alias(name) for name in ("arbitrated", "upheld", "unwound")),
             money_sum("total_amount").alias("adjustment_total"),
         )
     )

@@ -5,7 +5,8 @@ WITH sales AS ({{dated_sales}}), days AS (
 ), paced AS (
     SELECT *, (SELECT count(*) FROM sales WHERE sale_date = d.cal_date) AS sold_units,
            (SELECT count(*) FROM sales
-            WHERE last_day(sale_date) = last_day(d.cal_date) AND sale_date <= d.cal_date) AS mtd_units,
+            WHERE last_day(sale_date) = last_day(d.cal_date) AND sale_date <= d.cal_date)
+               AS mtd_units,
            (SELECT max(budget_unit_sales) FROM finance_calendar
             WHERE sheet = 'budget' AND yr = year(d.cal_date) AND mo = month(d.cal_date)) AS budget
     FROM days d

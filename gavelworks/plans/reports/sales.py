@@ -40,11 +40,12 @@ def monthly_attainment(auctions: DataFrame, calendar: DataFrame) -> DataFrame:
         )
         .withColumn("net_units", F.col("sold_units") - F.col("unwound_units"))
     )
+    year_so_far = Window.partitionBy("yr").orderBy("mo")
     return (
         months.join(monthly_budgets(calendar), ["yr", "mo"], "full")
         .fillna(0, months.columns)
         .withColumn("attainment", F.try_divide("net_units", "budget_unit_sales"))
-        .withColumn("ytd_net_units", F.sum("net_units").over(Window.partitionBy("yr").orderBy("mo")))
+        .withColumn("ytd_net_units", F.sum("net_units").over(year_so_far))
     )
 
 

@@ -70,5 +70,11 @@ def _ranks(sellers: DataFrame) -> DataFrame:
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every selling dealer on sales, unwinds, title problems and arbitration cost."""
-    names = ("auctions", "vehicle_titles", "title_notes", "auction_payments", "auction_arbitrations")
+    names = (
+        "auctions",
+        "vehicle_titles",
+        "title_notes",
+        "auction_payments",
+        "auction_arbitrations",
+    )
     return scorecard(*read_tables(spark, data_dir, *names))

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT cal_date, max(work_day_value) AS value FROM finance_calendar WHERE sheet = 'days' GROUP BY ALL
+    SELECT cal_date, max(work_day_value) AS value
+    FROM finance_calendar WHERE sheet = 'days' GROUP BY ALL
 ), receipts AS (
     SELECT auction_id, max(timezone('America/New_York', title_received_date)::DATE) AS receipt_date
     FROM vehicle_titles WHERE NOT deleted GROUP BY ALL

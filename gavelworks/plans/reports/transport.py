@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelworks.functions.clock import HOUR_US, MINUTE_US, wall_clock_micros_between
+from gavelworks.functions.clock import HOUR_US, wall_clock_micros_between
 from gavelworks.functions.numbers import MONEY_TOTAL, money_sum, sum_if
 from gavelworks.operators.medians import exact_median
 from gavelworks.operators.reuse import materialise
@@ -47,7 +47,7 @@ def haul_margins(transports: DataFrame) -> DataFrame:
         )
     )
     group = ["delivery_month", "band"]
-    medians = exact_median(by_duration.where("micros >= 0"), group, "micros", "hauls", MINUTE_US)
+    medians = exact_median(by_duration.where("micros >= 0"), group, "micros", "hauls")
     totals = by_duration.groupBy(*group).agg(
         F.sum("hauls").alias("hauls"),
         F.sum("priced").alias("priced"),
@@ -96,7 +96,7 @@ def stage_waits(transports: DataFrame) -> DataFrame:
         F.sum(hauls).alias("hauls"),
         *(sum_if(applies, hauls).alias(name) for name, applies in classes.items()),
     )
-    medians = exact_median(by_wait.where("micros >= 0"), group, "micros", "count", MINUTE_US)
+    medians = exact_median(by_wait.where("micros >= 0"), group, "micros", "count")
     hours = (F.col("median") / HOUR_US).alias("median_hours")
     return totals.join(medians, group, "left").select(*totals.columns, hours)
 

@@ -83,17 +83,28 @@ class StoredBase:
         # As a struct, the month of auctions without an end matches itself.
         month = F.struct(*(part.alias(name) for name, part in auction_month().items()))
         auctions = sources["auctions"].withColumn("month", month)
-        late_ids = late_rows.select(F.col("auction_id").alias("id")).distinct()
-        months, totals = materialise_with(
-            auctions.join(late_ids, "id", "left_semi").select("month").distinct(),
+        late = late_rows.groupBy(F.col("auction_id").alias("id")).agg(F.lit(True).alias("late"))
+        months, found = materialise_with(
+            auctions.join(late, "id", "left")
+            .groupBy("month")
+            .agg(F.max("late").alias("late"), F.min("id").alias("low"), F.max("id").alias("high"))
+            .where("late"),
             months=F.count("*"),
+            low=F.min("low"),
+            high=F.max("high"),
         )
-        affected = auctions.join(broadcast_if_few(months, totals["months"]), "month", "left_semi")
-        months = months.select("month.*")
-        if totals["months"]:
-            rebuilt = build_base(**{**sources, "auctions": affected.drop("month")})
-            self.table.replace(self.table.folders_for(months), rebuilt)
-        return months
+        if found["months"]:
+            # Ids rise with time, so their range lets the scans skip most of the other months.
+            nearby = F.col("auction_id").between(found["low"], found["high"])
+            narrowed = {
+                name: rows.where(nearby) if "auction_id" in rows.columns else rows
+                for name, rows in sources.items()
+            }
+            chosen = broadcast_if_few(months, found["months"])
+            narrowed["auctions"] = auctions.join(chosen, "month", "left_semi").drop("month")
+            stale = self.table.folders_for(months.select("month.*"))
+            self.table.replace(stale, build_base(**narrowed))
+        return months.select("month.*")
 
     def month_summary(self, rewritten: DataFrame) -> DataFrame:
         """What the table holds per month, and whether the month is among those ``rewritten``."""

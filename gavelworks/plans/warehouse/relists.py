@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gavelworks.functions.clock import HOUR_US, whole_seconds_between
+from gavelworks.functions.clock import MINUTE_US, whole_seconds_between
 from gavelworks.functions.numbers import is_true
 from gavelworks.operators.asof import join_first_after
 from gavelworks.operators.extremes import first_per_key
@@ -34,14 +34,15 @@ def first_relists(
     # listings that end together only the first two can therefore be chosen.
     place = F.row_number().over(Window.partitionBy("vin", "time").orderBy("id"))
     listings = _house_listings(auctions, house_dealer).withColumn("place", place)
-    linked = with_neighbours(listings.where("place <= 2"), ["vin"], ["time", "id"], HOUR_US, _LISTING)
+    eligible = listings.where("place <= 2")
+    linked = with_neighbours(eligible, ["vin"], ["time", "id"], MINUTE_US, _LISTING)
     match = F.struct(F.struct(*_LISTING).alias("first"), "next")
     candidates = materialise(linked.where("place = 1").select("vin", "time", match.alias("match")))
 
     vehicles = auctions.select(F.col("id").alias("auction_id"), "vin")
     unwinds = first_unwinds(statuses).select("auction_id", "unwound_at")
     unwound = materialise(unwinds.join(vehicles, "auction_id"))
-    matched = join_first_after(unwound, F.unix_micros("unwound_at"), candidates, ["vin"], HOUR_US)
+    matched = join_first_after(unwound, F.unix_micros("unwound_at"), candidates, ["vin"], MINUTE_US)
     is_itself = F.col("match.first.id") == F.col("auction_id")
     relist = F.when(is_itself, F.col("match.next")).otherwise(F.col("match.first"))
     return matched.select(
@@ -58,10 +59,12 @@ def chain_outcomes(auctions: DataFrame, house_dealer: int = HOUSE_DEALER) -> Dat
     """Per unwound auction, the auction at which its chain of relists ends, and how that went."""
     starts = auctions.where("unwound").select("vin", *_LISTING)
     ends = materialise(_chain_ends(_house_listings(auctions, house_dealer)))
-    matched = join_first_after(starts, F.unix_micros("end_time"), ends, ["vin"], HOUR_US)
+    matched = join_first_after(starts, F.unix_micros("end_time"), ends, ["vin"], MINUTE_US)
     final = F.coalesce("match.final", F.struct(*_LISTING))
     outcome = (
-        F.when(final["unwound"], "awaiting_relist").when(final["sold"], "resold").otherwise("unsold")
+        F.when(final["unwound"], "awaiting_relist")
+        .when(final["sold"], "resold")
+        .otherwise("unsold")
     )
     return matched.select(
         F.col("id").alias("auction_id"),
@@ -80,11 +83,11 @@ def _chain_ends(listings: DataFrame) -> DataFrame:
     however long the chain is.
     """
     steps = first_per_key(listings, ["vin", "time"], ["id"]).withColumn("back", -F.col("time"))
-    numbered = materialise(with_running_total(steps, ["vin"], "back", HOUR_US, F.lit(1), "to_go"))
+    numbered = materialise(with_running_total(steps, ["vin"], "back", MINUTE_US, F.lit(1), "to_go"))
     stops_here = ~is_true("unwound") | (F.col("to_go") == 1)
     stop = F.when(stops_here, F.struct(F.struct(*_LISTING).alias("final"), "to_go"))
     relists = F.col("to_go") - F.col("stop.to_go") + 1
-    return with_last_known(numbered, ["vin"], "back", HOUR_US, stop, "stop").select(
+    return with_last_known(numbered, ["vin"], "back", MINUTE_US, stop, "stop").select(
         "vin", "time", F.struct("stop.final", relists.alias("relists")).alias("match")
     )
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gavelworks.functions.clock import HOUR_US, SECOND_US, local_time
+from gavelworks.functions.clock import SECOND_US, local_time
 from gavelworks.functions.numbers import is_true, sum_if
 from gavelworks.operators.medians import exact_median
 from gavelworks.operators.ordered import with_neighbours
 from gavelworks.operators.reuse import materialise
 from gavelworks.sources.tables import read_table
 
-_IDS_PER_BLOCK = 1_000_000
+_IDS_PER_BLOCK = 100_000
 
 
 def current_statuses(statuses: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def transition_summary(statuses: DataFrame) -> DataFrame:
     pair = ["from_status", "to_status"]
     micros, moves = F.col("micros"), F.col("count")
     durations = materialise(status_moves(statuses).groupBy(*pair, "micros").count())
-    medians = exact_median(durations.where(micros >= 0), pair, "micros", "count", HOUR_US)
+    medians = exact_median(durations.where(micros >= 0), pair, "micros", "count")
     totals = durations.groupBy(*pair).agg(
         F.sum(moves).alias("moves"),
         sum_if(micros.isNull(), moves).alias("untimed"),

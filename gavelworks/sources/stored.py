@@ -67,6 +67,20 @@ class StoredTable:
         """The table's rows, or those in some of its folders."""
         return self._scan(folders).drop(_WRITE_ID)
 
+    def data_files(self) -> DataFrame:
+        """The partition, path (``file``), ``bytes`` and ``written_at`` of each file, unopened."""
+        if folders := self.folders():
+            reader = self.spark.read.format("binaryFile").option("basePath", self.path)
+            listed = reader.load([f"{self.path}/{folder}" for folder in folders])
+        else:
+            listed = self.read()
+        return listed.select(
+            *self.partition_by,
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_size").alias("bytes"),
+            F.col("_metadata.file_modification_time").alias("written_at"),
+        )
+
     def folders_for(self, rows: DataFrame) -> list[str]:
         """The current folders of the partitions to which ``rows`` belong."""
         current = self.folders()
@@ -82,7 +96,7 @@ class StoredTable:
         return sorted(_folder_names(select(self._scan(among)), (_WRITE_ID, *self.partition_by)))
 
     def unused_folders(self) -> list[str]:
-        """Folders that were replaced or never published, for the storage's owner to expire."""
+        """Folders that were replaced or never published, to expire while no job is running."""
         state = self._journal.latest()
         found = self._subfolders([""], (_WRITE_ID, *state.get("partition_by", ())))
         return sorted(set(found) - set(state.get("folders", [])))

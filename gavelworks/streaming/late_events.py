@@ -124,7 +124,8 @@ class ViewToBid(StreamJob):
         # five days of a busy kiosk's state.
         viewed_ms, bid_ms = F.unix_millis("viewed_at"), F.unix_millis("bid_at")
         bid_period = floor_div(bid_ms, ATTRIBUTION_MS)
-        views = moments(VIEW, "viewed_at").withColumn("period", floor_div(viewed_ms, ATTRIBUTION_MS))
+        view_period = floor_div(viewed_ms, ATTRIBUTION_MS)
+        views = moments(VIEW, "viewed_at").withColumn("period", view_period)
         bids = moments(BID, "bid_at").withColumn(
             "period", F.explode(F.array(bid_period - 1, bid_period))
         )

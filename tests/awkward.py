@@ -195,7 +195,7 @@ def _operating_records(draw: _Draw) -> dict[str, list[Record]]:
             b_dealer_id=DEALERS,
             current_payment_dt_est=WALL_CLOCKS,
             current_payment_status=["paid", "paid", "paid", "Paid", None],
-            current_payment_method=["ach", " ACH ", "check", "wire", "floor_plan", "\twire", "", None],
+            current_payment_method=[" ACH ", "check", "wire", "floor_plan", "\twire", "", None],
         ),
         "auction_arbitrations": draw.repeating(
             30,

@@ -125,7 +125,9 @@ def assert_matches_sql(
 def data_files(folder: str | Path) -> dict[str, int]:
     """The data files below a folder, with the times at which they were written."""
     return {
-        str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*") if path.is_file()
+        str(path): path.stat().st_mtime_ns
+        for path in Path(folder).rglob("part-*")
+        if path.is_file()
     }
 
 

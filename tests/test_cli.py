@@ -7,8 +7,9 @@ from pyspark.errors import AnalysisException
 
 from gavelworks.cli import main
 from gavelworks.plans.exports.feeds import feed_table
+from gavelworks.sources.stored import StoredTable
 from gavelworks.streaming.monitors import SliceCounts
-from tests.support import ms, rows, table, write_tables
+from tests.support import ms, rows, table, utc, write_tables
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -37,7 +38,10 @@ def test_export_repair_and_compact_work_on_one_table(spark, tmp_path, capsys):
     main([*export, "--at", "2018-12-10T00:00:28"])
     main([*export, "--between", "2018-12-10T00:04", "2018-12-11"])
     assert events.read().count() == 2
-    main(["repair", "events", "--data", data, "--table", events.path])
+    repair = ["repair", "events", "--data", data, "--table", events.path]
+    main([*repair, "--between", "2018-12-09", "2018-12-10T00:02"])
+    assert events.read().count() == 2
+    main(repair)
     fragments = events.folders()
     main(["compact", "--table", events.path])
     assert rows(events.read(), "processed_ms") == [(at,) for at in times]
@@ -47,6 +51,17 @@ def test_export_repair_and_compact_work_on_one_table(spark, tmp_path, capsys):
     assert capsys.readouterr().out.split() == [f"{events.path}/{folder}" for folder in fragments]
 
 
+def test_a_ledger_fetch_is_appended_and_merged(spark, tmp_path):
+    bill = {"entity": "bill", "record_id": 1, "fetched_at": utc("2018-12-10"), "private_note": "é"}
+    versions = [bill | {"sync_token": token} for token in (0, 1)]
+    fetch = write_tables(tmp_path / "fetch", ledger_records=versions)
+    main(["load-ledger", "--data", fetch, "--home", str(tmp_path)])
+    bills = StoredTable(spark, f"{tmp_path}/ledger_bill")
+    current = StoredTable(spark, f"{tmp_path}/current")
+    assert rows(bills.read(), "sync_token", "private_note") == [(0, " "), (1, " ")]
+    assert rows(current.read(), "sync_token") == [(1,)]
+
+
 def test_a_stream_runs_until_its_inbox_is_done(spark, tmp_path):
     table(spark, "app_events", {"processed_ms": 1}).write.parquet(f"{tmp_path}/inbox/app_events")
     folders = ["--inbox", f"{tmp_path}/inbox", "--home", f"{tmp_path}/home", "--until-done"]

@@ -28,7 +28,8 @@ def test_active_senders_are_close_to_the_true_counts(spark, data_dir):
         if event["distinct_id"]:
             senders[event["processed_ms"] // DAY_MS].append(event["distinct_id"])
 
-    found = {ms(str(day)) // DAY_MS: rest for day, *rest in rows(active_users_approx(spark, data_dir))}
+    estimated = rows(active_users_approx(spark, data_dir))
+    found = {ms(str(day)) // DAY_MS: rest for day, *rest in estimated}
     assert found.keys() == senders.keys()
     for day, (records, *estimates) in found.items():
         exact = [
@@ -56,15 +57,18 @@ def test_large_days_have_small_sketches_and_replace_themselves(spark, tmp_path):
 
 
 def test_heavy_senders_are_exactly_those_above_the_share(spark, data_dir):
-    sent = Counter(filter(None, (row["distinct_id"] for row in input_records(data_dir, "app_events"))))
+    events = input_records(data_dir, "app_events")
+    sent = Counter(event["distinct_id"] for event in events if event["distinct_id"])
+    total = sent.total()
     assert rows(heavy_senders_approx(spark, data_dir)) == sorted(
-        (sender, count, sent.total()) for sender, count in sent.items() if 200 * count >= sent.total()
+        (sender, count, total) for sender, count in sent.items() if 200 * count >= total
     )
 
 
 def test_a_barely_heavy_sender_survives_a_flood_of_single_ones(spark):
     number = F.col("id")
-    sender = F.when(number < 500, "heavy").when(number < 999, "nearly").otherwise(number.cast("string"))
+    single = number.cast("string")
+    sender = F.when(number < 500, "heavy").when(number < 999, "nearly").otherwise(single)
     events = spark.range(100_000).select(sender.alias("distinct_id"))
     assert rows(heavy_senders(events)) == [("heavy", 500, 100_000)]
 
@@ -79,7 +83,8 @@ def test_delay_percentiles_hold_their_ranks(spark, data_dir):
     assert {row[0]: row[1] for row in found} == {name: len(of) for name, of in delays.items()}
     for name, count, *estimates in found:
         for quantile, estimate in zip(QUANTILES, estimates):
-            below, through = bisect_left(delays[name], estimate), bisect_right(delays[name], estimate)
+            below = bisect_left(delays[name], estimate)
+            through = bisect_right(delays[name], estimate)
             nearest = min(abs(rank - quantile * count) for rank in range(below + 1, through + 1))
             assert nearest <= 0.001 * count + 1
 

@@ -55,7 +55,9 @@ class TestScheduledRun:
         assert Span.of_run(datetime(2018, 12, 10, 0, 0, 28, 123456)) == expected
         assert Span.of_run(datetime.fromisoformat("2018-12-09T19:00:59-05:00")) == expected
 
-    def test_a_repeated_run_adds_nothing_and_adjacent_runs_share_nothing(self, events, places, export):
+    def test_repeated_runs_add_nothing_and_adjacent_ones_share_nothing(
+        self, events, places, export
+    ):
         def run(time):
             return offsets(export_interval(EVENTS, events, utc(time), *places))
 
@@ -99,7 +101,8 @@ class TestScheduledRun:
 
 class TestBackfill:
     def test_ranges_one_after_another_equal_all_at_once(self, events, places):
-        assert offsets(backfill(EVENTS, events, *places, Span(None, MIDNIGHT + 120_000))) == OFFSETS[:5]
+        earlier = backfill(EVENTS, events, *places, Span(None, MIDNIGHT + 120_000))
+        assert offsets(earlier) == OFFSETS[:5]
         assert offsets(backfill(EVENTS, events, *places, Span(MIDNIGHT + 120_000))) == OFFSETS
         assert offsets(backfill(EVENTS, events, *places)) == OFFSETS
 
@@ -137,7 +140,9 @@ class TestBothFeeds:
             export_feeds(spark, feeds, ExportSettings.from_json(text, f"{tmp_path}/home"))
         assert not (tmp_path / "home").exists()
 
-    @pytest.mark.parametrize(("step", "after"), [("extract", False), ("load", True), ("clean_up", True)])
+    @pytest.mark.parametrize(
+        ("step", "after"), [("extract", False), ("load", True), ("clean_up", True)]
+    )
     def test_a_failed_step_is_retried_without_loading_twice(
         self, spark, feeds, settings, monkeypatch, step, after
     ):
@@ -217,7 +222,8 @@ class TestCompaction:
         spread = EVENTS.table_rows(EVENTS.lines(events)).withColumn(
             "task", (F.col("slice_start_ms") / 120_000 % 4).cast("int")
         )
-        stored.publish([stored.draft(spread.repartitionById(4, "task").drop("task"), arranged=True)])
+        fragments = spread.repartitionById(4, "task").drop("task")
+        stored.publish([stored.draft(fragments, arranged=True)])
         return stored
 
     def test_only_days_with_surplus_files_are_rewritten(self, fragmented):

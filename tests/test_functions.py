@@ -94,14 +94,16 @@ def test_other_text_is_no_date(check):
 
 
 def test_cleaning_replaces_runs_and_line_breaks_only(check):
-    cases = {"éè\r\nB‘": "  B ", "🚗🔧\tx  y": " \tx  y", "\ré\n": "   ", "\n\r": "  ", "": "", None: None}
+    cases = {"éè\r\nB‘": "  B ", "🚗🔧\tx  y": " \tx  y", "\ré\n": "   ", "\n\r": "  "}
+    cases |= {"": "", None: None}
     check(clean_text, cases)
 
 
 def test_only_one_whole_json_object_parses(check):
     # Corrupted texts, made up for the test.
-    broken = ['{"a":1} x', '{"a":1}{}', '{"a":1},1', '{"a":1}]', '{"a":1},0]', '{"a":1,}', "{'a':1}"]
-    broken += ['{"a":NaN}', '{"a":01}', '{"a":"\t"}', '{"a":', "{} //", "\f{}", "[{}]", "1", "", None]
+    broken = ['{"a":1} x', '{"a":1}{}', '{"a":1},1', '{"a":1}]', '{"a":1},0]', "{} //", "\f{}"]
+    broken += ['{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":"\t"}', '{"a":']
+    broken += ["[{}]", "1", "", None]
     cases = {**dict.fromkeys(broken, False), "{}": True, ' \n{"a": "}"}\t': True}
     check(lambda text: json_values.parse_object(text).isNotNull(), cases)
 
@@ -109,7 +111,8 @@ def test_only_one_whole_json_object_parses(check):
 def test_compacting_removes_optional_white_space_only(check):
     unchanged = ['{"a":"x , y","b":null}', '"a b"', "1.50", "null", '["\\\\"," "]']
     unchanged.append(json.dumps("é, \n" * 50_000))
-    cases = {' {"a" : [1 ,\n 2.0]} ': '{"a":[1,2.0]}', " 7": "7", "7 ": "7", "[ ]": "[]", "[1": None}
+    cases = {' {"a" : [1 ,\n 2.0]} ': '{"a":[1,2.0]}', " 7": "7", "7 ": "7", "[ ]": "[]"}
+    cases |= {"[1": None, None: None}
     check(json_values.compact, {**cases, **{text: text for text in unchanged}})
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 from itertools import groupby
 
@@ -91,7 +91,8 @@ def test_free_form_records_unpack_to_the_cleaned_input(spark, data_dir):
     for record in input_records(data_dir, "ledger_records"):
         if record["extra"] is not None:
             value = strict_json(record["extra"])
-            expected[*map(record.get, FETCH_KEY)] = cleaned(value) if isinstance(value, dict) else None
+            version = tuple(map(record.get, FETCH_KEY))
+            expected[version] = cleaned(value) if isinstance(value, dict) else None
     found = rows(ledger_freeform_normalise(spark, data_dir))
     assert [(row[:-1], unpacked(row[-1], float)) for row in found] == sorted(expected.items())
 

@@ -1,4 +1,4 @@
-"""The models, judged on held-out rows and on structure that the tests plant."""
+"""The models, scored on held-out rows and on structure that the tests plant."""
 
 from __future__ import annotations
 
@@ -65,11 +65,13 @@ class TestArbitrationRisk:
 class TestSalesForecast:
     def test_it_beats_the_baseline_without_seeing_december(self, spark, large):
         auctions, calendar = read_tables(spark, large, "auctions", "finance_calendar")
-        _, actual, forecast, baseline = map(np.array, zip(*rows(forecast_month(auctions, calendar))))
+        december = rows(forecast_month(auctions, calendar))
+        _, actual, forecast, baseline = map(np.array, zip(*december))
         assert baseline[0] >= 20
         assert abs(forecast - actual).mean() <= 0.6 * abs(baseline - actual).mean()
 
-        blind = forecast_month(auctions.where(F.col("end_time") < utc("2018-12-01 05:00")), calendar)
+        before_december = auctions.where(F.col("end_time") < utc("2018-12-01 05:00"))
+        blind = forecast_month(before_december, calendar)
         assert [row[2] for row in rows(blind)] == pytest.approx(forecast)
 
     def test_it_learns_weekdays_and_holidays_and_ignores_a_freak_day(self, spark):
@@ -81,9 +83,8 @@ class TestSalesForecast:
         sheet = (
             {"sheet": "days", "cal_date": day.date(), "work_day_value": worked[day]} for day in days
         )
-        found = rows(
-            forecast_month(table(spark, "auctions", *sales), table(spark, "finance_calendar", *sheet))
-        )
+        calendar = table(spark, "finance_calendar", *sheet)
+        found = rows(forecast_month(table(spark, "auctions", *sales), calendar))
         assert {baseline for *_, baseline in found} == {(20 * 10 + 500) / 28}
         assert [row[2] for row in found] == pytest.approx([row[1] for row in found], abs=2.6)
 
@@ -104,12 +105,14 @@ class TestSellerSegments:
         traits = (traits - traits.mean(axis=0)) / traits.std(axis=0)
         groups = [traits[sellers[:, 5] == segment] for segment in range(4)]
         assert all(map(len, groups))
-        assert sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups) <= 0.7 * traits.size
+        within = sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
+        assert within <= 0.7 * traits.size
 
     @pytest.mark.parametrize("kinds", [0, 1, 2])
     def test_equal_sellers_share_a_segment_however_few_kinds_there_are(self, spark, kinds):
         listings = ({"id": n, "dealer_id": n // 5, "sold": n >= 15} for n in range(15 * kinds))
-        found = set(rows(segment_sellers(table(spark, "auctions", *listings)), "sold_share", "segment"))
+        sellers = segment_sellers(table(spark, "auctions", *listings))
+        found = set(rows(sellers, "sold_share", "segment"))
         assert len(found) == len({segment for _, segment in found}) == kinds
 
 
@@ -119,13 +122,15 @@ def test_trade_rank_scores_satisfy_their_equation(spark, poor_data):
         for sale in input_records(poor_data, "auctions")
         if sale["sold"] and not sale["unwound"]
     }
-    paid = {(row["auction_id"], row["b_dealer_id"]) for row in input_records(poor_data, "auction_payments")}
+    payments = input_records(poor_data, "auction_payments")
+    paid = {(payment["auction_id"], payment["b_dealer_id"]) for payment in payments}
     pairs = [(buyer, sellers.get(auction)) for auction, buyer in paid]
     trades = [pair for pair in pairs if None not in pair and pair[0] != pair[1]]
     bought, sold = (Counter(trade[side] for trade in trades) for side in (0, 1))
 
     found = rows(dealer_trade_rank(spark, poor_data))
-    assert [row[:3] for row in found] == [(who, bought[who], sold[who]) for who in sorted(bought | sold)]
+    dealers = sorted(bought | sold)
+    assert [row[:3] for row in found] == [(who, bought[who], sold[who]) for who in dealers]
     score = {dealer: value for dealer, *_, value in found}
     idle = sum(value for dealer, value in score.items() if not bought[dealer])
     for dealer, value in score.items():
@@ -140,12 +145,13 @@ class TestUnwindTopics:
         "odometer mileage rollback cluster reading swapped".split(),
         "payment funds lender bounced declined unpaid".split(),
     ]
+    COMMON = ["called", "the", "buyer"]
 
     def test_planted_reasons_are_recovered(self, spark):
         draw = Random(5)
         planted = [0] * 150 + [1] * 90 + [2] * 40
         notes = [
-            ", ".join(draw.choices(self.REASONS[reason], k=8) + draw.choices(["called", "the", "buyer"]))
+            ", ".join([*draw.choices(self.REASONS[reason], k=8), draw.choice(self.COMMON)])
             for reason in planted
         ]
         unwinds = (

@@ -40,7 +40,8 @@ SERIES = "key string, time bigint, value bigint"
 
 
 def test_the_extreme_row_is_taken_whole(spark):
-    frame = spark.createDataFrame([("a", 2, None), ("a", 1, 5), ("a", None, 7), (None, 3, 1)], SERIES)
+    data = [("a", 2, None), ("a", 1, 5), ("a", None, 7), (None, 3, 1)]
+    frame = spark.createDataFrame(data, SERIES)
     assert rows(last_per_key(frame, ["key"], ["time"])) == [(None, 3, 1), ("a", 2, None)]
     assert rows(first_per_key(frame, ["key"], ["time"])) == [(None, 3, 1), ("a", None, 7)]
 
@@ -59,7 +60,8 @@ def test_ordered_operators_do_not_show_their_blocks(spark, width):
         known = [v for k, t, v in data if k == key and t <= time and v is not None]
         before = max((t for t in times if t < time), default=None)
         after = min((t for t in times if t > time), default=None)
-        expected.append((key, time, 2 * times.index(time) + 2, (known or [None])[-1], before, after))
+        total = 2 * (times.index(time) + 1)
+        expected.append((key, time, total, known[-1] if known else None, before, after))
     neighbours = frame.withColumns({name: F.col(name)["time"] for name in ("previous", "next")})
     assert rows(neighbours.drop("value")) == expected
 
@@ -67,7 +69,10 @@ def test_ordered_operators_do_not_show_their_blocks(spark, width):
 def asked_and_offered(spark):
     draw = Random(0)
     keys = ["crowded", "crowded", "sparse", "unknown", None]
-    asked = [(draw.choice(keys), draw.choice([None, 3, draw.randint(-70, 150)]), n) for n in range(300)]
+    asked = [
+        (draw.choice(keys), draw.choice([None, 3, draw.randint(-70, 150)]), number)
+        for number in range(300)
+    ]
     offered = [(key, time, time) for key, time, _ in series(1)] + [(None, 0, 0)]
     frames = [spark.createDataFrame(data, SERIES) for data in (asked, offered)]
     times = {key: [t for k, t, _ in offered if k == key] if key else [] for key in keys}
@@ -115,7 +120,7 @@ def test_the_median_is_exact(spark, width):
     weighted += [("split", 0, 3), ("split", 999, 3), ("split", None, 50)]
     found = exact_median(spark.createDataFrame(weighted, SERIES), ["key"], "time", "value", width)
     assert dict(rows(found)) == {
-        key: median(Counter({v: w for k, v, w in weighted if k == key and v is not None}).elements())
+        key: median(v for k, v, w in weighted if k == key and v is not None for _ in range(w))
         for key, _, _ in weighted
     }
 
@@ -129,7 +134,8 @@ def test_gaps_of_any_length_are_filled_with_zeros(spark):
 
 def test_components_of_a_chain_a_star_and_a_cycle(spark):
     chain, star, cycle = range(150), range(1000, 1100), [2000, 2001, 2002]
-    edges = [*pairwise(chain), *((spoke, 1050) for spoke in star), *pairwise(cycle * 2), (7777, 7777)]
+    spokes = [(spoke, 1050) for spoke in star]
+    edges = [*pairwise(chain), *spokes, *pairwise(cycle * 2), (7777, 7777)]
     members = {}
     for node, component in rows(connected_components(spark.createDataFrame(edges, "a int, b int"))):
         members.setdefault(component, []).append(node)

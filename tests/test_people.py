@@ -28,7 +28,9 @@ def timelines(data_dir):
 
 
 def profiles(spark, texts):
-    changes = ({"distinct_id": "ann", "time_ms": at, "properties": text} for at, text in texts.items())
+    changes = (
+        {"distinct_id": "ann", "time_ms": at, "properties": text} for at, text in texts.items()
+    )
     return table(spark, "people_profiles", *changes)
 
 

@@ -110,7 +110,8 @@ def test_the_children_of_a_crowded_parent_are_spread(spark, crowded):
 
 def test_windows_along_a_crowded_key_are_spread(crowded):
     assert largest_task_share(with_neighbours(crowded, ["key"], ["time"], 500, ["time"])) < 0.15
-    assert largest_task_share(with_running_total(crowded, ["key"], "time", 500, F.lit(1), "n")) < 0.15
+    numbered = with_running_total(crowded, ["key"], "time", 500, F.lit(1), "number")
+    assert largest_task_share(numbered) < 0.15
 
 
 def test_an_as_of_join_spreads_rows_that_share_key_and_time(crowded):

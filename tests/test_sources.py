@@ -100,8 +100,9 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 
 def test_a_failed_staging_leaves_no_folder(days, tmp_path):
+    failing = days((1, "a")).select(F.raise_error("source gone").cast("int"))
     with pytest.raises(Exception, match="source gone"):
-        stage_lines(days((1, "a")).select(F.raise_error("source gone").cast("int")), f"{tmp_path}/x")
+        stage_lines(failing, f"{tmp_path}/staged")
     assert not list(tmp_path.iterdir())
 
 

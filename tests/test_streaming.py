@@ -147,7 +147,8 @@ class TestEventDedup:
         job = EventDedup(spark, home)
         fast_clock = event(2 * MAX_DELAY_MS, MAX_DELAY_MS, insert_id="fast")
         wrong_clock = event(900 * DAY_MS, 0, insert_id="wrong")
-        deliver(job, [event(0, -MAX_DELAY_MS), wrong_clock, event(0, 0, insert_id=None), fast_clock])
+        without_id = event(0, 0, insert_id=None)
+        deliver(job, [event(0, -MAX_DELAY_MS), wrong_clock, without_id, fast_clock])
         deliver(job, [event(0, MAX_DELAY_MS), event(0, MAX_DELAY_MS, insert_id="late")])
         later = MAX_DELAY_MS + 2 * HOUR_MS
         deliver(job, [event(later, later, insert_id="later")])
@@ -163,7 +164,8 @@ def test_a_late_event_updates_its_hour_and_one_too_late_is_set_aside(spark, home
     deliver(job, [event(0, 0), event(2 * MAX_DELAY_MS, MAX_DELAY_MS)])
     deliver(job, [event(0, MAX_DELAY_MS), event(0, MAX_DELAY_MS + 1)], crash=True)
     assert rows(job.result())[0] == (utc("2018-12-10 12:00"), None, 2, 1, NOON + MAX_DELAY_MS)
-    assert rows(spark.read.parquet(f"{home}/refused"), "processed_ms") == [(NOON + MAX_DELAY_MS + 1,)]
+    refused = spark.read.parquet(f"{home}/refused")
+    assert rows(refused, "processed_ms") == [(NOON + MAX_DELAY_MS + 1,)]
 
 
 def test_a_view_days_after_its_bid_is_attributed_and_then_forgotten(spark, home, deliver):
@@ -188,7 +190,8 @@ def test_a_slice_split_over_batches_is_one_row(spark, home, deliver):
     job = SliceCounts(spark, home)
     deliver(job, [event(0, 5)])
     deliver(job, [event(0, 5, distinct_id=""), event(0, 119_999, event_time_ms=None)], crash=True)
-    assert rows(job.result(), "slice_start_ms", "records", "untimed", "anonymous") == [(NOON, 3, 1, 1)]
+    counts = rows(job.result(), "slice_start_ms", "records", "untimed", "anonymous")
+    assert counts == [(NOON, 3, 1, 1)]
 
 
 def test_a_restart_raises_no_alert_twice(spark, home, deliver):

@@ -40,7 +40,8 @@ def test_title_dates_are_compared_as_wall_clock_in_the_repeated_hour(title_table
         title(1, 1, title_sent_date=utc("2018-11-04 05:50")),
         title(2, 1, title_sent_date=utc("2018-11-04 06:10")),
     )
-    assert rows(build_titles(*sources), "max_title_sent_dt_est") == [(datetime(2018, 11, 4, 1, 50),)]
+    view = build_titles(*sources)
+    assert rows(view, "max_title_sent_dt_est") == [(datetime(2018, 11, 4, 1, 50),)]
 
 
 def test_the_state_skips_unwound_titles_but_a_problem_counts_on_deleted_ones(title_tables):
@@ -82,7 +83,7 @@ def test_the_view_allows_a_relist_before_the_unwind_but_the_match_does_not(spark
     statuses = table(
         spark,
         "auction_status",
-        {"id": 1, "auction_id": 2, "status_name": "buyer_unwound", "status_time": utc("2018-02-01")},
+        {"id": 1, "auction_id": 2, "status_name": "unwound", "status_time": utc("2018-02-01")},
         {"id": 2, "auction_id": 2, "status_name": "unwound", "status_time": utc("2017-01-01")},
     )
     assert rows(build_resolutions(auctions, statuses, 7), "unwound_dt_est", "relist_dt_est") == [
@@ -117,7 +118,8 @@ def test_the_strict_fanout_check_names_the_relations(spark, awkward, empty):
 
 
 def test_a_preview_numbers_at_most_a_hundred_real_rows(spark, data_dir):
-    auctions = {(row["id"], row["vin"], row["dealer_id"]) for row in input_records(data_dir, "auctions")}
+    listings = input_records(data_dir, "auctions")
+    auctions = {(row["id"], row["vin"], row["dealer_id"]) for row in listings}
     shown = rows(bounded_column_scan(spark, data_dir))
     assert [row[0] for row in shown] == list(range(1, min(len(auctions), 100) + 1))
     assert len({row[1:] for row in shown} & auctions) == len(shown)
