@@ -10,13 +10,20 @@ from tests.support import sample_dir, write_tables
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "3",
+    "spark.default.parallelism": "3",
     # No result may depend on the session's zone, so the tests run in an unlikely one.
     "spark.sql.session.timeZone": "Asia/Kathmandu",
     "spark.driver.memory": "4g",
     # Hundreds of tiny jobs spend their time compiling and listing, which these settings shorten.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    # Without its native library, Hadoop starts several processes for each local file it writes.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 

@@ -117,9 +117,9 @@ def assert_matches_sql(
     assert _types(actual) == _types(expected)
     names = sorted(actual.column_names, key=lambda name: _types(actual)[name] == "double")
     found, wanted = (_comparable(result, names, json_columns) for result in (actual, expected))
-    assert len(found) == len(wanted)
+    assert len(found) == len(wanted), data_dir
     for found_row, wanted_row in zip(found, wanted):
-        assert all(map(_alike, found_row, wanted_row)), f"{names}: {found_row} != {wanted_row}"
+        assert all(map(_alike, found_row, wanted_row)), (data_dir, names, found_row, wanted_row)
 
 
 def data_files(folder: str | Path) -> dict[str, int]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gavelworks.catalog import jobs
@@ -17,6 +19,11 @@ JSON_COLUMNS = dict.fromkeys(
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() & statement_names()))
-def test_job_matches_its_statement(spark, name, data_dir):
-    result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, plain_sql(name), data_dir, JSON_COLUMNS.get(name, ()))
+def test_job_matches_its_statement(spark, name, awkward, sample, empty):
+    def compare(data_dir):
+        result = JOBS[name](spark.newSession(), data_dir)
+        assert_matches_sql(result, plain_sql(name), data_dir, JSON_COLUMNS.get(name, ()))
+
+    # Such small jobs leave most cores idle, so the three inputs are run side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, [awkward, sample, empty]))
