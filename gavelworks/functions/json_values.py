@@ -46,7 +46,10 @@ def parse_value(text: ColumnOrName) -> Column:
 
 def parse_object(text: ColumnOrName) -> Column:
     """The text as a variant if it is exactly one valid JSON object, else null."""
-    return F.when(as_column(text).rlike(r"\A\s*\{"), parse_value(text))
+    text = as_column(text)
+    # Nothing can trail an object whose only closing brace ends the text.
+    flat = text.startswith("{") & (F.instr(text, "}") == F.length(text))
+    return F.when(flat, F.try_parse_json(text)).when(text.rlike(r"\A\s*\{"), parse_value(text))
 
 
 def compact(text: ColumnOrName) -> Column:

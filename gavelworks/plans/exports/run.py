@@ -5,14 +5,13 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelworks.functions.clock import SLICE_MS
+from gavelworks.operators.concurrency import side_by_side
 from gavelworks.operators.joins import union_all
 from gavelworks.plans.exports.feeds import ALL_TIME, Feed, Span
 from gavelworks.plans.exports.repair import compare_slices
@@ -47,7 +46,6 @@ def export_feeds(
     for feed in targets:
         read_schema(spark, feed.schema_file)
 
-    @inheritable_thread_target(spark)
     def export_feed(feed: Feed) -> DataFrame:
         source = _retried(settings, lambda: read_table(spark, data_dir, feed.source_table))
         export = FeedExport(feed, source, settings.staging_dir, targets[feed])
@@ -56,10 +54,9 @@ def export_feeds(
         _retried(settings, lambda: export.clean_up(staged))
         return _manifest(export, span)
 
-    with ThreadPoolExecutor(len(targets)) as pool:
-        runs = {feed.name: pool.submit(export_feed, feed) for feed in targets}
-    errors = {name: error for name, run in runs.items() if (error := run.exception())}
-    manifests = [run.result() for name, run in runs.items() if name not in errors]
+    runs = side_by_side(spark, export_feed, targets)
+    errors = {feed.name: error for feed, run in runs.items() if (error := run.exception())}
+    manifests = [run.result() for feed, run in runs.items() if feed.name not in errors]
     if errors:
         cause = next(iter(errors.values()))
         raise ExportFailed(errors, union_all(manifests) if manifests else None) from cause

@@ -13,10 +13,11 @@ from pyspark.sql.types import StructType
 
 from gavelworks.functions.clock import utc_date
 from gavelworks.functions.numbers import MONEY_TOTAL
+from gavelworks.operators.concurrency import side_by_side
 from gavelworks.operators.joins import union_all
 from gavelworks.sources import files
 from gavelworks.sources.evolution import conform
-from gavelworks.sources.stored import StoredTable
+from gavelworks.sources.stored import Draft, StoredTable
 from gavelworks.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -49,12 +50,15 @@ class EntityTables:
 
         No table changes until the rows of all entities have been written.
         """
-        entities = sorted(entity for (entity,) in batch.select("entity").distinct().collect())
-        drafts = {}
-        for entity in entities:
+
+        def draft(entity: str) -> Draft:
             table, rows = self.table(entity), batch.where(F.col("entity") == entity)
-            drafts[entity] = table.draft(rows if table.exists() else conform(rows, self.schema))
-        written = {entity: self.table(entity).publish([draft]) for entity, draft in drafts.items()}
+            return table.draft(rows if table.exists() else conform(rows, self.schema))
+
+        entities = sorted(entity for (entity,) in batch.select("entity").distinct().collect())
+        runs = side_by_side(self.spark, draft, entities)
+        drafts = {entity: run.result() for entity, run in runs.items()}
+        written = {entity: self.table(entity).publish([drafts[entity]]) for entity in entities}
         log.info("%s: wrote %d records %s", self.dataset, sum(written.values()), written)
         return written
 
