@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelworks.operators.joins import lookup_join
-from gavelworks.operators.reuse import materialise, materialise_with
+from gavelworks.operators.reuse import materialise
+from gavelworks.sources import files
+from gavelworks.sources.writing import write_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,18 +23,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``a`` and ``b``; direction and repeats do not matter. A component is
     named after an arbitrary one of its nodes.
     """
+    spark = edges.sparkSession
+    # Each pass is written as a table. A checkpoint would keep the plan's size estimate, which the
+    # joins cube in every pass, until planning is slower than the work.
+    scratch = files.new_folder(spark, files.job_folder(spark, "components"))
     moves: list[DataFrame] = []
-    while True:
-        edges, totals = materialise_with(_simplified(edges), edges=F.count("*"))
-        if not totals["edges"]:
-            break
-        moves.append(_moves(edges, seed=len(moves)))
+    while write_counted(_simplified(edges), f"{scratch}/{len(moves)}", "parquet"):
+        edges = spark.read.schema(edges.schema).parquet(f"{scratch}/{len(moves)}")
+        moves.append(materialise(_moves(edges, seed=len(moves))))
         edges = _moved(_moved(edges, moves[-1], "a"), moves[-1], "b")
 
-    labels = edges.toDF("node", "component")
+    labels = moves.pop() if moves else edges.limit(0).toDF("node", "component")
     for move in reversed(moves):
-        labels = _moved(move, labels, "component")
-    return materialise(labels)
+        labels = materialise(_moved(move, labels, "component"))
+    files.remove_own(spark, scratch)
+    return labels
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

@@ -132,8 +132,8 @@ def test_gaps_of_any_length_are_filled_with_zeros(spark):
     assert rows(fill_gaps(counts, ["key"], "time")) == expected
 
 
-def test_components_of_a_chain_a_star_and_a_cycle(spark):
-    chain, star, cycle = range(150), range(1000, 1100), [2000, 2001, 2002]
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
+    chain, star, cycle = range(-30_000, 0), range(1000, 1100), [2000, 2001, 2002]
     spokes = [(spoke, 1050) for spoke in star]
     edges = [*pairwise(chain), *spokes, *pairwise(cycle * 2), (7777, 7777)]
     members = {}
