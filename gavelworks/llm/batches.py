@@ -18,9 +18,13 @@ SLICE_SIZE = 1 << 19
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
-    """Cut texts or lists into runs of about ``size`` bytes or items. No value is cut."""
-    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
+    """Cut texts or lists into runs of about ``size`` bytes or items. No value is cut.
+
+    Structs are measured by their first field.
+    """
+    sized = values.field(0) if pa.types.is_struct(values.type) else values
+    measure = pc.list_value_length if pa.types.is_list(sized.type) else pc.binary_length
+    ends = np.cumsum(measure(sized).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1), len(values)]
     return (values[start:end] for start, end in zip(cuts, cuts[1:]) if end > start)
 
