@@ -77,8 +77,10 @@ def made_up_examples(count: int = 500, seed: int = 1) -> Iterator[tuple[str, lis
             repeats = rng.choice((0, 0, 0, 1, 2, 4))
             phrases += [rng.choice(mentions).format_map(values) for _ in range(repeats)]
         rng.shuffle(phrases)
-        joints = ("{word} {word} {word} {word}" + rng.choice([" ", " ", ". ", "\n"]) for _ in phrases)
-        marked = " ".join(joint.format_map(values) + own for joint, own in zip(joints, phrases))
+        marked = ""
+        for phrase in phrases:
+            between = " {word}" * rng.randint(1, 4) + rng.choice([" ", " ", ". ", "\n"])
+            marked += between.format_map(values) + phrase
         yield _unmarked(marked)
 
 

@@ -60,7 +60,9 @@ class TokenGraph:
         for kind, start, end in known:
             self._settled[start:end] = b"\1" * (end - start)
             if kind == "email":
-                self._echoes.update(re.findall("[a-z]{3,}", text[start:end].lower().split("@")[0]))
+                # A mailbox of several words is usually its owner's name.
+                names = re.findall("[a-z]{2,}", text[start:end].lower().partition("@")[0])
+                self._echoes.update(names if len(names) > 1 else ())
             elif kind == "phone":
                 self._echoes.add("".join(_DIGIT.findall(text[start:end]))[-7:])
         self._common = {
@@ -109,19 +111,21 @@ class TokenGraph:
         """What a token and its surroundings look like; equally many features for every token."""
         word, gap = self._words[at], self._gap(at)
         shape, lower = _shape(word), word.lower()
-        rough = shape[0] if shape[0] == "9" else shape
+        rough = "given" if lower in GIVEN_NAMES else shape.partition(":")[0]
+        before = self._words[at - 1] if self.is_glued(at) else ""
+        after = self._words[at + 1] if self.is_glued(at + 1) else ""
         return [
             f"shape {shape}",
             f"hinted {at in self.hinted} {rough}",
-            f"given name {lower in GIVEN_NAMES} {rough}",
             f"common word {word != lower and lower in self._common}",
             f"echo {_key(word) in self._echoes} {rough}",
             f"gap {gap} {rough}",
             f"cue and gap {self._cue(at - 1)} {gap} {rough}",
             *(f"cue {step} {self._cue(at + step)} {rough}" for step in (-3, -2, -1, 0, 1, 2)),
-            f"before {self.is_glued(at) and _shape(self._words[at - 1])} {shape}",
-            f"after {self.is_glued(at + 1) and _shape(self._words[at + 1])} {shape}",
-            f"after a given name {self.is_glued(at) and self._words[at - 1].lower() in GIVEN_NAMES}",
+            f"before {before and _shape(before)} {shape}",
+            f"after {after and _shape(after)} {shape}",
+            f"before a capital {after.istitle()} {rough}",
+            f"after a given name {before.lower() in GIVEN_NAMES} {rough}",
         ]
 
     def _hints(self) -> Iterator[int]:
