@@ -33,10 +33,13 @@ def lookup_join(
     the key, or a grouping that follows, silently prevents that. Joining on the keys packed into
     a struct hides their partitioning from both, and leaves Spark free to broadcast a small side.
     """
-    packed = F.struct(*keys).alias("_packed_key")
+    key = "_packed_key"
+    while key in map(str.lower, facts.columns):
+        key += "_"
+    packed = F.struct(*keys).alias(key)
     others = [name for name in lookup.columns if name not in keys]
     keyed_lookup = lookup.dropna(subset=list(keys)).select(packed, *others)
-    return facts.select("*", packed).join(keyed_lookup, "_packed_key", how).drop("_packed_key")
+    return facts.select("*", packed).join(keyed_lookup, key, how).drop(key)
 
 
 def join_children(
