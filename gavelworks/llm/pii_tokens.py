@@ -135,8 +135,9 @@ class TokenGraph:
                 yield at
             if cue := self._cues[word]:
                 first = max(0, at - 2) if cue == "street" else at + 1
+                may_follow = _is_capitalised if cue in ("title", "naming") else _stands_out
                 for near in range(first, min(at + 4, len(self._words))):
-                    if _stands_out(self._words[near]) or self._is_assigned(near):
+                    if may_follow(self._words[near]) or self._is_assigned(near):
                         yield near
 
     def _is_telling(self, word: str) -> bool:
@@ -178,8 +179,12 @@ def _cue_of(word: str) -> str | None:
     return _CUE_OF.get(word.lower().replace("-", "_").rpartition("_")[2])
 
 
+def _is_capitalised(word: str) -> bool:
+    return word[0].isupper()
+
+
 def _stands_out(word: str) -> bool:
-    return word[0].isupper() or not (word.isalpha() or not _DIGIT.search(word))
+    return _is_capitalised(word) or bool(_DIGIT.search(word))
 
 
 def _key(word: str) -> str:
