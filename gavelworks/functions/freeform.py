@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+from contextlib import suppress
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,10 +19,11 @@ from gavelworks.functions.text import UNSAFE_TEXT
 
 
 def normalise_json(text: ColumnOrName) -> Column:
-    """The normalised text of a JSON object; null for anything that is not one."""
+    """The normalised text of a JSON object of any depth; null for anything that is not one."""
     # Everything the tasks call is local, so that it travels with them and executors need not
     # have this package installed.
     unsafe = re.compile(UNSAFE_TEXT)
+    pieces = re.compile(r'"(?:[^"\\]++|\\.)*+"|[^][{}"]++|.', re.DOTALL)
 
     def spell(value: object) -> str:
         if isinstance(value, bytes):
@@ -35,22 +37,41 @@ def normalise_json(text: ColumnOrName) -> Column:
     def object_text(pairs: list[tuple[str, object]]) -> str:
         return "{" + ", ".join(f"{json.dumps(name)}: {spell(value)}" for name, value in pairs) + "}"
 
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
+    def load(record: str, placeholders: list[str | bytes]) -> str | list:
+        """Each NaN takes the next placeholder. JSON has no NaN, so one too many is an error."""
+        values = placeholders[::-1]
+        # Numbers are kept as the bytes they were written with.
+        return json.loads(
+            record,
+            object_pairs_hook=object_text,
+            parse_int=str.encode,
+            parse_float=str.encode,
+            parse_constant=lambda _: values.pop(),
+        )
+
+    def load_level_by_level(record: str) -> str:
+        """Without recursion: each list or object is loaded as it closes, and leaves a NaN."""
+        levels: list[tuple[list[str], list[str | bytes]]] = [([], [])]
+        for piece in pieces.findall(record):
+            if piece in ("[", "{"):
+                levels.append(([], []))
+            levels[-1][0].append(piece)
+            if piece in ("]", "}"):
+                closed, placeholders = levels.pop()
+                value = load("".join(closed), placeholders)
+                levels[-1][0].append("NaN")
+                levels[-1][1].append(spell(value).encode() if piece == "]" else value)
+        ((outermost, placeholders),) = levels
+        return load("".join(outermost), placeholders)
 
     def normalise(record: str | None) -> str | None:
         if record is None or not record.lstrip().startswith("{"):
             return None
-        try:
-            # Numbers are kept as the bytes they were written with.
-            return json.loads(
-                record,
-                object_pairs_hook=object_text,
-                parse_int=str.encode,
-                parse_float=str.encode,
-                parse_constant=refuse,
-            )
-        except (ValueError, RecursionError):
-            return None
+        with suppress(ValueError, IndexError):
+            try:
+                return load(record, [])
+            except RecursionError:
+                return load_level_by_level(record)
+        return None
 
     return F.udf(normalise, "string", useArrow=True)(text)

@@ -3,26 +3,27 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
-from operator import mul
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gavelworks.functions.numbers import flag
+from gavelworks.operators.features import hashed_width
 from gavelworks.operators.joins import lookup_join
 from gavelworks.operators.reuse import materialise_with
 from gavelworks.sources.tables import read_tables
 
 TRAIN_BEFORE = datetime(2018, 10, 1, tzinfo=UTC)
 
-_QUESTIONS = 40
 _FOLDS = 5
 # A seller's own record outweighs the overall rate from this many sales on.
 _TRUSTED_SALES = 30
-# A standardised feature is expected to move the log odds by about 0.2; this is 1 / 0.2^2.
-_RIDGE_STRENGTH = 25.0
+# An answer is expected to move the log odds by about 0.5; this is 1 / 0.5^2.
+_RIDGE_STRENGTH = 4.0
 
 
 def score_sales(
@@ -30,7 +31,7 @@ def score_sales(
 ) -> DataFrame:
     """The ``risk`` of each sale from ``train_before`` on, by logistic regression on earlier ones.
 
-    The features are the answers to the most often asked questions, the green light and the
+    The features are the answers to all questions, as a sparse vector, the green light and the
     seller's record. An answer that is missing or null is neither yes nor no; conflicting answers
     are both.
     """
@@ -41,7 +42,11 @@ def score_sales(
         F.isnotnull("arbitration_id").alias("arbitrated"),
         (F.col("end_time") < F.lit(train_before)).alias("training"),
     )
-    reports = _answer_flags(answers)
+    given = answers.dropna(subset=["auction_id", "question_id", "yes_no"]).select(
+        "auction_id", F.concat_ws(" ", "question_id", "yes_no").alias("answer")
+    )
+    # A report holds each different answer once, however often it was entered.
+    reports = given.groupBy("auction_id").agg(F.collect_set("answer").alias("answers"))
     described, totals = materialise_with(
         _with_seller_record(sales).join(reports, "auction_id", "left"),
         sales=F.count_if("training"),
@@ -55,32 +60,45 @@ def score_sales(
     seller_rate = (F.col("seller_disputes") + _TRUSTED_SALES * overall) / (
         F.col("seller_sales") + _TRUSTED_SALES
     )
-    features = [
-        F.coalesce(F.log(seller_rate / overall), F.lit(0.0)),
-        flag("green_light"),
-        flag(~F.col("green_light")),
-        *map(flag, reports.drop("auction_id").columns),
-    ]
-    examples = described.where("training").select(
-        array_to_vector(F.array(*features)).alias("features"), flag("arbitrated").alias("label")
+    traits = {
+        "seller_record": F.coalesce(F.log(seller_rate / overall), F.lit(0.0)),
+        "green": flag("green_light"),
+        "not_green": flag(~F.col("green_light")),
+        "has_report": flag(F.isnotnull("answers")),
+    }
+    described = described.withColumns(
+        {**traits, "answers": F.coalesce("answers", F.array()), "label": flag("arbitrated")}
+    )
+    for step in (
+        HashingTF(inputCol="answers", outputCol="report", numFeatures=hashed_width(given, "answer")),
+        VectorAssembler(inputCols=[*traits, "report"], outputCol="features"),
+    ):
+        described = step.transform(described)
+    ridge = _RIDGE_STRENGTH / totals["sales"]
+    regression = LogisticRegression(regParam=ridge, standardization=False, tol=1e-6)
+    return _scored(described.where(~F.col("training")), regression.fit(described.where("training")))
+
+
+def _scored(sales: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """Apply the coefficients by a join, as the model itself cannot always be sent to executors."""
+    coefficients = model.coefficients.toArray()
+    used = np.flatnonzero(coefficients)
+    weights = sales.sparkSession.createDataFrame(pa.table({"at": used, "weight": coefficients[used]}))
+    vector = F.unwrap_udt("features")
+    # Only a sparse vector lists its positions.
+    entries = F.transform(
+        vector["values"],
+        lambda value, at: F.named_struct(
+            F.lit("at"), F.coalesce(vector["indices"][at], at), F.lit("value"), value
+        ),
+    )
+    log_odds = model.intercept + F.zeroifnull(F.sum(F.col("value") * F.col("weight")))
+    return (
+        sales.select("auction_id", "arbitrated", F.inline_outer(entries))
+        .join(F.broadcast(weights), "at", "left")
+        .groupBy("auction_id", "arbitrated")
+        .agg((1 / (1 + F.exp(-log_odds))).alias("risk"))
     )
-    model = LogisticRegression(regParam=_RIDGE_STRENGTH / totals["sales"], tol=1e-5).fit(examples)
-    log_odds = sum(map(mul, features, model.coefficients.toArray().tolist()), model.intercept)
-    return later.select("auction_id", "arbitrated", (1 / (1 + F.exp(-log_odds))).alias("risk"))
-
-
-def _answer_flags(answers: DataFrame) -> DataFrame:
-    """One row per auction, with a flag for the yes and the no of each common question."""
-    answered = answers.dropna(subset=["auction_id", "question_id", "yes_no"])
-    common = answered.groupBy("question_id").count().orderBy(F.desc("count"), "question_id")
-    flags = [
-        F.bool_or((F.col("question_id") == question) & (F.col("yes_no") == answer)).alias(
-            f"{name}_to_{question}"
-        )
-        for question, _ in common.take(_QUESTIONS)
-        for name, answer in (("yes", True), ("no", False))
-    ]
-    return answered.groupBy("auction_id").agg(F.lit(True).alias("has_report"), *flags)
 
 
 def _with_seller_record(sales: DataFrame) -> DataFrame:

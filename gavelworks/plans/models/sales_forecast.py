@@ -1,7 +1,9 @@
-"""A month's daily unit sales, forecast from the half year before it.
+"""A month's daily unit sales, forecast from all sales before it.
 
 The forecast is a level with a damped trend, times a factor for the day of the week, times one for
-holidays. Level, trend and weekday factors are medians, so a freak day does not carry over.
+holidays. The level is that of the last four weeks and the trend that of the last two quarters,
+while the factors are learned from every date. Level, trend and weekday factors are medians, so a
+freak day does not carry over.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gavelworks.functions.numbers import floor_div, is_true
+from gavelworks.operators.reuse import materialise_with
 from gavelworks.plans.reports.sales import daily_units
 from gavelworks.plans.warehouse.finance_calendar import working_days
 from gavelworks.sources.tables import read_tables
@@ -27,7 +30,7 @@ def forecast_month(
     auctions: DataFrame, calendar: DataFrame, month: date = FORECAST_MONTH
 ) -> DataFrame:
     """For each date of a month its sales, their forecast, and the mean of the 28 days before."""
-    # There is one row per date of seven months, so the windows of these steps stay small.
+    # There is one row per date, so the windows of these steps stay small.
     dates = _dates(auctions, calendar, month).transform(_with_level).transform(_with_factors)
     recent_units = F.when(F.col("week") >= -_RECENT_WEEKS, F.col("known_units"))
     return dates.select(
@@ -39,12 +42,15 @@ def forecast_month(
 
 
 def _dates(auctions: DataFrame, calendar: DataFrame, month: date) -> DataFrame:
-    """Every date of the month and of two quarters before; ``day`` and ``week`` count from it."""
-    days = auctions.sparkSession.range(-14 * _QUARTER_WEEKS, 31, numPartitions=1).toDF("day")
+    """Every date from the first sale through the month; ``day`` and ``week`` count from it."""
+    day = F.datediff("cal_date", F.lit(month))
+    units, found = materialise_with(daily_units(auctions), first=F.min(day))
+    first_day = min(found["first"] or 0, -7 * _RECENT_WEEKS)
+    days = auctions.sparkSession.range(first_day, 31, numPartitions=1).toDF("day")
     return (
         days.withColumn("cal_date", F.date_add(F.lit(month), F.col("day").cast("int")))
         .where(F.col("cal_date") <= F.last_day(F.lit(month)))
-        .join(daily_units(auctions), "cal_date", "left")
+        .join(units, "cal_date", "left")
         .join(working_days(calendar), "cal_date", "left")
         .select(
             "cal_date",
@@ -67,7 +73,8 @@ def _with_level(dates: DataFrame) -> DataFrame:
         return _overall(F.median(F.when(weeks, F.col("week_level"))))
 
     last_quarter = week >= -_QUARTER_WEEKS
-    daily_growth = (typical(last_quarter) - typical(~last_quarter)) / (7 * _QUARTER_WEEKS)
+    quarter_before = ~last_quarter & (week >= -2 * _QUARTER_WEEKS)
+    daily_growth = (typical(last_quarter) - typical(quarter_before)) / (7 * _QUARTER_WEEKS)
     days_ahead = day + 7 * _RECENT_WEEKS / 2
     trend = F.coalesce(_TREND_DAMPING * daily_growth * days_ahead, F.lit(0.0))
     return (

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gavelworks.functions.text import clean_text
 from gavelworks.operators.clusters import k_means
-from gavelworks.operators.reuse import materialise
+from gavelworks.operators.features import hashed_width
+from gavelworks.operators.joins import lookup_join
+from gavelworks.operators.reuse import materialise, materialise_with
 from gavelworks.plans.warehouse.resolutions import first_unwinds
 from gavelworks.sources.tables import read_table
 
 MAX_TOPICS = 12
 NO_REASON = "no reason given"
 
-_VOCABULARY = 20_000
+# A word has two letters or more, in any script; where words are not spaced, each sign counts.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
+_WORD = rf"[{_UNSPACED}]|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]{{2,}}"
 _LABEL_WORDS = 5
 # Clusters whose centres have at least this cosine tell of the same reason.
 _SAME_TOPIC = 0.5
@@ -30,50 +33,66 @@ def assign_topics(statuses: DataFrame, max_topics: int = MAX_TOPICS) -> DataFram
     and groups that use the same words are merged, so the number of topics follows from the notes.
     Topics count from 1 by falling size; topic 0 holds the notes without a recurring word.
     """
-    words = F.regexp_extract_all(F.lower(clean_text("unwound_notes")), F.lit("[a-z]{2,}"), 0)
-    unwinds = materialise(
-        first_unwinds(statuses).select(
-            "auction_id", "status_id", F.coalesce(F.array_distinct(words), F.array()).alias("words")
-        )
+    words = F.array_except(
+        F.regexp_extract_all(F.lower("unwound_notes"), F.lit(_WORD), 0),
+        F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " "),
     )
-    unexplained = F.struct(F.lit(0).alias("topic"), F.lit(NO_REASON).alias("topic_words"))
-    reason = unexplained
-    if vocabulary := _recurring_words(unwinds):
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
-        unwinds = counter.transform(unwinds)
-        has_words = F.size(F.unwrap_udt("counts")["values"]) > 0
-        model = Pipeline(
-            stages=[
-                IDF(inputCol="counts", outputCol="weights"),
-                Normalizer(inputCol="weights", outputCol="features"),
-                k_means(max_topics, "cluster"),
-            ]
-        ).fit(unwinds.where(has_words))
-        clusters = model.stages[-1]
-        topics = _name_topics(clusters.clusterCenters(), clusters.summary.clusterSizes, vocabulary)
-        of_cluster = F.array(
-            *(
-                F.struct(F.lit(topic).alias("topic"), F.lit(label).alias("topic_words"))
-                for topic, label in topics
-            )
-        )
-        unwinds = model.transform(unwinds)
-        reason = F.when(has_words, of_cluster[F.col("cluster")]).otherwise(unexplained)
-    return unwinds.withColumn("reason", reason).select("auction_id", "status_id", "reason.*")
-
-
-def _recurring_words(unwinds: DataFrame) -> list[str]:
-    """The most frequent words that are not stop words and occur in more than one note."""
-    counts = unwinds.select(F.explode("words").alias("word")).groupBy("word").count()
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    recurring = counts.where((F.col("count") > 1) & ~F.col("word").isin(stop_words))
-    return [word for word, _ in recurring.orderBy(F.desc("count"), "word").take(_VOCABULARY)]
-
-
-def _name_topics(
-    centres: list[np.ndarray], sizes: list[int], vocabulary: list[str]
-) -> list[tuple[int, str]]:
-    """For each cluster the number and the heaviest words of the topic that it belongs to."""
+    unwinds = materialise(first_unwinds(statuses).select("auction_id", "status_id", words.alias("words")))
+    uses = unwinds.select("auction_id", F.explode("words").alias("word"))
+    recurring, found = materialise_with(
+        uses.groupBy("word").count().where(F.col("count") > 1), words=F.count("*")
+    )
+    unexplained = {"topic": 0, "topic_words": NO_REASON}
+    if not found["words"]:
+        return unwinds.drop("words").withColumns({n: F.lit(v) for n, v in unexplained.items()})
+
+    notes = materialise(
+        lookup_join(uses, recurring, ["word"], "left_semi")
+        .groupBy("auction_id")
+        .agg(F.collect_list("word").alias("words"))
+        .sortWithinPartitions("auction_id")
+    )
+    notes = materialise(_with_topic(notes, hashed_width(recurring, "word"), max_topics))
+    return (
+        unwinds.join(notes.select("auction_id", "topic"), "auction_id", "left")
+        .join(F.broadcast(_labels(notes, recurring)), "topic", "left")
+        .select("auction_id", "status_id", *unexplained)
+        .fillna(unexplained)
+    )
+
+
+def _with_topic(notes: DataFrame, width: int, max_topics: int) -> DataFrame:
+    model = Pipeline(
+        stages=[
+            HashingTF(inputCol="words", outputCol="counts", numFeatures=width),
+            IDF(inputCol="counts", outputCol="weights"),
+            Normalizer(inputCol="weights", outputCol="features"),
+            k_means(max_topics, "cluster"),
+        ]
+    ).fit(notes)
+    clusters = model.stages[-1]
+    topics = F.lit(_merge_clusters(clusters.clusterCenters(), clusters.summary.clusterSizes))
+    return model.transform(notes).select(*notes.columns, topics[F.col("cluster")].alias("topic"))
+
+
+def _labels(notes: DataFrame, recurring: DataFrame) -> DataFrame:
+    """Each topic's ``topic_words``: those that it uses often and the other topics seldom."""
+    in_topic = notes.select("topic", F.explode("words").alias("word")).groupBy("topic", "word")
+    weight = F.col("uses") / F.col("count") * F.col("uses")
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(weight.desc(), "word"))
+    ranked = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return (
+        in_topic.agg(F.count("*").alias("uses"))
+        .join(recurring, "word")
+        .withColumn("place", place)
+        .where(F.col("place") <= _LABEL_WORDS)
+        .groupBy("topic")
+        .agg(F.array_join(ranked, ", ").alias("topic_words"))
+    )
+
+
+def _merge_clusters(centres: list[np.ndarray], sizes: list[int]) -> list[int]:
+    """For each cluster the number of the topic that it belongs to."""
 
     def weights(group: list[int]) -> np.ndarray:
         return sum(centres[cluster] * sizes[cluster] for cluster in group)
@@ -88,11 +107,8 @@ def _name_topics(
         else:
             groups.append([cluster])
 
-    topics = {}
     groups.sort(key=lambda group: -sum(sizes[cluster] for cluster in group))
-    for number, group in enumerate(groups, start=1):
-        heaviest = np.argsort(-weights(group), kind="stable")[:_LABEL_WORDS]
-        topics |= dict.fromkeys(group, (number, ", ".join(vocabulary[at] for at in heaviest)))
+    topics = {cluster: number for number, group in enumerate(groups, 1) for cluster in group}
     return [topics[cluster] for cluster in range(len(centres))]
 
 

@@ -145,7 +145,7 @@ def test_a_map_is_normalised_like_a_struct(check):
 
 
 def test_free_form_json_is_normalised_from_the_inside_out(check):
-    deep = "[" * 300 + "]" * 300
+    deep, abyss = "[" * 300 + "]" * 300, "[" * 5000 + "1.0" + "]" * 5000
     check(
         normalise_json,
         {
@@ -153,6 +153,8 @@ def test_free_form_json_is_normalised_from_the_inside_out(check):
             '{"a":{"b":"é\\r\\n/"}}': '{"a": "{\\"b\\": \\"  /\\"}"}',
             '{"É":[{"🚗":"\x7f"}]}': r'{"\u00c9": ["{\"\\ud83d\\ude97\": \"\\u007f\"}"]}',
             f'{{"a":{deep}}}': f'{{"a": {deep}}}',
+            '{"a":%s,"b":{"c":"]é"}}' % abyss: '{"a": %s, "b": "{\\"c\\": \\"] \\"}"}' % abyss,
+            **dict.fromkeys('{"a":%s%s' % (abyss, end) for end in ("", "]", "}}", ',"b":NaN}')),
             **dict.fromkeys(['{"a":NaN}', '{"a":1} x', "[{}]", '"{}"', ""]),
         },
     )

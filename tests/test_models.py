@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import timedelta
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -51,6 +52,20 @@ class TestArbitrationRisk:
         blind = score_sales(auctions.withColumn("arbitration_id", known), answers)
         assert [row[-1] for row in rows(blind)] == pytest.approx(risk, abs=1e-9)
 
+    def test_the_rarest_of_many_questions_moves_the_risk(self, spark):
+        def sale(number):
+            end = TRAIN_BEFORE - timedelta(1 if number < 200 else -1)
+            dispute = number if number < 30 else None
+            return {"id": number, "sold": True, "end_time": end, "arbitration_id": dispute}
+
+        asked = [(sale, question) for sale in range(202) for question in range(60)]
+        asked += [(sale, 60) for sale in (*range(30), 200)]
+        answers = ({"auction_id": sale, "question_id": q, "yes_no": True} for sale, q in asked)
+        auctions = table(spark, "auctions", *map(sale, range(202)))
+        found = rows(score_sales(auctions, table(spark, "condition_answers", *answers)))
+        (*_, with_answer), (*_, without) = found
+        assert with_answer > 4 * without
+
     def test_every_later_sale_has_a_probability(self, spark, poor_data):
         later = [
             (sale["id"], sale["arbitration_id"] is not None)
@@ -88,6 +103,19 @@ class TestSalesForecast:
         assert {baseline for *_, baseline in found} == {(20 * 10 + 500) / 28}
         assert [row[2] for row in found] == pytest.approx([row[1] for row in found], abs=2.6)
 
+    def test_last_years_holidays_inform_it(self, spark):
+        days = [utc("2017-12-02 17:00") + timedelta(number) for number in range(395)]
+        closed = {day for day in days if day.month == 12 and day.day in (24, 25, 31)}
+        ends = [day for day in days if day not in closed for _ in range(4)]
+        sales = ({"id": number, "sold": True, "end_time": end} for number, end in enumerate(ends))
+        sheet = (
+            {"sheet": "days", "cal_date": day.date(), "work_day_value": float(day not in closed)}
+            for day in days
+        )
+        calendar = table(spark, "finance_calendar", *sheet)
+        found = rows(forecast_month(table(spark, "auctions", *sales), calendar))
+        assert [row[2] for row in found[22:26]] == pytest.approx([4, 1, 1, 4])
+
     def test_it_is_finite_on_little_or_no_history(self, spark, poor_data):
         found = rows(daily_sales_forecast(spark, poor_data))
         assert [row[0].day for row in found] == list(range(1, 32))
@@ -166,6 +194,18 @@ class TestUnwindTopics:
         for topic, words in labels.items():
             assert set(words.split(", ")) <= set(self.REASONS[topic - 1])
 
+    def test_reasons_are_found_in_any_script_and_among_any_number_of_words(self, spark):
+        words = ["".join(letters) for letters in product("bcdfghjklmnpq", repeat=4)]
+        notes = [" ".join(words)] * 30 + ["Ржавая рама"] * 20 + ["里程表造假"] * 10
+        unwinds = (
+            {"id": number, "auction_id": number, "status_name": "unwound", "notes": note}
+            for number, note in enumerate(notes)
+        )
+        found = rows(assign_topics(table(spark, "auction_status", *unwinds), max_topics=4))
+        assert len(words) > 20_000
+        assert [topic for _, _, topic, _ in found] == [1] * 30 + [2] * 20 + [3] * 10
+        assert found[30][3] == "рама, ржавая"
+
     def test_every_unwound_auction_has_one_topic(self, spark, data_dir):
         unwound = {
             entry["auction_id"]
