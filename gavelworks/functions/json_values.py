@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gavelworks.functions import ColumnOrName, as_column
 
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER_OR_REST = rf'[-\d][-+.\deE]*+|(?:{_STRING_LITERAL}|[^-\d"]++)++'
 # Optional white space touches punctuation or an end of the text; most texts have none.
 _MAYBE_SPACED = r"\s(?:[,:}\]]|\z|(?<![^,:{\[]\s))"
 
@@ -100,13 +101,33 @@ def as_boolean(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
 
 
-def canonical_text(value: Column) -> Column:
-    """Text that is equal for equal JSON values, whatever their spacing, escapes or member order."""
-    text = value.try_cast("string")
-    # A number that was written with an exponent is printed with a fraction, 1e2 as 100.0.
-    whole = F.regexp_replace(text, rf"({_STRING_LITERAL})|\.0(?![\dE])", "$1")
-    return F.coalesce(
-        F.concat(F.lit('"'), as_string(value)),
-        F.when(text.contains(".0"), whole).otherwise(text),
-        F.lit("null"),
+def comparable_members(text: ColumnOrName) -> Column:
+    """A valid JSON object as a map from member name to text that is equal for equal values.
+
+    Spacing, escapes, member order and the spelling of numbers make no difference. A variant would
+    round a number with an exponent, so numbers are first replaced by ``[0, "<digits>e<power>"]``.
+    No other value can look like that, as it would have its 0 replaced too.
+    """
+
+    def respelled(piece: Column) -> Column:
+        return F.when(piece.substr(1, 1).between("-", "9"), _exact_number(piece)).otherwise(piece)
+
+    pieces = F.regexp_extract_all(text, F.lit(_NUMBER_OR_REST), 0)
+    document = F.parse_json(F.array_join(F.transform(pieces, respelled), ""))
+    return F.transform_values(members(document), lambda _, value: F.to_json(F.array(value)))
+
+
+def _exact_number(number: Column) -> Column:
+    mantissa, power = (F.split_part(F.lower(number), F.lit("e"), F.lit(part)) for part in (1, 2))
+    decimals = F.length(F.split_part(mantissa, F.lit("."), F.lit(2)))
+    digits = F.ltrim(F.translate(mantissa, "-.", ""), F.lit("0"))
+    significant = F.rtrim(digits, F.lit("0"))
+    shift = F.length(digits) - F.length(significant) - decimals
+    total = F.when(power == "", shift).otherwise(power.try_cast("decimal(30,0)") + shift)
+    spelled = F.concat(
+        F.when(number.startswith("-"), "-").otherwise(""),
+        significant,
+        F.lit("e"),
+        F.coalesce(total.cast("string"), F.concat_ws("+", power, shift)),
     )
+    return F.concat(F.lit('[0,"'), F.when(digits == "", "0").otherwise(spelled), F.lit('"]'))

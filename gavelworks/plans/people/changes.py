@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelworks.functions.clock import HOUR_MS
-from gavelworks.functions.json_values import canonical_text, members, parse_object
+from gavelworks.functions.json_values import comparable_members
 from gavelworks.operators.ordered import with_neighbours
 from gavelworks.plans.people.snapshots import readable_snapshots
 from gavelworks.sources.tables import read_table
@@ -14,9 +14,7 @@ from gavelworks.sources.tables import read_table
 
 def property_changes(profiles: DataFrame) -> DataFrame:
     """One row per snapshot and member whose JSON value differs from the person's previous one."""
-    values = F.transform_values(
-        members(parse_object("properties")), lambda _, value: canonical_text(value)
-    )
+    values = comparable_members("properties")
     parsed = readable_snapshots(profiles).select("distinct_id", "time_ms", values.alias("values"))
     linked = with_neighbours(parsed, ["distinct_id"], ["time_ms"], HOUR_MS, ["time_ms", "values"])
     changes = F.map_zip_with(
