@@ -63,11 +63,16 @@ def daily_funnel(events: DataFrame, window_ms: int = DAY_MS) -> DataFrame:
 def engagement(events: DataFrame, auctions: DataFrame) -> DataFrame:
     """Per auction, what happened in the app until it ended. A resent event counts once."""
     ends = auctions.select(F.col("id").alias("auction_id"), "dealer_id", "sold", "end_time")
-    once = events.dropna(subset=["auction_id"]).drop("processed_ms").distinct()
     name = F.col("event_name")
     amount = F.when(name == BID, as_number(member("document", "amount")))
-    signals = once.withColumn("document", F.when(name == BID, parse_object("properties"))).select(
-        *JOURNEY, name, event_instant().alias("event_at"), amount.alias("amount")
+    # A digest tells payloads apart, so their text stays out of the shuffle.
+    digest = F.unhex(F.sha2("properties", 256)).alias("digest")
+    signals = (
+        events.dropna(subset=["auction_id"])
+        .withColumn("document", F.when(name == BID, parse_object("properties")))
+        .select(*JOURNEY, name, "insert_id", "event_time_ms", digest, amount.alias("amount"))
+        .distinct()
+        .select(*JOURNEY, name, event_instant().alias("event_at"), "amount")
     )
     auction = ["auction_id", "dealer_id", "sold"]
     per_visitor = (

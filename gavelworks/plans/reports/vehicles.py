@@ -12,30 +12,33 @@ from gavelworks.sources.tables import read_table
 def listing_history(auctions: DataFrame) -> DataFrame:
     """One row per VIN, whatever its case and padding. Empty and all-zero VINs name no vehicle.
 
-    Listings are sorted and counted per vehicle and day. Only their ids, which the result lists,
-    and each day's different sellers are then brought together.
+    Listings are sorted and counted per vehicle and day, and sellers by a distributed distinct.
+    Only the ids, which the result lists, are then brought together.
     """
     vehicle = F.upper(F.trim("vin"))
     listing = F.struct("end_time", "id")
     sold = F.col("sold")
+    named = auctions.where(F.isnotnull("end_time") & vehicle.rlike("[^0]"))
+    sellers = named.groupBy(vehicle.alias("vehicle")).agg(
+        F.count_distinct("dealer_id").alias("sellers")
+    )
     days = (
-        auctions.where(F.isnotnull("end_time") & vehicle.rlike("[^0]"))
-        .groupBy(vehicle.alias("vehicle"), local_date("end_time").alias("date"))
+        named.groupBy(vehicle.alias("vehicle"), local_date("end_time").alias("date"))
         .agg(
             F.sort_array(F.collect_list(listing))["id"].alias("ids"),
-            F.collect_set("dealer_id").alias("sellers"),
             F.count_if(sold).alias("sales"),
             F.count_if(sold & F.col("unwound")).alias("unwinds"),
             F.min(F.when(sold, listing)).alias("first_sale"),
         )
+        .withColumn("day", F.struct("date", "ids"))
     )
-    ids = F.flatten(F.sort_array(F.collect_list(F.struct("date", "ids")))["ids"])
-    sellers = F.array_distinct(F.flatten(F.collect_list("sellers")))
+    ids = F.flatten(F.sort_array(F.collect_list("day"))["ids"])
     first_sale = F.min("first_sale")
-    return days.groupBy("vehicle").agg(
+    summaries = days.unionByName(sellers, allowMissingColumns=True)
+    return summaries.groupBy("vehicle").agg(
         ids.alias("auction_ids"),
-        F.sum(F.size("ids")).alias("listings"),
-        F.size(sellers).cast("bigint").alias("sellers"),
+        F.sum(F.array_size("ids")).alias("listings"),
+        F.max("sellers").alias("sellers"),
         F.sum("sales").alias("sales"),
         F.sum("unwinds").alias("unwinds"),
         F.array_position(ids, first_sale["id"]).cast("int").alias("attempts_to_sell"),
