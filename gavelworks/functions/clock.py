@@ -18,6 +18,7 @@ from gavelworks.functions import ColumnOrName, as_column
 from gavelworks.functions.numbers import floor_div, floor_to
 
 LOCAL_ZONE = "America/New_York"
+EPOCH_WALL_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
@@ -38,7 +39,7 @@ def add_micros(wall_clock: Column, micros: Column) -> Column:
 
 
 def _wall_clock_of(epoch_micros: Column) -> Column:
-    return add_micros(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), epoch_micros)
+    return add_micros(F.expr(EPOCH_WALL_CLOCK), epoch_micros)
 
 
 def wall_clock_micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -47,6 +48,11 @@ def wall_clock_micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (seconds * SECOND_US).cast("bigint")
 
 
+def utc_instant(wall_clock: ColumnOrName) -> Column:
+    """The instant at which a clock in UTC shows this time."""
+    return F.timestamp_micros(wall_clock_micros_between(F.expr(EPOCH_WALL_CLOCK), wall_clock))
+
+
 def whole_seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The seconds from one instant to another, rounded down."""
     return floor_div(F.unix_micros(end) - F.unix_micros(start), SECOND_US)

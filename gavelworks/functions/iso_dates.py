@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gavelworks.functions import ColumnOrName, as_column
-from gavelworks.functions.clock import SECOND_US, add_micros
+from gavelworks.functions.clock import SECOND_US, add_micros, utc_instant
 
 _YEAR = r"(?!0000)\d{4}"
 _HOUR = r"(?:[01]\d|2[0-3])"
@@ -43,6 +43,21 @@ def iso_datetime(text: ColumnOrName, *, add_offset: bool = False) -> Column:
     return add_micros(midnight, time + fraction + (offset if add_offset else -offset))
 
 
+def iso_instant(text: ColumnOrName) -> Column:
+    """The instant that the text names; without an offset it is read as UTC."""
+    return utc_instant(iso_datetime(text))
+
+
+def has_time(text: Column) -> Column:
+    """Whether readable text has more than a date."""
+    return text.contains("T") | text.contains(" ")
+
+
+def has_offset(text: Column) -> Column:
+    """Whether readable text ends in an offset, of which Z is one."""
+    return text.rlike(r"[T ].*[Z+-]")
+
+
 def _clock_micros(clock: Column) -> Column:
     """Microseconds in ``hh[[:]mm[[:]ss]]``; 0 for empty text."""
     digits = F.rpad(F.replace(clock, F.lit(":")), 6, "0")

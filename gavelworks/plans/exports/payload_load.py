@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gavelworks.functions import json_values
+from gavelworks.functions import computed_once
+from gavelworks.functions.fields import WHOLE_RECORD, faulty_fields, json_readings, typed_fields
+from gavelworks.functions.json_values import parse_object
 from gavelworks.operators.reuse import cached
 from gavelworks.sources import files
-from gavelworks.sources.json_lines import read_lines, stage_lines
+from gavelworks.sources.json_lines import stage_lines
 from gavelworks.sources.load_schema import InvalidSchema, read_schema
 from gavelworks.sources.stored import StoredTable
 from gavelworks.sources.tables import read_table
@@ -26,76 +28,93 @@ log = logging.getLogger(__name__)
 
 PAYLOAD_SCHEMA = "event_payload.json"
 
-_READERS = {
-    T.StringType(): json_values.as_string,
-    T.DoubleType(): json_values.as_number,
-    T.LongType(): json_values.as_whole_number,
-    T.BooleanType(): json_values.as_boolean,
-}
-
 
 class BadRecord(ValueError):
     """A strict load met a record that does not fit the schema."""
 
 
 def check_records(records: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add the ``verdict`` on each ``raw_text`` and, where it is 'loaded', the typed fields."""
-    if unreadable := [field.name for field in schema if field.dataType not in _READERS]:
-        raise InvalidSchema(f"not a JSON string, number or boolean: {', '.join(unreadable)}")
-
-    def reading(field: T.StructField) -> Column:
-        member = json_values.member("_record", field.name)
-        present = member.isNotNull() & ~F.is_variant_null(member)
-        value = _READERS[field.dataType](member)
-        return F.struct(present.alias("present"), value.alias("value")).alias(field.name)
+    """Add the ``verdict`` on each ``raw_text``, its ``faults`` and, if none, its typed ``fields``.
 
-    found = {field.name: F.col("_fields")[field.name] for field in schema}
+    The faults are the paths of the fields that misfit, or ``$`` if the text is no JSON object. An
+    absent list loads as an empty one, and a null in a list is a fault.
+    """
+    found, faults = F.col("_found"), F.col("faults")
+    readings = F.when(F.isnotnull("_record"), json_readings(F.col("_record"), schema))
+    misfits = faulty_fields(found, schema, null_elements=False)
     lacking = [~found[field.name]["present"] for field in schema if not field.nullable]
-    mistyped = [member["present"] & member["value"].isNull() for member in found.values()]
     verdict = (
         F.when(F.coalesce("raw_text", F.lit("")) == "", "empty")
-        .when(F.isnull("_record"), "malformed")
+        .when(found.isNull(), "malformed")
         .when(reduce(or_, lacking, F.lit(False)), "missing_required")
-        .when(reduce(or_, mistyped), "wrong_type")
+        .when(F.size(faults) > 0, "wrong_type")
         .otherwise("loaded")
     )
-    typed = [
-        F.when(F.col("verdict") == "loaded", member["value"]).alias(name)
-        for name, member in found.items()
-    ]
+    fields = F.when(F.size(faults) == 0, F.struct(*typed_fields(found, schema, null_lists=False)))
     return (
-        records.withColumn("_record", json_values.parse_object("raw_text"))
-        .withColumn("_fields", F.struct(*map(reading, schema)))
-        .withColumn("verdict", verdict)
-        .select(*records.columns, "verdict", *typed)
+        records.withColumn("_record", parse_object("raw_text"))
+        .withColumn("_found", computed_once(readings))
+        .withColumn("faults", F.when(found.isNull(), F.lit([WHOLE_RECORD])).otherwise(misfits))
+        .select(*records.columns, verdict.alias("verdict"), faults, fields.alias("fields"))
     )
 
 
-def load_records(
+def append_checked(
     records: DataFrame,
-    schema_file: str,
-    staging_dir: str,
+    schema: T.StructType,
     table: StoredTable,
     quarantine: StoredTable,
     *,
     strict: bool = False,
 ) -> None:
-    """Stage ``raw_text`` records, append those that fit, and quarantine the others.
+    """Append the ``raw_text`` records that fit, and quarantine the others with their faults.
 
     Other columns travel along. If ``strict``, one bad record fails the load before any is written.
     """
-    spark = records.sparkSession
-    schema = read_schema(spark, schema_file)
-    folder, _ = stage_lines(records, f"{staging_dir}/records")
+    carried = records.drop("raw_text").columns
+    if taken := sorted({*carried} & {*schema.names}):
+        raise InvalidSchema(f"the records already have the columns {', '.join(taken)}")
     fits = F.col("verdict") == "loaded"
-    checked = check_records(read_lines(spark.read, folder, records.schema), schema)
-    with cached(checked.withColumn("raw_text", F.when(~fits, F.col("raw_text")))) as checked:
-        if strict and (bad := checked.where(~fits).drop("raw_text", *schema.names).first()):
+    checked = check_records(records, schema).withColumn("raw_text", F.when(~fits, F.col("raw_text")))
+    with cached(checked):
+        misfits = checked.where(~fits).drop("fields")
+        if strict and (bad := misfits.drop("raw_text").first()):
             raise BadRecord(f"nothing was loaded, because of {bad.asDict()}")
-        refused = quarantine.draft(checked.where(~fits).drop(*schema.names))
-        loaded = table.append(checked.where(fits).drop("raw_text", "verdict"))
+        refused = quarantine.draft(misfits)
+        loaded = table.append(checked.where(fits).select(*carried, "fields.*"))
         quarantine.publish([refused])
     log.info("%s: loaded %d records and quarantined %d", table.path, loaded, refused.records)
+
+
+def load_lines(
+    folder: str,
+    schema_file: str,
+    table: StoredTable,
+    quarantine: StoredTable,
+    *,
+    strict: bool = False,
+) -> None:
+    """Load the JSON-lines files in a folder, each line as one record of :func:`append_checked`."""
+    schema = read_schema(table.spark, schema_file)
+    lines = table.spark.read.text(folder, recursiveFileLookup=True).toDF("raw_text")
+    append_checked(lines, schema, table, quarantine, strict=strict)
+
+
+def load_records(
+    records: DataFrame,
+    schema_file: str,
+    staging_dir: str,
+    table: StoredTable,
+    quarantine: StoredTable,
+    *,
+    strict: bool = False,
+) -> None:
+    """Stage records whose ``raw_text`` may span lines, and load them as :func:`append_checked`."""
+    spark = records.sparkSession
+    schema = read_schema(spark, schema_file)
+    folder, _ = stage_lines(records, f"{staging_dir}/records")
+    staged = spark.read.json(folder, records.schema, mode="FAILFAST")
+    append_checked(staged, schema, table, quarantine, strict=strict)
     files.remove_own(spark, folder)
 
 
@@ -111,4 +130,5 @@ def event_payload_schema_load(
     )
     load_records(records, schema_file, f"{home}/staging", table, quarantine, strict=strict)
     loaded = table.read().withColumn("verdict", F.lit("loaded"))
-    return quarantine.read().drop("raw_text").unionByName(loaded, allowMissingColumns=True)
+    refused = quarantine.read().drop("raw_text", "faults")
+    return refused.unionByName(loaded, allowMissingColumns=True)

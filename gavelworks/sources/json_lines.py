@@ -9,16 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from gavelworks.functions import computed_once
+from gavelworks.functions.fields import faulty_fields, json_readings, typed_fields
+from gavelworks.functions.json_values import parse_object
 from gavelworks.sources import files
 from gavelworks.sources.writing import write_counted
 
-_STRICT = {
-    "mode": "FAILFAST",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "timeZone": "UTC",
-}
-
 
 def stage_lines(
     rows: DataFrame, prefix: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
@@ -40,12 +36,21 @@ def read_lines(
 ) -> DataFrame:
     """Read JSON lines through ``spark.read`` or ``spark.readStream``.
 
-    A line that is malformed, does not fit a field's type or lacks a required field fails the job.
+    A line fails the job unless it is blank or exactly one JSON object, whose members have their
+    fields' types and include the required ones. Spark's own JSON reader is not that strict: it
+    turns any value into a string, and ignores whatever follows a line's first object.
     """
-    lines = reader.schema(schema).options(**_STRICT).json(folder)
-    required = {
-        field.name: F.coalesce(field.name, F.raise_error(f"a line lacks required {field.name}"))
-        for field in schema
-        if not field.nullable
-    }
-    return lines.select(*schema.names).withColumns(required)
+    faults = F.array_join(faulty_fields(F.col("found"), schema, null_elements=True), ", ")
+    row = (
+        F.when(F.isnull("found"), F.raise_error("a line is not exactly one JSON object"))
+        .when(faults != "", F.raise_error(F.concat(F.lit("a line does not fit "), faults)))
+        .otherwise(F.struct(*typed_fields(F.col("found"), schema, null_lists=True)))
+    )
+    found = F.when(F.isnotnull("record"), json_readings(F.col("record"), schema))
+    return (
+        reader.text(folder)
+        .where(F.trim("value") != "")
+        .select(parse_object("value").alias("record"))
+        .select(computed_once(found).alias("found"))
+        .select(F.inline(F.array(row)))
+    )
