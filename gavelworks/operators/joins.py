@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 500_000
 CROWDED_ROWS = 100_000
 _SALTED_KEYS = 1_000
+_LISTED_KEYS = 200
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same column names."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], *, allow_missing: bool = False) -> DataFrame:
+    """All rows of some frames, by column name. With ``allow_missing`` absent columns are null."""
+    return reduce(lambda left, right: left.unionByName(right, allow_missing), frames)
 
 
 def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
@@ -42,24 +43,40 @@ def lookup_join(
     return facts.select("*", packed).join(keyed_lookup, key, how).drop(key)
 
 
+def near_keys(keys: DataFrame, column: str) -> Column:
+    """A filter by which a scan can skip to some distinct keys: their list, or else their range."""
+    present = keys.select(column).dropna()
+    if len(some := present.take(_LISTED_KEYS + 1)) <= _LISTED_KEYS:
+        return F.col(column).isin([key for (key,) in some])
+    return F.col(column).between(*present.agg(F.min(column), F.max(column)).first())
+
+
 def join_children(
-    parents: DataFrame, key: str, *relations: DataFrame, crowded_rows: int = CROWDED_ROWS
+    parents: DataFrame,
+    key: str,
+    *relations: DataFrame,
+    crowded: Sequence[Sequence[object]] | None = None,
+    crowded_rows: int = CROWDED_ROWS,
 ) -> DataFrame:
     """Left-join relations that may have any number of rows per parent; matches multiply.
 
-    Adaptive execution cannot split the right side of a left join, so the relations' key columns
-    are counted first. Keys with ``crowded_rows`` or more are salted. If there are none, these
-    are plain joins that share one partitioning.
+    Adaptive execution cannot split the right side of a left join, so each relation's ``crowded``
+    keys are salted. Unless the caller knows them, they are counted first. They change only the
+    plan: if there are none, these are plain joins that share one partitioning.
     """
-    for children, crowded in zip(relations, _crowded_keys(relations, key, crowded_rows)):
-        if crowded:
-            parents = _salted_left_join(parents, children, key, crowded)
+    if crowded is None:
+        crowded = crowded_keys(relations, key, crowded_rows)
+    for children, keys in zip(relations, crowded, strict=True):
+        if keys:
+            parents = _salted_left_join(parents, children, key, keys)
         else:
             parents = parents.join(children, key, "left")
     return parents
 
 
-def _crowded_keys(relations: Sequence[DataFrame], key: str, min_rows: int) -> list[list[object]]:
+def crowded_keys(
+    relations: Sequence[DataFrame], key: str, min_rows: int = CROWDED_ROWS
+) -> list[list[object]]:
     """Per relation its most frequent keys. A key left out has under 0.1% of all rows."""
     keys = union_all(
         relation.select(F.lit(number).alias("relation"), key).where(F.isnotnull(key))
@@ -77,11 +94,14 @@ def _salted_left_join(
 ) -> DataFrame:
     """Keep a crowded key's children as spread out as they were read, and copy their parent."""
     lanes = int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes_of_key = F.when(F.col(key).isin(*crowded), lanes).otherwise(1)
-    copies = parents.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes_of_key - 1)))
-    spread = children.withColumns(
-        {"_lane": F.spark_partition_id() % lanes_of_key, "_matched": F.lit(True)}
+    is_crowded = F.col(key).isin(*crowded)
+    # Only a parent that is sure to match in some lane may be copied, and its unmatched copies are
+    # left out. These are some of the listed keys, so they can be broadcast.
+    matching = children.where(is_crowded).groupBy(key).agg(F.lit(lanes).alias("_lanes"))
+    copies = parents.join(F.broadcast(matching), key, "left").withColumn(
+        "_lane", F.explode(F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1))
     )
-    # A crowded parent is sure to match in some lane, so its unmatched copies are left out.
+    lane = F.when(is_crowded, F.spark_partition_id() % lanes).otherwise(0)
+    spread = children.withColumns({"_lane": lane, "_matched": F.lit(True)})
     joined = copies.join(spread, [key, "_lane"], "left")
-    return joined.where(F.col("_matched") | (lanes_of_key == 1)).drop("_lane", "_matched")
+    return joined.where(F.col("_matched") | F.isnull("_lanes")).drop("_lanes", "_lane", "_matched")

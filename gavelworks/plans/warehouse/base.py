@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelworks.functions.clock import LOCAL_ZONE, local_date, local_time
-from gavelworks.operators.joins import join_children
+from gavelworks.operators.joins import crowded_keys, join_children
 from gavelworks.plans.warehouse.finance_calendar import budget_sheet, days_sheet
 from gavelworks.plans.warehouse.resolutions import resolutions_denorm
-from gavelworks.plans.warehouse.titles import titles_denorm
+from gavelworks.plans.warehouse.titles import (
+    TITLE_TABLES,
+    TITLES_VIEW,
+    attachment_answers,
+    build_titles,
+)
 from gavelworks.sources.tables import read_tables
 
 BASE_VIEW = "base_denorm"
@@ -44,11 +52,14 @@ def build_base(
     arbitrations: DataFrame,
     transports: DataFrame,
     zone: str = LOCAL_ZONE,
+    crowded: Sequence[Sequence[int]] | None = None,
 ) -> DataFrame:
     """Every auction, sold or not, with one row per combination of its matches.
 
     ``titles`` and ``resolutions`` are the two views. A key that repeats in any source multiplies
     the auction's rows; :mod:`gavelworks.plans.monitoring.keys` lists such keys beforehand.
+    ``crowded`` lists the auctions with very many titles, payments, arbitrations and transports.
+    Without it they are counted, for which the titles view is computed an extra time.
     """
     spine = auctions.withColumnsRenamed({"id": "auction_id", "dealer_id": "s_dealer_id"})
     star = join_children(
@@ -58,6 +69,7 @@ def build_base(
         payments,
         arbitrations,
         transports,
+        crowded=crowded,
     )
     times = {
         **auction_month(zone),
@@ -78,21 +90,29 @@ def build_base(
     )
 
 
-def base_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The arguments of :func:`build_base`; the two views are published on the way."""
-    auctions, calendar, payments, arbitrations, transports = read_tables(
+def base_sources(spark: SparkSession, data_dir: str) -> dict[str, Any]:
+    """The arguments of :func:`build_base`; the two views are published on the way.
+
+    One pass over four key columns finds the crowded auctions for both the titles and the base.
+    """
+    auctions, titles, notes, answers = read_tables(spark, data_dir, *TITLE_TABLES)
+    calendar, payments, arbitrations, transports = read_tables(
         spark,
         data_dir,
-        "auctions",
         "finance_calendar",
         "auction_payments",
         "auction_arbitrations",
         "auction_transports",
     )
+    children = [attachment_answers(answers), payments, arbitrations, transports]
+    crowded = crowded_keys(children, "auction_id")
+    view = build_titles(auctions, titles, notes, answers, crowded=crowded[0])
+    view.createOrReplaceTempView(TITLES_VIEW)
     return {
+        "crowded": crowded,
         "auctions": auctions,
         "calendar": calendar,
-        "titles": titles_denorm(spark, data_dir),
+        "titles": spark.table(TITLES_VIEW),
         "resolutions": resolutions_denorm(spark, data_dir),
         "payments": payments,
         "arbitrations": arbitrations,

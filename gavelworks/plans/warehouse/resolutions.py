@@ -39,14 +39,29 @@ def build_resolutions(
     ``relist_dt_est`` is the end of the house's first auction of the vehicle, which may precede
     the unwind. :mod:`gavelworks.plans.warehouse.relists` finds the relist that follows it.
     """
+    vehicles = auctions.select(F.col("id").alias("auction_id"), "vin")
+    unwound = first_unwinds(statuses).join(vehicles, "auction_id")
+    return resolution_rows(with_relist(unwound, auctions, house_dealer, zone), zone)
+
+
+def with_relist(
+    vehicles: DataFrame,
+    auctions: DataFrame,
+    house_dealer: int = HOUSE_DEALER,
+    zone: str = LOCAL_ZONE,
+) -> DataFrame:
+    """Replace each row's ``vin`` by the end of the house's first auction of that vehicle."""
     house_listings = (
         auctions.where(F.col("dealer_id") == house_dealer)
         .groupBy("vin")
         .agg(F.min(local_time("end_time", zone)).alias("relist_dt_est"))
     )
-    vehicles = auctions.select(F.col("id").alias("auction_id"), "vin")
-    unwound = first_unwinds(statuses).join(vehicles, "auction_id")
-    return lookup_join(unwound, house_listings, ["vin"], "left").select(
+    return lookup_join(vehicles, house_listings, ["vin"], "left").drop("vin")
+
+
+def resolution_rows(unwinds: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """First unwinds that have their relist, in the columns of the view and ``status_id``."""
+    return unwinds.select(
         "auction_id",
         local_time("unwound_at", zone).alias("unwound_dt_est"),
         "unwound_notes",

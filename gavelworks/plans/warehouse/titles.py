@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,6 +95,13 @@ def title_facts(
     )
 
 
+def attachment_answers(answers: DataFrame, rules: TitleRules = HOUSE_RULES) -> DataFrame:
+    """Each answer to whether the title is attached. Only these multiply the rows of the view."""
+    return answers.where(F.col("question_id") == rules.attached_question).select(
+        "auction_id", flag("yes_no").alias("title_attached")
+    )
+
+
 def build_titles(
     auctions: DataFrame,
     titles: DataFrame,
@@ -101,17 +109,18 @@ def build_titles(
     answers: DataFrame,
     rules: TitleRules = HOUSE_RULES,
     zone: str = LOCAL_ZONE,
+    crowded: Sequence[int] | None = None,
 ) -> DataFrame:
     """The title facts of every auction with a live title, and whether the title was attached.
 
     An auction whose condition report answers that question several times has a row per answer.
+    The ``crowded`` auctions, which have very many, are counted unless they are given.
     """
     known = auctions.select(F.col("id").alias("auction_id"))
     facts = title_facts(titles, notes, rules, zone).join(known, "auction_id", "left_semi")
-    attached = answers.where(F.col("question_id") == rules.attached_question).select(
-        "auction_id", flag("yes_no").alias("title_attached")
-    )
-    return join_children(facts, "auction_id", attached).select(
+    attached = attachment_answers(answers, rules)
+    known_keys = None if crowded is None else [crowded]
+    return join_children(facts, "auction_id", attached, crowded=known_keys).select(
         "auction_id",
         *TITLE_DATES.values(),
         "title_state",

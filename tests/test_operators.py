@@ -112,6 +112,8 @@ def test_salting_children_changes_no_row(spark):
     right = spark.createDataFrame([(1, 1), (1, 2), *[(4, None)] * 3], "id bigint, b int")
     plain = parents.join(left, "id", "left").join(right, "id", "left")
     assert rows(join_children(parents, "id", left, right, crowded_rows=3)) == rows(plain)
+    every_key = list(range(100))
+    assert rows(join_children(parents, "id", left, right, crowded=[every_key] * 2)) == rows(plain)
 
 
 @pytest.mark.parametrize("width", [1, 16, 1000])
