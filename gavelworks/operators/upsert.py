@@ -1,4 +1,8 @@
-"""Upserts into stored tables, rewriting only the parts that a batch touches."""
+"""Upserts that cost what their batch costs, however large the table is.
+
+A batch is only appended, and reading reduces the appended rows to the current ones. Now and then
+the newest batches are reduced and stored as one, so that their number stays logarithmic.
+"""
 
 from __future__ import annotations
 
@@ -7,95 +11,102 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelworks.functions.clock import DAY_MS
-from gavelworks.operators.joins import lookup_join
+from gavelworks.operators.joins import lookup_join, near_keys
 from gavelworks.operators.reuse import cached
 from gavelworks.sources.stored import Notes, StoredTable
 
-_PART = "part"
-_PART_RULE = "part_rule"
-_IDS_PER_RANGE = 1_000_000
-
+_BATCHES, _VERSION, _REMOVED = "batches", "_version", "_removed"
 
-class KeyedTable:
-    """A stored table divided into parts by a SQL expression over its key.
-
-    The expression is stored with the table and holds for its lifetime, so a key is always found
-    in the part to which it was first written.
-    """
+# A stored batch is rewritten only once the later ones have this many times its rows.
+_OUTGROWN = 3
 
-    def __init__(self, spark: SparkSession, path: str, part_rule: str) -> None:
-        self.stored = StoredTable(spark, path, (_PART,))
-        self._part_rule = self.stored.notes().get(_PART_RULE, part_rule)
 
-    @classmethod
-    def by_hash(cls, spark: SparkSession, path: str, key: str) -> KeyedTable:
-        """A table divided by a hash of its key. A new one gets a part per core of the cluster."""
-        return cls(spark, path, f"pmod(xxhash64({key}), {spark.sparkContext.defaultParallelism})")
+class FoldedTable:
+    """A table of one row per key, which ``fold`` makes of any number of rows per key.
 
-    @classmethod
-    def by_id_range(cls, spark: SparkSession, path: str, key: str) -> KeyedTable:
-        """A table that keeps neighbouring ids together, so that recent changes touch few parts."""
-        return cls.by_hash(spark, path, f"{key} div {_IDS_PER_RANGE}")
+    ``fold`` must accept its own output. Files are sorted by ``key``, the leading key column. They
+    lie in a hidden folder, because reading them without the fold would give superseded rows.
+    """
 
-    @classmethod
-    def by_week(cls, spark: SparkSession, path: str, epoch_ms: str) -> KeyedTable:
-        """A table of time buckets, of which a live feed touches only the latest."""
-        return cls(spark, path, f"{epoch_ms} div {7 * DAY_MS}")
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, fold: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        self.stored = StoredTable(spark, f"{path}/_changes/rows")
+        self._key = key
+        self._fold = fold
 
     def read(self) -> DataFrame:
-        """All rows."""
-        return self.stored.read().drop(_PART)
+        """All current rows."""
+        return self._current(self.stored.read())
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows of the given distinct keys, read from their parts only."""
-        nearby = self.stored.read(self.stored.folders_for(self._placed(keys))).drop(_PART)
-        return lookup_join(nearby, keys, keys.columns, "left_semi")
-
-    def merge(
-        self, batch: DataFrame, fold: Callable[[DataFrame], DataFrame], notes: Notes | None = None
-    ) -> None:
-        """Insert new keys and update known ones.
-
-        ``fold`` reduces rows to one per key and must accept its own output. It is applied to the
-        batch, and then to that together with the stored rows.
-        """
-        with cached(fold(batch)) as changes:
-            self._rewrite(changes, changes, lambda stored: fold(stored.unionByName(changes)), notes)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store rows of distinct keys in the place of earlier ones."""
-        with cached(rows) as changes:
-            self.replace_keys(changes.select(*keys), changes)
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of all stored rows of some distinct keys; null is a key too."""
-        key = F.struct(*keys.columns)
-        replaced = keys.select(key.alias("_replaced"))
-
-        def with_others(stored: DataFrame) -> DataFrame:
-            return stored.join(replaced, key == F.col("_replaced"), "left_anti").unionByName(rows)
-
-        self._rewrite(keys, rows, with_others)
+        """The current rows of some distinct values of the leading key, skipping most others."""
+        nearby = self.stored.read().where(near_keys(keys, self._key))
+        return self._current(lookup_join(nearby, keys, [self._key], "left_semi"))
+
+    def merge(self, batch: DataFrame, notes: Notes | None = None) -> None:
+        """Insert new keys and update known ones."""
+        self._add(self._fold(batch), notes)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return self._fold(rows) if len(self._batches()) > 1 else rows
+
+    def _batches(self) -> dict[str, int]:
+        """The names and sizes of the stored batches, oldest first."""
+        return self.stored.notes().get(_BATCHES, {})
+
+    def _add(self, rows: DataFrame, notes: Notes | None) -> None:
+        self._write(rows, [], notes)
+        names, sizes = list(self._batches()), list(self._batches().values())
+        for at, size in enumerate(sizes):
+            if sum(sizes[at + 1 :]) >= _OUTGROWN * size:
+                self._write(self._fold(self.stored.read(self._files(names[at:]))), names[at:])
+                return
+
+    def _files(self, batches: Sequence[str]) -> list[str]:
+        stored = self.stored.files() if batches else []
+        return [file for file in stored if any(name in file for name in batches)]
+
+    def _write(self, rows: DataFrame, replacing: Sequence[str], notes: Notes | None = None) -> None:
+        draft = self.stored.draft(rows.hint("rebalance").sortWithinPartitions(self._key))
+        sizes = {**self._batches(), draft.name: draft.records}
+        kept = {name: size for name, size in sizes.items() if size and name not in replacing}
+        self.stored.publish([draft], self._files(replacing), {**(notes or {}), _BATCHES: kept})
+
+
+class KeyedTable(FoldedTable):
+    """A table in which a key has whichever rows were written for it last; null is a key too."""
+
+    def __init__(self, spark: SparkSession, path: str, *keys: str) -> None:
+        super().__init__(spark, path, keys[0], self._newest)
+        self._keys = keys
+
+    def merge(self, batch: DataFrame, notes: Notes | None = None) -> None:
+        """Put a batch's rows in the place of all stored rows of their keys."""
+        self._add_version(batch.withColumn(_REMOVED, F.lit(False)), notes)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Like :meth:`merge`, and remove those of the distinct ``keys`` that have no rows now."""
+        with cached(rows.withColumn(_REMOVED, F.lit(False))) as new:
+            written = new.select(F.struct(*self._keys).alias("_key")).distinct()
+            gone = keys.join(written, F.struct(*self._keys) == F.col("_key"), "left_anti")
+            marks = gone.withColumn(_REMOVED, F.lit(True))
+            self._add_version(new.unionByName(marks, allowMissingColumns=True), notes)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._store(self.stored.folders(), rows)
-
-    def _rewrite(
-        self,
-        keys: DataFrame,
-        rows: DataFrame,
-        combined_with: Callable[[DataFrame], DataFrame],
-        notes: Notes | None = None,
-    ) -> None:
-        if touched := self.stored.folders_for(self._placed(keys)):
-            rows = combined_with(self.stored.read(touched).drop(_PART))
-        self._store(touched, rows, notes)
+        first = rows.withColumns({_REMOVED: F.lit(False), _VERSION: F.lit(0)})
+        self._write(first, list(self._batches()), {_VERSION: 0})
+
+    def _add_version(self, rows: DataFrame, notes: Notes | None) -> None:
+        version = self.stored.notes().get(_VERSION, -1) + 1
+        self._add(rows.withColumn(_VERSION, F.lit(version)), {**(notes or {}), _VERSION: version})
 
-    def _store(self, replacing: list[str], rows: DataFrame, notes: Notes | None = None) -> None:
-        notes = {**(notes or {}), _PART_RULE: self._part_rule}
-        self.stored.replace(replacing, self._placed(rows), notes)
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return super()._current(rows).where(~F.col(_REMOVED)).drop(_REMOVED, _VERSION)
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_PART, F.expr(self._part_rule))
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """The first version supersedes nothing, so the bulk of the table is not aggregated."""
+        key, version = F.struct(*self._keys), F.col(_VERSION)
+        newest = rows.where(version > 0).groupBy(key.alias("_key")).agg(F.max(version).alias("_new"))
+        return rows.join(newest, (key == F.col("_key")) & (version < F.col("_new")), "left_anti")

@@ -38,7 +38,7 @@ class ActiveSenders:
     """A stored HyperLogLog sketch of each day's senders, from which longer ranges are answered."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, "year(processed_date)")
+        self.table = KeyedTable(spark, path, "processed_date")
 
     def store_days(self, events: DataFrame) -> None:
         """Summarise whole days of events; a day that was stored before is replaced."""
@@ -50,7 +50,7 @@ class ActiveSenders:
                 F.hll_sketch_agg("distinct_id", _SKETCH_BITS).alias("senders"),
             )
         )
-        self.table.upsert(days, ["processed_date"])
+        self.table.merge(days)
 
     def estimates(self) -> DataFrame:
         """Per stored day, the different senders in the 1, 7 and 28 days that end with it."""

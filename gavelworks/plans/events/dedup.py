@@ -39,7 +39,7 @@ def write_clean_events(events: DataFrame, table_path: str) -> DataFrame:
     """Make the first arrivals the content of a day-partitioned table, and return its rows."""
     table = feed_table(events.sparkSession, table_path)
     cleaned = first_arrivals(events).withColumn("export_date", epoch_date("processed_ms"))
-    table.replace(table.folders(), cleaned)
+    table.replace(table.files(), cleaned)
     return table.read()
 
 

@@ -18,11 +18,11 @@ def compact_days(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> D
 
     Other days are not read. Files that were written one after another are packed into one, each
     pack by its own task, so a large day is spread over the cluster. The table switches to the new
-    files in one step, after their rows have been counted: a run that stops earlier has changed
-    nothing.
+    files only after their rows have been counted: a run that stops earlier has changed nothing. A
+    stream may go on appending meanwhile.
     """
     inventory, totals = materialise_with(
-        _packed_files(table.data_files(), target_bytes), surplus=F.count_if("rewrite")
+        _packed_files(table.inventory(), target_bytes), surplus=F.count_if("rewrite")
     )
     if totals["surplus"]:
         _rewrite(table, inventory.where("rewrite"), totals["surplus"])
@@ -71,8 +71,8 @@ def _rewrite(table: StoredTable, old_files: DataFrame, file_count: int) -> None:
         tasks=F.count("*"),
     )
     task_of_file = old_files.join(packs, ["export_date", "pack"]).select("file", "task")
-    old_folders = table.folders_for(packs)
-    old_rows = table.read(old_folders)
+    replaced = table.files_named(old_files)
+    old_rows = table.read(replaced)
     packed = (
         _with_file(old_rows)
         .join(broadcast_if_few(task_of_file, file_count), "file")
@@ -80,7 +80,7 @@ def _rewrite(table: StoredTable, old_files: DataFrame, file_count: int) -> None:
     )
     draft = table.draft(packed.drop("file", "task"), arranged=True)
 
-    counts = [rows.groupBy("export_date").count() for rows in (old_rows, table.read(draft.folders))]
+    counts = [rows.groupBy("export_date").count() for rows in (old_rows, table.read_draft(draft))]
     if wrong := counts[0].exceptAll(counts[1]).first():
         raise RuntimeError(f"the compacted rows of {wrong.export_date} do not add up")
-    table.publish([draft], old_folders)
+    table.publish([draft], replaced)

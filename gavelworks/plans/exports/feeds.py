@@ -121,7 +121,7 @@ def feed_table(spark: SparkSession, path: str) -> StoredTable:
 
 def day_folders(table: StoredTable, span: Span) -> list[str]:
     """The folders of a feed's table whose day lies at least partly in a span."""
-    days = {folder: date.fromisoformat(folder.rpartition("=")[2]) for folder in table.folders()}
+    days = {folder: date.fromisoformat(folder.rpartition("=")[2]) for folder in table.partitions()}
     return [folder for folder, day in days.items() if span.touches(day)]
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavelworks.functions.clock import slice_start
+from gavelworks.functions.clock import SLICE_MS, slice_start
 from gavelworks.operators.joins import broadcast_if_few
 from gavelworks.operators.reuse import materialise_with
-from gavelworks.plans.exports.feeds import ALL_TIME, Feed, Span, day_folders, with_export_date
+from gavelworks.plans.exports.feeds import ALL_TIME, Feed, Span, day_folders
 from gavelworks.sources.stored import StoredTable
 
 _DIFFERS = "source_rows != table_rows"
@@ -25,7 +25,7 @@ def repair_slices(
 ) -> DataFrame:
     """Reload the slices that were missed or appended twice, check the table, and list them.
 
-    Only the folders that hold a faulty slice are rewritten.
+    Only the files that hold a faulty slice are rewritten.
     """
     slices.require_whole_slices()
     source = source.where(slices.holds(feed.clock))
@@ -62,7 +62,8 @@ def _reload(feed: Feed, source: DataFrame, table: StoredTable, slices: DataFrame
     def of_slices(rows: DataFrame) -> DataFrame:
         return rows.join(slices, "slice_start_ms", "left_semi")
 
-    stale = table.folders_holding(of_slices, table.folders_for(with_export_date(slices)))
+    first, last = slices.agg(F.min("slice_start_ms"), F.max("slice_start_ms")).first()
+    stale = table.files_holding(of_slices, day_folders(table, Span(first, last + SLICE_MS)))
     drafts = [table.draft(feed.table_rows(of_slices(feed.lines(source))))]
     if stale:
         sound = table.read(stale).join(slices, "slice_start_ms", "left_anti")

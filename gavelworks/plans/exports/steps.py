@@ -72,7 +72,7 @@ class FeedExport:
             raise OSError(f"{staged.folder} holds {loaded.records} of its {staged.records} lines")
 
         in_span = staged.span.holds(self.feed.clock)
-        stale = self.table.folders_holding(
+        stale = self.table.files_holding(
             lambda rows: rows.where(in_span), day_folders(self.table, staged.span)
         )
         drafts = [loaded]

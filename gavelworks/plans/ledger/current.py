@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gavelworks.functions.clock import utc_date
 from gavelworks.operators.extremes import last_per_key
-from gavelworks.operators.upsert import KeyedTable
+from gavelworks.operators.upsert import FoldedTable
 from gavelworks.sources.files import job_folder
 from gavelworks.sources.tables import read_table
 
@@ -26,22 +26,21 @@ def current_versions(records: DataFrame, *fields: str) -> DataFrame:
     return last_per_key(versions, RECORD_KEY, _VERSION_ORDER).drop(*_VERSION_ORDER)
 
 
-def current_table(spark: SparkSession, path: str) -> KeyedTable:
+def current_table(spark: SparkSession, path: str) -> FoldedTable:
     """The table that :func:`merge_fetch` keeps."""
-    return KeyedTable.by_id_range(spark, path, "record_id")
+    return FoldedTable(spark, path, "record_id", _newest_versions)
 
 
-def merge_fetch(table: KeyedTable, fetch: DataFrame) -> None:
+def merge_fetch(table: FoldedTable, fetch: DataFrame) -> None:
     """Upsert fetched records. Fetches may be merged in any order and any number of times."""
     first_fetched = F.col("fetched_at").alias("first_fetched_at")
-    versions = fetch.select(*RECORD_KEY, *_VERSION_ORDER, first_fetched, *_MERGED_FIELDS)
+    table.merge(fetch.select(*RECORD_KEY, *_VERSION_ORDER, first_fetched, *_MERGED_FIELDS))
 
-    def newest(rows: DataFrame) -> DataFrame:
-        earliest = F.min("first_fetched_at")
-        current = last_per_key(rows, RECORD_KEY, _VERSION_ORDER, first_fetched_at=earliest)
-        return current.select(*versions.columns)
 
-    table.merge(versions, newest)
+def _newest_versions(rows: DataFrame) -> DataFrame:
+    earliest = F.min("first_fetched_at")
+    current = last_per_key(rows, RECORD_KEY, _VERSION_ORDER, first_fetched_at=earliest)
+    return current.select(*rows.columns)
 
 
 def monthly_fetches(records: DataFrame) -> list[DataFrame]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructField
 from gavelworks.functions.freeform import normalise_json
 from gavelworks.functions.iso_dates import iso_date, iso_datetime
 from gavelworks.functions.normalise import normalise_value
+from gavelworks.operators.reuse import cached
 from gavelworks.plans.ledger.tables import EntityTables, with_ingest_date
 from gavelworks.sources.files import job_folder
 from gavelworks.sources.stored import StoredTable
@@ -30,28 +32,29 @@ def normalise_records(
 ) -> DataFrame:
     """Parse the ``declared`` DATE and DATETIME fields, and treat all others by their type.
 
-    ``entity`` names a record's table and stays as it is. For ``add_offset`` see
-    :func:`gavelworks.functions.iso_dates.iso_datetime`.
+    ``entity`` names a record's table and stays as it is. The added struct ``refused`` is null,
+    unless a date cannot be read: then it holds the record as it came and the names of its
+    ``unreadable_fields``. For ``add_offset`` see :func:`gavelworks.functions.iso_dates.iso_datetime`.
     """
+    parsers = {"DATE": iso_date, "DATETIME": partial(iso_datetime, add_offset=add_offset)}
     for name, declared_type in declared.items():
-        if name not in records.columns or declared_type not in ("DATE", "DATETIME"):
+        if name not in records.columns or declared_type not in parsers:
             raise ValueError(f"cannot read field {name} as {declared_type}")
 
     def normalised(field: StructField) -> Column:
-        if declared.get(field.name) == "DATE":
-            return iso_date(field.name)
-        if declared.get(field.name) == "DATETIME":
-            return iso_datetime(field.name, add_offset=add_offset)
-        return normalise_value(F.col(field.name), field.dataType)
-
-    fields = [field for field in records.schema if field.name != "entity"]
-    return records.withColumns({field.name: normalised(field) for field in fields})
-
-
-def unreadable_fields(declared: Mapping[str, str]) -> Column:
-    """The names of a record's declared fields whose text is no date, separated by commas."""
-    return F.concat_ws(
-        ",", *(F.when(F.isnotnull(name) & iso_date(name).isNull(), name) for name in declared)
+        if field.name in declared:
+            return F.col(f"_read_{field.name}")
+        value = F.col(field.name)
+        return value if field.name == "entity" else normalise_value(value, field.dataType)
+
+    failed = (F.when(F.isnotnull(name) & F.isnull(f"_read_{name}"), name) for name in declared)
+    unreadable = F.concat_ws(",", *failed)
+    refused = F.struct(*records.columns, unreadable.alias("unreadable_fields"))
+    return records.withColumns(
+        {f"_read_{name}": parsers[declared_type](name) for name, declared_type in declared.items()}
+    ).select(
+        *(normalised(field).alias(field.name) for field in records.schema),
+        F.when(unreadable != "", refused).alias("refused"),
     )
 
 
@@ -67,13 +70,11 @@ def load_normalised(
 
     Records with an unreadable date go to the quarantine as they came, with ``unreadable_fields``.
     """
-    unreadable = unreadable_fields(declared)
-    accepted = normalise_records(records.where(unreadable == ""), declared, add_offset=add_offset)
-    tables = EntityTables(records.sparkSession, dataset, accepted.schema)
-    refused = quarantine.draft(
-        records.withColumn("unreadable_fields", unreadable).where(unreadable != "")
-    )
-    tables.append(accepted)
+    with cached(normalise_records(records, declared, add_offset=add_offset)) as normalised:
+        accepted = normalised.where(F.isnull("refused")).drop("refused")
+        tables = EntityTables(records.sparkSession, dataset, accepted.schema)
+        refused = quarantine.draft(normalised.where(F.isnotnull("refused")).select("refused.*"))
+        tables.append(accepted)
     log.info("%s: quarantined %d records", quarantine.path, quarantine.publish([refused]))
     return tables
 

@@ -3,74 +3,60 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
-from datetime import date
-from urllib.parse import quote, unquote
+from datetime import UTC, date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gavelworks.functions.clock import utc_date
 from gavelworks.functions.numbers import MONEY_TOTAL
-from gavelworks.operators.concurrency import side_by_side
-from gavelworks.operators.joins import union_all
 from gavelworks.sources import files
 from gavelworks.sources.evolution import conform
-from gavelworks.sources.stored import Draft, StoredTable
+from gavelworks.sources.stored import StoredTable
 from gavelworks.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 LATER_FETCHES_FROM = date(2018, 12, 1)
 
-_TABLE_PREFIX = "ledger_"
-
 
 def with_ingest_date(records: DataFrame) -> DataFrame:
     """Add the UTC date on which each record was fetched."""
     return records.withColumn("ingest_date", utc_date("fetched_at"))
 
 
-@dataclass(frozen=True)
 class EntityTables:
-    """The tables in a ``dataset`` folder. A missing one is created with ``schema``."""
+    """The Parquet tables ``<dataset>/tables/table=ledger_<entity>``, created with ``schema``.
 
-    spark: SparkSession
-    dataset: str
-    schema: StructType
+    They are the partitions of one stored table, so one pass writes them all, however many.
+    """
 
-    def table(self, entity: str) -> StoredTable:
-        """An entity's table. Its name is escaped, so no entity can lead out of the dataset."""
-        path = f"{self.dataset}/{_TABLE_PREFIX}{quote(entity, safe='')}"
-        return StoredTable(self.spark, path, ("ingest_date",))
+    def __init__(self, spark: SparkSession, dataset: str, schema: StructType) -> None:
+        self.stored = StoredTable(spark, f"{dataset}/tables", ("table", "ingest_date"))
+        self._schema = schema
 
-    def append(self, batch: DataFrame) -> dict[str, int]:
-        """Append every row to the table of its ``entity``; return the rows written per entity.
+    def append(self, batch: DataFrame) -> int:
+        """Append every row to the table of its ``entity``, and return their number.
 
         No table changes until the rows of all entities have been written.
         """
+        rows = batch if self.stored.exists() else conform(batch, self._schema)
+        written = self.stored.append(rows.withColumn("table", _table_name(F.col("entity"))))
+        log.info("%s: wrote %d records", self.stored.path, written)
+        return written
 
-        def draft(entity: str) -> Draft:
-            table, rows = self.table(entity), batch.where(F.col("entity") == entity)
-            return table.draft(rows if table.exists() else conform(rows, self.schema))
+    def read(self, entity: str | None = None) -> DataFrame:
+        """The rows of one entity's table, or of all tables."""
+        rows = self.stored.read()
+        if entity is not None:
+            rows = rows.where(F.col("table") == _table_name(F.lit(entity)))
+        return rows.drop("table")
 
-        entities = sorted(entity for (entity,) in batch.select("entity").distinct().collect())
-        runs = side_by_side(self.spark, draft, entities)
-        drafts = {entity: run.result() for entity, run in runs.items()}
-        written = {entity: self.table(entity).publish([drafts[entity]]) for entity in entities}
-        log.info("%s: wrote %d records %s", self.dataset, sum(written.values()), written)
-        return written
 
-    def read(self) -> DataFrame:
-        """The rows of all tables."""
-        tables = [
-            self.table(unquote(name.removeprefix(_TABLE_PREFIX)))
-            for name in files.list_names(self.spark, self.dataset)
-            if name.startswith(_TABLE_PREFIX)
-        ]
-        stored = [table.read() for table in tables if table.exists()]
-        return union_all(stored) if stored else self.spark.createDataFrame([], self.schema)
+def _table_name(entity: Column) -> Column:
+    """Escaped, so that any entity gives a plain folder name inside the dataset."""
+    return F.concat(F.lit("ledger_"), F.url_encode(entity))
 
 
 def daily_totals(records: DataFrame) -> DataFrame:
@@ -88,7 +74,7 @@ def ledger_daily_append(
     """Append the earlier fetches, an empty one and the later ones, and total each day."""
     records = with_ingest_date(read_table(spark, data_dir, "ledger_records"))
     tables = EntityTables(spark, files.job_folder(spark, "ledger_daily_append"), records.schema)
-    later = F.col("ingest_date") >= later_from
+    later = F.col("fetched_at") >= datetime.combine(later_from, time(), UTC)
     for batch in (records.where(~later), records.where(F.lit(False)), records.where(later)):
         tables.append(batch)
     return daily_totals(tables.read())

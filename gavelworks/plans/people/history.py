@@ -9,7 +9,7 @@ from gavelworks.functions.clock import HOUR_MS
 from gavelworks.functions.json_values import parse_object
 from gavelworks.operators.ordered import with_neighbours, with_running_total
 from gavelworks.operators.reuse import materialise
-from gavelworks.operators.upsert import KeyedTable
+from gavelworks.operators.upsert import FoldedTable, KeyedTable
 from gavelworks.plans.people.snapshots import (
     TRACKED_PROPERTIES,
     readable_snapshots,
@@ -49,8 +49,8 @@ class ProfileHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.snapshots = KeyedTable.by_hash(spark, f"{folder}/snapshots", "distinct_id")
-        self.versions = KeyedTable.by_hash(spark, f"{folder}/versions", "distinct_id")
+        self.snapshots = FoldedTable(spark, f"{folder}/snapshots", "distinct_id", snapshots)
+        self.versions = KeyedTable(spark, f"{folder}/versions", "distinct_id")
 
     def merge(self, delivery: DataFrame) -> None:
         """Merge profile changes of any age, redrawing the periods of the people they concern.
@@ -59,5 +59,5 @@ class ProfileHistory:
         """
         changes = materialise(readable_snapshots(delivery))
         people = changes.select(*_PERSON).distinct()
-        self.snapshots.merge(changes, snapshots)
-        self.versions.replace_keys(people, version_history(self.snapshots.read_matching(people)))
+        self.snapshots.merge(changes)
+        self.versions.merge(version_history(self.snapshots.read_matching(people)))

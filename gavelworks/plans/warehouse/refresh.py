@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from gavelworks.plans.warehouse.titles import build_titles
 from gavelworks.sources.stored import StoredTable
 
 _MONTH = ("auction_year", "auction_month")
+_BY_AUCTION = ("titles", "resolutions", "payments", "arbitrations", "transports")
 
 
 def changed_auctions(earlier_titles: DataFrame, titles: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ class StoredTitles:
     """The titles view as a table. ``refreshed`` marks rows recomputed since it was built."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable.by_id_range(spark, path, "auction_id")
+        self.table = KeyedTable(spark, path, "auction_id")
 
     def build(
         self, auctions: DataFrame, titles: DataFrame, notes: DataFrame, answers: DataFrame
@@ -71,11 +73,11 @@ class StoredBase:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = StoredTable(spark, path, _MONTH)
 
-    def build(self, sources: Mapping[str, DataFrame]) -> None:
+    def build(self, sources: Mapping[str, Any]) -> None:
         """Compute and store all months."""
-        self.table.replace(self.table.folders(), build_base(**sources))
+        self.table.replace(self.table.files(), build_base(**sources))
 
-    def refresh(self, sources: Mapping[str, DataFrame], late_rows: DataFrame) -> DataFrame:
+    def refresh(self, sources: Mapping[str, Any], late_rows: DataFrame) -> DataFrame:
         """Rebuild the months of the auctions that ``late_rows`` refer to, and return the months.
 
         ``sources`` include the late rows. The files of all other months stay as they are.
@@ -96,13 +98,11 @@ class StoredBase:
         if found["months"]:
             # Ids rise with time, so their range lets the scans skip most of the other months.
             nearby = F.col("auction_id").between(found["low"], found["high"])
-            narrowed = {
-                name: rows.where(nearby) if "auction_id" in rows.columns else rows
-                for name, rows in sources.items()
-            }
+            narrowed = {**sources, **{name: sources[name].where(nearby) for name in _BY_AUCTION}}
             chosen = broadcast_if_few(months, found["months"])
             narrowed["auctions"] = auctions.join(chosen, "month", "left_semi").drop("month")
-            stale = self.table.folders_for(months.select("month.*"))
+            stored = self.table.inventory().withColumn("month", F.struct(*_MONTH))
+            stale = self.table.files_named(stored.join(chosen, "month", "left_semi"))
             self.table.replace(stale, build_base(**narrowed))
         return months.select("month.*")
 

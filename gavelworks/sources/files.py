@@ -1,7 +1,7 @@
 """Folders and small text files on any file system that Spark can reach.
 
-:func:`remove_own` is the library's only way to delete, and it refuses everything but a folder
-that :func:`new_folder` created in this run of the application.
+:func:`remove_own` is the library's only way to delete. It refuses everything but a folder that
+:func:`new_folder` created in this run of the application, or a file that was written in one.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ import tempfile
 import uuid
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
-_own_folders: set[str] = set()
+_own_paths: set[str] = set()
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -55,27 +56,52 @@ def new_folder(spark: SparkSession, prefix: str) -> str:
     file_system, location = _locate(spark, folder)
     if file_system.exists(location) or not file_system.mkdirs(location):
         raise OSError(f"cannot create {folder}")
-    _own_folders.add(folder)
+    _own_paths.add(folder)
     return folder
 
 
-def is_own(folder: str) -> bool:
-    """Whether this run created the folder."""
-    return folder in _own_folders
+def is_own(path: str) -> bool:
+    """Whether this run created the folder or wrote the file."""
+    return path in _own_paths
 
 
-def remove_own(spark: SparkSession, folder: str) -> bool:
-    """Remove a folder that this run created. Any other is left in place and reported."""
-    if not is_own(folder):
-        log.warning("%s is no longer needed, but another run made it; leaving it", folder)
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder or file that this run made. Any other is left in place and reported."""
+    if not is_own(path):
+        log.warning("%s is no longer needed, but another run made it; leaving it", path)
         return False
-    file_system, location = _locate(spark, folder)
+    file_system, location = _locate(spark, path)
     if not file_system.delete(location, True) and file_system.exists(location):
-        raise OSError(f"cannot remove {folder}")
-    _own_folders.discard(folder)
+        raise OSError(f"cannot remove {path}")
+    _own_paths.discard(path)
     return True
 
 
+def retire(spark: SparkSession, path: str, keep_at: str) -> None:
+    """Remove what this run made. What another run made is kept, at ``keep_at``, for its owner."""
+    if is_own(path):
+        remove_own(spark, path)
+    else:
+        _rename_unless_gone(spark, path, keep_at)
+
+
+def move(spark: SparkSession, folder: str, file: str, target: str) -> None:
+    """Move a file out of a folder. If this run wrote it there, it may still remove it."""
+    _rename_unless_gone(spark, f"{folder}/{file}", target)
+    if is_own(folder):
+        _own_paths.add(target)
+
+
+def _rename_unless_gone(spark: SparkSession, source: str, target: str) -> None:
+    """Rename, unless an earlier attempt or a process beside this one has dealt with the source."""
+    try:
+        if exists(spark, source):
+            rename(spark, source, target)
+    except (OSError, Py4JJavaError):
+        if exists(spark, source):
+            raise
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder of this name."""
     file_system, location = _locate(spark, path)

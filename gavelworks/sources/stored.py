@@ -1,21 +1,24 @@
-"""Partitioned Parquet tables that a stopped job cannot leave half changed.
+"""Plain partitioned Parquet tables that a stopped job cannot leave half changed.
 
-Every write is an ordinary partitioned Parquet write into a new folder::
+Any reader can open such a table by its path or through the catalog::
 
-    <table>/write_id=<unique name>/export_date=2018-12-10/part-....parquet
+    <table>/export_date=2018-12-10/part-....parquet
 
-A journal beside the data lists the partition folders that are current, and a change takes effect
-when that list is recorded. Replaced folders are only taken off the list, so running readers are
-not disturbed and no earlier run's files are deleted. A table has one writer at a time.
+As with Spark's own committer, rows are first written to a hidden folder and then moved in. The one
+addition is that the move is noted beforehand, so that whoever next opens the table here finishes
+it. Replaced files are deleted if this run wrote them, and otherwise kept in ``<table>/_replaced``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from posixpath import join, split
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,54 +29,60 @@ from gavelworks.sources.writing import write_counted
 
 Notes = Mapping[str, Any]
 
-_WRITE_ID = "write_id"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_DRAFTS, _REPLACED = "_drafts", "_replaced"
 
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but not yet part of their table."""
+    """Rows that are written but not yet part of their table. Their files will bear its name."""
 
+    name: str
     schema: StructType
-    folders: list[str]
     records: int
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path``, created by its first write. Partition on dates or whole numbers."""
+    """A table at ``path``, created by its first write. Files are named relative to that path."""
 
     spark: SparkSession
     path: str
     partition_by: tuple[str, ...] = ()
 
-    @property
-    def _journal(self) -> Journal:
-        return Journal(self.spark, f"{self.path}/_journal")
-
     def exists(self) -> bool:
         """Whether anything, even an empty batch, has been published."""
-        return bool(self._journal.latest())
+        return bool(self._state())
 
     def notes(self) -> Notes:
         """What writers recorded together with their rows, such as a stream's last batch."""
-        return self._journal.latest().get("notes", {})
-
-    def folders(self) -> list[str]:
-        """The current partition folders, relative to the table's path."""
-        return self._journal.latest().get("folders", [])
-
-    def read(self, folders: Collection[str] | None = None) -> DataFrame:
-        """The table's rows, or those in some of its folders."""
-        return self._scan(folders).drop(_WRITE_ID)
+        return self._state().get("notes", {})
+
+    def file_schema(self) -> StructType:
+        """The columns as a reader of the folder sees them, with the partition columns last."""
+        schema, levels = self.read([]).schema, self._state()["partition_by"]
+        names = [name for name in schema.names if name not in levels] + levels
+        return StructType([schema[name] for name in names])
+
+    def partitions(self) -> list[str]:
+        """The folders of the first partition column."""
+        names = files.list_names(self.spark, self.path) if self.exists() else []
+        return [name for name in names if "=" in name]
+
+    def files(self) -> list[str]:
+        """All data files."""
+        return self._files_below(self.path, self._state().get("partition_by", ()))
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, or those in some of its partitions or files."""
+        if not (state := self._state()):
+            raise FileNotFoundError(f"no table at {self.path}")
+        return self._scan(self.path, StructType.fromJson(state["schema"]), parts)
 
-    def data_files(self) -> DataFrame:
+    def inventory(self) -> DataFrame:
         """The partition, path (``file``), ``bytes`` and ``written_at`` of each file, unopened."""
-        if folders := self.folders():
-            reader = self.spark.read.format("binaryFile").option("basePath", self.path)
-            listed = reader.load([f"{self.path}/{folder}" for folder in folders])
-        else:
-            listed = self.read()
+        listed = self.read()
+        if not listed.isEmpty():
+            listed = self.spark.read.format("binaryFile").load(self.path)
         return listed.select(
             *self.partition_by,
             F.col("_metadata.file_path").alias("file"),
@@ -81,93 +90,111 @@ class StoredTable:
             F.col("_metadata.file_modification_time").alias("written_at"),
         )
 
-    def folders_for(self, rows: DataFrame) -> list[str]:
-        """The current folders of the partitions to which ``rows`` belong."""
-        current = self.folders()
-        wanted = _folder_names(rows, self.partition_by) if current else set()
-        return [folder for folder in current if folder.partition("/")[2] in wanted]
+    def files_named(self, listed: DataFrame) -> list[str]:
+        """The different files whose full paths stand in the column ``file``."""
+        depth = len(self.partition_by) + 1
+        paths = listed.select("file").distinct().collect()
+        return sorted(unquote(join(*path.split("/")[-depth:])) for (path,) in paths)
 
-    def folders_holding(
-        self, select: Callable[[DataFrame], DataFrame], among: Collection[str]
+    def files_holding(
+        self, select: Callable[[DataFrame], DataFrame], among: Collection[str] | None = None
     ) -> list[str]:
-        """Those of the given folders in which ``select`` finds rows."""
-        if not among:
+        """The files in which ``select`` finds rows, in the whole table or in some partitions."""
+        if among is not None and not among:
             return []
-        return sorted(_folder_names(select(self._scan(among)), (_WRITE_ID, *self.partition_by)))
+        located = self.read(among).withColumn("file", F.col("_metadata.file_path"))
+        return self.files_named(select(located))
 
     def unused_folders(self) -> list[str]:
-        """Folders that were replaced or never published, to expire while no job is running."""
-        state = self._journal.latest()
-        found = self._subfolders([""], (_WRITE_ID, *state.get("partition_by", ())))
-        return sorted(set(found) - set(state.get("folders", [])))
+        """Folders of replaced or never published files, to expire while no job is running."""
+        return [
+            f"{kind}/{name}"
+            for kind in (_DRAFTS, _REPLACED)
+            if self.exists()
+            for name in files.list_names(self.spark, f"{self.path}/{kind}")
+        ]
 
     def append(self, rows: DataFrame, notes: Notes | None = None, *, widen: bool = False) -> int:
         """Add rows and return their number. With ``widen`` they may bring new columns."""
         return self.publish([self.draft(rows, widen=widen)], notes=notes)
 
-    def replace(self, folders: Collection[str], rows: DataFrame, notes: Notes | None = None) -> int:
-        """Put ``rows`` in the place of some folders and return their number."""
-        return self.publish([self.draft(rows)], folders, notes)
+    def replace(self, old_files: Collection[str], rows: DataFrame) -> int:
+        """Put ``rows`` in the place of some files and return their number."""
+        return self.publish([self.draft(rows)], old_files)
 
     def draft(self, rows: DataFrame, *, arranged: bool = False, widen: bool = False) -> Draft:
         """Write rows without showing them to readers.
 
         Pass ``arranged`` if the rows are already grouped by partition, to save a shuffle.
         """
-        if state := self._journal.latest():
+        if state := self._state():
             if tuple(state["partition_by"]) != self.partition_by:
                 raise ValueError(f"{self.path} is partitioned by {state['partition_by']}")
             rows = conform(rows, StructType.fromJson(state["schema"]), widen=widen)
-        write = f"{_WRITE_ID}={files.unique_name()}"
-        target = f"{self.path}/{write}"
-        records = write_counted(rows, target, "parquet", self.partition_by, arranged=arranged)
-        folders = self._subfolders([write], self.partition_by) if records else []
-        return Draft(rows.schema.toNullable(), folders, records)
+        folder = files.new_folder(self.spark, f"{self.path}/{_DRAFTS}/write")
+        records = write_counted(rows, folder, "parquet", self.partition_by, arranged=arranged)
+        return Draft(split(folder)[1], rows.schema.toNullable(), records)
+
+    def read_draft(self, draft: Draft) -> DataFrame:
+        """The rows of a draft that is not published yet."""
+        return self._scan(f"{self.path}/{_DRAFTS}/{draft.name}", draft.schema)
 
     def publish(
         self, drafts: Sequence[Draft], replacing: Collection[str] = (), notes: Notes | None = None
     ) -> int:
-        """In one step add drafts, retire folders and store notes. Returns the rows added."""
-        state = self._journal.latest()
-        current = set(state.get("folders", []))
-        if not current.issuperset(replacing):
-            raise RuntimeError(f"another writer changed {self.path}")
-        added = [folder for draft in drafts for folder in draft.folders]
-        self._journal.record(
-            state,
-            schema=drafts[0].schema.jsonValue(),
-            partition_by=self.partition_by,
-            folders=sorted(current.difference(replacing).union(added)),
-            notes={**state.get("notes", {}), **(notes or {})},
-        )
+        """As one change add drafts, retire files and store notes. Returns the rows added.
+
+        Writers may work side by side, such as a stream and a compaction, unless they replace the
+        same file.
+        """
+        while True:
+            state = self._state()
+            if not all(files.exists(self.spark, f"{self.path}/{file}") for file in replacing):
+                raise RuntimeError(f"another writer changed {self.path}")
+            with suppress(FileExistsError):
+                self._journal.record(
+                    state,
+                    schema=drafts[0].schema.jsonValue(),
+                    partition_by=self.partition_by,
+                    notes={**state.get("notes", {}), **(notes or {})},
+                    drafts={draft.name: draft.records for draft in drafts},
+                    replacing=sorted(replacing),
+                )
+                break
+        self._state()
         return sum(draft.records for draft in drafts)
 
-    def _scan(self, folders: Collection[str] | None) -> DataFrame:
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.path}/_journal")
+
+    def _state(self) -> dict[str, Any]:
+        """The last change, finished first if one of its drafts is still there."""
         state = self._journal.latest()
-        if not state:
-            raise FileNotFoundError(f"no table at {self.path}")
-        schema = StructType.fromJson(state["schema"]).add(_WRITE_ID, "string")
-        chosen = state["folders"] if folders is None else folders
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in chosen)).select(*schema.names)
-
-    def _subfolders(self, folders: list[str], levels: Sequence[str]) -> list[str]:
-        for level in levels:
-            folders = [
-                f"{folder}/{name}".lstrip("/")
-                for folder in folders
-                for name in files.list_names(self.spark, f"{self.path}/{folder}")
-                if name.startswith(f"{level}=")
+        for name, records in state.get("drafts", {}).items():
+            if files.exists(self.spark, draft := f"{self.path}/{_DRAFTS}/{name}"):
+                aside = f"{self.path}/{_REPLACED}/{name}"
+                for file in state["replacing"]:
+                    files.retire(self.spark, f"{self.path}/{file}", f"{aside}/{file}")
+                for file in self._files_below(draft, state["partition_by"]) if records else ():
+                    partition, own_name = split(file)
+                    target = join(self.path, partition, own_name.replace("-", f"-{name}-", 1))
+                    files.move(self.spark, draft, file, target)
+                files.retire(self.spark, draft, f"{aside}/draft")
+        return state
+
+    def _scan(self, root: str, schema: StructType, parts: Collection[str] | None = None) -> DataFrame:
+        paths = [root] if parts is None else [f"{root}/{part}" for part in parts]
+        reader = self.spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*paths).select(*schema.names)
+
+    def _files_below(self, root: str, levels: Sequence[str]) -> list[str]:
+        found = [""]
+        for prefix in (*(f"{level}=" for level in levels), "part-"):
+            found = [
+                join(folder, name)
+                for folder in found
+                for name in files.list_names(self.spark, join(root, folder))
+                if name.startswith(prefix)
             ]
-        return folders
-
-
-def _folder_names(rows: DataFrame, levels: Sequence[str]) -> set[str]:
-    """The partition folders of the rows: one short name per folder, however many rows it has."""
-
-    def level_name(level: str) -> Column:
-        value = F.coalesce(F.col(level).cast("string"), F.lit(_NULL_PARTITION))
-        return F.concat(F.lit(f"{level}="), value)
-
-    names = rows.select(*levels).distinct().select(F.concat_ws("/", *map(level_name, levels)))
-    return {name for (name,) in names.collect()}
+        return found

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from gavelworks.functions.clock import SLICE_MS
+from gavelworks.operators.upsert import FoldedTable
 from gavelworks.sources.stored import Notes, StoredTable
 from gavelworks.sources.tables import SCHEMAS
 
@@ -30,7 +31,7 @@ class StreamJob(ABC):
 
     # A backlog is worked off in batches of this many files; by default, of 256 MB per core.
     files_per_batch: int | None = None
-    # State is divided once, at the first start; by default into one partition per core.
+    # State is divided for good at the first start; by default as spark.sql.shuffle.partitions says.
     state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, home: str) -> None:
@@ -86,8 +87,7 @@ class StreamJob(ABC):
     def _sized_state(self) -> Iterator[None]:
         """A query copies the settings as it starts, and never merges small state partitions."""
         usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        cores = self.spark.sparkContext.defaultParallelism
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or cores)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
         try:
             yield
         finally:
@@ -109,3 +109,8 @@ def once_per_batch(table: StoredTable, batch_id: int, write: Callable[[Notes], o
         raise RuntimeError(f"{table.path} is ahead of the stream's progress, which was reset")
     if batch_id > last:
         write({_LAST_BATCH: batch_id})
+
+
+def merge_once(table: FoldedTable, batch: DataFrame, batch_id: int) -> None:
+    """Merge a batch that must not count twice, such as one of tallies."""
+    once_per_batch(table.stored, batch_id, lambda notes: table.merge(batch, notes))

@@ -1,11 +1,15 @@
 """Stateful jobs in event time, for events that arrive up to five days late.
 
 Whether an event is in time follows from its own two clocks, never from the batch it came in or
-from other senders' clocks. The results are therefore the same for every division into batches.
+from other senders' clocks. A row that a job cannot use is written to a side table; none is dropped.
 """
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from functools import partial
+from typing import ClassVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,21 +21,25 @@ from gavelworks.functions.clock import (
     event_delay_ms,
     event_instant,
 )
-from gavelworks.functions.numbers import floor_div, is_true
+from gavelworks.functions.numbers import flag, floor_div, floor_to, is_true
 from gavelworks.functions.text import non_empty
+from gavelworks.operators.reuse import cached
 from gavelworks.operators.thinning import thin_copies
-from gavelworks.operators.upsert import KeyedTable
+from gavelworks.operators.upsert import FoldedTable
 from gavelworks.plans.events.bidding import BID, JOURNEY, VIEW
 from gavelworks.plans.events.dedup import EVENT_KEY
 from gavelworks.sources.files import job_folder
-from gavelworks.streaming.job import StreamJob, parquet_sink
+from gavelworks.sources.stored import Notes, StoredTable
+from gavelworks.streaming.job import StreamJob, merge_once, once_per_batch, parquet_sink
 from gavelworks.streaming.replay import replay
 
 ATTRIBUTION_MS = 30 * MINUTE_MS
 
-# How far the feed may deliver rows out of the order of their processing.
+# State is kept this much longer than a feed in the order of its processing would need.
 DISORDER_MS = HOUR_MS
 
+_NEWEST = "newest_processed_ms"
+
 
 def is_timely() -> Column:
     """Whether an event has a time, and was processed within five days of it either way."""
@@ -55,64 +63,126 @@ def in_event_time(timely: DataFrame) -> DataFrame:
     )
 
 
-class EventDedup(StreamJob):
-    """Appends each event once to ``events``, and rows that cannot be checked to ``unchecked``."""
+class ForgetfulJob(StreamJob):
+    """A job that forgets an event five days after its instant, by the feed's own clock.
+
+    If a file is delivered so late that what its rows refer to is already forgotten, Spark would
+    drop them without a word. Every row therefore also reaches the sink by a second, stateless way,
+    and those behind the watermark are set aside there, together with the unusable ones.
+    """
 
     source_table = "app_events"
+    table_name: ClassVar[str]
+    side_table_name: ClassVar[str]
+
+    def __init__(self, spark: SparkSession, home: str) -> None:
+        super().__init__(spark, home)
+        self.table = StoredTable(spark, f"{home}/{self.table_name}")
+        self.set_aside = StoredTable(spark, f"{home}/{self.side_table_name}")
+
+    @abstractmethod
+    def is_usable(self) -> Column:
+        """Whether a row can be handled; only timely ones can."""
+
+    @abstractmethod
+    def results(self, usable: DataFrame) -> DataFrame:
+        """The stateful part, which keeps its state :func:`in_event_time`."""
 
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        checkable = F.isnotnull("insert_id") & is_timely()
-        thinned = thin_copies(rows.where(checkable), EVENT_KEY)
-        once = in_event_time(thinned).dropDuplicates([*EVENT_KEY, "event_at"])
-        return {
-            "events": parquet_sink(once.drop("event_at"), f"{self.home}/events"),
-            "unchecked": parquet_sink(rows.where(~checkable), f"{self.home}/unchecked"),
-        }
+        results = self.results(rows.where(self.is_usable())).select(F.struct("*").alias("result"))
+        both = rows.unionByName(results, allowMissingColumns=True)
+        return {self.table_name: both.writeStream.foreachBatch(self._store)}
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.home}/events")
+        return self.table.read()
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        newest = F.lit(self.table.notes().get(_NEWEST)).cast("bigint")
+        is_behind = F.unix_millis(event_instant()) <= newest - (MAX_DELAY_MS + DISORDER_MS)
+        is_aside = F.isnull("result") & (~self.is_usable() | is_behind)
+        sorted_out = batch.select(
+            "result",
+            F.when(is_aside, F.struct(*batch.drop("result").columns)).alias("aside"),
+            F.when(self.is_usable(), F.col("processed_ms")).alias("clock"),
+        )
+
+        def append(table: StoredTable, column: str, notes: Notes) -> None:
+            rows = sorted_out.where(F.isnotnull(column)).select(f"{column}.*")
+            table.append(rows, {**notes, _NEWEST: clock})
+
+        with cached(sorted_out):
+            # This also runs a repeated batch through its state, which Spark needs to go on.
+            (clock,) = sorted_out.agg(F.greatest(F.max("clock"), newest)).first()
+            for table, column in ((self.set_aside, "aside"), (self.table, "result")):
+                once_per_batch(table, batch_id, partial(append, table, column))
+
+
+class EventDedup(ForgetfulJob):
+    """Appends each event once to ``events``, and rows that cannot be checked to ``unchecked``."""
+
+    table_name, side_table_name = "events", "unchecked"
+
+    def is_usable(self) -> Column:
+        return F.isnotnull("insert_id") & is_timely()
+
+    def results(self, usable: DataFrame) -> DataFrame:
+        timed = in_event_time(thin_copies(usable, EVENT_KEY))
+        return timed.dropDuplicates([*EVENT_KEY, "event_at"]).drop("event_at")
 
 
 class HourlyCounts(StreamJob):
-    """Keeps ``hours`` current as late events arrive; events out of time go to ``refused``."""
+    """Keeps ``hours`` current as late events arrive; events out of time go to ``refused``.
+
+    Each batch's tallies are added to the stored ones, so files may arrive in any order.
+    """
 
     source_table = "app_events"
 
     def __init__(self, spark: SparkSession, home: str) -> None:
         super().__init__(spark, home)
-        self.hours = KeyedTable.by_week(spark, f"{home}/hours", "unix_millis(hour_start)")
+        self.hours = FoldedTable(spark, f"{home}/hours", "hour_start", _add_hours)
 
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        happened_hour = floor_div(F.unix_millis("event_at"), HOUR_MS)
-        counts = (
-            in_event_time(rows.where(is_timely()))
-            .groupBy(F.window("event_at", "1 hour"), "event_name")
-            .agg(
-                F.count("*").alias("events"),
-                F.count_if(floor_div("processed_ms", HOUR_MS) > happened_hour).alias("late_events"),
-                F.max("processed_ms").alias("settled_ms"),
-            )
+        hour_ms = floor_to(F.unix_millis(event_instant()), HOUR_MS)
+        tallies = rows.where(is_timely()).select(
+            F.timestamp_millis(hour_ms).alias("hour_start"),
+            "event_name",
+            F.lit(1).alias("events"),
+            flag(F.col("processed_ms") >= hour_ms + HOUR_MS).alias("late_events"),
+            F.col("processed_ms").alias("settled_ms"),
         )
-        changed = counts.select(F.col("window.start").alias("hour_start"), "*").drop("window")
         return {
-            "hours": changed.writeStream.outputMode("update").foreachBatch(self._store),
+            "hours": tallies.writeStream.foreachBatch(partial(merge_once, self.hours)),
             "refused": parquet_sink(rows.where(~is_timely()), f"{self.home}/refused"),
         }
 
     def result(self) -> DataFrame:
         return self.hours.read()
 
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
-        self.hours.upsert(changed, ["hour_start", "event_name"])
 
+def _add_hours(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("hour_start", "event_name").agg(
+        F.sum("events").alias("events"),
+        F.sum("late_events").alias("late_events"),
+        F.max("settled_ms").alias("settled_ms"),
+    )
 
-class ViewToBid(StreamJob):
-    """Appends to ``attributions`` each bid with each view of the half hour before it."""
 
-    source_table = "app_events"
+class ViewToBid(ForgetfulJob):
+    """Appends to ``attributions`` each bid with each view of the half hour before it.
 
-    def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        usable = rows.where(non_empty("distinct_id") & F.isnotnull("auction_id") & is_timely())
+    Views and bids that cannot be matched, or came too late for it, go to ``unmatchable``.
+    """
+
+    table_name, side_table_name = "attributions", "unmatchable"
+
+    def read(self, inbox: str) -> DataFrame:
+        return super().read(inbox).where(F.col("event_name").isin(VIEW, BID)).drop("properties")
+
+    def is_usable(self) -> Column:
+        return is_true(non_empty("distinct_id")) & F.isnotnull("auction_id") & is_timely()
+
+    def results(self, usable: DataFrame) -> DataFrame:
         moment = [*JOURNEY, "event_time_ms"]
 
         def moments(event_name: str, time_name: str) -> DataFrame:
@@ -130,15 +200,11 @@ class ViewToBid(StreamJob):
             "period", F.explode(F.array(bid_period - 1, bid_period))
         )
         reach = F.expr(f"INTERVAL {ATTRIBUTION_MS} MILLISECONDS")
-        attributions = (
+        return (
             views.join(bids, [*JOURNEY, "period"])
             .where(F.col("bid_at").between(F.col("viewed_at"), F.col("viewed_at") + reach))
             .select(*JOURNEY, "viewed_at", "bid_at", (bid_ms - viewed_ms).alias("lag_ms"))
         )
-        return {"attributions": parquet_sink(attributions, f"{self.home}/attributions")}
-
-    def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.home}/attributions")
 
 
 def event_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,30 @@
-"""Live checks on the feeds: records per slice, bursts of server errors, and silences."""
+"""Live checks on the feeds: records per slice, bursts of server errors, and silences.
+
+None has a watermark. Each batch is reduced to tallies that are added to the stored ones, so the
+results are the same for every order of the files and every division into batches.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gavelworks.functions.clock import MINUTE_MS, SLICE_MS
-from gavelworks.functions.numbers import floor_div, floor_to, is_true
+from gavelworks.functions.clock import SLICE_MS, slice_start
+from gavelworks.functions.numbers import flag, floor_div, floor_to
 from gavelworks.functions.text import non_empty
 from gavelworks.operators.joins import union_all
 from gavelworks.operators.reuse import cached
-from gavelworks.operators.upsert import KeyedTable
+from gavelworks.operators.upsert import FoldedTable, KeyedTable
 from gavelworks.plans.exports.feeds import FEEDS
 from gavelworks.plans.monitoring.failures import ALERT_FAILURES, ALERT_WINDOW_MS, server_failures
+from gavelworks.plans.monitoring.overdue import SILENCE_MS
 from gavelworks.sources.files import job_folder
-from gavelworks.sources.stored import Notes, StoredTable
-from gavelworks.streaming.job import StreamJob, once_per_batch
-from gavelworks.streaming.late_events import DISORDER_MS
+from gavelworks.streaming.job import StreamJob, merge_once
 from gavelworks.streaming.replay import replay
 
-SILENCE_MS = 5 * MINUTE_MS
-
 _LAST_HEARD = "last_heard"
 
 
@@ -32,30 +35,29 @@ class SliceCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, home: str) -> None:
         super().__init__(spark, home)
-        self.slices = KeyedTable.by_week(spark, f"{home}/slices", "slice_start_ms")
+        self.slices = FoldedTable(spark, f"{home}/slices", "slice_start_ms", _add_slices)
 
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        counts = (
-            rows.withColumn("processed_at", F.timestamp_millis("processed_ms"))
-            .withWatermark("processed_at", f"{DISORDER_MS} milliseconds")
-            .groupBy(F.window("processed_at", f"{SLICE_MS} milliseconds"))
-            .agg(
-                F.count("*").alias("records"),
-                F.count_if(F.isnull("event_time_ms")).alias("untimed"),
-                F.count_if(~is_true(non_empty("distinct_id"))).alias("anonymous"),
-                F.min("event_time_ms").alias("oldest_event_ms"),
-                F.max("event_time_ms").alias("newest_event_ms"),
-            )
+        tallies = rows.select(
+            slice_start("processed_ms").alias("slice_start_ms"),
+            F.lit(1).alias("records"),
+            flag(F.isnull("event_time_ms")).alias("untimed"),
+            (1 - flag(non_empty("distinct_id"))).alias("anonymous"),
+            F.col("event_time_ms").alias("oldest_event_ms"),
+            F.col("event_time_ms").alias("newest_event_ms"),
         )
-        start_ms = F.unix_millis("window.start").alias("slice_start_ms")
-        changed = counts.select(start_ms, "*").drop("window")
-        return {"slices": changed.writeStream.outputMode("update").foreachBatch(self._store)}
+        return {"slices": tallies.writeStream.foreachBatch(partial(merge_once, self.slices))}
 
     def result(self) -> DataFrame:
         return self.slices.read()
 
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
-        self.slices.upsert(changed, ["slice_start_ms"])
+
+def _add_slices(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("slice_start_ms").agg(
+        *(F.sum(count).alias(count) for count in ("records", "untimed", "anonymous")),
+        F.min("oldest_event_ms").alias("oldest_event_ms"),
+        F.max("newest_event_ms").alias("newest_event_ms"),
+    )
 
 
 class FailureAlerts(StreamJob):
@@ -69,8 +71,8 @@ class FailureAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, home: str) -> None:
         super().__init__(spark, home)
-        self.tallies = KeyedTable.by_week(spark, f"{home}/tallies", "window_start_ms")
-        self.alerts = KeyedTable.by_week(spark, f"{home}/alerts", "window_start_ms")
+        self.tallies = FoldedTable(spark, f"{home}/tallies", "window_start_ms", _add_tallies)
+        self.alerts = KeyedTable(spark, f"{home}/alerts", "window_start_ms")
 
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         return {"alerts": server_failures(rows).writeStream.foreachBatch(self._raise_alerts)}
@@ -89,11 +91,7 @@ class FailureAlerts(StreamJob):
             time.alias("last_ms"),
         )
         with cached(_add_tallies(tallies)) as new:
-            once_per_batch(
-                self.tallies.stored,
-                batch_id,
-                lambda notes: self.tallies.merge(new, _add_tallies, notes),
-            )
+            merge_once(self.tallies, new, batch_id)
             touched = self.tallies.read_matching(new.select("window_start_ms"))
             alerts = touched.where(F.col("failures") >= ALERT_FAILURES).select(
                 "window_start_ms",
@@ -101,7 +99,7 @@ class FailureAlerts(StreamJob):
                 F.array_max("earliest").alias("triggered_ms"),
                 "last_ms",
             )
-            self.alerts.upsert(alerts, ["window_start_ms"])
+            self.alerts.merge(alerts)
 
 
 def _add_tallies(tallies: DataFrame) -> DataFrame:
@@ -115,11 +113,17 @@ def _add_tallies(tallies: DataFrame) -> DataFrame:
 
 
 class FeedSilences(StreamJob):
-    """Appends to ``silences`` each gap of more than five minutes between two records of a feed."""
+    """Keeps ``silences``: each gap of more than five minutes between two records of a feed.
+
+    No silence fits into five minutes, so ``blocks`` holds only the first and last record of each.
+    Records in order append their silences. One that arrives out of order has its feed's blocks
+    looked through again, and a silence that it fills or splits is withdrawn.
+    """
 
     def __init__(self, spark: SparkSession, home: str) -> None:
         super().__init__(spark, home)
-        self.silences = StoredTable(spark, f"{home}/silences")
+        self.blocks = FoldedTable(spark, f"{home}/blocks", "block", _block_ends)
+        self.silences = KeyedTable(spark, f"{home}/silences", "last_record_ms", "feed")
 
     def read(self, inbox: str) -> DataFrame:
         return union_all(
@@ -136,31 +140,46 @@ class FeedSilences(StreamJob):
         return self.silences.read()
 
     def last_heard(self) -> dict[str, int]:
-        """The time of each feed's latest record, by which a silence that still lasts is seen."""
-        return self.silences.notes().get(_LAST_HEARD, {})
+        """The time of each feed's latest record."""
+        return self.silences.stored.notes().get(_LAST_HEARD, {})
 
     def _listen(self, records: DataFrame, batch_id: int) -> None:
-        once_per_batch(self.silences, batch_id, lambda notes: self._append(records, notes))
+        """Every step may be repeated, so a batch that comes again changes nothing."""
+        time, heard = F.col("time_ms"), self.last_heard()
+        ends = {"block": floor_div(time, SILENCE_MS), "first_ms": time, "last_ms": time}
+        onward = revised = F.lit(False)
+        with cached(_block_ends(records.withColumns(ends))) as new:
+            self.blocks.merge(new)
+            spans = new.groupBy("feed").agg(F.min("first_ms"), F.max("last_ms"))
+            for feed, first, last in spans.collect():
+                known, of_feed = heard.get(feed, first), F.col("feed") == feed
+                if first >= known:
+                    onward |= of_feed & (F.col("block") >= known // SILENCE_MS)
+                else:
+                    revised |= of_feed
+                heard[feed] = max(known, last)
+
+        found = _silences(self.blocks.read().where(onward | revised))
+        earlier = self.silences.read() if self.silences.stored.exists() else found
+        doubted = earlier.where(revised).select("last_record_ms", "feed")
+        self.silences.replace_keys(doubted, found, {_LAST_HEARD: heard})
+
+
+def _block_ends(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy("feed", "block").agg(
+        F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")
+    )
 
-    def _append(self, records: DataFrame, notes: Notes) -> None:
-        # No silence fits into five minutes, so only the ends of such blocks need comparing.
-        ends = records.groupBy("feed", floor_div("time_ms", SILENCE_MS).alias("block")).agg(
-            F.min("time_ms").alias("next_record_ms"), F.max("time_ms").alias("latest")
-        )
-        heard = self.last_heard()
-        before_batch = [F.when(F.col("feed") == feed, F.lit(ms)) for feed, ms in heard.items()]
-        in_batch = F.lag("latest").over(Window.partitionBy("feed").orderBy("block"))
-        last, following = F.col("last_record_ms"), F.col("next_record_ms")
-        empty_slices = floor_div(following, SLICE_MS) - floor_div(last, SLICE_MS) - 1
-        with cached(ends) as blocks:
-            silences = (
-                blocks.withColumn("last_record_ms", F.coalesce(in_batch, *before_batch))
-                .where(following - last > SILENCE_MS)
-                .select("feed", last, following, empty_slices.alias("empty_slices"))
-            )
-            for feed, latest in blocks.groupBy("feed").max("latest").collect():
-                heard[feed] = max(latest, heard.get(feed, latest))
-            self.silences.append(silences, {**notes, _LAST_HEARD: heard})
+
+def _silences(blocks: DataFrame) -> DataFrame:
+    """A feed has at most 288 blocks a day, so its window stays small."""
+    before = F.lag("last_ms").over(Window.partitionBy("feed").orderBy("block"))
+    last, following = F.col("last_record_ms"), F.col("next_record_ms")
+    return (
+        blocks.select("feed", before.alias("last_record_ms"), F.col("first_ms").alias("next_record_ms"))
+        .where(following - last > SILENCE_MS)
+        .withColumn("empty_slices", floor_div(following, SLICE_MS) - floor_div(last, SLICE_MS) - 1)
+    )
 
 
 def slice_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

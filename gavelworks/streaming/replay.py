@@ -50,6 +50,8 @@ def replay(job: StreamJob, data_dir: str, **orders: str) -> DataFrame:
     """
     # The files of one delivery are in no order, so they must not be split over batches.
     job.files_per_batch = _ALL_FILES
+    # A replay ends on the cluster on which it starts, so its state may follow that one's size.
+    job.state_partitions = job.state_partitions or job.spark.sparkContext.defaultParallelism
     scratch = files.new_folder(job.spark, f"{job.home}/replay")
     waiting = [
         write_deliveries(read_table(job.spark, data_dir, name), order, f"{scratch}/waiting/{name}")

@@ -1,6 +1,6 @@
 """Tables kept current from streams of changes that may arrive in any order.
 
-Each batch is reduced to one row per key and merged with the stored rows by the same reduction.
+Each batch is reduced to one row per key and appended; reading applies the same reduction.
 The table is the only state, so no key is ever forgotten.
 """
 
@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gavelworks.operators.extremes import first_per_key, last_per_key
-from gavelworks.operators.joins import lookup_join
 from gavelworks.operators.reuse import cached
-from gavelworks.operators.upsert import KeyedTable
-from gavelworks.plans.warehouse.resolutions import build_resolutions
+from gavelworks.operators.upsert import FoldedTable, KeyedTable
+from gavelworks.plans.warehouse.resolutions import first_unwinds, resolution_rows, with_relist
 from gavelworks.plans.warehouse.titles import problem_notes
 from gavelworks.sources.files import job_folder
 from gavelworks.sources.tables import read_table, read_tables
-from gavelworks.streaming.job import StreamJob, once_per_batch
+from gavelworks.streaming.job import StreamJob, merge_once
 from gavelworks.streaming.replay import replay
+from gavelworks.streaming.static import StaticSide
 
 
 class CurrentProfiles(StreamJob):
@@ -29,7 +29,7 @@ class CurrentProfiles(StreamJob):
 
     def __init__(self, spark: SparkSession, home: str) -> None:
         super().__init__(spark, home)
-        self.people = KeyedTable.by_hash(spark, f"{home}/people", "distinct_id")
+        self.people = FoldedTable(spark, f"{home}/people", "distinct_id", _newest_profiles)
 
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         changes = rows.dropna(subset=["time_ms"]).withColumn("first_time_ms", F.col("time_ms"))
@@ -39,7 +39,7 @@ class CurrentProfiles(StreamJob):
         return self.people.read()
 
     def _merge(self, changes: DataFrame, batch_id: int) -> None:
-        self.people.merge(changes, _newest_profiles)
+        self.people.merge(changes)
 
 
 def _newest_profiles(profiles: DataFrame) -> DataFrame:
@@ -54,8 +54,13 @@ class LiveResolutions(StreamJob):
 
     def __init__(self, spark: SparkSession, home: str, data_dir: str) -> None:
         super().__init__(spark, home)
-        self.data_dir = data_dir
-        self.resolutions = KeyedTable.by_id_range(spark, f"{home}/resolutions", "auction_id")
+
+        def relists() -> DataFrame:
+            auctions = read_table(spark, data_dir, "auctions")
+            return with_relist(auctions.select(F.col("id").alias("auction_id"), "vin"), auctions)
+
+        self.relists = StaticSide(relists, "auction_id")
+        self.resolutions = FoldedTable(spark, f"{home}/resolutions", "auction_id", _first_entries)
 
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         return {"resolutions": rows.writeStream.foreachBatch(self._merge)}
@@ -64,11 +69,12 @@ class LiveResolutions(StreamJob):
         return self.resolutions.read().drop("status_id")
 
     def _merge(self, statuses: DataFrame, batch_id: int) -> None:
-        auctions = read_table(self.spark, self.data_dir, "auctions")
-        self.resolutions.merge(
-            build_resolutions(auctions, statuses),
-            lambda unwinds: first_per_key(unwinds, ["auction_id"], ["status_id"]),
-        )
+        with cached(first_unwinds(statuses)) as unwinds:
+            self.resolutions.merge(resolution_rows(self.relists.joined_to(unwinds)))
+
+
+def _first_entries(resolutions: DataFrame) -> DataFrame:
+    return first_per_key(resolutions, ["auction_id"], ["status_id"])
 
 
 class TitleWatchList(StreamJob):
@@ -82,9 +88,15 @@ class TitleWatchList(StreamJob):
 
     def __init__(self, spark: SparkSession, home: str, data_dir: str) -> None:
         super().__init__(spark, home)
-        self.data_dir = data_dir
-        self.titles = KeyedTable.by_id_range(spark, f"{home}/titles", "auction_id")
-        self.watch_list = KeyedTable.by_id_range(spark, f"{home}/watch_list", "auction_id")
+
+        def owners() -> DataFrame:
+            titles, auctions = read_tables(spark, data_dir, "vehicle_titles", "auctions")
+            sellers = auctions.select(F.col("id").alias("auction_id"), "dealer_id")
+            return sellers.join(titles.selectExpr("id AS title_id", "auction_id"), "auction_id")
+
+        self.owners = StaticSide(owners, "title_id")
+        self.titles = FoldedTable(spark, f"{home}/titles", "auction_id", _per_title)
+        self.watch_list = KeyedTable(spark, f"{home}/watch_list", "auction_id")
 
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         return {"watch_list": problem_notes(rows).writeStream.foreachBatch(self._flag_auctions)}
@@ -93,22 +105,6 @@ class TitleWatchList(StreamJob):
         return self.watch_list.read().drop("last_note_id")
 
     def _flag_auctions(self, problems: DataFrame, batch_id: int) -> None:
-        def per_title(tallies: DataFrame) -> DataFrame:
-            return _add_tallies(tallies, "auction_id", "dealer_id", "title_id").drop("tallies")
-
-        with cached(self._placed_tallies(problems)) as new:
-            once_per_batch(
-                self.titles.stored, batch_id, lambda notes: self.titles.merge(new, per_title, notes)
-            )
-            touched = self.titles.read_matching(new.select("auction_id").distinct())
-            flagged = _add_tallies(touched, "auction_id", "dealer_id")
-            self.watch_list.upsert(
-                flagged.withColumnRenamed("tallies", "problem_titles"), ["auction_id"]
-            )
-
-    def _placed_tallies(self, problems: DataFrame) -> DataFrame:
-        """A batch's tally per title, for the titles that belong to a known auction."""
-        titles, auctions = read_tables(self.spark, self.data_dir, "vehicle_titles", "auctions")
         single_notes = problems.select(
             "title_id",
             F.lit(1).alias("problem_notes"),
@@ -116,10 +112,18 @@ class TitleWatchList(StreamJob):
             F.col("note_id").alias("last_note_id"),
             F.col("label").alias("latest_label"),
         )
-        owners = titles.select(F.col("id").alias("title_id"), "auction_id")
-        sellers = auctions.select(F.col("id").alias("auction_id"), "dealer_id")
-        tallies = _add_tallies(single_notes, "title_id").join(owners, "title_id")
-        return lookup_join(tallies, sellers, ["auction_id"])
+        with (
+            cached(_add_tallies(single_notes, "title_id")) as tallies,
+            cached(self.owners.joined_to(tallies)) as new,
+        ):
+            merge_once(self.titles, new, batch_id)
+            touched = self.titles.read_matching(new.select("auction_id").distinct())
+            flagged = _add_tallies(touched, "auction_id", "dealer_id")
+            self.watch_list.merge(flagged.withColumnRenamed("tallies", "problem_titles"))
+
+
+def _per_title(tallies: DataFrame) -> DataFrame:
+    return _add_tallies(tallies, "auction_id", "dealer_id", "title_id").drop("tallies")
 
 
 def _add_tallies(tallies: DataFrame, *keys: str) -> DataFrame:

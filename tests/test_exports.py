@@ -190,7 +190,7 @@ class TestResume:
         self, restart, export, monkeypatch
     ):
         restart().stage(MIDNIGHT)
-        monkeypatch.setattr(files, "_own_folders", set())
+        monkeypatch.setattr(files, "_own_paths", set())
         restart().run()
         assert offsets(export.table.read()) == OFFSETS
         (spent,) = restart().progress.latest()["spent"]
@@ -203,7 +203,7 @@ class TestRepair:
         for held in ([-60_000, -1], [120_000, 120_000, 240_000, 360_000]):
             loaded = table(spark, "app_events", *({"processed_ms": MIDNIGHT + at} for at in held))
             stored.append(EVENTS.table_rows(EVENTS.lines(loaded)))
-        (sound_day,) = [folder for folder in stored.folders() if folder.endswith("2018-12-09")]
+        (sound_day,) = [file for file in stored.files() if "2018-12-09/" in file]
 
         assert rows(repair_slices(EVENTS, events, stored)) == [
             (MIDNIGHT, "missed", 0, 3),
@@ -211,7 +211,7 @@ class TestRepair:
             (MIDNIGHT + 360_000, "duplicated", 1, 0),
         ]
         assert offsets(stored.read()) == OFFSETS
-        assert sound_day in stored.folders()
+        assert sound_day in stored.files()
         assert repair_slices(EVENTS, events, stored).isEmpty()
 
 
@@ -227,16 +227,16 @@ class TestCompaction:
         return stored
 
     def test_only_days_with_surplus_files_are_rewritten(self, fragmented):
-        single_file_day, _ = fragmented.folders()
+        single_file_day, *_ = fragmented.files()
         assert rows(compact_event_table(fragmented)) == [
             (date(2018, 12, 9), 2, 1, 0, 1, 1),
             (date(2018, 12, 10), 5, 3, 0, 3, 1),
         ]
         assert offsets(fragmented.read()) == OFFSETS
-        compacted = fragmented.folders()
+        compacted = fragmented.files()
         assert single_file_day in compacted
         compact_days(fragmented)
-        assert fragmented.folders() == compacted
+        assert fragmented.files() == compacted
 
     def test_a_day_above_the_target_size_keeps_several_files(self, fragmented):
         file_bytes = max(Path(file).stat().st_size for file in data_files(fragmented.path))
@@ -250,6 +250,16 @@ class TestCompaction:
         assert offsets(fragmented.read()) == OFFSETS
         assert rows(compact_event_table(fragmented), "records", "files_after") == [(2, 1), (5, 1)]
 
+    def test_rows_that_a_stream_appends_meanwhile_stay(self, fragmented, events, monkeypatch):
+        def append_first(table, *change):
+            monkeypatch.undo()
+            table.append(EVENTS.table_rows(EVENTS.lines(events, Span(MIDNIGHT + 240_000))))
+            return table.publish(*change)
+
+        monkeypatch.setattr(StoredTable, "publish", append_first)
+        compact_days(fragmented)
+        assert offsets(fragmented.read()) == [*OFFSETS, 240_000]
+
     def test_old_files_are_kept_if_the_new_ones_lack_rows(self, fragmented, monkeypatch):
         draft = StoredTable.draft
         monkeypatch.setattr(StoredTable, "draft", lambda self, new, **_: draft(self, new.limit(4)))
@@ -284,7 +294,7 @@ class TestPayloadLoad:
         load(self.GOOD, *(text for text, _ in self.REFUSED), strict=False)
         load(self.GOOD, strict=True)
         assert rows(tables[0].read()) == [("web", None, 7.0, None, None)] * 2
-        assert rows(tables[1].read()) == self.REFUSED
+        assert rows(tables[1].read(), "raw_text", "verdict") == self.REFUSED
         assert not data_files(places[0])
 
     def test_a_strict_load_appends_nothing_if_one_record_is_bad(self, load, tables):

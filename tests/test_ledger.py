@@ -124,14 +124,15 @@ def test_structs_are_spelled_exactly_and_bad_dates_are_quarantined(spark, tmp_pa
 def test_appends_write_every_row_and_leave_earlier_days_untouched(spark, tmp_path):
     first = with_ingest_date(fetch(spark, {}))
     tables = EntityTables(spark, f"{tmp_path}/dataset", first.schema)
-    assert tables.append(first) == {"invoice": 1}
+    assert tables.append(first) == 1
     earlier = data_files(tmp_path)
-    assert tables.append(first.limit(0)) == {}
+    assert tables.append(first.limit(0)) == 0
     assert data_files(tmp_path) == earlier
 
     entities = ["invoice", "invoice", "", "../x:é*"]
     later = fetch(spark, *({"entity": name, "fetched_at": utc("2018-11-02")} for name in entities))
-    assert tables.append(with_ingest_date(later)) == {"invoice": 2, "": 1, "../x:é*": 1}
+    assert tables.append(with_ingest_date(later)) == 4
+    assert {name: tables.read(name).count() for name in entities} == {"invoice": 3, "": 1, "../x:é*": 1}
     assert earlier.items() < data_files(tmp_path).items()
     assert data_files(tmp_path) == data_files(tmp_path / "dataset")
     assert rows(tables.read(), "entity") == sorted((name,) for name in ["invoice", *entities])

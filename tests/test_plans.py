@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 
 from gavelworks.catalog import jobs
 from gavelworks.functions.clock import SLICE_MS
+from gavelworks.operators import joins
 from gavelworks.operators.asof import join_latest_until
 from gavelworks.operators.joins import join_children, lookup_join
 from gavelworks.operators.ordered import with_neighbours, with_running_total
 from gavelworks.operators.thinning import thin_copies
 from gavelworks.plans.exports.feeds import EVENTS, Span
+from gavelworks.plans.ledger.normalise import DECLARED_TYPES, normalise_records
+from gavelworks.plans.ledger.tables import EntityTables
 from gavelworks.plans.monitoring.volume import slice_counts
+from gavelworks.plans.warehouse import base
 from gavelworks.sources.tables import read_table
+from gavelworks.streaming.static import StaticSide
 from tests.support import ms
 
 JOBS = jobs()
@@ -96,6 +101,48 @@ def test_the_base_table_shuffles_its_spine_once_for_all_joins_by_auction(spark,
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|Window", text)
 
 
+def test_the_base_table_counts_keys_once_and_without_computing_a_view(spark, sample, monkeypatch):
+    counted = []
+    monkeypatch.setattr(joins, "crowded_keys", pytest.fail)
+    monkeypatch.setattr(base, "crowded_keys", lambda found, _: counted.extend(found) or [[]] * 4)
+    assert plan(JOBS["base_denorm"](spark, sample)).count("struct<title_id:bigint,note_text") == 1
+    assert [plan(relation).count("ReadSchema") for relation in counted] == [1, 1, 1, 1]
+
+
+def test_each_ledger_date_is_parsed_once(spark, sample):
+    text = plan(normalise_records(read_table(spark, sample, "ledger_records"), DECLARED_TYPES))
+    assert text.count("(?<colon>") == len(DECLARED_TYPES)
+
+
+def test_the_daily_append_pushes_the_time_of_the_fetch_into_the_scan(spark, sample, monkeypatch):
+    batches, append = [], EntityTables.append
+    monkeypatch.setattr(
+        EntityTables, "append", lambda self, batch: batches.append(batch) or append(self, batch.limit(0))
+    )
+    JOBS["ledger_daily_append"](spark, sample)
+    assert "LessThan(fetched_at" in plan(batches[0])
+    assert "GreaterThanOrEqual(fetched_at" in plan(batches[-1])
+
+
+def test_engagement_shuffles_no_payload(spark, sample, at_scale):
+    shuffled = re.findall(r"Exchange\nInput (.*)", plan(JOBS["auction_engagement"](spark, sample)))
+    assert shuffled
+    assert "properties" not in "".join(shuffled)
+
+
+def test_a_static_side_is_built_once_per_version_and_read_by_key(spark, tmp_path):
+    spark.range(10).write.parquet(f"{tmp_path}/ids")
+    side = StaticSide(lambda: spark.read.parquet(f"{tmp_path}/ids"), "id")
+    first, second = (side.joined_to(spark.range(*keys)) for keys in [(3, 5), (9, 900)])
+    assert sorted(first.inputFiles()) == sorted(second.inputFiles())
+    assert "In(id, [3,4])" in plan(first)
+    assert "GreaterThanOrEqual(id,9), LessThanOrEqual(id,899)" in plan(second)
+    assert second.count() == 1
+
+    spark.range(10, 20).write.mode("append").parquet(f"{tmp_path}/ids")
+    assert side.joined_to(spark.range(9, 900)).count() == 11
+
+
 def test_a_lookup_that_was_just_grouped_still_splits_the_crowded_key(crowded):
     totals = crowded.groupBy("key").count()
     assert largest_task_share(crowded.join(totals, "key")) > 0.33

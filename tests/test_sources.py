@@ -9,14 +9,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from gavelworks.operators.upsert import KeyedTable
 from gavelworks.sources import files
 from gavelworks.sources.evolution import SchemaConflict
 from gavelworks.sources.journal import Journal
 from gavelworks.sources.json_lines import read_lines, stage_lines
 from gavelworks.sources.load_schema import InvalidSchema, read_schema
 from gavelworks.sources.stored import StoredTable
-from tests.support import data_files, rows
+from tests.support import data_files, fail_once, rows
 
 
 @pytest.fixture
@@ -31,26 +30,56 @@ def stored(spark, tmp_path, days):
     return table
 
 
-def test_replacing_a_partition_leaves_the_others_and_deletes_nothing(stored, days):
-    before, reader = data_files(stored.path), stored.read()
-    replaced = stored.folders_for(days((2, ""), (None, "")))
+@pytest.fixture
+def later_run(stored, monkeypatch):
+    """From here on, nothing that has been written counts as this run's own."""
+    monkeypatch.setattr(files, "_own_paths", set())
+
+
+def test_replacing_leaves_other_files_and_deletes_nothing_of_an_earlier_run(stored, days, later_run):
+    before = data_files(stored.path)
+    replaced = stored.files_holding(lambda found: found.where("note > 'a'"))
     stored.replace(replaced, days((2, "new")))
 
     assert rows(stored.read()) == [(1, "a"), (2, "new")]
-    assert rows(reader) == [(None, "c"), (1, "a"), (2, "b")]
-    assert before.items() <= data_files(stored.path).items()
-    assert stored.unused_folders() == replaced
+    assert rows(stored.spark.read.parquet(stored.path), "day", "note") == [(1, "a"), (2, "new")]
+    assert len(before.items() & data_files(stored.path).items()) == 1
+    (kept_in,) = stored.unused_folders()
+    assert all(Path(stored.path, kept_in, file).exists() for file in replaced)
+
+
+def test_a_run_expires_the_replaced_files_that_it_wrote_itself(stored, days):
+    stored.replace(stored.files(), days((2, "new")))
+    assert len(data_files(stored.path)) == 1
+    assert stored.unused_folders() == []
+
+
+@pytest.mark.parametrize("step", ["retire", "move"])
+def test_a_change_that_stopped_midway_is_finished_by_the_next_run(stored, days, monkeypatch, step):
+    fail_once(monkeypatch, files, step, after=True)
+    with pytest.raises(InterruptedError):
+        stored.publish([stored.draft(days((1, "x"), (3, "y")))], stored.files(), {"batch": 7})
+    monkeypatch.setattr(files, "_own_paths", set())
+    assert stored.notes() == {"batch": 7}
+    assert rows(stored.read()) == [(1, "x"), (3, "y")]
+
+
+def test_a_commit_does_not_grow_with_the_table(stored, days):
+    for day in range(8):
+        stored.append(days((day, "more")))
+    assert len({entry.stat().st_size for entry in Path(stored.path, "_journal").glob("0*")}) == 1
+    assert stored.read().count() == 11
 
 
 def test_a_failed_write_leaves_the_previous_state(stored, days):
     failing = days((1, "x"), (2, "y")).withColumn("note", F.raise_error("disk full").cast("string"))
     with pytest.raises(Exception, match="disk full"):
-        stored.replace(stored.folders(), failing)
+        stored.replace(stored.files(), failing)
     assert rows(stored.read()) == [(None, "c"), (1, "a"), (2, "b")]
 
 
 def test_a_replacement_that_another_writer_overtook_is_refused(stored, days):
-    seen = stored.folders()
+    seen = stored.files()
     stored.replace(seen, days((1, "first")))
     with pytest.raises(RuntimeError, match="another writer"):
         stored.replace(seen, days((1, "second")))
@@ -72,19 +101,6 @@ def test_the_journal_finds_its_last_entry_and_refuses_a_second_writer(spark, tmp
         journal.record(earlier, value=0)
 
 
-def test_an_upsert_rewrites_only_the_parts_it_touches(spark, tmp_path):
-    def counts(*triples):
-        return spark.createDataFrame(triples, "day int, name string, count int")
-
-    table = KeyedTable(spark, str(tmp_path), "day")
-    table.upsert(counts((1, "a", 1), (2, None, 1), (2, "b", 1)), ["day", "name"])
-    first_day = table.stored.folders()[0]
-    KeyedTable(spark, str(tmp_path), "day + 7").upsert(counts((2, None, 5)), ["day", "name"])
-
-    assert rows(table.read()) == [(1, "a", 1), (2, None, 5), (2, "b", 1)]
-    assert first_day in table.stored.folders()
-
-
 def test_only_folders_made_by_this_run_are_removed(spark, tmp_path):
     own = files.new_folder(spark, str(tmp_path / "staged"))
     assert not files.remove_own(spark, str(tmp_path))
@@ -108,12 +124,20 @@ def test_a_failed_staging_leaves_no_folder(days, tmp_path):
 
 # Corrupted lines, made up for the test.
 @pytest.mark.parametrize(
-    "line", ['{"slice_start_ms": 0, "proc', '{"slice_start_ms": 0, "processed_ms": "soon"}', "{}"]
+    "line",
+    [
+        '{"slice_start_ms": 0, "proc',
+        '{"slice_start_ms": 0, "processed_ms": "soon"}',
+        "{}",
+        '{"slice_start_ms": 0, "processed_ms": 1, "insert_id": {"an": "object"}}',
+        '{"slice_start_ms": 0, "processed_ms": 1} junk',
+        '{"slice_start_ms": 0, "processed_ms": 1}' * 2,
+    ],
 )
 def test_a_line_that_does_not_fit_fails_the_read(spark, tmp_path, line):
     (tmp_path / "lines.json").write_text('{"slice_start_ms": 0, "processed_ms": 1}\n' + line)
     lines = read_lines(spark.read, str(tmp_path), read_schema(spark, "events.json"))
-    with pytest.raises(Exception, match="MALFORMED_RECORD|lacks required"):
+    with pytest.raises(Exception, match="not exactly one JSON object|does not fit"):
         lines.collect()
 
 

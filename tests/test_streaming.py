@@ -149,7 +149,7 @@ class TestEventDedup:
         wrong_clock = event(900 * DAY_MS, 0, insert_id="wrong")
         without_id = event(0, 0, insert_id=None)
         deliver(job, [event(0, -MAX_DELAY_MS), wrong_clock, without_id, fast_clock])
-        deliver(job, [event(0, MAX_DELAY_MS), event(0, MAX_DELAY_MS, insert_id="late")])
+        deliver(job, [event(0, MAX_DELAY_MS), event(0, MAX_DELAY_MS, insert_id="late")], crash=True)
         later = MAX_DELAY_MS + 2 * HOUR_MS
         deliver(job, [event(later, later, insert_id="later")])
 
@@ -216,6 +216,52 @@ def test_a_silence_spans_batches_in_which_only_the_other_feed_speaks(spark, home
     assert job.last_heard() == {"events": 600_001, "people": 450_000}
 
 
+class TestFilesOutOfOrder:
+    """The live reader takes these files one per batch, the newest first."""
+
+    @pytest.fixture
+    def follow(self, spark, tmp_path):
+        def follow(job, *deliveries):
+            (tmp_path / "inbox/people_profiles").mkdir(parents=True)
+            for delivery in deliveries:
+                arrived = table(spark, "app_events", *delivery).coalesce(1)
+                arrived.write.mode("append").parquet(f"{tmp_path}/inbox/app_events")
+            job.files_per_batch = 1
+            job.run(f"{tmp_path}/inbox")
+            return job
+
+        return follow
+
+    NEWEST_FIRST = [[event(days * DAY_MS, days * DAY_MS)] for days in (30, 29, 28, 0)]
+
+    def test_counts_lose_no_row(self, spark, home, follow):
+        assert rows(follow(SliceCounts(spark, home), *self.NEWEST_FIRST).result(), "records") == [(1,)] * 4
+
+    def test_hours_lose_no_row(self, spark, home, follow):
+        assert rows(follow(HourlyCounts(spark, home), *self.NEWEST_FIRST).result(), "events") == [(1,)] * 4
+
+    def test_an_event_too_old_to_be_checked_is_set_aside(self, spark, home, follow):
+        job = follow(EventDedup(spark, home), *self.NEWEST_FIRST)
+        assert rows(job.result(), "processed_ms") == [(NOON + n * DAY_MS,) for n in (28, 29, 30)]
+        assert rows(job.set_aside.read(), "processed_ms") == [(NOON,)]
+
+    def test_a_bid_whose_views_are_forgotten_is_set_aside(self, spark, home, follow):
+        def named(name, *days):
+            return [event(day * DAY_MS, day * DAY_MS, event_name=name) for day in days]
+
+        job = follow(ViewToBid(spark, home), named("view_auction", 0, 28, 30), named("place_bid", 0, 28))
+        assert rows(job.result(), "bid_at") == [(utc("2019-01-07 12:00"),)]
+        assert rows(job.set_aside.read(), "event_name", "processed_ms") == [("place_bid", NOON)]
+
+    def test_a_silence_that_a_later_file_fills_or_splits_is_withdrawn(self, spark, home, follow):
+        def records_at(*minutes):
+            return [{"processed_ms": minute * MINUTE_MS} for minute in minutes]
+
+        job = follow(FeedSilences(spark, home), records_at(10, 18, 30), records_at(0, 14, 20))
+        found = rows(job.result(), "last_record_ms", "next_record_ms")
+        assert found == [(0, 10 * MINUTE_MS), (20 * MINUTE_MS, 30 * MINUTE_MS)]
+
+
 class TestCurrentProfiles:
     @staticmethod
     def check(result, data_dir):
