@@ -13,15 +13,20 @@ from pyspark.sql import DataFrame
 from gavelworks.catalog import LOOKUP_STREAMS, STREAMS, jobs
 from gavelworks.plans.exports.compaction import TARGET_FILE_BYTES, compact_days
 from gavelworks.plans.exports.feeds import FEEDS, Span, epoch_ms, feed_table
+from gavelworks.plans.exports.payload_load import load_lines
 from gavelworks.plans.exports.repair import repair_slices
 from gavelworks.plans.exports.run import export_feeds
 from gavelworks.plans.exports.settings import ExportSettings
 from gavelworks.plans.ledger.current import current_table, merge_fetch
 from gavelworks.plans.ledger.normalise import load_fetch
+from gavelworks.plans.ledger.schema_loads import Target, load_declared
+from gavelworks.plans.monitoring.overdue import SILENCE_MS, FeedWatch
+from gavelworks.plans.people.erasure import erase_people
+from gavelworks.plans.warehouse.database import Database
 from gavelworks.session import build_session
 from gavelworks.sources.files import read_text
 from gavelworks.sources.stored import StoredTable
-from gavelworks.sources.tables import read_table
+from gavelworks.sources.tables import SCHEMAS, read_table
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 
@@ -30,6 +35,10 @@ _FOLDER_OPTIONS = {
     "--home": "folder for the tables and the progress of this job",
     "--inbox": "folder in which files arrive, in a subfolder named after their table",
     "--table": "folder of a stored table",
+    "--events": "folder of the exported event table",
+    "--people": "folder of the exported people table",
+    "--requests": "Parquet table with the distinct_id of everyone to be erased",
+    "--lines": "folder of JSON-lines files",
 }
 _TIME_RANGE = {
     "type": datetime.fromisoformat,
@@ -65,7 +74,40 @@ def load_ledger(args: Namespace) -> None:
     fetch = read_table(spark, args.data, "ledger_records")
     # The merge can be repeated and the append cannot, so the append comes last.
     merge_fetch(current_table(spark, f"{args.home}/current"), fetch)
-    load_fetch(fetch, args.home, add_offset=args.legacy_times)
+    if args.entity:
+        load_declared(fetch, args.home, {entity: Target(*to) for entity, *to in args.entity})
+    else:
+        load_fetch(fetch, args.home, add_offset=args.legacy_times)
+
+
+def load_json(args: Namespace) -> None:
+    """Load JSON lines against a schema file, quarantining those that do not fit."""
+    spark = build_session()
+    tables = (StoredTable(spark, f"{args.home}/{name}") for name in ("records", "refused"))
+    load_lines(args.lines, args.schema, *tables, strict=args.strict)
+
+
+def publish(args: Namespace) -> None:
+    """Store the input tables in a database of the catalog, with the three views over them."""
+    spark = build_session()
+    database = Database(spark, args.database, args.home)
+    for name in SCHEMAS:
+        database.replace(name, read_table(spark, args.data, name))
+    for name, folder in args.also:
+        database.register(name, StoredTable(spark, folder))
+    database.publish_views()
+
+
+def check_feeds(args: Namespace) -> None:
+    """Check whether a feed is silent now, and alert once per silence."""
+    _deliver(FeedWatch(build_session(), args.home, args.limit_ms).check(args.data, args.at), args)
+
+
+def erase(args: Namespace) -> None:
+    """Erase people from the exported tables, under every id that is linked to them."""
+    spark = build_session()
+    tables = feed_table(spark, args.events), feed_table(spark, args.people)
+    _deliver(erase_people(*tables, spark.read.parquet(args.requests)), args)
 
 
 def repair(args: Namespace) -> None:
@@ -95,6 +137,7 @@ def stream(args: Namespace) -> None:
         job = LOOKUP_STREAMS[args.stream](build_session(), args.home, args.data)
     else:
         raise SystemExit(f"the stream {args.stream} needs --data")
+    job.state_partitions, job.files_per_batch = args.state_partitions, args.files_per_batch
     job.run(args.inbox, live=not args.until_done)
 
 
@@ -128,7 +171,36 @@ def _parser() -> ArgumentParser:
     span.add_argument("--between", **_TIME_RANGE)
 
     loading = command("load-ledger", load_ledger, "--data", "--home")
-    loading.add_argument("--legacy-times", action="store_true", help="add offsets to datetimes")
+    fields = loading.add_mutually_exclusive_group()
+    fields.add_argument("--legacy-times", action="store_true", help="add offsets to datetimes")
+    fields.add_argument(
+        "--entity",
+        nargs=3,
+        action="append",
+        metavar=("ENTITY", "TABLE", "SCHEMA_FILE"),
+        help="load an entity's declared fields into a table; give it once per entity",
+    )
+
+    checking = command("load-json", load_json, "--lines", "--home")
+    checking.add_argument("--schema", required=True, help="path of the schema file")
+    checking.add_argument("--strict", action="store_true", help="load nothing if a line misfits")
+
+    publishing = command("publish", publish, "--data", "--home")
+    publishing.add_argument("database")
+    publishing.add_argument(
+        "--also",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "FOLDER"),
+        help="give a name to a stored table, such as an exported feed",
+    )
+
+    watching = command("check-feeds", check_feeds, "--data", "--home")
+    watching.add_argument("--at", type=datetime.fromisoformat, help="time to check; by default now")
+    watching.add_argument("--limit-ms", type=int, default=SILENCE_MS)
+
+    erasing = command("erase", erase, "--events", "--people", "--requests")
 
     repairing = command("repair", repair, "--data", "--table")
     repairing.add_argument("feed", choices=_FEEDS)
@@ -142,9 +214,11 @@ def _parser() -> ArgumentParser:
     streaming = command("stream", stream, "--inbox", "--home")
     streaming.add_argument("stream", choices=[*STREAMS, *LOOKUP_STREAMS])
     streaming.add_argument("--data", help="folder of the tables that do not stream")
+    streaming.add_argument("--state-partitions", type=int, help="fixed at the stream's first start")
+    streaming.add_argument("--files-per-batch", type=int, help="by default 256 MB per core")
     streaming.add_argument("--until-done", action="store_true", help="stop when no file is left")
 
-    for reporting in (running, exporting, repairing, compacting):
+    for reporting in (running, exporting, watching, erasing, repairing, compacting):
         reporting.add_argument("--out", help="new folder for the result; else a sample is printed")
     return parser
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from gavelworks.catalog import jobs
 from gavelworks.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import sample_dir, write_tables
+from tests.support import rows, sample_dir, write_tables
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "3",
@@ -52,3 +53,12 @@ def empty(spark, tmp_path_factory):
 @pytest.fixture(params=["awkward", "sample", "empty"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def job_rows(spark, tmp_path):
+    def job_rows(name, **tables):
+        """The sorted rows of a job over the given tables; the others are empty."""
+        return rows(jobs()[name](spark, write_tables(tmp_path / "input", **tables)))
+
+    return job_rows

@@ -7,9 +7,10 @@ from pyspark.errors import AnalysisException
 
 from gavelworks.cli import main
 from gavelworks.plans.exports.feeds import feed_table
-from gavelworks.sources.stored import StoredTable
+from gavelworks.plans.ledger.current import current_table
+from gavelworks.sources import files
 from gavelworks.streaming.monitors import SliceCounts
-from tests.support import ms, rows, table, utc, write_tables
+from tests.support import data_files, ms, rows, table, utc, write_tables
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -27,7 +28,7 @@ def test_a_result_is_written_but_never_over_an_existing_folder(spark, awkward, t
         main(command)
 
 
-def test_export_repair_and_compact_work_on_one_table(spark, tmp_path, capsys):
+def test_export_repair_and_compact_work_on_one_table(spark, tmp_path, capsys, monkeypatch):
     times = [ms(f"2018-12-10 00:0{minute}") for minute in (0, 2, 4)]
     data = write_tables(tmp_path / "data", app_events=[{"processed_ms": at} for at in times])
     events = feed_table(spark, f"{tmp_path}/analytics/clicks")
@@ -42,13 +43,15 @@ def test_export_repair_and_compact_work_on_one_table(spark, tmp_path, capsys):
     main([*repair, "--between", "2018-12-09", "2018-12-10T00:02"])
     assert events.read().count() == 2
     main(repair)
-    fragments = events.folders()
+    fragments = events.files()
+    monkeypatch.setattr(files, "_own_paths", set())
     main(["compact", "--table", events.path])
     assert rows(events.read(), "processed_ms") == [(at,) for at in times]
 
     capsys.readouterr()
     main(["unused", "--table", events.path])
-    assert capsys.readouterr().out.split() == [f"{events.path}/{folder}" for folder in fragments]
+    (unused,) = capsys.readouterr().out.split()
+    assert sorted(data_files(unused)) == [f"{unused}/{file}" for file in fragments]
 
 
 def test_a_ledger_fetch_is_appended_and_merged(spark, tmp_path):
@@ -56,10 +59,19 @@ def test_a_ledger_fetch_is_appended_and_merged(spark, tmp_path):
     versions = [bill | {"sync_token": token} for token in (0, 1)]
     fetch = write_tables(tmp_path / "fetch", ledger_records=versions)
     main(["load-ledger", "--data", fetch, "--home", str(tmp_path)])
-    bills = StoredTable(spark, f"{tmp_path}/ledger_bill")
-    current = StoredTable(spark, f"{tmp_path}/current")
-    assert rows(bills.read(), "sync_token", "private_note") == [(0, " "), (1, " ")]
-    assert rows(current.read(), "sync_token") == [(1,)]
+    bills = spark.read.parquet(f"{tmp_path}/tables/table=ledger_bill")
+    assert rows(bills, "sync_token", "private_note") == [(0, " "), (1, " ")]
+    assert rows(current_table(spark, f"{tmp_path}/current").read(), "sync_token") == [(1,)]
+
+    (tmp_path / "notes.json").write_text('[{"name": "private_note", "type": "STRING"}]')
+    entity = ["--entity", "bill", "notes", f"{tmp_path}/notes.json"]
+    main(["load-ledger", "--data", fetch, "--home", str(tmp_path), *entity])
+    assert rows(spark.read.parquet(f"{tmp_path}/notes").drop("ingest_date")) == [(" ",)] * 2
+
+
+def test_a_dead_feed_is_reported(spark, empty, tmp_path):
+    main(["check-feeds", "--data", empty, "--home", f"{tmp_path}/home", "--out", f"{tmp_path}/out"])
+    assert rows(spark.read.parquet(f"{tmp_path}/out"), "raised") == [(True,), (True,)]
 
 
 def test_a_stream_runs_until_its_inbox_is_done(spark, tmp_path):

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from datetime import date
 from itertools import groupby, pairwise
 
 import pytest
 
+from gavelworks.functions.clock import DAY_MS, epoch_date
 from gavelworks.operators.upsert import KeyedTable
+from gavelworks.plans.exports.feeds import EVENTS, PEOPLE, feed_table
 from gavelworks.plans.people.changes import people_property_changes, property_changes
+from gavelworks.plans.people.erasure import erase_people
 from gavelworks.plans.people.history import ProfileHistory
+from gavelworks.sources.stored import StoredTable
 from gavelworks.sources.tables import read_table
-from tests.support import fail_once, input_records, rows, strict_json, table
+from tests.support import data_files, fail_once, input_records, rows, strict_json, table
 
 
 def timelines(data_dir):
@@ -54,13 +59,64 @@ def test_the_spelling_of_a_value_is_no_change(spark):
     assert rows(property_changes(profiles(spark, texts)), "member") == [("text",)]
 
 
+def test_numbers_are_compared_exactly_at_any_depth(spark):
+    pairs = {
+        "large": ("10000000", "1e7"),
+        "small": ("0.0001", "1E-4"),
+        "zero": ("-0.0", "0e5"),
+        "nested": ('[{"a": 10000000, "b": -0.0001}]', '[{"b": -10e-5, "a": 1.0e+7}]'),
+        "long": ("1234567890123456789", "1.234567890123456789e18"),
+        "last digit": ("1234567890123456789", "1234567890123456788"),
+        "sign": ("1", "-1"),
+        "type": ("1", '[0, "1e0"]'),
+        "null": ("null", '"null"'),
+    }
+    texts = {
+        side: "{%s}" % ", ".join(f'"{name}": {pair[side]}' for name, pair in pairs.items())
+        for side in (0, 1)
+    }
+    changed = rows(property_changes(profiles(spark, texts)), "member", "change")
+    assert changed == [(name, "changed") for name in ("last digit", "null", "sign", "type")]
+
+
+def test_an_erasure_follows_links_survives_a_stop_and_spares_other_days(spark, tmp_path, monkeypatch):
+    def identify(day, who, before):
+        link = {"event_name": "identify", "properties": json.dumps({"previous_id": before})}
+        return {"distinct_id": who, "processed_ms": day * DAY_MS, **link}
+
+    def stored(feed, *records):
+        target = feed_table(spark, f"{tmp_path}/{feed.name}")
+        source = table(spark, feed.source_table, *records)
+        target.append(source.withColumn("export_date", epoch_date(feed.clock)))
+        return target
+
+    links = [identify(0, "ann", "phone"), identify(1, "phone", "cookie"), identify(2, "bob", "tablet")]
+    events = stored(EVENTS, *links, identify(0, "", "ann"), identify(0, None, "ann"))
+    people = stored(PEOPLE, *({"distinct_id": who} for who in ("cookie", "cookie", "bob", "cy")))
+    requests = spark.createDataFrame([("ann",), ("ann",), ("cy",), ("",)], "distinct_id string")
+    other_day = data_files(f"{events.path}/export_date=1970-01-03")
+
+    fail_once(monkeypatch, StoredTable, "publish", after=True)
+    with pytest.raises(InterruptedError):
+        erase_people(events, people, requests)
+    assert rows(erase_people(events, people, requests)) == [
+        ("events", date(1970, 1, 1), 3, 2, 1),
+        ("events", date(1970, 1, 2), 1, 0, 1),
+        ("events", date(1970, 1, 3), 1, 1, 0),
+        ("people", None, 1, 1, 0),
+    ]
+    assert rows(spark.read.parquet(events.path), "distinct_id") == [(None,), ("",), ("bob",)]
+    assert rows(people.read(), "distinct_id") == [("bob",)]
+    assert data_files(f"{events.path}/export_date=1970-01-03") == other_day
+
+
 def test_a_late_change_splits_a_stored_period_even_after_a_stop(spark, tmp_path, monkeypatch):
     history = ProfileHistory(spark, str(tmp_path))
     history.merge(profiles(spark, {10: '{"plan": "pro"}', 30: '{"plan": "pro"}'}))
     assert rows(history.versions.read()) == [("ann", 1, "pro", None, 10, None, True)]
 
     late = profiles(spark, {20: '{"plan": "basic"}'})
-    fail_once(monkeypatch, KeyedTable, "replace_keys", after=False)
+    fail_once(monkeypatch, KeyedTable, "merge", after=False)
     with pytest.raises(InterruptedError):
         history.merge(late)
     history.merge(late)

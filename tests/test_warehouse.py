@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from gavelworks.catalog import jobs
+from gavelworks.functions.clock import DAY_MS
 from gavelworks.plain_sql import plain_sql
+from gavelworks.plans.exports.feeds import EVENTS, Span
+from gavelworks.plans.exports.steps import FeedExport
 from gavelworks.plans.monitoring.keys import RepeatedKeys, denorm_fanout_check
 from gavelworks.plans.warehouse.base import base_denorm, base_sources
+from gavelworks.plans.warehouse.database import Database
 from gavelworks.plans.warehouse.preview import bounded_column_scan
 from gavelworks.plans.warehouse.refresh import StoredBase, StoredTitles
 from gavelworks.plans.warehouse.relists import chain_outcomes, first_relists
 from gavelworks.plans.warehouse.resolutions import build_resolutions
 from gavelworks.plans.warehouse.titles import TitleRules, build_titles
+from gavelworks.sources.tables import SCHEMAS, read_table
 from tests.support import assert_matches_sql, input_records, rows, table, utc
 
 
@@ -111,6 +117,33 @@ def test_the_views_are_published_by_name(spark, awkward):
     assert not spark.sql("FROM titles_denorm JOIN resolutions_denorm USING (auction_id)").isEmpty()
 
 
+def test_other_sessions_read_current_tables_and_views_by_name(spark, awkward, tmp_path):
+    database = Database(spark, "house", str(tmp_path))
+    for name in SCHEMAS:
+        database.append(name, read_table(spark, awkward, name))
+    for _ in range(2):
+        database.publish_views()
+    database.replace("auctions", read_table(spark, awkward, "auctions"))
+
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    for view in ("titles_denorm", "resolutions_denorm", "base_denorm"):
+        assert reader.table(f"house.{view}").dtypes == jobs()[view](spark, awkward).dtypes
+        assert_matches_sql(reader.table(f"house.{view}"), plain_sql(view), awkward)
+
+
+def test_a_named_feed_shows_later_loads_and_no_replaced_rows(spark, tmp_path):
+    events = table(spark, "app_events", {"processed_ms": 1}, {"processed_ms": DAY_MS})
+    export = FeedExport(EVENTS, events, f"{tmp_path}/staging", f"{tmp_path}/events")
+    export.run(Span(None, 0))
+    Database(spark, "feeds", f"{tmp_path}/feeds").register("events", export.table)
+    assert spark.newSession().table("feeds.events").isEmpty()
+    for span in (Span(0, DAY_MS), Span()):
+        export.run(span)
+    found = rows(spark.newSession().table("feeds.events"), "export_date", "processed_ms")
+    assert found == [(date(1970, 1, 1), 1), (date(1970, 1, 2), DAY_MS)]
+
+
 def test_the_strict_fanout_check_names_the_relations(spark, awkward, empty):
     with pytest.raises(RepeatedKeys, match="keys repeat in payments"):
         denorm_fanout_check(spark, awkward, strict=True)
@@ -146,9 +179,9 @@ def test_late_payments_rewrite_only_their_months(spark, awkward, tmp_path):
     late_ids = sources["auctions"].where(undated_or_march).select(F.col("id").alias("auction_id"))
     stored = StoredBase(spark, str(tmp_path))
     stored.build({**sources, "payments": payments.join(late_ids, "auction_id", "left_anti")})
-    before = stored.table.folders()
+    before = stored.table.files()
 
     months = stored.refresh(sources, payments.join(late_ids, "auction_id"))
     assert rows(months) == [(None, None), (2018, 3)]
-    assert len(set(before) - set(stored.table.folders())) == 2 < len(before)
+    assert len(set(before) - set(stored.table.files())) == 2 < len(before)
     assert_matches_sql(stored.table.read(), plain_sql("base_denorm"), awkward)
