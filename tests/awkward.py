@@ -214,6 +214,9 @@ def _operating_records(draw: _Draw) -> dict[str, list[Record]]:
             auction_id=once_each,
             created_dt_est=WALL_CLOCKS,
             requested_dt_est=WALL_CLOCKS,
+            posted_dt_est=WALL_CLOCKS,
+            assigned_dt_est=WALL_CLOCKS,
+            picked_up_dt_est=WALL_CLOCKS,
             delivered_dt_est=WALL_CLOCKS,
             distance=[None, -1.0, 0.0, 99.9, 100.0, 499.9, 500.0],
             price_charged_to_customer=MONEY,
