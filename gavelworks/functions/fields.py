@@ -72,8 +72,8 @@ def faulty_fields(readings: Column, schema: T.StructType, *, null_elements: bool
             element = data_type.elementType
             each = F.transform(value, lambda one: of_value(one, element, path, null_elements))
             inside = F.array_join(each, "")
-        is_faulty = found["present"] | F.lit(not nullable)
-        return F.when(value.isNotNull(), inside).when(is_faulty, path + _BETWEEN_FAULTS).otherwise("")
+        own = F.when(found["present"] | F.lit(not nullable), path + _BETWEEN_FAULTS).otherwise("")
+        return F.when(value.isNotNull(), inside).otherwise(own)
 
     # Most records have no fault, and an empty text is much cheaper to make than an empty list.
     paths = F.split(of_fields(readings, schema, ""), _BETWEEN_FAULTS)

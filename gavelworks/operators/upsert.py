@@ -108,5 +108,6 @@ class KeyedTable(FoldedTable):
     def _newest(self, rows: DataFrame) -> DataFrame:
         """The first version supersedes nothing, so the bulk of the table is not aggregated."""
         key, version = F.struct(*self._keys), F.col(_VERSION)
-        newest = rows.where(version > 0).groupBy(key.alias("_key")).agg(F.max(version).alias("_new"))
+        changed = rows.where(version > 0).groupBy(key.alias("_key"))
+        newest = changed.agg(F.max(version).alias("_new"))
         return rows.join(newest, (key == F.col("_key")) & (version < F.col("_new")), "left_anti")

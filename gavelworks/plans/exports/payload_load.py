@@ -10,7 +10,7 @@ import logging
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,8 +75,8 @@ def append_checked(
     if taken := sorted({*carried} & {*schema.names}):
         raise InvalidSchema(f"the records already have the columns {', '.join(taken)}")
     fits = F.col("verdict") == "loaded"
-    checked = check_records(records, schema).withColumn("raw_text", F.when(~fits, F.col("raw_text")))
-    with cached(checked):
+    misfit_text = F.when(~fits, F.col("raw_text"))
+    with cached(check_records(records, schema).withColumn("raw_text", misfit_text)) as checked:
         misfits = checked.where(~fits).drop("fields")
         if strict and (bad := misfits.drop("raw_text").first()):
             raise BadRecord(f"nothing was loaded, because of {bad.asDict()}")

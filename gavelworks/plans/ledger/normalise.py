@@ -34,7 +34,7 @@ def normalise_records(
 
     ``entity`` names a record's table and stays as it is. The added struct ``refused`` is null,
     unless a date cannot be read: then it holds the record as it came and the names of its
-    ``unreadable_fields``. For ``add_offset`` see :func:`gavelworks.functions.iso_dates.iso_datetime`.
+    ``unreadable_fields``. For ``add_offset`` see :func:`iso_datetime`.
     """
     parsers = {"DATE": iso_date, "DATETIME": partial(iso_datetime, add_offset=add_offset)}
     for name, declared_type in declared.items():

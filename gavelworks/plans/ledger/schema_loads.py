@@ -62,10 +62,10 @@ def load_declared(
     target; its ``faults`` name the fields. No table changes until all rows have been written.
     """
     spark, records = fetch.sparkSession, with_ingest_date(fetch)
-    checked = {
-        entity: _checked(records.where(F.col("entity") == entity), read_schema(spark, to.schema_file))
-        for entity, to in targets.items()
-    }
+    checked = {}
+    for entity, target in targets.items():
+        schema = read_schema(spark, target.schema_file)
+        checked[entity] = _checked(records.where(F.col("entity") == entity), schema)
     quarantine = StoredTable(spark, f"{dataset}/refused")
     strangers = records.where(F.isnull("entity") | ~F.col("entity").isin(*targets))
     refused = [quarantine.draft(strangers.withColumn("faults", F.lit(["entity"])))]
@@ -98,12 +98,8 @@ def _checked(records: DataFrame, schema: T.StructType) -> DataFrame:
 def _readings(record: Column, given: T.StructType, declared: T.StructType) -> Column:
     if unknown := [name for name in declared.names if name not in given.names]:
         raise InvalidSchema(f"the records have no field {', '.join(unknown)}")
-    return F.struct(
-        *(
-            _reading(record[field.name], given[field.name].dataType, field.dataType).alias(field.name)
-            for field in declared
-        )
-    )
+    types = ((name, given[name].dataType, declared[name].dataType) for name in declared.names)
+    return F.struct(*(_reading(record[name], *both).alias(name) for name, *both in types))
 
 
 def _reading(value: Column, given: T.DataType, declared: T.DataType) -> Column:
@@ -137,10 +133,10 @@ def ledger_schema_file_load(
     """
     dataset = files.job_folder(spark, "ledger_schema_file_load")
     load_declared(read_table(spark, data_dir, "ledger_records"), dataset, targets)
-    tables = (
-        _times_as_text(target.stored(spark, dataset).read()).select(F.lit(entity).alias("entity"), "*")
-        for entity, target in targets.items()
-    )
+    tables = []
+    for entity, target in targets.items():
+        rows = _times_as_text(target.stored(spark, dataset).read())
+        tables.append(rows.select(F.lit(entity).alias("entity"), "*"))
     return union_all(tables, allow_missing=True)
 
 

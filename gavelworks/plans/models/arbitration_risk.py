@@ -69,11 +69,10 @@ def score_sales(
     described = described.withColumns(
         {**traits, "answers": F.coalesce("answers", F.array()), "label": flag("arbitrated")}
     )
-    for step in (
-        HashingTF(inputCol="answers", outputCol="report", numFeatures=hashed_width(given, "answer")),
-        VectorAssembler(inputCols=[*traits, "report"], outputCol="features"),
-    ):
-        described = step.transform(described)
+    width = hashed_width(given, "answer")
+    hashing = HashingTF(inputCol="answers", outputCol="report", numFeatures=width)
+    assembler = VectorAssembler(inputCols=[*traits, "report"], outputCol="features")
+    described = assembler.transform(hashing.transform(described))
     ridge = _RIDGE_STRENGTH / totals["sales"]
     regression = LogisticRegression(regParam=ridge, standardization=False, tol=1e-6)
     return _scored(described.where(~F.col("training")), regression.fit(described.where("training")))
@@ -83,7 +82,9 @@ def _scored(sales: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Apply the coefficients by a join, as the model itself cannot always be sent to executors."""
     coefficients = model.coefficients.toArray()
     used = np.flatnonzero(coefficients)
-    weights = sales.sparkSession.createDataFrame(pa.table({"at": used, "weight": coefficients[used]}))
+    weights = sales.sparkSession.createDataFrame(
+        pa.table({"at": used, "weight": coefficients[used]})
+    )
     vector = F.unwrap_udt("features")
     # Only a sparse vector lists its positions.
     entries = F.transform(

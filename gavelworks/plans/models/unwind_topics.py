@@ -37,7 +37,9 @@ def assign_topics(statuses: DataFrame, max_topics: int = MAX_TOPICS) -> DataFram
         F.regexp_extract_all(F.lower("unwound_notes"), F.lit(_WORD), 0),
         F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " "),
     )
-    unwinds = materialise(first_unwinds(statuses).select("auction_id", "status_id", words.alias("words")))
+    unwinds = materialise(
+        first_unwinds(statuses).select("auction_id", "status_id", words.alias("words"))
+    )
     uses = unwinds.select("auction_id", F.explode("words").alias("word"))
     recurring, found = materialise_with(
         uses.groupBy("word").count().where(F.col("count") > 1), words=F.count("*")

@@ -48,17 +48,18 @@ class FeedWatch:
         checked_ms = epoch_ms(at or datetime.now(UTC))
         feeds = materialise(self._feeds_at(data_dir, checked_ms))
         never = F.lit(None).cast("bigint").alias("resolved_ms")
-        due = feeds.where("overdue").select(*_SILENCE, F.col("checked_ms").alias("raised_ms"), never)
+        now = F.lit(checked_ms).cast("bigint")
+        due = feeds.where("overdue").select(*_SILENCE, now.alias("raised_ms"), never)
         known = self.alerts.read() if self.alerts.stored.exists() else due.limit(0)
 
         silences = known.select(F.struct(*_SILENCE).alias("silence"))
         new = due.join(silences, F.struct(*_SILENCE) == F.col("silence"), "left_anti")
-        newest = feeds.select("feed", "checked_ms", F.col("last_record_ms").alias("newest")).dropna()
+        newest = feeds.select("feed", F.col("last_record_ms").alias("newest")).dropna()
         resolved = (
             known.where(F.isnull("resolved_ms"))
             .join(newest, "feed")
             .where(F.isnull("last_record_ms") | (F.col("last_record_ms") < F.col("newest")))
-            .select(*_SILENCE, "raised_ms", F.col("checked_ms").alias("resolved_ms"))
+            .select(*_SILENCE, "raised_ms", now.alias("resolved_ms"))
         )
         changes, found = materialise_with(
             new.unionByName(resolved),

@@ -17,7 +17,8 @@ def sale_margins(auctions: DataFrame, ledger: DataFrame, arbitrations: DataFrame
     so they cannot multiply each other and a crowded auction is reduced before the shuffle.
     """
     is_invoice, is_bill = F.col("entity") == "invoice", F.col("entity") == "bill"
-    records = current_versions(ledger.where(is_invoice | is_bill), "auction_id", "total_amt", "balance")
+    booked = ledger.where(is_invoice | is_bill)
+    records = current_versions(booked, "auction_id", "total_amt", "balance")
     costs = arbitrations.distinct().select("auction_id", "adj_total_amount")
     totals = (
         records.unionByName(costs, allowMissingColumns=True)

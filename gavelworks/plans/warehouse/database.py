@@ -95,7 +95,8 @@ def _titles(database: str, rules: TitleRules, zone: str) -> str:
         FROM facts
         LEFT SEMI JOIN {database}.auctions known ON known.id = facts.auction_id
         LEFT JOIN {database}.condition_answers answers
-            ON answers.auction_id = facts.auction_id AND question_id = {rules.attached_question:d}"""
+            ON answers.auction_id = facts.auction_id
+            AND question_id = {rules.attached_question:d}"""
 
 
 def _resolutions(database: str, house_dealer: int, zone: str) -> str:

@@ -183,7 +183,9 @@ class StoredTable:
                 files.retire(self.spark, draft, f"{aside}/draft")
         return state
 
-    def _scan(self, root: str, schema: StructType, parts: Collection[str] | None = None) -> DataFrame:
+    def _scan(
+        self, root: str, schema: StructType, parts: Collection[str] | None = None
+    ) -> DataFrame:
         paths = [root] if parts is None else [f"{root}/{part}" for part in parts]
         reader = self.spark.read.schema(schema).option("basePath", root)
         return reader.parquet(*paths).select(*schema.names)

@@ -176,7 +176,8 @@ def _silences(blocks: DataFrame) -> DataFrame:
     before = F.lag("last_ms").over(Window.partitionBy("feed").orderBy("block"))
     last, following = F.col("last_record_ms"), F.col("next_record_ms")
     return (
-        blocks.select("feed", before.alias("last_record_ms"), F.col("first_ms").alias("next_record_ms"))
+        blocks.withColumns({"last_record_ms": before, "next_record_ms": F.col("first_ms")})
+        .select("feed", last, following)
         .where(following - last > SILENCE_MS)
         .withColumn("empty_slices", floor_div(following, SLICE_MS) - floor_div(last, SLICE_MS) - 1)
     )

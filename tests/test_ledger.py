@@ -132,7 +132,7 @@ def test_appends_write_every_row_and_leave_earlier_days_untouched(spark, tmp_pat
     entities = ["invoice", "invoice", "", "../x:é*"]
     later = fetch(spark, *({"entity": name, "fetched_at": utc("2018-11-02")} for name in entities))
     assert tables.append(with_ingest_date(later)) == 4
-    assert {name: tables.read(name).count() for name in entities} == {"invoice": 3, "": 1, "../x:é*": 1}
+    assert [tables.read(name).count() for name in entities] == [3, 3, 1, 1]
     assert earlier.items() < data_files(tmp_path).items()
     assert data_files(tmp_path) == data_files(tmp_path / "dataset")
     assert rows(tables.read(), "entity") == sorted((name,) for name in ["invoice", *entities])

@@ -10,7 +10,9 @@ def test_a_silence_is_raised_once_while_it_lasts_and_resolved_after(spark, tmp_p
     def at(minute):
         return ms(f"2018-12-10 00:{minute:02}")
 
-    data_dir = write_tables(tmp_path / "data", app_events=[{"processed_ms": at(n)} for n in (0, 20)])
+    data_dir = write_tables(
+        tmp_path / "data", app_events=[{"processed_ms": at(n)} for n in (0, 20)]
+    )
 
     def check(minute):
         watch = FeedWatch(spark, f"{tmp_path}/alerts")
@@ -25,5 +27,7 @@ def test_a_silence_is_raised_once_while_it_lasts_and_resolved_after(spark, tmp_p
     assert check(20)[0] == ("events", 2, at(20), 0, False, False)
 
     watch = FeedWatch(spark, f"{tmp_path}/alerts")
-    assert rows(watch.alerts.read()) == [("events", at(0), at(6), at(20)), ("people", None, at(5), None)]
+    assert rows(watch.alerts.read()) == [
+        ("events", at(0), at(6), at(20)), ("people", None, at(5), None)
+    ]
     assert rows(watch.check(data_dir), "feed", "raised") == [("events", True), ("people", False)]

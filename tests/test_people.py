@@ -79,7 +79,9 @@ def test_numbers_are_compared_exactly_at_any_depth(spark):
     assert changed == [(name, "changed") for name in ("last digit", "null", "sign", "type")]
 
 
-def test_an_erasure_follows_links_survives_a_stop_and_spares_other_days(spark, tmp_path, monkeypatch):
+def test_an_erasure_follows_links_survives_a_stop_and_spares_other_days(
+    spark, tmp_path, monkeypatch
+):
     def identify(day, who, before):
         link = {"event_name": "identify", "properties": json.dumps({"previous_id": before})}
         return {"distinct_id": who, "processed_ms": day * DAY_MS, **link}
@@ -90,7 +92,9 @@ def test_an_erasure_follows_links_survives_a_stop_and_spares_other_days(spark, t
         target.append(source.withColumn("export_date", epoch_date(feed.clock)))
         return target
 
-    links = [identify(0, "ann", "phone"), identify(1, "phone", "cookie"), identify(2, "bob", "tablet")]
+    links = [
+        identify(0, "ann", "phone"), identify(1, "phone", "cookie"), identify(2, "bob", "tablet")
+    ]
     events = stored(EVENTS, *links, identify(0, "", "ann"), identify(0, None, "ann"))
     people = stored(PEOPLE, *({"distinct_id": who} for who in ("cookie", "cookie", "bob", "cy")))
     requests = spark.createDataFrame([("ann",), ("ann",), ("cy",), ("",)], "distinct_id string")

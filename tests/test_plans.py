@@ -117,7 +117,9 @@ def test_each_ledger_date_is_parsed_once(spark, sample):
 def test_the_daily_append_pushes_the_time_of_the_fetch_into_the_scan(spark, sample, monkeypatch):
     batches, append = [], EntityTables.append
     monkeypatch.setattr(
-        EntityTables, "append", lambda self, batch: batches.append(batch) or append(self, batch.limit(0))
+        EntityTables, "append", lambda self, batch: batches.append(batch) or append(
+            self, batch.limit(0)
+        )
     )
     JOBS["ledger_daily_append"](spark, sample)
     assert "LessThan(fetched_at" in plan(batches[0])

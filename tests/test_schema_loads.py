@@ -60,7 +60,9 @@ def test_every_type_loads_or_is_named_as_a_fault_at_any_depth(spark, tmp_path):
         "{}{}": ["$"],
     }
     (tmp_path / "in").mkdir()
-    (tmp_path / "in/lines").write_text("\n".join([json.dumps(part(good, good)), '{"a": 1}', *misfits]))
+    (tmp_path / "in/lines").write_text(
+        "\n".join([json.dumps(part(good, good)), '{"a": 1}', *misfits])
+    )
     stored, quarantine = (StoredTable(spark, f"{tmp_path}/{name}") for name in ("table", "refused"))
     load_lines(f"{tmp_path}/in", schema, stored, quarantine)
 
@@ -82,7 +84,9 @@ def test_the_ledger_is_loaded_nested(spark, job_rows, tmp_path):
         ("invoice", 2, faults.split(), *[None] * 6),
     ]
     with pytest.raises(BadRecord, match="line_items.detail.item"):
-        nested_schema_load(spark, write_tables(tmp_path / "bad", ledger_records=[faulty]), strict=True)
+        nested_schema_load(
+            spark, write_tables(tmp_path / "bad", ledger_records=[faulty]), strict=True
+        )
 
 
 def test_each_entity_is_loaded_as_its_own_file_declares(job_rows):
@@ -109,7 +113,9 @@ def test_each_entity_is_loaded_as_its_own_file_declares(job_rows):
 
 def test_tables_are_reused_and_refused_records_name_their_fields(spark, tmp_path):
     contact = field("contact", "RECORD", fields=[field("name", "STRING", "REQUIRED")])
-    targets = {"invoice": Target("mine", schema_file(tmp_path, contact, field("due_date", "TIMESTAMP")))}
+    targets = {
+        "invoice": Target("mine", schema_file(tmp_path, contact, field("due_date", "TIMESTAMP")))
+    }
     fetch = table(
         spark,
         "ledger_records",
@@ -122,12 +128,19 @@ def test_tables_are_reused_and_refused_records_name_their_fields(spark, tmp_path
     loaded = spark.read.parquet(f"{tmp_path}/mine")
     assert rows(loaded) == [({"name": " "}, utc("2018-01-01"), date(2018, 12, 11))] * 2
     refused = spark.read.parquet(f"{tmp_path}/refused").distinct()
-    assert rows(refused, "record_id", "faults") == [(2, ["contact.name", "due_date"]), (3, ["entity"])]
+    assert rows(refused, "record_id", "faults") == [
+        (2, ["contact.name", "due_date"]), (3, ["entity"])
+    ]
 
 
-@pytest.mark.parametrize("wrong", [field("a", "TEXT"), field("unknown", "DATE"), field("tags", "DATE")])
+@pytest.mark.parametrize(
+    "wrong", [field("a", "TEXT"), field("unknown", "DATE"), field("tags", "DATE")]
+)
 def test_one_unusable_schema_stops_the_load_before_any_data_moves(spark, tmp_path, wrong):
-    targets = {"bill": Target("a", "ledger_bill.json"), "invoice": Target("b", schema_file(tmp_path, wrong))}
+    targets = {
+        "bill": Target("a", "ledger_bill.json"),
+        "invoice": Target("b", schema_file(tmp_path, wrong)),
+    }
     with pytest.raises(InvalidSchema):
         load_declared(table(spark, "ledger_records", record(1)), f"{tmp_path}/dataset", targets)
     assert not (tmp_path / "dataset").exists()

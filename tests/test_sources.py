@@ -36,7 +36,9 @@ def later_run(stored, monkeypatch):
     monkeypatch.setattr(files, "_own_paths", set())
 
 
-def test_replacing_leaves_other_files_and_deletes_nothing_of_an_earlier_run(stored, days, later_run):
+def test_replacing_leaves_other_files_and_deletes_nothing_of_an_earlier_run(
+    stored, days, later_run
+):
     before = data_files(stored.path)
     replaced = stored.files_holding(lambda found: found.where("note > 'a'"))
     stored.replace(replaced, days((2, "new")))

@@ -235,10 +235,12 @@ class TestFilesOutOfOrder:
     NEWEST_FIRST = [[event(days * DAY_MS, days * DAY_MS)] for days in (30, 29, 28, 0)]
 
     def test_counts_lose_no_row(self, spark, home, follow):
-        assert rows(follow(SliceCounts(spark, home), *self.NEWEST_FIRST).result(), "records") == [(1,)] * 4
+        job = follow(SliceCounts(spark, home), *self.NEWEST_FIRST)
+        assert rows(job.result(), "records") == [(1,)] * 4
 
     def test_hours_lose_no_row(self, spark, home, follow):
-        assert rows(follow(HourlyCounts(spark, home), *self.NEWEST_FIRST).result(), "events") == [(1,)] * 4
+        job = follow(HourlyCounts(spark, home), *self.NEWEST_FIRST)
+        assert rows(job.result(), "events") == [(1,)] * 4
 
     def test_an_event_too_old_to_be_checked_is_set_aside(self, spark, home, follow):
         job = follow(EventDedup(spark, home), *self.NEWEST_FIRST)
@@ -249,7 +251,9 @@ class TestFilesOutOfOrder:
         def named(name, *days):
             return [event(day * DAY_MS, day * DAY_MS, event_name=name) for day in days]
 
-        job = follow(ViewToBid(spark, home), named("view_auction", 0, 28, 30), named("place_bid", 0, 28))
+        job = follow(
+            ViewToBid(spark, home), named("view_auction", 0, 28, 30), named("place_bid", 0, 28)
+        )
         assert rows(job.result(), "bid_at") == [(utc("2019-01-07 12:00"),)]
         assert rows(job.set_aside.read(), "event_name", "processed_ms") == [("place_bid", NOON)]
 

@@ -81,7 +81,9 @@ def test_funnel_steps_count_in_order_and_within_a_day(job_rows):
 
 
 def test_retention_weeks_start_on_monday(job_rows):
-    days = [("ann", "03"), ("ann", "04"), ("ann", "17"), ("bob", "09"), ("bob", "10"), ("guest", "03")]
+    days = [
+        ("ann", "03"), ("ann", "04"), ("ann", "17"), ("bob", "09"), ("bob", "10"), ("guest", "03")
+    ]
     assert job_rows(
         "weekly_retention",
         app_events=[event(who, "search", f"2018-12-{day}") for who, day in days],

@@ -111,7 +111,9 @@ def test_turnaround_sums_the_working_days_after_the_sale(job_rows):
 
 def test_the_backlog_ages_until_its_oldest_item_closes(job_rows):
     spans = [(at(1), at(3)), (at(1), at(3)), (at(2), None), (at(4), at(4, 9)), (at(3), at(2))]
-    title = {"title_received_date": utc("2018-12-02 04:00"), "title_sent_date": utc("2018-12-02 05:00")}
+    title = {
+        "title_received_date": utc("2018-12-02 04:00"), "title_sent_date": utc("2018-12-02 05:00")
+    }
     assert job_rows(
         "open_work_daily",
         auction_arbitrations=[{"arb_open_dt_est": a, "arb_close_dt_est": b} for a, b in spans],
@@ -133,7 +135,9 @@ def test_arbitration_costs_add_up_in_every_subtotal(job_rows):
     green, unknown = (2, 1, 1, 1, 0.5, 7, 0, 4), (2, 0, 0, 0, 0, 0, 0, 0)
     assert job_rows(
         "arbitration_cost_rollup",
-        auctions=[sale(1, green_light=True), sale(2, green_light=True), sale(3, None), sale(4, None)],
+        auctions=[
+            sale(1, green_light=True), sale(2, green_light=True), sale(3, None), sale(4, None)
+        ],
         auction_arbitrations=[upheld, upheld, still_open],
     ) == [
         ("2018-12", "all", *green),
@@ -194,7 +198,9 @@ def test_a_sales_payment_is_its_latest_paid_one(job_rows):
         payment(2, None, at(2), "check"),
         payment(3),
     ]
-    found = job_rows("payment_method_mix", auctions=map(sale, range(1, 5)), auction_payments=payments)
+    found = job_rows(
+        "payment_method_mix", auctions=map(sale, range(1, 5)), auction_payments=payments
+    )
     assert found == [(DECEMBER, 4, 1, 0, 1, 1, 0, 1, 1.5)]
 
 
@@ -223,7 +229,9 @@ def test_a_buyer_is_scored_once_per_purchase(job_rows):
             payment(2, 20, at(5), status="failed"),
             payment(3, 21),
         ],
-        auction_arbitrations=[{"auction_id": 1, "any_valid": True, **money(adj_total_amount=6)}] * 2,
+        auction_arbitrations=[
+            {"auction_id": 1, "any_valid": True, **money(adj_total_amount=6)}
+        ] * 2,
         ledger_records=[record(1, n, dealer_id=20, **money(balance=90 - 50 * n)) for n in (0, 1)],
     ) == [(20, 2, 1, 5.0, 1, 1, 1, 6, 40)]
 
@@ -264,9 +272,19 @@ def test_lines_are_those_of_the_highest_version(job_rows):
 
 
 def test_balances_are_aged_by_the_date_as_written(job_rows):
-    due = ["2018-12-10", "2018-12-09T23:00-05:00", "20181110", "2018-11-09", "2018-09-11", "2018-09-10", "?"]
+    due = [
+        "2018-12-10",
+        "2018-12-09T23:00-05:00",
+        "20181110",
+        "2018-11-09",
+        "2018-09-11",
+        "2018-09-10",
+        "?",
+    ]
     ledger = [record(n, due_date=text, **money(balance=2**n)) for n, text in enumerate(due)]
-    found = job_rows("ledger_balance_aging", ledger_records=[*ledger, record(9, **money(balance=0))])
+    found = job_rows(
+        "ledger_balance_aging", ledger_records=[*ledger, record(9, **money(balance=0))]
+    )
     assert found == [("invoice", None, 7, 127, 1, 2 + 4, 8 + 16, 32, 64)]
 
 
