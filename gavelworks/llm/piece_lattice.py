@@ -13,10 +13,11 @@ any grouping, gives the best path of the whole text.
 from __future__ import annotations
 
 import math
-import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +26,11 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 _SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-_WORD = re.compile(f"{_SPACE}*+[^{_SPACE}]+|{_SPACE}+")
-_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 400_000, 32
+_WORDS_PER_CALL = 10_000
+
+# Protocol buffers merge what is appended to them. These bytes set the normaliser's fields
+# add_dummy_prefix and remove_extra_whitespaces to false, so that text is taken as it stands.
+_AS_IT_STANDS = b"\x1a\x04\x18\x00\x20\x00"
 
 # A state is a piece's start in the whole text, shifted by these bits, plus its length.
 _LENGTH_BITS = 16
@@ -51,7 +55,7 @@ class PieceModel:
     def __init__(self, model: bytes) -> None:
         whole = SentencePieceProcessor(model_proto=model)
         self.normalise = whole.normalize
-        self._adds_space = whole.normalize("a") != "a"
+        self._added_space = " " if whole.normalize("a") != "a" else ""
         self._unknown = whole.unk_id()
         self._scores: dict[str, float] = {}
         surfaces = []
@@ -65,15 +69,24 @@ class PieceModel:
                 self._scores[piece] = whole.get_score(number)
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._longest = max(map(len, self._scores))
-        self._joined = {piece[at : at + 2] for piece in self._scores for at in range(len(piece) - 1)}
+        self._joined = {a + b for piece in self._scores for a, b in pairwise(piece)}
         self._spans_words = any(a != _SPACE and b == _SPACE for a, b in self._joined)
-        self._ids = _RememberedIds(model)
-
-    def encode(self, normalised: str) -> bytes:
-        """The ids of a normalised text, four bytes each. A word is worked out only once."""
-        if self._spans_words:
-            return self._ids[normalised]
-        return b"".join(map(self._ids.__getitem__, _WORD.findall(normalised)))
+        self._segment = SentencePieceProcessor(model_proto=model + _AS_IT_STANDS).encode
+        self._ids = lru_cache(1 << 16)(self._segment)
+
+    def encode(self, normalised: Sequence[str]) -> pa.ListArray:
+        """The ids of normalised texts. No piece spans two words, so each word is solved once."""
+        words, bounds = self._words(pa.array(normalised, pa.large_string()))
+        different = words.dictionary_encode()
+        sizes, numbers = array("i", [0]), array("i")
+        for start in range(0, len(different.dictionary), _WORDS_PER_CALL):
+            some = different.dictionary.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
+            solved = self._segment(some.tolist(), num_threads=1)
+            sizes.extend(map(len, solved))
+            numbers.extend(chain.from_iterable(solved))
+        of_word = pa.ListArray.from_arrays(np.cumsum(sizes, dtype=np.int32), np.array(numbers))
+        ids = of_word.take(different.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The texts of lists of ids. A null id, or one outside the vocabulary, is unknown."""
@@ -82,14 +95,15 @@ class PieceModel:
         offsets = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_pylist()])
         pieces = pa.LargeListArray.from_arrays(offsets, self._surfaces.take(known))
         joined = pc.binary_join(pieces, pa.scalar(b"", pa.large_binary())).to_pylist()
-        return [text.decode(errors="replace").removeprefix(" " * self._adds_space) for text in joined]
+        return [text.decode(errors="replace").removeprefix(self._added_space) for text in joined]
 
     def chunks(self, text: str, size: int) -> list[Chunk]:
         """Normalise a text and cut it every ``size`` characters, wherever that falls."""
         whole, found = self.normalise(text), []
         for begin in range(0, max(1, len(whole)), size):
             offset, end = max(0, begin - self._longest), min(len(whole), begin + size)
-            found.append(Chunk(whole[offset : end + self._longest], offset, begin - offset, end - offset))
+            with_margins = whole[offset : end + self._longest]
+            found.append(Chunk(with_margins, offset, begin - offset, end - offset))
         return found
 
     def transfer(self, chunk: Chunk) -> Matrix:
@@ -130,27 +144,45 @@ class PieceModel:
             for entry, score in scores.items()
         ]
 
-    def backtrace(self, chunk: Chunk, entry: int, exit: int) -> bytes:
-        """The ids of the pieces that start in a chunk, given the states at its two ends.
+    def backtrace(self, chunks: Sequence[Chunk], states: Sequence[tuple[int, int]]) -> list:
+        """The ids of the pieces that start in each chunk, given the states at its two ends.
 
         Any stretch of the best path is the best path of its own text.
         """
-        (first, length), (last, last_length) = (divmod(s, 1 << _LENGTH_BITS) for s in (entry, exit))
-        text = chunk.text[first - chunk.offset : last + last_length - chunk.offset]
-        return self.encode(text)[len(self._ids[text[:length]]) :]
+        stretches, skipped = [], []
+        for chunk, ends in zip(chunks, states):
+            (first, length), (last, last_length) = (divmod(s, 1 << _LENGTH_BITS) for s in ends)
+            stretches.append(chunk.text[first - chunk.offset : last + last_length - chunk.offset])
+            skipped.append(len(self._ids(stretches[-1][:length])))
+        return [ids.values[skip:].to_numpy() for ids, skip in zip(self.encode(stretches), skipped)]
+
+    def _words(self, texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+        """The same bytes, cut before each run of spaces too, and each text's first word."""
+        _, offsets, content = texts.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
+        data = np.frombuffer(content, np.uint8, offsets[-1])
+        is_cut = np.zeros(len(data) + 1, bool)
+        if not self._spans_words:
+            first, second, third = _SPACE.encode()
+            is_cut[:-3] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+            is_cut[3:] &= ~is_cut[:-3]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+        return words, np.searchsorted(cuts, offsets)
 
     def _piece_ends(self, text: str, start: int) -> Iterator[int]:
         """Any one character is a step, if need be as bytes; so is a piece that the model forms."""
         yield start + 1
         for stop in range(start + 2, min(len(text), start + self._longest) + 1):
-            if text[start:stop] in self._scores and len(self._ids[text[start:stop]]) == 4:
+            if text[start:stop] in self._scores and len(self._ids(text[start:stop])) == 1:
                 yield stop
 
     def _is_sure_cut(self, text: str, at: int) -> bool:
         return not at or text[at - 1 : at + 1] not in self._joined
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        return self._ids[left + right] == self._ids[left] + self._ids[right]
+        return self._ids(left + right) == self._ids(left) + self._ids(right)
 
 
 def boundary_states(matrices: Sequence[Matrix]) -> list[tuple[int, int]]:
@@ -177,23 +209,3 @@ def _product(matrices: Sequence[Matrix]) -> dict[tuple[int, int], tuple[float, t
 
 def _state(start: int, length: int) -> int:
     return start << _LENGTH_BITS | length
-
-
-class _RememberedIds(dict):
-    """The model's own ids for a stretch of normalised text, remembered if it is short."""
-
-    # Protocol buffers merge what is appended to them. These bytes set the normaliser's fields
-    # add_dummy_prefix and remove_extra_whitespaces to false, so a stretch is taken as it stands.
-    _AS_IT_STANDS = b"\x1a\x04\x18\x00\x20\x00"
-
-    def __init__(self, model: bytes) -> None:
-        super().__init__()
-        self._encode = SentencePieceProcessor(model_proto=model + self._AS_IT_STANDS).encode
-
-    def __missing__(self, text: str) -> bytes:
-        ids = array("i", self._encode(text)).tobytes()
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(text) <= _REMEMBERED_LENGTH:
-            self[text] = ids
-        return ids

@@ -8,15 +8,15 @@ multiplied; the chunks are then traced back independently, each between its two
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from operator import eq
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelworks.llm.batches import readable, sliced_udf, unused_name
+from gavelworks.llm.batches import as_struct, readable, sliced_udf, unused_name, with_fields
 from gavelworks.llm.piece_lattice import Chunk, PieceModel, boundary_states
 from gavelworks.llm.tables import read_corpus
 from gavelworks.operators.joins import lookup_join
@@ -24,6 +24,8 @@ from gavelworks.operators.joins import lookup_join
 MODEL_FILE = "piece_bpe_32k.model"
 CHUNK_CHARS = 32_768
 
+# The more text is encoded together, the more of its words repeat.
+_SLICE_SIZE = 4 << 20
 _CHUNKS = "array<struct<text: string, offset: bigint, begin: int, end: int>>"
 _MATRIX = "array<struct<entry: bigint, exit: bigint, score: double>>"
 _STATES = "array<struct<entry: bigint, exit: bigint>>"
@@ -39,22 +41,23 @@ class SentencePieces:
         self._model = Path(model_path or Path(os.environ["TOKENIZER_DIR"], MODEL_FILE)).read_bytes()
 
     def encode(self, docs: DataFrame, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-        """Add the ``token_ids`` of each whole ``text``, in place of any column of that name.
+        """Add each whole ``text``'s ``token_ids``, and whether they decode to it (``round_trip``).
 
-        They are the ids that SentencePiece itself gives, whatever ``chunk_chars`` is. A null or
+        The ids are those that SentencePiece itself gives, whatever ``chunk_chars`` is. A null or
         empty text has none, and the spelling of a control token in a text is ordinary text.
-        Repeated rows stay repeated; copies of a giant text are encoded once.
+        Columns of the two names are replaced. Repeated rows stay repeated, though copies of a
+        giant text are encoded once.
         """
         text = readable("text")
-        docs, digest = docs.drop("token_ids"), unused_name(docs, "digest")
+        docs, digest = docs.drop("token_ids", "round_trip"), unused_name(docs, "digest")
         is_giant = F.coalesce(F.octet_length("text") > chunk_chars, F.lit(False))
         giants = docs.where(is_giant).withColumn(digest, F.unhex(F.sha2(text, 256)))
         scanned = self._scan(giants.select(digest, text).toDF("digest", "text"), chunk_chars)
-        in_one_go = self._function(_encode_whole, "array<int>")
-        return (
-            docs.where(~is_giant)
-            .withColumn("token_ids", in_one_go(text))
-            .union(lookup_join(giants, scanned.toDF(digest, "token_ids"), [digest]).drop(digest))
+        in_one_go = self._function(_encode_whole, "token_ids array<int>, round_trip boolean")
+        return with_fields(docs.where(~is_giant), in_one_go(text)).union(
+            lookup_join(giants, scanned.toDF(digest, "token_ids"), [digest])
+            .withColumn("round_trip", self.decode("token_ids") == text)
+            .drop(digest)
         )
 
     def decode(self, token_ids: Column | str) -> Column:
@@ -100,26 +103,24 @@ class SentencePieces:
                 loaded.append(PieceModel(content))
             return compute(loaded[0], values)
 
-        return sliced_udf(with_model, result)
+        return sliced_udf(with_model, result, _SLICE_SIZE)
 
 
 def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, and say whether decoding its ids gives its text back."""
-    tokenizer = SentencePieces()
-    return tokenizer.encode(read_corpus(spark, data_dir, "documents")).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (tokenizer.decode("token_ids") == readable("text")).alias("round_trip"),
-    )
+    encoded = SentencePieces().encode(read_corpus(spark, data_dir, "documents"))
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "token_ids", "round_trip")
 
 
 def _in_order(column: str) -> Column:
     return F.sort_array(F.collect_list(F.struct("position", column)))[column]
 
 
-def _encode_whole(model: PieceModel, texts: pa.Array) -> pa.ListArray:
-    return _id_lists(model.encode(model.normalise(text)) for text in texts.to_pylist())
+def _encode_whole(model: PieceModel, texts: pa.Array) -> pa.StructArray:
+    given = texts.to_pylist()
+    ids = model.encode(list(map(model.normalise, given)))
+    return as_struct(token_ids=ids, round_trip=pa.array(map(eq, model.decode(ids), given)))
 
 
 def _transfer(model: PieceModel, chunks: pa.Array) -> list:
@@ -133,12 +134,6 @@ def _multiply(texts: pa.Array) -> list:
     ]
 
 
-def _backtrace(model: PieceModel, chunks: pa.Array) -> pa.ListArray:
-    rows = (row.values() for row in chunks.to_pylist())
-    return _id_lists(model.backtrace(Chunk(*chunk), entry, exit) for *chunk, entry, exit in rows)
-
-
-def _id_lists(packed: Iterable[bytes]) -> pa.ListArray:
-    packed = list(packed)
-    offsets = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+def _backtrace(model: PieceModel, chunks: pa.Array) -> list:
+    rows = [tuple(row.values()) for row in chunks.to_pylist()]
+    return model.backtrace([Chunk(*row[:-2]) for row in rows], [row[-2:] for row in rows])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from array import array
 from pathlib import Path
 from random import Random
 
@@ -32,8 +31,7 @@ def whole(content):
 def scanned(model, text, size):
     chunks = model.chunks(text, size)
     states = boundary_states([model.transfer(chunk) for chunk in chunks])
-    traced = (model.backtrace(chunk, *ends) for chunk, ends in zip(chunks, states))
-    return array("i", b"".join(traced)).tolist()
+    return [number for ids in model.backtrace(chunks, states) for number in ids.tolist()]
 
 
 @pytest.mark.parametrize("size", [1, 3, 17, 64])
