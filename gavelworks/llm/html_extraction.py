@@ -33,26 +33,32 @@ class Stretch:
     def weight(self) -> int:
         return sum(line.weight for line in self.lines)
 
+    @property
+    def has_headline(self) -> bool:
+        return any(line.is_headline for line in self.lines)
+
 
 @dataclass(frozen=True)
 class LineBlocks:
     """How the distribution is read.
 
-    Sums run over ``window`` lines. The heaviest stretch is the article, however short it is;
-    where the page has an ``article`` or ``main`` element, stretches inside come first. It goes on
-    in other stretches of the same element, and in those of a like element beside it that surge to
+    Sums run over ``window`` lines. The heaviest stretch is the article, however short it is. One
+    under a headline weighs ``headline_factor`` times its length, and where the page has an
+    ``article`` or ``main`` element, stretches inside come first. The article goes on in other
+    stretches of the same element, and in those of a like element beside it that surge to
     ``surge_chars`` and to ``surge_share`` of its own peak.
     """
 
     window: int = 3
     surge_chars: int = 80
     surge_share: float = 0.3
+    headline_factor: float = 4.0
 
     def main_text(self, html: str) -> str:
         """The blocks from the article's first surge to its last dive, one per line."""
         if not (stretches := self.stretches(text_lines(html))):
             return ""
-        main = max(stretches, key=lambda stretch: (stretch.region.in_main, stretch.weight))
+        main = max(stretches, key=self._claim)
         own = [at for at, stretch in enumerate(stretches) if self._continues(main, stretch)]
         kept = stretches[own[0] : own[-1] + 1]
         return "\n".join(line.text for stretch in kept for line in stretch.lines)
@@ -80,11 +86,21 @@ class LineBlocks:
                 spaced += [Line("", 0, line.region)] * self.window
         return spaced
 
+    def _claim(self, stretch: Stretch) -> tuple[bool, float]:
+        is_headed = stretch.has_headline and len(stretch.lines) > 1
+        return stretch.region.in_main, stretch.weight * (self.headline_factor if is_headed else 1)
+
     def _continues(self, main: Stretch, other: Stretch) -> bool:
         here, there = main.region, other.region
         if here is there or (here.in_main and there.in_main and not here.article):
             return True
+        share_a_box = here.parent in (there, there.parent) and here.parent.tag in ("div", "section")
+        if share_a_box and other.has_headline and not main.has_headline:
+            return True
         alike = (here.parent, here.tag, here.classes) == (there.parent, there.tag, there.classes)
+        # Divisions without a class are all alike, so only their size can speak for them.
+        if alike and (here.tag, here.classes) == ("div", ""):
+            alike = other.weight >= 2 * self.surge_share * main.weight
         surges = other.peak >= max(self.surge_chars, self.surge_share * main.peak)
         return surges and (alike or there.parent is here)
 

@@ -25,6 +25,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _FURNITURE_TAGS = frozenset(
     "nav aside footer dialog menu button select label template svg object video audio".split()
 )
+_NEVER_FURNITURE = frozenset("html body main h1".split())
 _FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager search masthead
     banner topbar footer contentinfo copyright sidebar complementary widget related share social
@@ -41,6 +42,9 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_INNER_CAPITAL = re.compile("(?<=[a-z])(?=[A-Z][a-z])")
+# A class such as ``has-sidebar`` or ``tag-ads`` tells of something else than its own element.
+_ABOUT_OTHERS = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -69,6 +73,7 @@ class Line:
     text: str
     weight: int
     region: Element
+    is_headline: bool = False
 
 
 def text_lines(html: str) -> list[Line]:
@@ -136,9 +141,9 @@ class _Page:
 
     def _element(self, tag: str, attributes: str) -> Element:
         parent = self._top
-        named = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+        spelled = _INNER_CAPITAL.sub("-", attributes).lower()
+        named = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(spelled)}
         classes, role = named.get("class", ""), named.get("role", "")
-        words = re.findall("[a-z]+", f"{classes} {role} {named.get('id', '')}") if named else []
         own = Element(tag, parent, classes, chars_before=self._chars)
         own.landmarks_before = self._landmarks
         own.is_furniture = (
@@ -153,12 +158,20 @@ class _Page:
         own.article = parent.article or (own if "article" in (tag, role) else None)
         own.container = own if tag in _CONTAINERS else parent.container
         own.suspect = parent.suspect
-        hinted = not _FURNITURE_WORDS.isdisjoint(words) or ("header" in words and not own.in_main)
-        if tag == "form" or (hinted and tag not in ("html", "body", "main")):
+        if tag == "form" or (named and self._is_named_as_furniture(own, named)):
             own.suspect = own
             self._suspects.append(own)
         return own
 
+    def _is_named_as_furniture(self, element: Element, named: dict[str, str]) -> bool:
+        """The id of a heading is only its anchor, and classes inside code are its highlighting."""
+        if element.tag in _NEVER_FURNITURE or self._open["pre"] or self._open["code"]:
+            return False
+        anchor = "" if re.fullmatch("h[2-6]", element.tag) else named.get("id", "")
+        names = f"{element.classes} {named.get('role', '')} {anchor}"
+        words = set(re.findall("[a-z]+", _ABOUT_OTHERS.sub("", names)))
+        return bool(words & _FURNITURE_WORDS) or ("header" in words and not element.in_main)
+
     def _pop_through(self, tag: str) -> None:
         while self._open[tag]:
             closed, self._top = self._top, self._top.parent
@@ -185,4 +198,4 @@ def _line(block: list[tuple[str, Element]]) -> Line | None:
     is_menu = 3 * linked > 2 * len(joined) and not is_prose
     weight = 0 if is_menu else max(1, len(joined) - linked)
     around = holder.container if holder.tag == "main" else (holder.parent or holder).container
-    return Line(joined, weight, holder.article or around)
+    return Line(joined, weight, holder.article or around, holder.tag == "h1")

@@ -6,6 +6,8 @@ import re
 from html import unescape
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from gavelworks.llm.html_extraction import LineBlocks, extract_main_text, page_main_texts
 from gavelworks.llm.html_lines import text_lines
@@ -19,6 +21,9 @@ HEAD, REST = f"<h1>{BLOCKS[0]}</h1>", [f"<p>{block}</p>" for block in BLOCKS[1:]
 BODY = HEAD + "".join(REST)
 OTHER = prose(9, 30)
 MENU = "<ul>" + "<li><a href='/a'>Another page</a></li>" * 5 + "</ul>"
+TAGS = "html body main article section div form header p h1 li td b".split()
+SOUP = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), "<a href=/>", "<i class=ad>"]
+SOUP += ["word", " ", "many words " * 9] * 4
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{BODY}</article>
@@ -27,15 +32,20 @@ LAYOUTS = {
     "classes": f"""<div class="cookie-bar">{OTHER}</div><div class="post">{BODY}</div>
         <div id="sidebar"><p>{prose(8, 900)}</p></div><div class="siteFooter">{OTHER}</div>""",
     "no hints": f"""<div class=a>{MENU}</div><div class=b>{OTHER}</div><div class=c>{BODY}</div>
-        <div class=d><div><b>Kim</b><p>{OTHER}</p></div><div><b>Lee</b><p>{OTHER}</p></div></div>""",
+        <div class=d><div><b>Kim</b><p>{OTHER}</p></div>
+        <div><b>Lee</b><p>{OTHER}</p></div></div>""",
     "menus around bare text": f"<p>{OTHER[:40]}</p><div>{MENU}{BODY}{MENU}</div><p>(c) Site</p>",
     "interrupted": f"""<article><header>{HEAD}</header>{REST[0]}<div class="ad">{OTHER}</div>
         <div><div>{REST[1]}</div></div><form><p>{OTHER}<input></form>{MENU}{"".join(REST[2:])}
         <p hidden>{OTHER}</p></article>""",
     "sections": f"""<div><section>{HEAD}{REST[0]}</section><section>{REST[1]}</section>
         <section>{"".join(REST[2:])}</section></div><div><p>{OTHER}</p></div>""",
-    "divisions as paragraphs": "<div>" + "".join(f"<div>{b}</div>" for b in BLOCKS) + "</div>Imprint",
-    "wrapped in a form": f"<form><div class='with-sidebar'>{BODY}</div><div class=ad>x</div></form>",
+    "divisions as paragraphs": f"<div><div>{'</div><div>'.join(BLOCKS)}</div></div>Imprint",
+    "wrapped in a form": f"<form><div class=sidebar-left>{BODY}</div><div class=ad>x</div></form>",
+    "bare divisions": f"<div>{MENU}</div><div>{OTHER}</div><div>{BODY}</div><div>{OTHER}</div>",
+    "a longer comment": f"<div class=a>{BODY}</div><div class=b><p>{prose(8, 400)}</p></div>",
+    "headline apart": f"""<div><div>{HEAD}</div><div class="no-ads">{"".join(REST)}</div></div>
+        <div class=pageFooter>{prose(8, 900)}</div>""",
     "layout table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>{MENU}</table>",
     "unclosed": f"<NAV><a href=/>Home</NAV><ARTICLE>{HEAD}<P><b>" + "<br><P>".join(BLOCKS[1:]),
 }
@@ -44,7 +54,8 @@ LAYOUTS = {
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_whole_and_alone(layout):
     head = '<title>Site</title><style>p{}</style><script>t="</p><p>";</script><!-- <p>x -->'
-    assert main_text(f"<!DOCTYPE html><head>{head}</head><body>{LAYOUTS[layout]}").split("\n") == BLOCKS
+    page = f"<!DOCTYPE html><head>{head}</head><body>{LAYOUTS[layout]}"
+    assert main_text(page).split("\n") == BLOCKS
 
 
 def test_the_sum_dives_only_after_a_whole_window_of_links():
@@ -63,10 +74,11 @@ def test_the_sum_dives_only_after_a_whole_window_of_links():
         ("<article><p>See <a href=/>this</a>.<p><a href=/>And this</a>", "See this.\nAnd this"),
         ("<p>cut off <a href='/x", "cut off"),
         ("<p>kept</p><script>never closed <p>x", "kept"),
+        ("<h2 id=related-work>Work</h2><pre><i class=comment># note</i></pre>", "Work\n# note"),
         ("<nav>only furniture</nav>", ""),
         (f"<p>&#{'9' * 5000};</p>", "�"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_markup_and_references(html, text):
     assert main_text(html) == text
@@ -77,6 +89,12 @@ def test_deep_or_broken_nesting_takes_linear_time(noise):
     assert main_text(noise * 50_000 + "<p>text" + "<br>more" * 20_000) == "text" + "\nmore" * 20_000
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=500)
+@given(st.lists(st.sampled_from(SOUP), max_size=25).map("".join))
+def test_tag_soup_gives_trimmed_blocks_without_markup(html):
+    assert re.fullmatch(r"|\w+( \w+)*(\n\w+( \w+)*)*", main_text(html))
+
+
 def test_sample_pages_give_the_blocks_of_their_article_element(spark, sample):
     expected = []
     for page in input_records(sample, "pages"):
