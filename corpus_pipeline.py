@@ -7,6 +7,8 @@ Other columns are left behind, and an empty table gives an empty result.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from gavelworks.llm.pii import mask_personal_data
 from gavelworks.llm.quality import drop_rejected, score_quality, train_classifier
 from gavelworks.llm.sentence_pieces import SentencePieces
 from gavelworks.llm.tables import read_corpus
+from gavelworks.session import build_session
 from gavelworks.sources import files
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -79,3 +82,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             files.remove_own(spark, earlier)
         earlier = folder
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.out)
