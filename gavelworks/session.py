@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default encoding, this one has statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A long-lived session then sees new files of a named table without a REFRESH TABLE.
+    "spark.sql.metadataCacheTTLSeconds": "60",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,11 +1,12 @@
 """Folders and small text files on any file system that Spark can reach.
 
-:func:`remove_own` is the library's only way to delete. It refuses everything but a folder that
+:func:`remove_own` is the jobs' only way to delete. It refuses everything but a folder that
 :func:`new_folder` created in this run of the application, or a file that was written in one.
 """
 
 from __future__ import annotations
 
+import atexit
 import logging
 import tempfile
 import uuid
@@ -32,14 +33,16 @@ def unique_name() -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may fall back to a temporary folder.
+    Only a session on a single machine may fall back to a temporary folder, which goes with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="gavelworks-")
+        scratch = tempfile.TemporaryDirectory(prefix="gavelworks-", ignore_cleanup_errors=True)
+        atexit.register(scratch.cleanup)
+        folder = scratch.name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

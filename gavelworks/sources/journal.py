@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 from gavelworks.sources import files
 
+_last_seen: dict[str, int] = {}
+
 
 @dataclass(frozen=True)
 class Journal:
@@ -25,11 +27,15 @@ class Journal:
 
     def latest(self) -> dict[str, Any]:
         """The last entry; empty if none was recorded."""
-        # Entries are numbered without gaps, so bisection saves listing a year's worth of them.
-        beyond = 1
-        while not self._lacks(beyond):
-            beyond *= 2
-        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._lacks) - 1
+        # Entries are numbered without gaps, so a search onward from the last one seen saves
+        # listing a year's worth of them.
+        seen = _last_seen.get(self.folder, 0)
+        start, step = (0 if seen and self._lacks(seen) else seen), 1
+        while not self._lacks(start + step):
+            step *= 2
+        known = start + step // 2
+        last = bisect_left(range(start + step), True, lo=known + 1, key=self._lacks) - 1
+        _last_seen[self.folder] = last
         return json.loads(files.read_text(self.spark, self._path(last))) if last else {}
 
     def record(self, after: dict[str, Any], **changes: Any) -> None:
