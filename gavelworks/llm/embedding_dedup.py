@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelworks.llm.batches import as_matrix, as_struct, sliced_udf
-from gavelworks.llm.links import in_tiles, link_classes, merged, with_class
+from gavelworks.llm.links import in_tiles, link_classes, merged, part_columns, with_class
 from gavelworks.llm.lookups import key_of, lookup_side
 from gavelworks.llm.pigeonhole import Pigeonhole
 from gavelworks.llm.tables import read_corpus
@@ -123,16 +123,19 @@ def _links_by_tile(placed: DataFrame, rule: Pigeonhole, cell_rows: int) -> DataF
         return pa.table({"id": ids, "links": links, "root": ids[roots]}).filter(links > 0)
 
     keyed = placed.withColumn("cell_key", key_of("label", "cell"))
-    parts = F.ceil(F.count("id") / (2 * cell_rows)).cast("int").alias("parts")
-    crowded = keyed.groupBy("cell_key").agg(parts).where(F.col("parts") > 1)
-    dealt = (
-        keyed.join(lookup_side(crowded), "cell_key", "left")
-        .fillna({"parts": 1})
-        .withColumn("part", F.pmod(F.hash("id"), F.col("parts")))
+    is_visitor, part_rows = ~F.col("at_home"), 2 * cell_rows
+    crowded = (
+        keyed.groupBy("cell_key")
+        .agg(F.count_if("at_home").alias("homes"), F.count_if(is_visitor).alias("visitors"))
+        .where(F.col("homes") + F.col("visitors") > part_rows)
     )
+    home_parts = F.greatest(F.ceil(F.col("homes") / part_rows), F.lit(1)).cast("int")
+    visitor_parts = F.zeroifnull(F.ceil(F.col("visitors") / part_rows)).cast("int")
+    # Visitors meet each other in their own homes, so in a crowded cell they get parts of their own.
+    parts = part_columns(F.hash("id"), is_visitor & (visitor_parts > 0), home_parts, visitor_parts)
+    dealt = keyed.join(lookup_side(crowded), "cell_key", "left").withColumns(parts)
     return (
-        in_tiles(dealt, F.col("parts"))
-        .drop("cell_key", "parts")
+        in_tiles(dealt.drop(*crowded.columns))
         .groupBy("label", "block", "cell", "low", "high")
         .applyInArrow(link, "id long, links long, root long")
     )

@@ -47,13 +47,29 @@ def with_class(frame: DataFrame, classes: DataFrame) -> DataFrame:
     return frame.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
 
 
-def in_tiles(members: DataFrame, partners: Column) -> DataFrame:
-    """Copy each row to the tiles (``low``, ``high``) where its ``part`` meets parts 0 to
-    ``partners - 1``. A tile holds at most two parts, however large their group is."""
+def part_columns(
+    draw: Column, is_guest: Column, host_parts: Column, guest_parts: Column
+) -> dict[str, Column]:
+    """Deal a group's rows by a hash into parts, for :func:`in_tiles`.
+
+    Guests need not be compared with each other. They get the last parts and meet only the hosts'.
+    """
+    part = F.when(is_guest, host_parts + F.pmod(draw, guest_parts))
+    return {
+        "part": part.otherwise(F.pmod(draw, host_parts)),
+        "partners": F.when(is_guest, host_parts).otherwise(host_parts + guest_parts),
+    }
+
+
+def in_tiles(members: DataFrame) -> DataFrame:
+    """Copy each row to the tiles (``low``, ``high``) where its ``part`` meets its ``partners``.
+
+    A tile holds at most two parts, however large their group is.
+    """
     return (
-        members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
-        .drop("partner")
+        .drop("partner", "partners")
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelworks.llm.batches import as_matrix, readable, sliced_udf, with_fields
-from gavelworks.llm.links import in_tiles, link_classes, with_class
+from gavelworks.llm.links import in_tiles, link_classes, part_columns, with_class
 from gavelworks.llm.lookups import lookup_side
 from gavelworks.llm.minhash_sketch import SKETCH, MinHash, ShingleSets
 from gavelworks.llm.tables import read_corpus
@@ -154,8 +154,8 @@ def _links_between_classes(
 def _in_parts(members: DataFrame, load: Column) -> DataFrame:
     """Deal the groups that hold several classes into parts whose ``load`` sums to about one.
 
-    A crowded group's largest class gets the last parts, and its ``partners`` are only the others,
-    so a huge class of near copies is never compared with itself.
+    The members of a crowded group's largest class are its guests, so a huge class of near copies
+    is never compared with itself.
     """
     total, largest = F.col("total"), F.col("largest.load")
     mixed = (
@@ -171,13 +171,10 @@ def _in_parts(members: DataFrame, load: Column) -> DataFrame:
             F.ceil(total - largest).cast("int").alias("other_parts"),
         )
     )
-    large, others = F.col("large_parts"), F.col("other_parts")
-    is_large, draw = F.col("class") == F.col("large_class"), F.hash("id", "group")
-    part = F.when(is_large, others + F.pmod(draw, large)).otherwise(F.pmod(draw, others))
-    partners = F.when(is_large, others).otherwise(others + large)
-    return members.join(lookup_side(mixed), "group").select(
-        *members.columns, part.alias("part"), partners.alias("partners")
-    )
+    is_large = F.col("class") == F.col("large_class")
+    parts = part_columns(F.hash("id", "group"), is_large, F.col("other_parts"), F.col("large_parts"))
+    dealt = members.join(lookup_side(mixed), "group").withColumns(parts)
+    return dealt.select(*members.columns, *parts)
 
 
 def _tile_links(parts: DataFrame, rule: MinHash) -> DataFrame:
@@ -204,7 +201,7 @@ def _tile_links(parts: DataFrame, rule: MinHash) -> DataFrame:
     member = F.struct("id", "class", side.alias("side"), "signature", *["text"] * exact)
     forests = sliced_udf(link, "array<struct<a: bigint, b: bigint>>", size=4 * PART_SIGNATURES)
     return (
-        in_tiles(parts, F.col("partners"))
+        in_tiles(parts)
         .groupBy("group", "low", "high")
         .agg(F.collect_list(member).alias("tile"))
         .select(F.inline(forests("tile")))
