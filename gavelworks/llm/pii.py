@@ -30,6 +30,8 @@ from gavelworks.llm.tables import read_corpus
 MAX_EXAMPLES = 5_000
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
+_SINGLE_TOKENS = ("account", "secret")
+_OPENS_PHONE = re.compile(r"\+|\([0-9]+\) ")
 _REST_OF_SECRET = re.compile(r"""(?:[^\s"'`,;<>()\[\]{}]*[\w=+/])?""")
 
 
@@ -57,7 +59,8 @@ class Tagger:
             raise ValueError("the examples hold nothing that could be personal data")
         kinds = sorted({"", *labels})
         truth = np.searchsorted(kinds, labels)
-        return cls(SkipChainField.fit(Graph.side_by_side(graphs), truth, len(kinds)), kinds, numbers)
+        field = SkipChainField.fit(Graph.side_by_side(graphs), truth, len(kinds))
+        return cls(field, kinds, numbers)
 
     def spans(self, texts: pa.Array) -> list[list[Span]]:
         """Each text's pattern spans and then the field's, by kind and then by start."""
@@ -137,7 +140,7 @@ def _graph(tokens: TokenGraph, number: Callable[[str], int]) -> Graph:
 
 
 def _entities(text: str, tokens: TokenGraph, kinds: Iterable[str]) -> list[Span]:
-    """Join neighbouring tokens of one kind. A secret runs on over the signs inside it."""
+    """Join neighbouring tokens of one kind. Secrets and phone numbers take in their signs."""
     spans: list[Span] = []
     for at, kind in zip(tokens.nodes, kinds):
         start, end = tokens.starts[at], tokens.end(at)
@@ -145,9 +148,10 @@ def _entities(text: str, tokens: TokenGraph, kinds: Iterable[str]) -> list[Span]
             continue
         if kind == "secret":
             end = _REST_OF_SECRET.match(text, end).end()
-        elif text[start - 1 : start] == "(" and text[end : end + 2] == ") " and kind != "name":
+        elif kind == "local_phone" and start and _OPENS_PHONE.match(text, start - 1):
             start -= 1
-        if spans and tokens.is_glued(at) and spans[-1][::2] == (kind, tokens.end(at - 1)):
+        may_continue = spans and kind not in _SINGLE_TOKENS and tokens.is_glued(at)
+        if may_continue and (spans[-1].kind, spans[-1].end) == (kind, tokens.end(at - 1)):
             start = spans.pop().start
         spans.append(Span(kind, start, end))
     return spans

@@ -10,72 +10,108 @@ import random
 import re
 import string
 from collections.abc import Iterator
+from typing import NamedTuple
 
-from gavelworks.llm.pii_patterns import Span
+from gavelworks.llm.pii_patterns import Span, is_card
 from gavelworks.llm.pii_tokens import CUES, GIVEN_NAMES
 
-# ``<kind:...>`` is a labelled span and ``{...}`` a value. Each entry introduces an entity in one
-# of several ways, and then mentions it again in others that give no hint of their own.
-_STORIES = (
-    (
-        ("{title}. <name:{last}>", "{title} <name:{last}>", "{title}. <name:{rare} {last}>",
-         "<name:{given} {last}>", "<name:{given} {initial}. {last}>", "{naming}: <name:{rare} {last}>",
-         "{naming} <name:{given} {last}>", "{naming} {word} <name:{rare} {last}>",
-         "{naming} <name:{rare} {last}>", "{naming},\n<name:{rare} {last}>",
-         "<name:{rare} {last}> ({email})"),
-        ("<name:{last}>", "{word}. <name:{last}>", "<name:{last}>'s", "<name:{LAST}>",
-         "{word}. {Word} <name:{last}>", "{word}, <name:{last}>"),
-    ),
-    (
-        ('{secret} = "<secret:{random}>"', "{secret}: <secret:{password}>", "<secret:{random}>",
-         "{secret} {word} <secret:{password}>", "{secret}=<secret:{password}>",
-         "{secret} <secret:{random}>", "{secret}: <secret:{plain}>"),
-        ("<secret:{again}>",),
-    ),
-    (
-        ("{account}: <account:{number}>", "{account} {word} <account:{number}>",
-         "{account} <account:{number}>", "<account:{d3}-{d2}-{d4}>",
-         "{account}: <account:{password}>", "{account}: <account:{plain}>"),
-        ("<account:{again}>",),
-    ),
-    (
-        ("{phone}: <local_phone:{d3}-{d3}-{d4}>", "{phone} <local_phone:({d3}) {d3}-{d4}>",
-         "{phone} {word} <local_phone:{d3}-{d4}>", "{phone}. <local_phone:0{d3} {d3}{d4}>",
-         "<local_phone:{d3}-{d3}-{d4}>", "<local_phone:({d3}) {d3}-{d4}>",
-         "{phone} {word} {word} <local_phone:{d3} {d3} {d4}>"),
-        ("<local_phone:{again}>",),
-    ),
-    (
-        ("<address:{d2} {last} {street}>", "<address:{d3} {rare} {last} {street}>",
-         "<address:{d4} {last} {street}>", "<address:{street} {last} {d2}>"),
-        ("<address:{again}>",),
-    ),
-    (
-        ("{naming}. {last}", "{naming} {word}. {last}", "{secret}. {last}", "{phone} {word} {last}",
-         "{account} {word} {word} {last}", "{street_word} {word} {last}", "{secret} {word} {last}",
-         "{naming} {word} {word} {last}", "{last} {word} {street_word}", "{secret} {last}",
-         "{phone} {word} {d2} {last}", "{account} {word} {d4} {word} {last}",
-         "{street_word} {word} {d4}. {last}", "{last} {word} {d3}-{d4}",
-         "{lower}.{d2}@example.org {word}. {last}", '{secret} = "<secret:{random}>" {last}',
-         '{secret} = "<secret:{random}>" {initial}. {last}', "{secret} {word} {d2}, {last}",
-         "{title} {word} {last}", "{title} {word}. {last} {Word}"),
-        ("{last}", "{word}. {last}", "{lower}", "{word}. {Word} {last}", "{word}, {last}", "{LAST}"),
-    ),
+
+class _Story(NamedTuple):
+    """Ways to introduce an entity, and to mention it again without a hint, one per line or bar.
+
+    ``<kind:...>`` is a labelled span and ``{...}`` a value.
+    """
+
+    weight: int
+    openings: str
+    mentions: str
+
+
+_NAME = _Story(
+    weight=4,
+    openings="""
+        {title}. <name:{last}> | {title} <name:{last}> | {title}. <name:{rare} {last}>
+        <name:{given} {last}> | <name:{given} {initial}. {last}> | <name:{rare} {last}> ({email})
+        {naming}: <name:{rare} {last}> | {naming} <name:{given} {last}>
+        {naming} {word} <name:{rare} {last}> | {naming} <name:{rare} {last}>
+        {naming}, <name:{rare} {last}>""",
+    mentions="""
+        <name:{last}> | {word}. <name:{last}> | <name:{last}>'s | <name:{LAST}>
+        {word}. {Word} <name:{last}> | {word}, <name:{last}>""",
+)
+_SECRET = _Story(
+    weight=2,
+    openings="""
+        {secret} = "<secret:{random}>" | {secret} <secret:{random}> | <secret:{random}>
+        {secret}: <secret:{password}> | {secret}=<secret:{password}>
+        {secret} {word} <secret:{password}> | {secret}: <secret:{word}>""",
+    mentions="<secret:{again}>",
+)
+_ACCOUNT = _Story(
+    weight=2,
+    openings="""
+        {account}: <account:{number}> | {account} {word} <account:{number}>
+        {account} <account:{number}> | <account:{d3}-{d2}-{d4}>
+        {account}: <account:{password}> | {account}: <account:{word}>
+        <account:{card}> {d3}.{d2}.{d2}.{d2} | {d4} <account:{card}> | <account:{card}> {d4}""",
+    mentions="<account:{again}>",
+)
+_PHONE = _Story(
+    weight=2,
+    openings="""
+        {phone}: <local_phone:{d3}-{d3}-{d4}> | {phone} <local_phone:({d3}) {d3}-{d4}>
+        {phone} {word} <local_phone:{d3}-{d4}> | {phone}. <local_phone:0{d3} {d3}{d4}>
+        <local_phone:{d3}-{d3}-{d4}> | <local_phone:({d3}) {d3}-{d4}>
+        {phone} {word} {word} <local_phone:{d3} {d3} {d4}>""",
+    mentions="<local_phone:{again}>",
 )
-_STORY_WEIGHTS = (4, 2, 2, 2, 1, 6)
+# Numbers side by side run together, so that the patterns find neither.
+_RUN_ON = _Story(
+    weight=1,
+    openings="""
+        <local_phone:+1 ({d3}) {d3}-{d4}> <account:{card}> | <account:{card}> <account:{card}>
+        <local_phone:+1 ({d3}) {d3}-{d4}> 1{d2}.{d2}.1{d2}.{d2}""",
+    mentions="{word}",
+)
+_ADDRESS = _Story(
+    weight=1,
+    openings="""
+        <address:{d2} {last} {street}> | <address:{d3} {rare} {last} {street}>
+        <address:{d4} {last} {street}> | <address:{street} {last} {d2}>""",
+    mentions="<address:{again}>",
+)
+# Cues and capitals that announce nothing.
+_LOOK_ALIKE = _Story(
+    weight=6,
+    openings="""
+        {naming}. {last} | {naming} {word}. {last} | {naming} {word} {word} {last}
+        {title} {word} {last} | {title} {word}. {last} {Word} | <secret:{random}> {last}
+        {secret}. {last} | {secret} {last} | {secret} {word} {last} | {secret} {word} {d2}, {last}
+        {secret} = "<secret:{random}>" {last} | {secret} = "<secret:{random}>" {initial}. {last}
+        {phone} {word} {last} | {phone} {word} {d2} {last} | {last} {word} {d3}-{d4}
+        {account} {word} {word} {last} | {account} {word} {d4} {word} {last}
+        {street_word} {word} {last} | {street_word} {word} {d4}. {last}
+        {last} {word} {street_word} | {lower}.{d2}@example.org {word}. {last}""",
+    mentions="{last} | {word}. {last} | {lower} | {word}. {Word} {last} | {word}, {last} | {LAST}",
+)
+_STORIES = (_NAME, _SECRET, _ACCOUNT, _PHONE, _RUN_ON, _ADDRESS, _LOOK_ALIKE)
 
 
 def made_up_examples(count: int = 500, seed: int = 1) -> Iterator[tuple[str, list[Span]]]:
     """Texts of random words around a few entities and look-alikes, each with its true spans."""
     rng = random.Random(seed)
+
+    def one_of(templates: str, values: _Values) -> str:
+        return rng.choice(re.split(r"\s*[|\n]\s*", templates.strip())).format_map(values)
+
     for _ in range(count):
         phrases = []
-        for openings, mentions in rng.choices(_STORIES, _STORY_WEIGHTS, k=3):
+        for story in rng.choices(_STORIES, [story.weight for story in _STORIES], k=3):
             values = _Values(rng)
-            phrases.append(rng.choice(openings).format_map(values))
+            phrases.append(one_of(story.openings, values))
             values["again"] = "".join(re.findall(r"<\w+:(.*?)>", phrases[-1]))
             repeats = rng.choice((0, 0, 0, 1, 2, 4))
-            phrases += [rng.choice(mentions).format_map(values) for _ in range(repeats)]
+            phrases += [one_of(story.mentions, values) for _ in range(repeats)]
         rng.shuffle(phrases)
         marked = ""
         for phrase in phrases:
@@ -107,25 +143,35 @@ class _Values(dict):
             return cue.title() if is_proper else cue.upper() if rng.random() < 0.1 else cue
         if name in ("d2", "d3", "d4"):
             return self._signs(string.digits, int(name[1]))
-        alphabet = rng.choice(("0123456789abcdef", string.ascii_letters + 2 * string.digits))
         draws = {
             "word": self._word,
             "Word": lambda: self._word().title(),
-            "plain": self._word,
             "initial": lambda: rng.choice(string.ascii_uppercase),
             "password": lambda: rng.choice((str, str.title))(self._word()) + self["d2"],
-            "random": lambda: rng.choice((str, str.upper))(self._signs(alphabet, rng.randint(28, 48))),
-            "number": lambda: self._signs("CDEFX", rng.choice((0, 0, 1, 2)))
-            + self._signs(string.digits, rng.randint(7, 12)),
+            "random": self._key,
+            "number": self._number,
+            "card": self._card,
         }
         return draws[name]()
 
-    def _signs(self, alphabet: str, count: int) -> str:
+    def _signs(self, alphabet: str, count: int = 1) -> str:
         return "".join(self._rng.choices(alphabet, k=count))
 
     def _word(self) -> str:
         syllables = range(self._rng.randint(2, 4))
-        return "".join(self._signs("bdfgklmnprstvz", 1) + self._signs("aeiou", 1) for _ in syllables)
+        return "".join(self._signs("bdfgklmnprstvz") + self._signs("aeiou") for _ in syllables)
+
+    def _key(self) -> str:
+        letters = self._rng.choice(("abcdef", "ABCDEF", string.ascii_letters + string.digits))
+        return self._signs(letters + string.digits, self._rng.randint(28, 48))
+
+    def _number(self) -> str:
+        prefix = self._signs("CDEFX", self._rng.choice((0, 0, 1, 2)))
+        return prefix + self._signs(string.digits, self._rng.randint(7, 12))
+
+    def _card(self) -> str:
+        start = self._signs(string.digits, 15)
+        return next(filter(is_card, (start + last for last in string.digits)))
 
 
 def _unmarked(marked: str) -> tuple[str, list[Span]]:

@@ -26,7 +26,7 @@ class Span(NamedTuple):
 
 def pattern_spans(text: str) -> list[Span]:
     """Per kind, the leftmost matches that do not overlap, less those that fail their check."""
-    checked = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
+    checked = (("ip", _IP, _is_ip), ("card", _CARD, is_card), ("phone", _PHONE, _is_phone))
     return [
         *_emails(text),
         *(
@@ -57,7 +57,7 @@ def _is_ip(text: str) -> bool:
     return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in text.split("."))
 
 
-def _is_card(text: str) -> bool:
+def is_card(text: str) -> bool:
     """13 to 19 digits that pass the Luhn check."""
     digits = _digits(text)[::-1]
     checksum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 
-from gavelworks.llm.pii_patterns import Span
+from gavelworks.llm.pii_patterns import Span, is_card
 
 # Words that announce personal data, by what they announce.
 CUES = {
@@ -34,16 +34,20 @@ GIVEN_NAMES = frozenset(
 
 _CUE_OF = {word: cue for cue, words in CUES.items() for word in words.split()}
 
+# The form of a widely used cloud access key, which may have too few digits to look random.
+_ACCESS_KEY = "AKIA[0-9A-Z]{16}"
+
 # A text without a match of this pattern has neither a node nor a pattern span.
-ANY_HINT = "(?i)[0-9@]|(^|[^a-z])({})($|[^a-z])".format("|".join([*_CUE_OF, *sorted(GIVEN_NAMES)]))
+ANY_HINT = "(?i)[0-9@]|(^|[^a-z])({})($|[^a-z])".format(
+    "|".join([*_CUE_OF, *sorted(GIVEN_NAMES), _ACCESS_KEY])
+)
 
 _TOKEN = re.compile(r"(\w+(?:(?:-|['’](?!s\b)|(?<=\d)\.(?=\d))\w+)*)")
 _DIGIT = re.compile("[0-9]")
-_GLUE = (" ", ") ", ")")
 
 
 class TokenGraph:
-    """The token numbers of a text's ``nodes``, and of those that are ``hinted`` where they stand."""
+    """The token numbers of a text's ``nodes``, and of those that are ``hinted`` in place."""
 
     def __init__(self, text: str, known: Iterable[Span]) -> None:
         """``known`` spans are settled. Their tokens are no nodes, but hint at their repeats."""
@@ -91,8 +95,10 @@ class TokenGraph:
         """Whether a token may belong to the same entity as the one before it."""
         if not 0 < at < len(self._words):
             return False
-        after_initial = self._gaps[at] == ". " and _shape(self._words[at - 1]) == "X"
-        return self._gaps[at] in _GLUE or after_initial
+        gap, before = self._gaps[at], self._words[at - 1]
+        if before.isdigit() and self._words[at][0].isdigit():
+            return gap in (" ", " (", ") ", ")")
+        return gap == " " or (gap == ". " and _shape(before) == "X")
 
     def chain_edges(self) -> Iterator[tuple[int, int]]:
         """Pairs of positions in ``nodes`` that stand next to each other."""
@@ -144,7 +150,7 @@ class TokenGraph:
         if not _stands_out(word):
             return False
         is_known = word.lower() in GIVEN_NAMES or _key(word) in self._echoes
-        return is_known or _shape(word) in ("random", "9:3-2-4", "9:3-3-4", "9:3-4")
+        return is_known or _shape(word) in ("random", "card", "9:3-2-4", "9:3-3-4", "9:3-4")
 
     def _is_assigned(self, at: int) -> bool:
         return self._gap(at) == "=" and self._cue(at - 1) in ("secret", "account")
@@ -193,8 +199,12 @@ def _key(word: str) -> str:
 
 
 def _shape(word: str) -> str:
+    if re.fullmatch(_ACCESS_KEY, word):
+        return "random"
     if not _DIGIT.search(word):
         return "x" if not word[0].isupper() else "XX"[: len(word)] if word.isupper() else "Xx"
+    if re.fullmatch("[0-9]{13,19}", word) and is_card(word):
+        return "card"
     if re.fullmatch("[0-9.-]+", word):
         lengths = (min(len(group), 10) for group in re.split("[.-]", word)[:4])
         return "9:" + "-".join(map(str, lengths))

@@ -84,9 +84,10 @@ def test_propagation_is_exact_on_a_graph_without_loops():
 def test_held_out_examples_are_tagged():
     texts, truth = zip(*made_up_examples(300, seed=99))
     found, wanted = (
-        {(row, span) for row, spans in enumerate(each) for span in spans if span.kind != "email"}
+        {(row, span) for row, spans in enumerate(each) for span in spans}
         for each in (default_tagger().spans(pa.array(texts)), truth)
     )
+    found = {(row, span) for row, span in found if span.kind not in PATTERN_KINDS}
     assert len(found & wanted) > 0.95 * max(len(found), len(wanted))
 
 
@@ -103,6 +104,16 @@ def test_a_letter():
     ]
 
 
+def test_numbers_that_run_together_defeat_the_patterns_but_not_the_field():
+    text = "so +1 (605) 555-0105 4111111111111111 and 5500005555555559 10.0.0.1 too"
+    assert tagged(text) == [
+        ("ip", "10.0.0.1"),
+        ("account", "4111111111111111"),
+        ("account", "5500005555555559"),
+        ("local_phone", "+1 (605) 555-0105"),
+    ]
+
+
 def test_only_the_skip_edges_carry_a_name_to_its_distant_mentions():
     repeats = f" {prose(1, 50)} Then we saw Zorb again." * 100
     introduced = f"{repeats} We met Mr. Zorb there.{repeats}"
@@ -113,11 +124,13 @@ def test_only_the_skip_edges_carry_a_name_to_its_distant_mentions():
     assert tagged(introduced, chain_only) == [("name", "Zorb")]
 
 
-def test_sample_documents_gain_their_secrets_and_nothing_else():
+def test_sample_documents_gain_only_their_secrets_and_run_on_numbers():
     texts = [doc["text"] for doc in input_records(sample_dir("sf0.01"), "documents")]
     for text, spans in zip(texts, default_tagger().spans(pa.array(texts))):
-        added = [span for span in spans if span.kind not in (*PATTERN_KINDS, "local_phone")]
-        assert added == [("secret", *key.span()) for key in re.finditer("(?i)[0-9a-f]{40}", text)]
+        added = [span for span in spans if span.kind in ("address", "name", "secret")]
+        keys = re.finditer("[0-9a-fA-F]{40}|AKIA[0-9A-Z]{16}", text)
+        assert added == [("secret", *key.span()) for key in keys]
+        assert all(passes_luhn(text[start:end]) for kind, start, end in spans if kind == "account")
 
 
 def test_the_report_counts_code_points_and_keeps_the_patterns_apart(spark, tmp_path):
