@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from gavelworks.functions import computed_once
 from gavelworks.functions.fields import faulty_fields, json_readings, typed_fields
 from gavelworks.functions.json_values import parse_object
 from gavelworks.sources import files
@@ -37,20 +38,35 @@ def read_lines(
     """Read JSON lines through ``spark.read`` or ``spark.readStream``.
 
     A line fails the job unless it is blank or exactly one JSON object, whose members have their
-    fields' types and include the required ones. Spark's own JSON reader is not that strict: it
-    turns any value into a string, and ignores whatever follows a line's first object.
+    fields' types and include the required ones.
+
+    Spark's own JSON parser is fast but not that strict: it turns any value into a string, and
+    ignores what follows a line's first object. Its result is therefore trusted only if writing it
+    gives the line back, as it does for all that Spark staged. Other lines are checked one by one.
     """
-    faults = F.array_join(faulty_fields(F.col("found"), schema, null_elements=True), ", ")
-    row = (
-        F.when(F.isnull("found"), F.raise_error("a line is not exactly one JSON object"))
-        .when(faults != "", F.raise_error(F.concat(F.lit("a line does not fit "), faults)))
-        .otherwise(F.struct(*typed_fields(F.col("found"), schema, null_lists=True)))
-    )
-    found = F.when(F.isnotnull("record"), json_readings(F.col("record"), schema))
+    options = {"allowNonNumericNumbers": "false", "timeZone": "UTC"}
+    line, guess = F.col("value"), F.col("guess")
+    required = (guess[field.name].isNotNull() for field in schema if not field.nullable)
+    is_right = reduce(and_, required, F.to_json(guess, options) == line)
     return (
         reader.text(folder)
-        .where(F.trim("value") != "")
-        .select(parse_object("value").alias("record"))
-        .select(computed_once(found).alias("found"))
-        .select(F.inline(F.array(row)))
+        .where(F.trim(line) != "")
+        .select(line, F.from_json(line, schema, options).alias("guess"))
+        .select(F.inline(F.array(F.when(is_right, guess).otherwise(_checked(line, schema)))))
     )
+
+
+def _checked(line: Column, schema: StructType) -> Column:
+    def readings(record: Column) -> Column:
+        return F.when(record.isNotNull(), json_readings(record, schema))
+
+    def row(found: Column) -> Column:
+        faults = F.array_join(faulty_fields(found, schema, null_elements=True), ", ")
+        return (
+            F.when(found.isNull(), F.raise_error("a line is not exactly one JSON object"))
+            .when(faults != "", F.raise_error(F.concat(F.lit("a line does not fit "), faults)))
+            .otherwise(F.struct(*typed_fields(found, schema, null_lists=True)))
+        )
+
+    # As the argument of a function, each step's result is worked out once.
+    return F.transform(F.transform(F.array(parse_object(line)), readings), row)[0]

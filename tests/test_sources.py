@@ -143,6 +143,18 @@ def test_a_line_that_does_not_fit_fails_the_read(spark, tmp_path, line):
         lines.collect()
 
 
+def test_a_line_may_be_spelled_in_any_way(spark, tmp_path):
+    lines = [
+        '{"slice_start_ms":0,"distinct_id":"é","time":"","labels":[null],"time_ms":1}',
+        "",
+        ' {"time_ms": 1, "labels": [null], "more": {}, "time": "", "distinct_id": "\\u00e9",'
+        ' "slice_start_ms": 0, "properties": null}',
+    ]
+    (tmp_path / "lines.json").write_text("\n".join(lines), encoding="utf-8")
+    found = read_lines(spark.read, str(tmp_path), read_schema(spark, "people.json"))
+    assert rows(found) == [(0, "é", None, None, "", [None], 1)] * 2
+
+
 def test_a_schema_file_gives_types_and_modes(spark, tmp_path):
     parts = {"name": "parts", "type": "RECORD", "fields": [{"name": "at", "type": "DATETIME"}]}
     fields = [{"name": "id", "type": "INTEGER", "mode": "REQUIRED"}, {**parts, "mode": "REPEATED"}]
