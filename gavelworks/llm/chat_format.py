@@ -12,34 +12,37 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gavelworks.llm.batches import readable
 from gavelworks.llm.chat_template import ChatTemplate
+from gavelworks.llm.lookups import key_of, lookup_side
+
+TURNS_PER_ROW = 2048
+
+_ROW = ("conv_id", "part", "is_whole")
 
 
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     trained_roles: Collection[str] = ("assistant",),
-    turns_per_row: int | None = None,
+    turns_per_row: int = TURNS_PER_ROW,
 ) -> DataFrame:
     """Render the rows (``conv_id``, ``turn``, ``role``, ``text``) of each conversation as one text.
 
-    Returns ``conv_id``, ``part``, the ``text``, its ``loss_mask``, the number of ``escaped_turns``
-    and whether the whole made the ``round_trip``. The mask spans the texts of ``trained_roles``,
-    in code points (``start``, ``end``) and in UTF-8 bytes (``byte_start``, ``byte_end``).
+    Returns ``conv_id``, the ``text``, its ``loss_mask``, the number of ``escaped_turns`` and
+    whether the text made the ``round_trip``. The mask spans the texts of ``trained_roles``, in code
+    points (``start``, ``end``) and in UTF-8 bytes (``byte_start``, ``byte_end``).
 
-    With ``turns_per_row``, a conversation is cut by turn number into parts that are formatted
-    apart, so that even an endless one never meets in one task. Without it, ``part`` is 0.
+    A conversation of more than ``turns_per_row`` turns never meets in one task. It is cut by turn
+    number into several rows, which have a rising ``part`` and are not marked ``is_whole``.
 
     A null role or text is empty, and rows with a null ``conv_id`` are one conversation. Null turns
     come last; ties are ordered by role and then text, and repeated rows are repeated turns. Texts
     of any length are kept whole. Other columns are ignored.
     """
-    role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
-    part = F.floor(F.col("turn") / turns_per_row) if turns_per_row else F.lit(0).cast("long")
-    source = turns.select("conv_id", part, "turn", role, text)
-    rendered = source.toDF("conv_id", "part", "turn", "role", "text").select(
-        "conv_id",
-        "part",
+    texts = (readable(name).alias(name) for name in ("role", "text"))
+    rendered = _in_parts(turns.select("conv_id", "turn", *texts), turns_per_row).select(
+        *_ROW,
         "turn",
         "role",
         F.xxhash64("role", "text").alias("fingerprint"),
@@ -47,9 +50,7 @@ def format_conversations(
     )
 
     whole = F.concat("opening", "content", "closing")
-    in_order = Window.partitionBy("conv_id", "part").orderBy(
-        F.asc_nulls_last("turn"), "role", "content"
-    )
+    in_order = Window.partitionBy(*_ROW).orderBy(F.asc_nulls_last("turn"), "role", "content")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bounds = []
     for unit, length in (("", F.char_length), ("byte_", F.octet_length)):
@@ -59,7 +60,7 @@ def format_conversations(
     placed = F.struct("span", whole.alias("whole"), "fingerprint", is_trained)
     joined = (
         rendered.withColumn("span", F.struct(*bounds))
-        .groupBy("conv_id", "part")
+        .groupBy(*_ROW)
         .agg(
             F.sort_array(F.collect_list(placed)).alias("turns"),
             F.count_if(F.col("strength") > 0).alias("escaped_turns"),
@@ -70,8 +71,7 @@ def format_conversations(
         template.parse(F.col("text")), lambda turn: F.xxhash64(turn["role"], turn["text"])
     )
     return joined.select(
-        "conv_id",
-        "part",
+        *_ROW,
         "text",
         F.filter("turns", lambda turn: turn["is_trained"])["span"].alias("loss_mask"),
         "escaped_turns",
@@ -83,7 +83,9 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     """Summarise formatted conversations from nothing but their text and loss mask.
 
     ``turns_sha256`` digests the role and text of each parsed turn, each followed by a line feed.
-    ``loss_chars`` and ``loss_sha256`` describe all that the mask covers, unescaped.
+    ``loss_chars`` and ``loss_sha256`` describe all that the mask covers, unescaped. A SHA-256
+    cannot be put together from pieces, so what was read from the parts of a long conversation does
+    meet in one task here.
     """
 
     def masked(encoded: Column) -> Column:
@@ -99,18 +101,49 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     lines = F.transform(
         "turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
     )
-    return parsed.select(
-        "conv_id",
+    parts = parsed.select(
+        *_ROW,
         F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.array_join(lines, "").alias("lines"),
+        "loss",
+        F.char_length("text").cast("long").alias("formatted_chars"),
+        "escaped_turns",
+        "round_trip",
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("part", "lines", "loss")))
+    rejoined = (
+        parts.where(~F.col("is_whole"))
+        .groupBy("conv_id")
+        .agg(
+            *(F.array_join(in_order[name], "").alias(name) for name in ("lines", "loss")),
+            *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "escaped_turns")),
+            F.bool_and("round_trip").alias("round_trip"),
+        )
+    )
+    return rejoined.unionByName(parts.where("is_whole").drop("part", "is_whole")).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
         F.char_length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        F.char_length("text").cast("long").alias("formatted_chars"),
+        "formatted_chars",
         "escaped_turns",
         "round_trip",
     )
 
 
+def _in_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Count each conversation's turns, and cut the long ones into equal ranges of turn numbers."""
+    keyed, turn = turns.withColumn("key", key_of("conv_id")), F.col("turn").cast("double")
+    parts = F.ceil(F.count("key") / turns_per_row).alias("parts")
+    sizes = keyed.groupBy("key").agg(parts, F.min(turn).alias("first"), F.max(turn).alias("last"))
+    share = F.try_divide(turn - F.col("first"), F.col("last") - F.col("first") + 1)
+    part = F.coalesce(F.floor(share * F.col("parts")), "parts", F.lit(0))
+    return keyed.join(lookup_side(sizes.where("parts > 1")), "key", "left").withColumns(
+        {"part": part, "is_whole": F.isnull("parts")}
+    )
+
+
 def _rendered(template: ChatTemplate, role: Column, text: Column) -> Column:
     """A turn in the weakest spelling from which the parser recovers exactly that turn."""
     source = F.array(F.struct(role.alias("role"), text.alias("text")))

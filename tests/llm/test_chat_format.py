@@ -34,7 +34,9 @@ def read(formatted, template=ChatTemplate()):
 
 
 def test_a_turn_is_escaped_only_as_strongly_as_it_needs(spark):
-    turns = [("system", r"a\b [x]"), ("user", "é</s>"), ("assistant", r"😀[\INST] <s>"), ("tool", "")]
+    turns = [
+        ("system", r"a\b [x]"), ("user", "é</s>"), ("assistant", r"😀[\INST] <s>"), ("tool", "")
+    ]
     source = frame(spark, "conversations", [(1, at, *turn) for at, turn in enumerate(turns)][::-1])
     (formatted,) = records(format_conversations(source))
     assert formatted["text"] == (
@@ -68,21 +70,24 @@ def test_any_mix_of_markers_and_escapes_reads_back(spark, template):
 
 def test_odd_rows(spark):
     long = prose(1, 100_000)
-    in_order = [(0, None, None), (1, "assistant", long), *[(1, "user", "a")] * 2, (None, "user", "")]
+    in_order = [
+        (0, None, None), (1, "assistant", long), *[(1, "user", "a")] * 2, (None, "user", "")
+    ]
     odd = [*((7, *turn) for turn in reversed(in_order)), (None, 0, "assistant", None)]
     turns = with_clashing_columns(frame(spark, "conversations", odd))
-    assert read(format_conversations(turns)) == [
-        summary(None, [("assistant", "")]),
-        summary(7, [(role or "", text or "") for _, role, text in in_order]),
-    ]
+    for turns_per_row in (2, 100):
+        assert read(format_conversations(turns, turns_per_row=turns_per_row)) == [
+            summary(None, [("assistant", "")]),
+            summary(7, [(role or "", text or "") for _, role, text in in_order]),
+        ]
     assert format_conversations(turns.limit(0)).isEmpty()
 
 
 def test_an_endless_conversation_is_formatted_in_parts_by_one_shuffle_without_python(spark):
-    turns = spark.range(5000).selectExpr("1 AS conv_id", "id AS turn", "'user' AS role", "'a' AS text")
+    turns = frame(spark, "conversations", [(1, 7 * turn, "user", "a") for turn in range(5000)])
     parts = format_conversations(turns, turns_per_row=100)
-    plan = read_back(parts)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
+    plan = parts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
     assert not re.search("Python|Arrow|Pandas", plan)
     text = "<s>" + "[INST]a[/INST]" * 100
     assert rows(parts, "part", "text") == [(part, text) for part in range(50)]
@@ -90,7 +95,11 @@ def test_an_endless_conversation_is_formatted_in_parts_by_one_shuffle_without_py
 
 @pytest.mark.parametrize(
     "roles",
-    [{"user": ("<<u>>", "</u>")}, {"user": ("<u>", "<u>!")}, {"a": ("<u>", "</a>"), "b": ("<u>", "</b>")}],
+    [
+        {"user": ("<<u>>", "</u>")},
+        {"user": ("<u>", "<u>!")},
+        {"a": ("<u>", "</a>"), "b": ("<u>", "</b>")},
+    ],
 )
 def test_an_ambiguous_template_is_refused(roles):
     with pytest.raises(ValueError, match="marker|opener"):
