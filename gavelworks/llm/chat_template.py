@@ -35,7 +35,7 @@ class ChatTemplate:
         """Refuse markers that could form across the edge of a text, where no escape can help."""
         markers = self._markers
         firsts = {marker[:1] for marker in markers} | {"\\"}
-        if any(len(marker) < 2 or marker[0] == "\\" or firsts & {*marker[1:]} for marker in markers):
+        if any(len(mark) < 2 or mark[0] == "\\" or firsts & {*mark[1:]} for mark in markers):
             raise ValueError("a marker must begin with a sign that stands inside no marker")
         if any(a != b and a.startswith(b) for a in markers for b in markers):
             raise ValueError("no marker may begin with another")

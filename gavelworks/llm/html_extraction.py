@@ -17,6 +17,9 @@ from gavelworks.llm.batches import readable, sliced_udf, with_fields
 from gavelworks.llm.html_lines import Element, Line, text_lines
 from gavelworks.llm.tables import read_corpus
 
+# Elements that may hold an article together with a headline that stands apart from it.
+_BOXES = ("div", "section")
+
 
 @dataclass(frozen=True)
 class Stretch:
@@ -94,8 +97,9 @@ class LineBlocks:
         here, there = main.region, other.region
         if here is there or (here.in_main and there.in_main and not here.article):
             return True
-        share_a_box = here.parent in (there, there.parent) and here.parent.tag in ("div", "section")
-        if share_a_box and other.has_headline and not main.has_headline:
+        is_headline = other.has_headline and not main.has_headline
+        box = here.parent
+        if is_headline and box and box.tag in _BOXES and box in (there, there.parent):
             return True
         alike = (here.parent, here.tag, here.classes) == (there.parent, there.tag, there.classes)
         # Divisions without a class are all alike, so only their size can speak for them.

@@ -74,7 +74,8 @@ class LicenceScanner:
         words = Words.of(texts, ALPHANUMERIC)
         matches = [defaultdict(list) for _ in range(len(texts))]
         for text, first, end in self._stretches(words):
-            for match in self._automaton.maximal_matches(words.spelled(first, end), min(self._long)):
+            stretch = words.spelled(first, end)
+            for match in self._automaton.maximal_matches(stretch, min(self._long)):
                 if match.length >= self._long[match.template]:
                     start = match.start + first - int(words.bounds[text])
                     matches[text][match.template].append(match._replace(start=start))

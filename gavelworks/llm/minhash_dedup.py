@@ -1,7 +1,7 @@
 """Near-duplicate documents by b-bit MinHash.
 
 Exact copies are reduced to one text first. Texts that share a band bucket are then linked in two
-rounds, neither of which lists the pairs of a bucket:
+steps, neither of which lists the pairs of a bucket:
 
 1. Each text is compared with the most similar of its buckets' first members. That settles a group
    of near copies of any size with one comparison per member.
@@ -80,7 +80,8 @@ def drop_near_duplicates(docs: DataFrame, rule: MinHash = MinHash()) -> DataFram
     kept = docs.join(lookup_side(verdicts.select("doc_id")), "doc_id", "left_anti")
     if not totals["repeated"]:
         return kept
-    repeated = docs.join(lookup_side(verdicts.where("kept").select("doc_id")), "doc_id", "left_semi")
+    repeated_ids = lookup_side(verdicts.where("kept").select("doc_id"))
+    repeated = docs.join(repeated_ids, "doc_id", "left_semi")
     row = F.min(F.struct("*")).alias("row")
     return kept.unionByName(repeated.groupBy("doc_id").agg(row).select("row.*"))
 
@@ -172,7 +173,9 @@ def _in_parts(members: DataFrame, load: Column) -> DataFrame:
         )
     )
     is_large = F.col("class") == F.col("large_class")
-    parts = part_columns(F.hash("id", "group"), is_large, F.col("other_parts"), F.col("large_parts"))
+    parts = part_columns(
+        F.hash("id", "group"), is_large, F.col("other_parts"), F.col("large_parts")
+    )
     dealt = members.join(lookup_side(mixed), "group").withColumns(parts)
     return dealt.select(*members.columns, *parts)
 

@@ -64,7 +64,9 @@ class MinHash:
         """The similarity that two signature columns suggest."""
         width = self.permutations // 64
         unlike = [left[at].bitwiseXOR(right[at]) for at in range(width * self.bits)]
-        in_any_plane = (reduce(lambda a, b: a.bitwiseOR(b), unlike[at::width]) for at in range(width))
+        in_any_plane = (
+            reduce(lambda a, b: a.bitwiseOR(b), unlike[at::width]) for at in range(width)
+        )
         return self._corrected(sum(map(F.bit_count, in_any_plane)))
 
     def estimates(self, signature: np.ndarray, others: np.ndarray) -> np.ndarray:

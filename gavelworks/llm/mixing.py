@@ -96,7 +96,8 @@ def draw(calibrated: DataFrame, seed: int = 1) -> DataFrame:
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw half of the corpus's words, with its sources, languages and topics evened out."""
     docs = with_topics(read_corpus(spark, data_dir, "documents"))
-    return draw(calibrate(materialise(docs.select("doc_id", "source", "lang", "topic", "n_tokens"))))
+    described = materialise(docs.select("doc_id", "source", "lang", "topic", "n_tokens"))
+    return draw(calibrate(described))
 
 
 def _listed_weight(name: str, target: Target) -> Column:

@@ -20,9 +20,11 @@ from tests.support import records, same_records
 _SYLLABLES = "ba de fi go ku la me ni po ra su ti vo".split()
 
 # The names of the operators' results and working columns.
-CLASHING_NAMES = """id digest class cell copy rate part low high label_key copies host path own logit
-    spans score n_words phrases notices token_ids position topic n_tokens kept rank opening span
-    fingerprint _packed_key dotted.name""".split()
+CLASHING_NAMES = """
+    id key digest class cell copy rate part low high label_key copies host path own logit spans
+    score n_words phrases notices token_ids round_trip position topic n_tokens kept rank opening
+    span fingerprint _packed_key dotted.name
+""".split()
 
 
 def prose(seed: int, words: int = 80) -> str:

@@ -49,14 +49,20 @@ def test_shards_and_blocks_do_not_change_the_result(spark):
 
 
 def test_the_query_matches_its_statement(spark, sample, tmp_path):
-    odd = [[0.5, -0.001], None, [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [0.0, 0.0], [1.0, 1.0]]
+    odd = [
+        [0.5, -0.001], None, [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [0.0, 0.0], [1.0, 1.0]
+    ]
     few = write_corpus(tmp_path, embeddings=[(25 * at, vector) for at, vector in enumerate(odd)])
     for data_dir in (sample, few):
-        assert_states(embedding_neighbours(spark, data_dir), plain_sql("embedding_neighbours"), data_dir)
+        assert_states(
+            embedding_neighbours(spark, data_dir), plain_sql("embedding_neighbours"), data_dir
+        )
 
 
 def test_odd_rows(spark):
-    odd = [(1, [2, 1]), (1, [2, 1]), (2, [3]), (3, []), (None, [9, 9]), (4, [2**40, 0]), (5, [None])]
+    odd = [
+        (1, [2, 1]), (1, [2, 1]), (2, [3]), (3, []), (None, [9, 9]), (4, [2**40, 0]), (5, [None])
+    ]
     table = with_clashing_columns(frame(spark, SCHEMA, odd))
     assert rows(top_k(table, table.where("vec_id < 3"))) == [
         (1, 1, 2, 6),

@@ -39,7 +39,10 @@ def test_the_automaton_finds_all_maximal_matches(templates, text):
     ]
     assert sorted(automaton.maximal_matches(text, 2)) == [m for m in expected if m[3] >= 2]
     assert [length for _, length in automaton.matching_statistics(text)] == [
-        max((end - start for _, start, _, size in expected if start < end <= start + size), default=0)
+        max(
+            (end - start for _, start, _, size in expected if start < end <= start + size),
+            default=0,
+        )
         for end in range(1, len(text) + 1)
     ]
 
@@ -78,7 +81,9 @@ def test_the_base_phrases_match_their_statement(spark, sample, tmp_path):
     ]
     odd = write_corpus(tmp_path, documents=enumerate(texts))
     for data_dir in (sample, odd):
-        assert_states(document_licences(spark, data_dir), plain_sql("document_base_licences"), data_dir)
+        assert_states(
+            document_licences(spark, data_dir), plain_sql("document_base_licences"), data_dir
+        )
     assert rows(document_licences(spark, odd), "doc_id", "labels")[0] == (0, "cc-by,cc-by-nc,mit")
 
 

@@ -54,9 +54,13 @@ def test_all_margins_meet_their_targets_and_the_draw_follows(corpus):
 
 @pytest.mark.parametrize("local_cells", [0, 4])
 def test_raking_keeps_the_odds_ratio_in_memory_and_by_joins(spark, local_cells):
-    cells = [(0, "a", "x", 0, 800), (1, "a", "y", 0, 200), (2, "b", "x", 0, 100), (3, "b", "y", 0, 100)]
+    cells = [
+        (0, "a", "x", 0, 800), (1, "a", "y", 0, 200), (2, "b", "x", 0, 100), (3, "b", "y", 0, 100)
+    ]
     even = {"source": 0.0, "lang": {"x": 1, "y": 1}}
-    found = calibrate(frame(spark, SCHEMA, cells), even, 0.1, raking=Raking(local_cells=local_cells))
+    found = calibrate(
+        frame(spark, SCHEMA, cells), even, 0.1, raking=Raking(local_cells=local_cells)
+    )
     by_id = sorted(records(found), key=lambda doc: doc["doc_id"])
     assert list(map(expected_tokens, by_id)) == pytest.approx([40, 20, 20, 40], rel=1e-3)
 
@@ -79,7 +83,9 @@ def test_texts_with_the_same_keyword_share_a_topic(spark):
 
 def test_odd_rows(spark, tmp_path):
     odd = with_topics(with_clashing_columns(frame(spark, "documents", [(None,), (1, ""), (1, "")])))
-    mixed = draw(calibrate(odd.withColumn("n_tokens", F.nullif("n_tokens", F.lit(0))), token_share=1))
+    mixed = draw(
+        calibrate(odd.withColumn("n_tokens", F.nullif("n_tokens", F.lit(0))), token_share=1)
+    )
     assert rows(mixed, "doc_id", "rate", "cell", "copy") == [
         (doc, 1.0, "extra", "extra") for doc in (None, 1, 1)
     ]

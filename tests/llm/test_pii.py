@@ -41,7 +41,9 @@ def passes_luhn(text):
 DEFINITIONS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda text: max(map(int, text.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda text: 13 <= len(digits(text)) <= 19 and passes_luhn(text)),
+    "card": (
+        r"[0-9]([ -]?[0-9])+", lambda text: 13 <= len(digits(text)) <= 19 and passes_luhn(text)
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 9 <= len(digits(text)) <= 15),
 }
 FRAGMENTS = [*"a_@.+- ()é0٣", "a@b.c", "1.2.", "255", "0256", "+1 555", "4111 1111", "111111110"]

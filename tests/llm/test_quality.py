@@ -22,7 +22,9 @@ from tests.support import records, rows, sample_dir
 
 
 def test_held_out_labels_are_predicted(spark):
-    docs, labels = (read_corpus(spark, sample_dir("sf0.1"), name) for name in ("documents", "labels"))
+    docs, labels = (
+        read_corpus(spark, sample_dir("sf0.1"), name) for name in ("documents", "labels")
+    )
     classifier = train_classifier(docs, labels.where("doc_id % 2 = 0"), max_labelled=1000)
     held_out = score_quality(docs, classifier).drop("quality").join(labels, "doc_id")
     label, kept = np.array(rows(held_out.where("doc_id % 2 = 1"), "quality", "kept")).T

@@ -61,7 +61,9 @@ def test_odd_rows_are_encoded_whole_and_decoded(spark, whole):
     long, unspaced = prose(1, 30_000), prose(2, 300).replace(" ", "")
     odd = [(None, "a"), (1, None), (2, ""), (3, "  </s>\t😀 "), (4, long), (4, long), (5, unspaced)]
     tokenizer, docs = SentencePieces(), with_clashing_columns(frame(spark, "documents", odd))
-    encoded = tokenizer.encode(docs, chunk_chars=700).withColumn("back", tokenizer.decode("token_ids"))
+    encoded = tokenizer.encode(docs, chunk_chars=700).withColumn(
+        "back", tokenizer.decode("token_ids")
+    )
     assert rows(encoded, "doc_id", "token_ids", "back", "digest") == [
         (doc, whole.encode(text or ""), text or "", "extra") for doc, text in odd
     ]
