@@ -69,7 +69,7 @@ class ForgetfulJob(StreamJob):
     If a file is delivered so late that what its rows refer to is already forgotten, Spark would
     drop them without a word. Every row therefore also reaches the sink by a second, stateless way,
     and those behind the watermark are set aside there, together with the unusable ones. Spark
-    forgets one batch later than that, so such a row may still have been handled as well.
+    may forget a little later than that, so such a row can still have been handled as well.
     """
 
     source_table = "app_events"

@@ -251,8 +251,9 @@ class TestFilesOutOfOrder:
         def named(name, *days):
             return [event(day * DAY_MS, day * DAY_MS, event_name=name) for day in days]
 
-        views = [named("view_auction", 0, 30), named("view_auction", 28)]
-        job = follow(ViewToBid(spark, home), *views, named("place_bid", 0, 28))
+        first = named("view_auction", 0, 30) + named("place_bid", 29)
+        later = named("view_auction", 28), named("place_bid", 0, 28)
+        job = follow(ViewToBid(spark, home), first, *later)
         assert rows(job.result(), "bid_at") == [(utc("2019-01-07 12:00"),)]
         assert rows(job.set_aside.read(), "event_name", "processed_ms") == [("place_bid", NOON)]
 
