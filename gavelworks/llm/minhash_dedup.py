@@ -3,8 +3,8 @@
 Exact copies are reduced to one text first. Texts that share a band bucket are then linked in two
 steps, neither of which lists the pairs of a bucket:
 
-1. Each text is compared with the most similar of its buckets' first members. That settles a group
-   of near copies of any size with one comparison per member.
+1. Each text is compared with the most similar of its buckets' most central members. That settles a
+   group of near copies of any size with one comparison per member.
 2. Buckets that still hold several classes are searched in full, tile by tile, by signature alone.
    The texts of what looks alike are brought together once and compared exactly.
 
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gavelworks.llm.batches import as_matrix, readable, sliced_udf, with_fields
@@ -92,14 +92,25 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_shared_buckets(originals: DataFrame) -> DataFrame:
-    """``bucket``, ``id`` and the bucket's first id, its ``pivot``, where several texts meet."""
+    """``id`` and ``bucket`` wherever several texts meet, and the ``count`` of those."""
     entries = originals.select("id", F.explode("buckets").alias("bucket"))
-    shared = (
-        entries.groupBy("bucket")
-        .agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("texts"))
-        .where(F.col("texts") > 1)
+    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
+    return materialise(lookup_join(entries, shared, ["bucket"]))
+
+
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """Add each bucket's ``pivot``: the member that meets the most others over all its buckets.
+
+    Edited copies may all be near their original without being near each other. The original shares
+    the most buckets, so it is found whatever its id.
+    """
+    meetings = F.sum("count").over(Window.partitionBy("id"))
+    pivots = (
+        members.withColumn("meetings", meetings)
+        .groupBy("bucket")
+        .agg(F.max(F.struct("meetings", "id"))["id"].alias("pivot"))
     )
-    return materialise(lookup_join(entries, shared.drop("texts"), ["bucket"]))
+    return lookup_join(members, pivots, ["bucket"])
 
 
 def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -117,7 +128,8 @@ def _links_to_pivots(
 
     signatures = originals.select("id", "signature")
     chosen = materialise(
-        members.where(F.col("id") != F.col("pivot"))
+        _with_pivots(members)
+        .where(F.col("id") != F.col("pivot"))
         .select("id", "pivot")
         .distinct()
         .join(signatures.toDF("pivot", "pivot_signature"), "pivot")

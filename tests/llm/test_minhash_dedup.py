@@ -72,6 +72,20 @@ def test_crowded_buckets_of_borderline_copies_lose_no_link(spark, monkeypatch):
     assert dict(rows(found, "doc_id", "component_id")) == expected
 
 
+def test_copies_that_are_near_only_their_original_need_no_search(spark, monkeypatch):
+    largest_settled, search = [], minhash_dedup._links_between_classes
+
+    def watched(members, settled, *others):
+        largest_settled.append(settled.groupBy("class").count().agg(F.max("count")).first()[0])
+        return search(members, settled, *others)
+
+    monkeypatch.setattr(minhash_dedup, "_links_between_classes", watched)
+    draw, original = Random(1), prose(1, 200)
+    texts = [*(edited(original, 3, draw) for _ in range(1500)), original]
+    assert rows(near_duplicate_classes(documents(spark, texts)), "component_id") == [(0,)] * 1501
+    assert largest_settled[0] > 1450
+
+
 def test_the_query_matches_its_statement(spark, sample, tmp_path):
     at_the_threshold = ["a b c d e f g h i j k", "a b c d e f g h i", "a b c d e f g"]
     short = [None, "", " \n", "", "One", "oNE\t", "É", "é", "one\xa0one", "x\0y z", "x\x0by\x1cz"]
