@@ -8,7 +8,7 @@ from typing import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -16,6 +16,8 @@ from pyspark.sql.types import DataType
 # Small enough for a slice's working arrays to stay in the processor's cache.
 SLICE_SIZE = 1 << 19
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
     """Cut texts or lists into runs of about ``size`` bytes or items. No value is cut.
@@ -32,7 +34,14 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
 def sliced_udf(
     compute: Callable[[pa.Array], pa.Array | list], result: str, size: int = SLICE_SIZE
 ) -> Callable[[Column | str], Column]:
-    """A column function that hands slices to ``compute``, which returns one value for each row."""
+    """A column function that hands slices to ``compute``, which returns one value for each row.
+
+    Unless the session sets a size for Arrow batches, this sets a small one. Both the JVM and Python
+    hold on to buffers of several times that size, outside the executor's heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
@@ -41,6 +50,7 @@ def sliced_udf(
             for part in slices(batch, size):
                 found = compute(part)
                 yield pa.array(found, arrow_type) if isinstance(found, list) else found
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, result_type)
 
