@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by a subspace pigeonhole join.
 
-Equal vectors are reduced to one first. Each block of the rotated vectors is then range-joined on
-a grid, which grows finer with the size of the label; a crowded cell is dealt into tiles. A task
-verifies its candidates at once and returns only link counts and a spanning forest, so a cluster
-of near copies never becomes a list of pairs.
+Equal vectors are reduced to one first. Each block of a large label's rotated vectors is then
+range-joined on a grid, which grows finer with the size of the label. A grid copies a vector to
+several cells of every block, so a smaller label has one cell, in which all blocks are joined. A
+crowded cell is dealt into tiles of bounded size. A task verifies its candidates at once and returns
+only link counts and a spanning forest, so a cluster of near copies never becomes a list of pairs.
 """
 
 from __future__ import annotations
@@ -22,11 +23,17 @@ from gavelworks.llm.tables import read_corpus
 from gavelworks.llm.vectors import is_finite
 from gavelworks.operators.reuse import materialise
 
-CELL_ROWS = 2048
+CELL_ROWS = 4096
+
+# Up to this size a label's tiles hold each vector at most 32 times, which a grid would exceed.
+GRIDLESS_ROWS = 64 * CELL_ROWS
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, rule: Pigeonhole = Pigeonhole(), cell_rows: int = CELL_ROWS
+    embeddings: DataFrame,
+    rule: Pigeonhole = Pigeonhole(),
+    cell_rows: int = CELL_ROWS,
+    gridless_rows: int = GRIDLESS_ROWS,
 ) -> DataFrame:
     """Return ``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row.
 
@@ -34,7 +41,7 @@ def near_duplicate_vectors(
     double precision, at least the rule's threshold; no such pair is missed. ``component_id`` is
     the smallest ``vec_id`` that links reach, and that row is ``kept``. A row links with nothing
     if its id or label is null, or its vector null, empty, zero or not finite throughout. Repeated
-    rows link with each other. Other columns are ignored. ``cell_rows`` changes only the plan.
+    rows link with each other. Other columns are ignored. The two sizes change only the plan.
     """
     comparable = (
         F.col("vec_id").isNotNull()
@@ -55,7 +62,8 @@ def near_duplicate_vectors(
         .agg(F.min(F.struct("id", "label", "embedding")).alias("first"), F.count("id").alias("n"))
         .select("digest", "first.*", F.col("n").alias("copies"))
     )
-    found = materialise(_links_by_tile(_in_cells(originals, rule, cell_rows), rule, cell_rows))
+    placed = _in_cells(originals, rule, cell_rows, gridless_rows)
+    found = materialise(_links_by_tile(placed, rule, cell_rows))
     forest = found.select(F.col("id").alias("a"), F.col("root").alias("b")).where("a != b")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     verdicts = (
@@ -77,7 +85,9 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"))
 
 
-def _in_cells(originals: DataFrame, rule: Pigeonhole, cell_rows: int) -> DataFrame:
+def _in_cells(
+    originals: DataFrame, rule: Pigeonhole, cell_rows: int, gridless_rows: int
+) -> DataFrame:
     """A row for each ``block`` and ``cell`` in which a vector is ``at_home`` or a visitor."""
 
     def place(rows: pa.StructArray) -> pa.ListArray:
@@ -96,9 +106,10 @@ def _in_cells(originals: DataFrame, rule: Pigeonhole, cell_rows: int) -> DataFra
 
     # Each coordinate of the grid halves the large cells.
     depth = F.least(F.ceil(F.log2(F.col("count") / cell_rows)), F.lit(rule.block_dims))
+    depth = F.when(F.col("count") > max(gridless_rows, cell_rows), depth).otherwise(0)
     keyed = originals.drop("digest").withColumn("label_key", key_of("label"))
     sizes = keyed.groupBy("label_key").count().where(F.col("count") > 1)
-    depths = sizes.select("label_key", F.greatest(depth, F.lit(0)).alias("depth"))
+    depths = sizes.select("label_key", depth.alias("depth"))
     places = sliced_udf(place, "array<struct<block: int, cell: bigint, at_home: boolean>>", 1 << 16)
     return keyed.join(lookup_side(depths), "label_key").select(
         "id", "label", "embedding", "copies", F.inline(places(F.struct("embedding", "depth")))
@@ -109,14 +120,13 @@ def _links_by_tile(placed: DataFrame, rule: Pigeonhole, cell_rows: int) -> DataF
     """Per tile and linked vector, its number of ``links`` there and the ``root`` of its tree."""
 
     def link(tile: pa.Table) -> pa.Table:
-        ids, copies, at_home, sides = (
+        ids, copies, at_home, part = (
             tile[name].to_numpy() for name in ("id", "copies", "at_home", "part")
         )
+        block, low, high = (tile[name][0].as_py() for name in ("block", "low", "high"))
         roots, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-        if tile["low"][0] == tile["high"][0]:
-            sides = roots
-        vectors, block = as_matrix(tile["embedding"]), tile["block"][0].as_py()
-        for left, right in rule.links(vectors, block, at_home, sides):
+        is_left = None if low == high else part == low
+        for left, right in rule.links(as_matrix(tile["embedding"]), block, at_home, is_left):
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
             roots = merged(roots, left, right)

@@ -18,6 +18,9 @@ import numpy as np
 
 from gavelworks.llm.words import chained
 
+# The block of a cell that all blocks share, because there is no grid.
+EVERY_BLOCK = -1
+
 _UNIT = 2.0**22
 _SWEEP_ROWS = 128
 
@@ -52,8 +55,14 @@ class Pigeonhole:
 
         Yields arrays of row, block, cell and whether the cell is the row's home. A row also visits
         the later cells within its radius, so two close rows meet once, in the home of one. Cells
-        are two radii wide, which leaves one neighbour to consider along each coordinate.
+        are two radii wide, which leaves one neighbour to consider along each coordinate. At depth
+        0 a row is placed only once, for :data:`EVERY_BLOCK`.
         """
+        count, dims = vectors.shape
+        if not depth:
+            block = np.full(count, EVERY_BLOCK, np.int32)
+            yield np.arange(count), block, np.full(count, dims), np.ones(count, bool)
+            return
         blocks = self.blocks(vectors)
         radius = self.radius(len(blocks))
         crossings = np.arange(2**depth)[:, None] >> np.arange(depth) & 1
@@ -64,35 +73,56 @@ class Pigeonhole:
             gaps = np.minimum(offsets, 2 * radius - offsets)
             reached = (gaps**2 @ crossings.T <= radius**2) & (directions @ first_crossing.T >= 0)
             rows, ways = np.nonzero(reached)
-            cells = np.full(len(rows), vectors.shape[1] << 32 | block, np.uint64)
+            cells = np.full(len(rows), dims << 32 | block, np.uint64)
             for coordinate in (homes[rows] + directions[rows] * crossings[ways]).T:
                 cells = chained(cells, coordinate.astype(np.int64).view(np.uint64))
             yield rows, np.full(len(rows), block, np.int32), cells.view(np.int64), ways == 0
 
     def links(
-        self, vectors: np.ndarray, block: int, at_home: np.ndarray, sides: np.ndarray
+        self, vectors: np.ndarray, block: int, at_home: np.ndarray, is_left: np.ndarray | None
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Range-join a cell's rows on one block, and yield the verified pairs a few at a time.
+        """Range-join a cell's rows on its block, and yield the verified pairs a few at a time.
 
-        A pair counts here if its sides differ, one row is at home and no earlier block holds it.
+        The rows marked ``is_left`` meet the others; without marks, all rows meet. A pair counts
+        here if one row is at home and no earlier block holds it.
         """
         blocks, units = self.blocks(vectors), _unit(vectors)
         radius = self.radius(len(blocks))
-        order = np.argsort(blocks[block, :, -1])
-        points = blocks[block, order]
-        for start in range(0, len(order), _SWEEP_ROWS):
-            own = points[start : start + _SWEEP_ROWS]
-            end = np.searchsorted(points[:, -1], own[-1, -1] + radius, "right")
-            near = np.triu(_within(own, points[start:end], radius), 1)
-            met = np.flatnonzero(near.any(axis=0))
-            left, right, near = order[start : start + len(own)], order[start + met], near[:, met]
-            near &= (at_home[left, None] | at_home[right]) & (sides[left, None] != sides[right])
-            for earlier in blocks[:block]:
+        for joined in range(len(blocks)) if block == EVERY_BLOCK else [block]:
+            for left, right, near in _swept(blocks[joined], radius, is_left):
+                near &= at_home[left, None] | at_home[right]
+                near &= units[left] @ units[right].T >= self.threshold
+                for earlier in blocks[:joined]:
+                    if near.any():
+                        near &= ~_within(earlier[left], earlier[right], radius)
                 if near.any():
-                    near &= ~_within(earlier[left], earlier[right], radius)
-            if near.any():
-                rows, columns = np.nonzero(near & (units[left] @ units[right].T >= self.threshold))
-                yield left[rows], right[columns]
+                    rows, columns = np.nonzero(near)
+                    yield left[rows], right[columns]
+
+
+def _swept(
+    points: np.ndarray, radius: float, is_left: np.ndarray | None
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Sweep along one coordinate: some left rows, the right rows they reach, and which are near."""
+    lefts = rights = order = np.argsort(points[:, -1])
+    if is_left is not None:
+        lefts, rights = order[is_left[order]], order[~is_left[order]]
+    along = points[rights, -1]
+    # A probe times a target is the budget that the pair leaves. Single precision is enough to
+    # dismiss most targets, if the budget is widened by more than its error.
+    squares, ones = (points * points).sum(axis=1), np.ones(len(points))
+    budget = radius**2 + 1e-4 * _UNIT**2
+    probes = np.column_stack([2 * points, ones, budget - squares]).astype(np.float32)
+    targets = np.column_stack([points, -squares, ones])[rights].astype(np.float32)
+    for start in range(0, len(lefts), _SWEEP_ROWS):
+        left = lefts[start : start + _SWEEP_ROWS]
+        first = start if is_left is None else np.searchsorted(along, points[left[0], -1] - radius)
+        end = np.searchsorted(along, points[left[-1], -1] + radius, "right")
+        met = first + np.flatnonzero((probes[left] @ targets[first:end].T).max(axis=0) >= 0)
+        near = _within(points[left], points[rights[met]], radius)
+        if is_left is None:
+            near &= met > start + np.arange(len(left))[:, None]
+        yield left, rights[met], near
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

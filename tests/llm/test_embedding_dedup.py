@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from gavelworks.llm.embedding_dedup import embedding_near_duplicates, near_duplicate_vectors
-from gavelworks.llm.pigeonhole import Pigeonhole
+from gavelworks.llm.pigeonhole import EVERY_BLOCK, Pigeonhole
 from gavelworks.llm.tables import read_corpus
 from gavelworks.plain_sql import plain_sql
 from tests.llm.support import assert_states, frame, with_clashing_columns, write_corpus
@@ -35,7 +35,7 @@ def test_every_link_is_found_in_exactly_one_cell(dims, threshold, depth):
     found = []
     for (block, _), members in cells.items():
         own, at_home = map(np.array, zip(*members))
-        for left, right in rule.links(vectors[own], block, at_home, own):
+        for left, right in rule.links(vectors[own], block, at_home, None):
             found += map(sorted, zip(own[left].tolist(), own[right].tolist()))
 
     units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
@@ -44,6 +44,23 @@ def test_every_link_is_found_in_exactly_one_cell(dims, threshold, depth):
     assert sorted(found) == expected
 
 
+@pytest.mark.parametrize("left_rows", [0, 1, 400, 900])
+def test_two_parts_meet_each_other_but_not_themselves(left_rows):
+    vectors, is_left = clusters(900, 64), np.arange(900) < left_rows
+    found = []
+    for left, right in Pigeonhole().links(vectors, EVERY_BLOCK, np.ones(900, bool), is_left):
+        found += map(list, zip(left.tolist(), right.tolist()))
+
+    units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    across = is_left[:, None] & ~is_left
+    assert sorted(found) == np.argwhere(across & (units @ units.T >= 0.93)).tolist()
+
+
+def test_without_a_grid_each_vector_is_placed_once():
+    placed = [row for row, *_ in Pigeonhole().cells(clusters(50, 64), depth=0)]
+    assert np.concatenate(placed).tolist() == list(range(50))
+
+
 def test_tiles_copies_and_odd_vectors_match_the_statement(spark, tmp_path):
     vectors = clusters(240, 16).tolist()
     odd = [None, [], [0.0] * 16, [None] * 16, [math.nan] * 16, [math.inf] * 16, [3e38] * 16, [1.0]]
@@ -52,8 +69,10 @@ def test_tiles_copies_and_odd_vectors_match_the_statement(spark, tmp_path):
         for number, vector in enumerate([*vectors, *[vectors[3]] * 20, *odd * 3])
     ]
     data_dir = write_corpus(tmp_path, embeddings=table)
-    tiled = near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"), cell_rows=10)
-    for result in (tiled, embedding_near_duplicates(spark, data_dir)):
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    on_grids = near_duplicate_vectors(embeddings, cell_rows=10, gridless_rows=0)
+    large_label_on_a_grid = near_duplicate_vectors(embeddings, cell_rows=10, gridless_rows=100)
+    for result in (on_grids, large_label_on_a_grid, embedding_near_duplicates(spark, data_dir)):
         assert_states(result, plain_sql("embedding_near_duplicates"), data_dir)
 
 
