@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gavelworks.llm.minhash_dedup import drop_near_duplicates
 from gavelworks.llm.mixing import calibrate, draw, with_topics
 from gavelworks.llm.pii import mask_personal_data
-from gavelworks.llm.quality import drop_rejected, score_quality, train_classifier
+from gavelworks.llm.quality import drop_rejected, train_classifier
 from gavelworks.llm.sentence_pieces import SentencePieces
 from gavelworks.llm.tables import read_corpus
 from gavelworks.session import build_session
@@ -27,7 +27,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes null texts and wordless ones."""
     classifier = train_classifier(docs, read_corpus(spark, sf_dir, "labels"))
-    return drop_rejected(docs.select(*COLUMNS), score_quality(docs, classifier))
+    return drop_rejected(docs.select(*COLUMNS), classifier)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -76,45 +76,35 @@ def score_quality(
     like any other. A null text or one without words has quality 0 and says nothing about its
     site. Repeated rows count each time, and other columns are ignored.
     """
-    judged = materialise(
-        docs.select(
-            "doc_id",
-            key_of(host).alias("host"),
-            key_of(host, path).alias("path"),
-            sliced_udf(classifier.logits, "double")(readable("text")).alias("logit"),
-        )
-    ).withColumn("own", _sigmoid(F.col("logit")))
-    own, documents, good = F.col("own"), F.col("documents"), F.col("good")
-    paths = materialise(
-        judged.where(own.isNotNull())
-        .groupBy("host", "path")
-        .agg(
-            F.count(own).cast("double").alias("documents"),
-            F.sum(own).alias("good"),
-            F.sum(own * own).alias("squares"),
-        )
-    )
-    sites = lookup_side(_path_priors(paths, fit_priors(paths)))
-
-    strength = F.col("strength")
-    of_path = (strength * F.col("host_quality") + good - own) / (strength + documents - 1)
-    prior = F.least(F.greatest(of_path, F.lit(1 - _SUREST)), F.lit(_SUREST))
-    evidence = F.col("logit") - classifier.base_logit
-    quality = F.round(F.zeroifnull(_sigmoid(evidence + F.log(prior / (1 - prior)))), 9)
-    return judged.join(sites, "path", "left").select(
+    judged = materialise(docs.select("doc_id", _evidence(classifier, host, path)))
+    scores = _posteriors(classifier)
+    return judged.join(_sites(judged), "path", "left").select(
         "doc_id",
-        F.round(own, 9).alias("text_quality"),
-        F.round("host_quality", 9).alias("host_quality"),
-        F.round(of_path, 9).alias("path_quality"),
-        quality.alias("quality"),
-        (quality >= threshold).alias("kept"),
+        *(score.alias(name) for name, score in scores.items()),
+        (scores["quality"] >= threshold).alias("kept"),
     )
 
 
-def drop_rejected(docs: DataFrame, scores: DataFrame) -> DataFrame:
-    """``docs`` without the ids that ``scores`` rejects. Rows without an id stay."""
-    rejected = scores.where(~F.col("kept")).select("doc_id")
-    return docs.join(lookup_side(rejected), "doc_id", "left_anti")
+def drop_rejected(
+    docs: DataFrame,
+    classifier: DocumentClassifier,
+    host: Column | str = "source",
+    path: Column | str = "lang",
+    threshold: float = 0.5,
+) -> DataFrame:
+    """The rows that :func:`score_quality` keeps, with all their columns.
+
+    Each row is judged by its own text and site, even if its id is null or shared. The texts are
+    classified twice, for the sites' sums and for the verdicts, so that they need not be shuffled to
+    meet a list of rejected ids. They move only if there are too many sites to broadcast.
+    """
+    evidence = _evidence(classifier, host, path)
+    return (
+        docs.select(F.struct("*").alias("row"), evidence)
+        .join(_sites(docs.select(evidence)), "path", "left")
+        .where(_posteriors(classifier)["quality"] >= threshold)
+        .select("row.*")
+    )
 
 
 def site_of(url: Column | str) -> tuple[Column, Column]:
@@ -163,6 +153,43 @@ def fit_priors(paths: DataFrame) -> SitePriors:
     return SitePriors(total.good / count, *strengths)
 
 
+def _evidence(classifier: DocumentClassifier, host: Column | str, path: Column | str) -> Column:
+    """Columns ``host``, ``path`` and ``logit``, from a generator so that no filter repeats them."""
+    logit = sliced_udf(classifier.logits, "double")(readable("text"))
+    fields = key_of(host).alias("host"), key_of(host, path).alias("path"), logit.alias("logit")
+    return F.inline(F.array(F.struct(*fields)))
+
+
+def _sites(judged: DataFrame) -> DataFrame:
+    """Each path's sums and prior, as a side to join to."""
+    own = _sigmoid(F.col("logit"))
+    paths = materialise(
+        judged.where(own.isNotNull())
+        .groupBy("host", "path")
+        .agg(
+            F.count(own).cast("double").alias("documents"),
+            F.sum(own).alias("good"),
+            F.sum(own * own).alias("squares"),
+        )
+    )
+    return lookup_side(_path_priors(paths, fit_priors(paths)))
+
+
+def _posteriors(classifier: DocumentClassifier) -> dict[str, Column]:
+    """The scores of a row that has its evidence and its site."""
+    own, strength, of_host = _sigmoid(F.col("logit")), F.col("strength"), F.col("host_quality")
+    of_path = (strength * of_host + F.col("good") - own) / (strength + F.col("documents") - 1)
+    prior = F.least(F.greatest(of_path, F.lit(1 - _SUREST)), F.lit(_SUREST))
+    evidence = F.col("logit") - classifier.base_logit
+    scores = {
+        "text_quality": own,
+        "host_quality": of_host,
+        "path_quality": of_path,
+        "quality": F.zeroifnull(_sigmoid(evidence + F.log(prior / (1 - prior)))),
+    }
+    return {name: F.round(score, 9) for name, score in scores.items()}
+
+
 def _path_priors(paths: DataFrame, priors: SitePriors) -> DataFrame:
     """What the corpus and the host's other paths say about each path, and with what strength."""
     # However large a path is, it is one draw from its host, worth ``path_strength`` at most.

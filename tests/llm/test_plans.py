@@ -11,6 +11,7 @@ from gavelworks.llm.licences import document_licences
 from gavelworks.llm.lookups import lookup_side
 from gavelworks.llm.mixing import calibrate, draw, with_topics
 from gavelworks.llm.pii import document_personal_data
+from gavelworks.llm.quality import drop_rejected, train_classifier
 from gavelworks.llm.tables import read_corpus
 from gavelworks.operators import joins
 
@@ -31,6 +32,16 @@ def test_mixing_leaves_the_documents_where_they_are(spark, sample):
     assert re.findall(r"\w*Exchange", plan(mixed)) == ["BroadcastExchange"]
 
 
+def test_no_text_is_shuffled_however_many_documents_are_rejected(spark, sample, monkeypatch):
+    docs = read_corpus(spark, sample, "documents")
+    classifier = train_classifier(docs, read_corpus(spark, sample, "labels"))
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    kept = drop_rejected(docs, classifier, host="lang")
+    assert re.findall(r"\w*Exchange", plan(kept)) == ["BroadcastExchange"]
+    assert plan(kept).count("ArrowEvalPython") == 1
+    assert 0 < kept.count() < docs.count() - 10
+
+
 @pytest.mark.parametrize("size", [10, 11])
 def test_a_lookup_is_broadcast_only_up_to_its_bound(spark, monkeypatch, size):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)

@@ -80,12 +80,21 @@ def test_sites_come_from_urls(spark):
     assert rows(sites) == [(None, None), (None, None), ("example.org", ""), ("example.org", "blog")]
 
 
+def test_rows_with_a_null_or_shared_id_are_judged_one_by_one(spark):
+    classifier = SimpleNamespace(logits=lambda texts: texts.cast(pa.float64()), base_logit=0.0)
+    docs = frame(spark, "documents", [(None, "9"), (None, "-9"), (1, "9"), (1, "-9"), (2, "-9")])
+    assert rows(drop_rejected(docs, classifier), "doc_id", "text") == [(None, "9"), (1, "9")]
+
+
 def test_odd_rows_and_no_labels(spark, tmp_path):
     odd = [(None, "a"), (1, None), (2, " \n"), (3, prose(1, 200_000)), (4, "b c"), (4, "b c")]
     docs = with_clashing_columns(frame(spark, "documents", odd))
-    scores = score_quality(docs, train_classifier(docs, frame(spark, "labels", [(3,), (1, 1)])))
+    classifier = train_classifier(docs, frame(spark, "labels", [(3,), (1, 1)]))
+    scores = score_quality(docs, classifier)
     assert {row["doc_id"]: row["quality"] for row in records(scores)} == {
         None: 0.5, 1: 0, 2: 0, 3: 0.5, 4: 0.5,
     }
-    assert rows(drop_rejected(docs, scores), "doc_id") == [(None,), (3,), (4,), (4,)]
+    kept = drop_rejected(docs, classifier)
+    assert kept.columns == docs.columns
+    assert rows(kept, "doc_id") == [(None,), (3,), (4,), (4,)]
     assert document_quality(spark, write_corpus(tmp_path)).isEmpty()
