@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from contextlib import redirect_stdout
 from io import StringIO
 
@@ -24,29 +23,10 @@ from gavelworks.plans.monitoring.volume import slice_counts
 from gavelworks.plans.warehouse import base
 from gavelworks.sources.tables import read_table
 from gavelworks.streaming.static import StaticSide
-from tests.support import ms
+from tests.support import largest_task_share, ms
 
 JOBS = jobs()
 
-# Thresholds scaled down until a few thousand rows are planned as a large table would be.
-AT_SCALE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "24",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-}
-
-
-@pytest.fixture
-def at_scale(spark):
-    usual = {name: spark.conf.get(name) for name in AT_SCALE}
-    for name, value in AT_SCALE.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in usual.items():
-        spark.conf.set(name, value)
-
 
 @pytest.fixture
 def crowded(spark, at_scale):
@@ -63,11 +43,6 @@ def plan(frame):
     return text.getvalue()
 
 
-def largest_task_share(frame):
-    tasks = Counter(row.task for row in frame.withColumn("task", F.spark_partition_id()).collect())
-    return max(tasks.values()) / tasks.total()
-
-
 def test_an_interval_is_pushed_into_the_scan(spark, sample):
     lines = EVENTS.lines(read_table(spark, sample, "app_events"), Span(120_000, 240_000))
     assert "GreaterThanOrEqual(processed_ms,120000), LessThan(processed_ms,240000)" in plan(lines)
@@ -145,6 +120,14 @@ def test_a_static_side_is_built_once_per_version_and_read_by_key(spark, tmp_path
     assert side.joined_to(spark.range(9, 900)).count() == 11
 
 
+def test_a_vehicles_sellers_are_counted_and_never_listed(spark, sample):
+    text = plan(JOBS["vehicle_listing_history"](spark, sample))
+    listed = set(re.findall(r"collect_list\(([^)]*)", text))
+    assert listed and not any("dealer_id" in argument for argument in listed)
+    assert "collect_set" not in text
+    assert re.search(r"hashpartitioning\([^)]*dealer_id", text)
+
+
 def test_a_lookup_that_was_just_grouped_still_splits_the_crowded_key(crowded):
     totals = crowded.groupBy("key").count()
     assert largest_task_share(crowded.join(totals, "key")) > 0.33
