@@ -2,7 +2,8 @@
 
 Each turn is rendered, parsed again and compared with its source. If they differ, its content is
 escaped more strongly, until they are identical. The joined conversation is then parsed once more.
-Everything is a Spark expression, and the turns are shuffled once.
+Everything is a Spark expression. The turns are shuffled once; those of overlong conversations are
+sorted across the cluster before that.
 """
 
 from __future__ import annotations
@@ -12,9 +13,11 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gavelworks.functions.numbers import floor_div
 from gavelworks.llm.batches import readable
 from gavelworks.llm.chat_template import ChatTemplate
 from gavelworks.llm.lookups import key_of, lookup_side
+from gavelworks.operators.reuse import materialise
 
 TURNS_PER_ROW = 2048
 
@@ -33,24 +36,24 @@ def format_conversations(
     whether the text made the ``round_trip``. The mask spans the texts of ``trained_roles``, in code
     points (``start``, ``end``) and in UTF-8 bytes (``byte_start``, ``byte_end``).
 
-    A conversation of more than ``turns_per_row`` turns never meets in one task. It is cut by turn
-    number into several rows, which have a rising ``part`` and are not marked ``is_whole``.
+    A conversation of more than ``turns_per_row`` turns never meets in one task, however its turns
+    are numbered. It becomes rows of that many turns and one with the rest, which count their
+    ``part`` from 0 and are not marked ``is_whole``.
 
     A null role or text is empty, and rows with a null ``conv_id`` are one conversation. Null turns
     come last; ties are ordered by role and then text, and repeated rows are repeated turns. Texts
     of any length are kept whole. Other columns are ignored.
     """
     texts = (readable(name).alias(name) for name in ("role", "text"))
-    rendered = _in_parts(turns.select("conv_id", "turn", *texts), turns_per_row).select(
-        *_ROW,
-        "turn",
-        "role",
+    parts = _in_parts(turns.select("conv_id", "turn", *texts), turns_per_row)
+    rendered = parts.repartition(*_ROW).select(
+        "*",
         F.xxhash64("role", "text").alias("fingerprint"),
         F.inline(F.array(_rendered(template, F.col("role"), F.col("text")))),
     )
 
     whole = F.concat("opening", "content", "closing")
-    in_order = Window.partitionBy(*_ROW).orderBy(F.asc_nulls_last("turn"), "role", "content")
+    in_order = Window.partitionBy(*_ROW).orderBy(*_turn_order())
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bounds = []
     for unit, length in (("", F.char_length), ("byte_", F.octet_length)):
@@ -132,16 +135,44 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     )
 
 
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
+
+
 def _in_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
-    """Count each conversation's turns, and cut the long ones into equal ranges of turn numbers."""
-    keyed, turn = turns.withColumn("key", key_of("conv_id")), F.col("turn").cast("double")
-    parts = F.ceil(F.count("key") / turns_per_row).alias("parts")
-    sizes = keyed.groupBy("key").agg(parts, F.min(turn).alias("first"), F.max(turn).alias("last"))
-    share = F.try_divide(turn - F.col("first"), F.col("last") - F.col("first") + 1)
-    part = F.coalesce(F.floor(share * F.col("parts")), "parts", F.lit(0))
-    return keyed.join(lookup_side(sizes.where("parts > 1")), "key", "left").withColumns(
-        {"part": part, "is_whole": F.isnull("parts")}
+    """Count each conversation's turns, and cut the long ones after every ``turns_per_row``."""
+    keyed = turns.withColumn("key", key_of("conv_id"))
+    long = lookup_side(keyed.groupBy("key").count().where(F.col("count") > turns_per_row))
+    whole = keyed.join(long, "key", "left_anti").select(
+        *turns.columns, F.lit(0).alias("part"), F.lit(True).alias("is_whole")
+    )
+    cut = _with_positions(keyed.join(long, "key", "left_semi")).select(
+        *turns.columns,
+        floor_div("position", turns_per_row).alias("part"),
+        F.lit(False).alias("is_whole"),
+    )
+    return whole.unionByName(cut)
+
+
+def _with_positions(turns: DataFrame) -> DataFrame:
+    """Number the turns of each ``key`` from 0, by a sort in which a key may span many tasks.
+
+    Equal rows are told apart by the task that read them, so even they spread. Only the number of
+    a key's rows in each sorted range is brought together.
+    """
+    ordered = materialise(
+        turns.withColumn("reader", F.spark_partition_id())
+        .orderBy("key", *_turn_order(), "reader")
+        .withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+    )
+    before = F.sum("size").over(Window.partitionBy("key").orderBy("range")) - F.col("size")
+    shifts = (
+        ordered.groupBy("key", "range")
+        .agg(F.count("serial").alias("size"), F.min("serial").alias("first"))
+        .select("key", "range", (before - F.col("first")).alias("shift"))
     )
+    shifted = ordered.join(lookup_side(shifts), ["key", "range"])
+    return shifted.withColumn("position", F.col("serial") + F.col("shift"))
 
 
 def _rendered(template: ChatTemplate, role: Column, text: Column) -> Column:

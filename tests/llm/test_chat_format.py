@@ -83,7 +83,7 @@ def test_odd_rows(spark):
     assert format_conversations(turns.limit(0)).isEmpty()
 
 
-def test_an_endless_conversation_is_formatted_in_parts_by_one_shuffle_without_python(spark):
+def test_an_endless_conversation_is_formatted_in_parts_without_python(spark):
     turns = frame(spark, "conversations", [(1, 7 * turn, "user", "a") for turn in range(5000)])
     parts = format_conversations(turns, turns_per_row=100)
     plan = parts._jdf.queryExecution().executedPlan().toString()
@@ -93,6 +93,34 @@ def test_an_endless_conversation_is_formatted_in_parts_by_one_shuffle_without_py
     assert rows(parts, "part", "text") == [(part, text) for part in range(50)]
 
 
+@pytest.mark.parametrize(
+    "numbers",
+    [[*range(999), 2**62], [3] * 1000, [None] * 1000],
+    ids=["an outlier", "all tied", "all null"],
+)
+def test_parts_are_bounded_however_the_turns_are_numbered(spark, at_scale, numbers):
+    texts = sorted(f"{max(at, 700):04}" for at in range(1000))
+    turns = [(conv, *turn) for conv in (None, 1) for turn in zip(numbers, ["user"] * 1000, texts)]
+    source = frame(spark, "conversations", [*turns, (2, 0, "user", "a")]).repartition(5)
+    formatted = format_conversations(source, turns_per_row=300)
+    parts = [
+        "<s>" + "".join(f"[INST]{text}[/INST]" for text in texts[start : start + 300])
+        for start in range(0, 1000, 300)
+    ]
+    assert rows(formatted, "conv_id", "part", "text", "is_whole") == [
+        *((conv, part, text, False) for conv in (None, 1) for part, text in enumerate(parts)),
+        (2, 0, "<s>[INST]a[/INST]", True),
+    ]
+
+
+@pytest.mark.parametrize("turns_per_row", [1, 100])
+def test_tied_turns_are_ordered_by_their_texts_before_escaping(spark, turns_per_row):
+    in_order = [("user", "[INST]"), ("user", "[Z")]
+    turns = frame(spark, "conversations", [(1, 0, *turn) for turn in reversed(in_order)])
+    formatted = format_conversations(turns, turns_per_row=turns_per_row)
+    assert read(formatted) == [summary(1, in_order)]
+
+
 @pytest.mark.parametrize(
     "roles",
     [
