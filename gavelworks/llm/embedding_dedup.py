@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelworks.llm.batches import as_matrix, as_struct, sliced_udf
-from gavelworks.llm.links import in_tiles, link_classes, merged, part_columns, with_class
+from gavelworks.llm.links import (
+    in_tiles,
+    link_classes,
+    merged,
+    part_columns,
+    with_class,
+    with_verdicts,
+)
 from gavelworks.llm.lookups import key_of, lookup_side
 from gavelworks.llm.pigeonhole import Pigeonhole
 from gavelworks.llm.tables import read_corpus
@@ -66,13 +73,14 @@ def near_duplicate_vectors(
     found = materialise(_links_by_tile(placed, rule, cell_rows))
     forest = found.select(F.col("id").alias("a"), F.col("root").alias("b")).where("a != b")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
+    n_links = F.zeroifnull("links") + F.col("copies") - 1
     verdicts = (
         with_class(originals, link_classes(forest.distinct()))
         .join(counts, "id", "left")
-        .select("digest", "class", (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"))
+        .select("digest", "copies", "class", n_links.alias("n_links"))
     )
     component = F.coalesce("class", "id")
-    return rows.join(verdicts, "digest", "left").select(
+    return with_verdicts(rows.select("id", "digest"), originals, verdicts).select(
         F.col("id").alias("vec_id"),
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),

@@ -9,13 +9,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavelworks.llm.lookups import counted
+from gavelworks.llm.lookups import counted, lookup_side
 from gavelworks.operators.components import connected_components
 from gavelworks.operators.reuse import materialise
 
 # Four megabytes of ids: less work for one task than a single pass of the distributed contraction.
 ONE_TASK_LINKS = 250_000
 
+# About so many exact copies meet their original's verdict in one task.
+LANE_COPIES = 10_000
+
 
 def merged(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Each position's smallest connected position, after linking ``left[i]`` with ``right[i]``."""
@@ -47,6 +50,26 @@ def with_class(frame: DataFrame, classes: DataFrame) -> DataFrame:
     return frame.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
 
 
+def with_verdicts(rows: DataFrame, originals: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Give each row the verdict on its ``digest``, or nulls if it has no digest.
+
+    ``originals`` and ``verdicts`` both list each digest once, with its number of ``copies``. A
+    large group of copies is dealt into lanes, which each get the verdict. Adaptive execution
+    cannot be left to do that: it weighs compressed bytes, and equal rows have hardly any.
+    """
+    lanes = F.ceil(F.col("copies") / LANE_COPIES)
+    crowded = lookup_side(originals.where(lanes > 1).select("digest", lanes.alias("lanes")))
+    draw = F.xxhash64("id", F.spark_partition_id())
+    lane = F.when(F.isnull("digest"), draw).otherwise(F.zeroifnull(F.pmod(draw, "lanes")))
+    in_every_lane = verdicts.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return (
+        rows.join(crowded, "digest", "left")
+        .withColumn("lane", lane)
+        .join(in_every_lane, ["digest", "lane"], "left")
+        .drop("lane", "lanes")
+    )
+
+
 def part_columns(
     draw: Column, is_guest: Column, host_parts: Column, guest_parts: Column
 ) -> dict[str, Column]:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gavelworks.llm.batches import as_matrix, readable, sliced_udf, with_fields
-from gavelworks.llm.links import in_tiles, link_classes, part_columns, with_class
+from gavelworks.llm.links import in_tiles, link_classes, part_columns, with_class, with_verdicts
 from gavelworks.llm.lookups import lookup_side
 from gavelworks.llm.minhash_sketch import SKETCH, MinHash, ShingleSets
 from gavelworks.llm.tables import read_corpus
@@ -39,18 +39,21 @@ def near_duplicate_classes(docs: DataFrame, rule: MinHash = MinHash()) -> DataFr
 
     Words are what stands between ASCII white space, with A-Z lower-cased. ``component_id`` is the
     smallest ``doc_id`` that links reach, and that document is the one ``kept``. Null texts and
-    texts without words link with nothing; so does a row without ``doc_id``, which is kept. Rows
-    with the same ``doc_id`` share their verdict. Other columns are ignored.
+    texts without words link with nothing; so does a row without ``doc_id``, which is kept.
+    Repeated rows share their verdict, while different texts under one ``doc_id`` get a row each
+    and may differ. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), readable("text").alias("text"))
     digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     sketch = sliced_udf(rule.sketch, SKETCH)("text")
     sketches = materialise(with_fields(digested, sketch).drop("text"))
+    comparable = (F.col("n_shingles") > 0) & F.col("id").isNotNull()
+    first = F.min(F.struct("id", "n_shingles", "signature", "buckets"))
     originals = materialise(
-        sketches.where((F.col("n_shingles") > 0) & F.col("id").isNotNull())
+        sketches.where(comparable)
         .groupBy("digest")
-        .agg(F.min(F.struct("id", "n_shingles", "signature", "buckets")).alias("first"))
-        .select("digest", "first.*")
+        .agg(first.alias("first"), F.count("id").alias("copies"))
+        .select("digest", "first.*", "copies")
     )
 
     members = _in_shared_buckets(originals)
@@ -58,9 +61,10 @@ def near_duplicate_classes(docs: DataFrame, rule: MinHash = MinHash()) -> DataFr
     further = _links_between_classes(members, settled, originals, texts, rule)
     classes = link_classes(further.unionByName(settled.toDF("a", "b")))
 
-    class_of_text = with_class(originals.select("digest", "id"), classes).drop("id")
-    component = F.when(F.col("id").isNotNull(), F.coalesce("class", "id"))
-    return sketches.join(class_of_text, "digest", "left").select(
+    class_of_text = with_class(originals.select("digest", "copies", "id"), classes).drop("id")
+    rows = sketches.select("id", "n_shingles", F.when(comparable, F.col("digest")).alias("digest"))
+    component = F.coalesce("class", "id")
+    return with_verdicts(rows, originals, class_of_text).select(
         F.col("id").alias("doc_id"),
         "n_shingles",
         component.alias("component_id"),

@@ -95,6 +95,12 @@ def test_the_query_matches_its_statement(spark, sample, tmp_path):
     assert_states(document_near_duplicates(spark, data_dir), statement, data_dir)
 
 
+def test_different_texts_under_one_id_are_judged_each(spark):
+    docs = frame(spark, "documents", [(1, prose(1)), (2, prose(1)), (2, prose(2))])
+    found = rows(near_duplicate_classes(docs), "doc_id", "component_id", "kept")
+    assert found == [(1, 1, True), (2, 1, False), (2, 2, True)]
+
+
 def test_odd_rows(spark):
     start = prose(1, 30_000)
     long, same_start = f"{start} {prose(2, 30_000)}", f"{start} {prose(3, 30_000)}"

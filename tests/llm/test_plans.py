@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 import re
+from random import Random
 
 import pytest
 
+from gavelworks.llm import links
+from gavelworks.llm.embedding_dedup import near_duplicate_vectors
 from gavelworks.llm.html_extraction import page_main_texts
 from gavelworks.llm.licences import document_licences
 from gavelworks.llm.lookups import lookup_side
+from gavelworks.llm.minhash_dedup import near_duplicate_classes
 from gavelworks.llm.mixing import calibrate, draw, with_topics
 from gavelworks.llm.pii import document_personal_data
 from gavelworks.llm.quality import drop_rejected, train_classifier
 from gavelworks.llm.tables import read_corpus
 from gavelworks.operators import joins
+from tests.llm.support import documents, frame, prose
+from tests.support import largest_task_share, rows
 
 
-def plan(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
+def plan(result):
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("job", [page_main_texts, document_licences, document_personal_data])
@@ -42,6 +48,32 @@ def test_no_text_is_shuffled_however_many_documents_are_rejected(spark, sample,
     assert 0 < kept.count() < docs.count() - 10
 
 
+@pytest.fixture
+def narrow_lanes(at_scale, monkeypatch):
+    """Lanes scaled down like the planner's thresholds."""
+    monkeypatch.setattr(links, "LANE_COPIES", 200)
+
+
+@pytest.mark.parametrize("common", [prose(0, 9), None], ids=["a text", "null"])
+def test_a_text_in_a_third_of_all_rows_is_spread_over_tasks(spark, narrow_lanes, common):
+    docs = documents(spark, (prose(at, 9) if at % 3 else common for at in range(18_000)))
+    found = near_duplicate_classes(docs.repartition(12))
+    assert largest_task_share(found) < 0.15
+    expected = [(at, at if at % 3 or not common else 0) for at in range(18_000)]
+    assert rows(found, "doc_id", "component_id") == expected
+
+
+@pytest.mark.parametrize("common", [[1.0] * 32, None], ids=["a vector", "null"])
+def test_a_vector_in_a_third_of_all_rows_is_spread_over_tasks(spark, narrow_lanes, common):
+    chance = Random(1)
+    vectors = [[chance.gauss() for _ in range(32)] if at % 3 else common for at in range(18_000)]
+    table = frame(spark, "embeddings", [(at, own, at % 3) for at, own in enumerate(vectors)])
+    found = near_duplicate_vectors(table.repartition(12))
+    assert largest_task_share(found) < 0.15
+    expected = [(at, at, 0) if at % 3 or not common else (at, 0, 5999) for at in range(18_000)]
+    assert rows(found, "vec_id", "component_id", "n_links") == expected
+
+
 @pytest.mark.parametrize("size", [10, 11])
 def test_a_lookup_is_broadcast_only_up_to_its_bound(spark, monkeypatch, size):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
